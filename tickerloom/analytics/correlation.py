@@ -4,11 +4,13 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickerloom.functions.prices import is_jump
 from tickerloom.operators.components import connected_components
-from tickerloom.operators.indicators import ordinary_returns, priced
+from tickerloom.operators.indicators import close_to_close_returns, priced
 from tickerloom.operators.sectors import SECTOR_KEY, members
 from tickerloom.operators.series import SeriesBlock, pack_series
 from tickerloom.operators.tiles import BLOCK_SIZE, Tile, map_tiles
+from tickerloom.sources.scratch import materialize
 
 MIN_PEER_DAYS = 60
 MIN_SECTOR_DAYS = 30
@@ -100,8 +102,12 @@ def correlation_groups(
         is_linked = root != np.arange(len(keys))
         return {"node": keys[is_linked], "root": keys[root[is_linked]]}
 
+    # Jumps are blanked instead of dropped, so that every priced ticker has a series, if an empty one.
+    move = F.col("daily_return_pct")
+    returns = close_to_close_returns(priced(bars)).withColumn("ordinary", F.when(~is_jump(move), move))
+    series = materialize(pack_series(returns, "ordinary", min_length=0))
     links = map_tiles(
-        pack_series(ordinary_returns(bars), min_length=min_days),
+        series.where(F.size("days") >= min_days),
         _industry_memberships(sectors),
         spanning_links,
         "node string, root string",
@@ -110,9 +116,7 @@ def correlation_groups(
     roots = connected_components(links).withColumnRenamed("node", "ticker")
     followers = roots.groupBy(F.col("root").alias("group_ticker")).count()
     return (
-        priced(bars)
-        .select("ticker")
-        .distinct()
+        series.select(F.col("key").alias("ticker"))
         .join(roots, "ticker", "left")
         .withColumn("group_ticker", F.coalesce("root", "ticker"))
         .join(followers, "group_ticker", "left")

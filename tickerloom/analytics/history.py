@@ -4,17 +4,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.functions.prices import simple_return
-from tickerloom.functions.windows import earlier_bars, history, to_date
+from tickerloom.functions.windows import history, to_date
 from tickerloom.operators.calendar import carry_forward, market_calendar, numbered_calendar
 from tickerloom.operators.indicators import (
     SLOW_SESSIONS,
     bar_number,
-    close_to_close_returns,
-    frame_total,
     previous,
+    previous_close,
     priced,
     roll_up,
 )
+from tickerloom.operators.rolling import rolling_sums
 from tickerloom.schemas import BAR_KEY
 
 
@@ -113,21 +113,21 @@ def trailing_highs_and_lows(bars: DataFrame, days: int = 365) -> DataFrame:
 
 def volume_spikes(bars: DataFrame, factor: int = 3, sessions: int = SLOW_SESSIONS) -> DataFrame:
     """Bars whose volume is over ``factor`` times the mean of the ``sessions`` bars before them."""
-    volume = F.col("volume").cast("decimal(19, 0)")
-    before = earlier_bars()
-    running = {"total": F.sum(volume).over(before), "count": F.count("volume").over(before)}
-    total, count = F.col("total"), F.col("count")
+    # Decimals keep the comparison exact, and free of overflow, for any bigint volume.
+    volume, prev_volume = (F.col(c).cast("decimal(19, 0)") for c in ("volume", "prev_volume"))
+    total, count = F.col(f"earlier_total_{sessions}"), F.col(f"earlier_count_{sessions}")
     usual_volume = total.cast("double") / count
+    numbered = previous_close(bars).withColumns(
+        {"prev_volume": previous("volume"), "number": bar_number()}
+    )
     return (
-        close_to_close_returns(bars)
-        .withColumns({**running, "number": bar_number()})
-        .withColumns({name: frame_total(name, sessions) for name in running})
+        rolling_sums(numbered, "earlier", prev_volume, [sessions])
         .where((F.col("number") > sessions) & (total > 0) & (volume * count > total * factor))
         .select(
             *BAR_KEY,
             "volume",
             usual_volume.alias("usual_volume"),
             (F.col("volume") / usual_volume).alias("volume_ratio"),
-            "daily_return_pct",
+            simple_return(F.col("close_price"), F.col("prev_close")).alias("daily_return_pct"),
         )
     )

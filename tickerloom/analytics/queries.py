@@ -71,7 +71,7 @@ def ticker_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_beta(spark: SparkSession, data_dir: str, benchmark: str = BENCHMARK) -> DataFrame:
     """Each ticker's 30-session beta to, and correlation with, the benchmark."""
-    return risk.rolling_beta(ordinary_returns(DataFolder(spark, data_dir).bars()), benchmark)
+    return risk.rolling_beta(DataFolder(spark, data_dir).bars(), benchmark)
 
 
 def clipped_volatility(spark: SparkSession, data_dir: str) -> DataFrame:

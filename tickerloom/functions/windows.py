@@ -12,11 +12,6 @@ def history(key: str = "ticker", order: str = "trading_date") -> WindowSpec:
     return Window.partitionBy(key).orderBy(order)
 
 
-def last_sessions(count: int) -> WindowSpec:
-    """A ticker's last ``count`` bars, the current one included. Bars count, not days."""
-    return history().rowsBetween(1 - count, Window.currentRow)
-
-
 def to_date(key: str = "ticker", order: str = "trading_date") -> WindowSpec:
     """A series from its first row through the current one."""
     return history(key, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -21,10 +21,10 @@ from tickerloom.operators.indicators import (
     SLOW_SESSIONS,
     bar_number,
     following,
-    frame_total,
     priced,
 )
 from tickerloom.operators.marts import ticker_indicators
+from tickerloom.operators.rolling import rolling_sums
 from tickerloom.schemas import BAR_KEY
 
 VOLATILITY_FEATURES = ["log_fast_move", "log_slow_move", "log_lifetime_move"]
@@ -101,17 +101,14 @@ def _examples(bars: DataFrame, columns: dict[str, Column], horizon: int) -> Data
 
     ``outcome_date`` is null on a ticker's newest bars, which are the ones still to be forecast.
     """
-    move = F.when(F.isnotnull("prev_close"), F.least(F.abs("daily_log_return"), F.lit(_LARGEST_MOVE)))
+    move = F.least(F.abs(F.coalesce("daily_log_return", F.lit(0))), F.lit(_LARGEST_MOVE))
+    millionths = F.rint(move * 1e6).cast("bigint")
+    frames = {"fast_move": FAST_SESSIONS, "slow_move": SLOW_SESSIONS}
+    lifetime = {"lifetime_move": F.avg(move).over(to_date()), "earlier_bars": bar_number() - 1}
     return (
-        ticker_indicators(priced(bars))
-        .withColumns({"moves": F.sum(move).over(to_date()), "earlier_bars": bar_number() - 1})
-        .withColumns(
-            {
-                "fast_move": frame_total("moves", FAST_SESSIONS) / FAST_SESSIONS,
-                "slow_move": frame_total("moves", SLOW_SESSIONS) / SLOW_SESSIONS,
-                "lifetime_move": F.try_divide("moves", "earlier_bars"),
-            }
-        )
+        rolling_sums(ticker_indicators(priced(bars)), "move", millionths, list(frames.values()))
+        .withColumns({name: F.col(f"move_total_{n}") / n / 1e6 for name, n in frames.items()})
+        .withColumns(lifetime)
         .withColumns({**columns, "outcome_date": following("trading_date", horizon)})
         .where(F.col("earlier_bars") >= SLOW_SESSIONS)
         .select(*BAR_KEY, "outcome_date", *columns)

@@ -6,10 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions import prices
-from tickerloom.functions.windows import history, last_sessions, to_date
+from tickerloom.functions.windows import history, to_date
+from tickerloom.operators.rolling import rolling_covariances, rolling_sums
 
 FAST_SESSIONS = 7
 SLOW_SESSIONS = 30
+# Two prices differ by a factor of 10**18 at most, so no log return exceeds 42.
+_LOG_RETURN_BOUND = 64
 
 
 def previous(column: str, sessions: int = 1) -> Column:
@@ -27,14 +30,6 @@ def bar_number() -> Column:
     return F.row_number().over(history())
 
 
-def frame_total(running_total: str, sessions: int) -> Column:
-    """The total over the last ``sessions`` bars, as a difference of two running totals.
-
-    Spark adds up a sliding frame anew for every row; this costs the same for any frame length.
-    """
-    return F.col(running_total) - F.coalesce(previous(running_total, sessions), F.lit(0))
-
-
 def previous_close(bars: DataFrame) -> DataFrame:
     """Add ``prev_close``. It is null on the first bar and after a bar without a close."""
     return bars.withColumn("prev_close", previous("close_price"))
@@ -56,14 +51,12 @@ def simple_moving_average(
     bars: DataFrame, windows: Sequence[int] = (FAST_SESSIONS, SLOW_SESSIONS)
 ) -> DataFrame:
     """Add ``sma_<n>``: the mean non-null close of the last n bars, or of fewer at the start."""
-    running = {
-        "_close_total": F.sum("close_price").over(to_date()),
-        "_close_count": F.count("close_price").over(to_date()),
-    }
-    averages = {
-        f"sma_{n}": prices.mean_price(*[frame_total(name, n) for name in running]) for n in windows
-    }
-    return bars.withColumns(running).withColumns(averages).drop(*running)
+    averages = [
+        prices.mean_price(F.col(f"close_total_{n}"), F.col(f"close_count_{n}")).alias(f"sma_{n}")
+        for n in windows
+    ]
+    sums = rolling_sums(bars, "close", F.col("close_price"), windows)
+    return sums.select(*bars.columns, *averages)
 
 
 def trend_signal(averages: DataFrame) -> DataFrame:
@@ -81,14 +74,10 @@ def rolling_volatility(
 
     It is null until the frame holds two returns.
     """
-    deviation = F.stddev_samp("daily_log_return")
-    return returns.withColumns(
-        {
-            f"annualized_volatility_{n}d": prices.annualized(
-                deviation.over(last_sessions(n)), periods
-            )
-            for n in windows
-        }
+    column = "daily_log_return"
+    variances = {f"annualized_volatility_{n}d": (column, column, n) for n in windows}
+    return rolling_covariances(returns, variances, _LOG_RETURN_BOUND).withColumns(
+        {name: prices.annualized(F.sqrt(F.abs(name)), periods) for name in variances}
     )
 
 

@@ -69,9 +69,8 @@ def pack_series(
         F.unix_date("trading_date").alias("days"), F.col(value).cast("double").alias("values")
     )
     return (
-        df.where(F.isnotnull(value))
-        .groupBy(F.col(key).alias("key"))
-        .agg(F.sort_array(F.collect_list(point)).alias("points"))
+        df.groupBy(F.col(key).alias("key"))
+        .agg(F.sort_array(F.collect_list(F.when(F.isnotnull(value), point))).alias("points"))
         .where(F.size("points") >= min_length)
         .select("key", "points.days", "points.values")
     )

@@ -11,6 +11,12 @@ from pyspark.sql import SparkSession
 DEFAULT_SETTINGS = {
     "spark.app.name": "tickerloom",
     "spark.sql.session.timeZone": "UTC",
+    # Sorted series shuffle at about ten bytes a row, so a small partition is still much work.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # The marts share most of their generated code, and a day's run has more than the default 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Noting the Python call site of every column expression takes longer than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -119,14 +119,10 @@ class Table:
 
     def _write(self, rows: DataFrame, overwrite: bool) -> None:
         # Rebalancing splits a big month over many tasks and joins small ones, so that files are
-        # of a good size at any scale. Sorting lets a scan for one ticker skip most row groups.
+        # of a good size at any scale.
         spread_by = [MONTH_KEY] if self.date_column else []
-        (
-            rows.withColumn(MONTH_KEY, self._month())
-            .hint("rebalance", *spread_by)
-            .sortWithinPartitions(MONTH_KEY, *self.schema.names[:2])
-            .write.insertInto(self.name, overwrite)
-        )
+        balanced = rows.withColumn(MONTH_KEY, self._month()).hint("rebalance", *spread_by)
+        balanced.write.insertInto(self.name, overwrite)
         # A stream writes through a session of its own, which leaves this one's file list stale.
         self.spark.catalog.refreshTable(self.name)
 
