@@ -4,9 +4,12 @@ import math
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tickerloom.specs import with_shared_relations
+
 TABLES = [
     "raw_bars",
     "quote_feed",
@@ -25,6 +28,18 @@ def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def shared_relation(select: str, data_dir: str) -> pd.DataFrame:
+    """Input for a brute-force version, prepared without Spark."""
+    return run_sql(with_shared_relations(select), data_dir).to_pandas()
+
+
+def return_matrix(data_dir: str, min_returns: int = 60) -> pd.DataFrame:
+    """Ordinary returns with a row per date and a column per ticker; NaN where there is none."""
+    returns = shared_relation("FROM ordinary_returns", data_dir)
+    matrix = returns.pivot(index="trading_date", columns="ticker", values="daily_return_pct")
+    return matrix.dropna(axis="columns", thresh=min_returns).dropna(how="all").sort_index()
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     actual, expected = (t if isinstance(t, pa.Table) else t.toArrow() for t in (actual, expected))
     assert _columns(actual) == _columns(expected)

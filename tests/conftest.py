@@ -49,6 +49,11 @@ def awkward_dir(tmp_path_factory) -> str:
     return write_awkward_market(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(params=["awkward_dir", "market_dir"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_awkward_market(tmp_path_factory.mktemp("empty"), empty=True)
@@ -57,3 +62,18 @@ def empty_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"), f"test_{uuid.uuid4().hex}")
+
+
+@pytest.fixture
+def configure(spark):
+    """Change session settings for the length of one test."""
+    before = {}
+
+    def change(settings: dict[str, str]) -> None:
+        for key, value in settings.items():
+            before.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        spark.conf.set(key, value)

@@ -10,8 +10,7 @@ QUERIES = folder_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if spec_file(query).is_file()]
 
 
-@pytest.mark.parametrize("folder", ["awkward_dir", "market_dir"])
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_its_sql(spark, request, name, folder):
-    data_dir, query = request.getfixturevalue(folder), QUERIES[name]
+def test_query_matches_its_sql(spark, data_dir, name):
+    query = QUERIES[name]
     assert_same_rows(query(spark, data_dir), run_sql(sql_for(query), data_dir))

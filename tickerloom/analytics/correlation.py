@@ -34,14 +34,13 @@ def sector_correlations(
             "correlation": np.ma.masked_invalid(correlation[left, right]),
         }
 
-    membership = members(sectors)
-    daily = returns.join(membership, "ticker").groupBy(*SECTOR_KEY)
-    return map_tiles(
-        pack_series(daily.agg(F.avg("daily_return_pct").alias("mean")), "mean", key="sector"),
-        membership.select(F.col("sector").alias("key"), F.lit("market").alias("group")).distinct(),
-        all_pairs,
-        "sector_a string, sector_b string, common_days bigint, correlation double",
+    daily = (
+        returns.join(members(sectors), "ticker")
+        .groupBy(*SECTOR_KEY)
+        .agg(F.avg("daily_return_pct").alias("daily_return_pct"))
     )
+    schema = "sector_a string, sector_b string, common_days bigint, correlation double"
+    return map_tiles(materialize(pack_series(daily, key="sector")), None, all_pairs, schema)
 
 
 def correlated_peers(

@@ -36,10 +36,7 @@ def similar_tickers(
     moving = pack_series(returns, min_length=min_returns).where(F.exists("values", lambda r: r != 0))
     series = materialize(moving)
     bits, bands = hash_layout(series.count(), threshold, miss_rate, block_size)
-    if bits:
-        buckets = materialize(_buckets(series, bits, bands, seed))
-    else:
-        buckets = series.select("key", F.lit("market").alias("group"))
+    buckets = materialize(_buckets(series, bits, bands, seed)) if bits else None
 
     def similar_pairs(tile: Tile) -> dict:
         calendar = tile.calendar()

@@ -22,4 +22,6 @@ def salted_join(
     spread = members.join(shards, key).select(
         *members.columns, F.pmod(F.xxhash64(*members.columns), "_shards").alias("_shard")
     )
-    return copied.repartition(key, "_shard").join(spread, [key, "_shard"]).drop("_shard")
+    # Whichever side Spark might broadcast, the other must not leave a key's shards in one task.
+    salted = [key, "_shard"]
+    return copied.repartition(*salted).join(spread.repartition(*salted), salted).drop("_shard")

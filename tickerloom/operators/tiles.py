@@ -5,6 +5,7 @@ two blocks, compares them by matrix products, and gives back only the few pairs
 group that holds a third of the market is simply more tiles, spread over the whole cluster.
 """
 
+import math
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
@@ -45,7 +46,7 @@ class Tile:
 
 def map_tiles(
     series: DataFrame,
-    memberships: DataFrame,
+    memberships: DataFrame | None,
     kernel: Callable[[Tile], Mapping],
     schema: str,
     block_size: int = BLOCK_SIZE,
@@ -53,6 +54,7 @@ def map_tiles(
     """Apply ``kernel`` to tiles that together hold each pair of a group's series exactly once.
 
     ``memberships`` has distinct rows of ``key`` and ``group``; a series may be in several groups.
+    Without it all series form one group, and they are counted first, so they should be stored.
     """
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
@@ -66,17 +68,15 @@ def map_tiles(
             return arrow_schema.empty_table()
         return pa.Table.from_pydict(kernel(Tile(left, right, low == high)), arrow_schema)
 
-    block_counts = (
-        memberships.groupBy("group")
-        .count()
-        .where(F.col("count") > 1)
-        .select("group", F.ceil(F.col("count") / block_size).alias("blocks"))
-    )
-    placements = memberships.join(block_counts, "group").withColumn(
-        "block", F.pmod(F.xxhash64("key"), "blocks")
-    )
+    if memberships is None:
+        blocks = F.lit(math.ceil(series.count() / block_size))
+        placed = series.withColumns({"group": F.lit("all"), "blocks": blocks})
+    else:
+        sizes = memberships.groupBy("group").count().where(F.col("count") > 1)
+        block_counts = sizes.select("group", F.ceil(F.col("count") / block_size).alias("blocks"))
+        placed = series.join(memberships.join(block_counts, "group"), "key")
     return (
-        series.join(placements, "key")
+        placed.withColumn("block", F.pmod(F.xxhash64("key"), "blocks"))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
         .groupBy("group", "low", "high")

@@ -16,6 +16,11 @@ def spec_file(query: Callable) -> Traversable:
 
 
 def sql_for(query: Callable) -> str:
-    """The query's SQL as one statement, behind the relations that all the files share."""
+    """The query's SQL as one statement that is ready to run."""
+    return with_shared_relations(spec_file(query).read_text("utf-8"))
+
+
+def with_shared_relations(select: str) -> str:
+    """Put a statement behind the relations that all the files share, such as ``bars``."""
     shared = files("tickerloom.operators") / "sql" / "shared_relations.sql"
-    return f"{shared.read_text('utf-8')}SELECT * FROM (\n{spec_file(query).read_text('utf-8')})"
+    return f"{shared.read_text('utf-8')}SELECT * FROM (\n{select})"
