@@ -15,7 +15,9 @@ LATE = datetime(2024, 12, 12, 3)
 
 def write_awkward_market(folder: Path, empty: bool = False) -> str:
     quote = schemas.schema(**dict.fromkeys(schemas.QUOTE_FIELDS, schemas.DOUBLE))
-    wide = schemas.schema(zqfaded=quote, download_id=schemas.LONG, quote_ts=schemas.TIME, zqindex=quote)
+    wide = schemas.schema(
+        zqfaded=quote, download_id=schemas.LONG, quote_ts=schemas.TIME, zqindex=quote
+    )
     for name, rows, schema in [
         ("raw_bars", raw_bars(), schemas.RAW_BARS),
         ("quote_feed", quote_feed(), schemas.QUOTE_FEED),
@@ -80,7 +82,7 @@ def raw_bars() -> list[dict]:
 def quote_feed() -> list[dict]:
     days = [day for day in weekdays(date(2023, 12, 18), 264) if day.month != 5]
     return [
-        *[quote_row("ZQINDEX", day, float(np.float32(50 + i / 7))) for i, day in enumerate(days)] * 2,
+        *[quote_row("ZQINDEX", d, float(np.float32(50 + i / 7))) for i, d in enumerate(days)] * 2,
         *[quote_row("TWIN", day, 40.0 + i % 9) for i, day in enumerate(days[:50])],
         quote_row("twin", days[5], 1024.03125, volume=2.7),
         quote_row("twin", days[6], -1024.03125, volume=-2.7),

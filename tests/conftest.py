@@ -61,7 +61,7 @@ def empty_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
-    return Warehouse(spark, str(tmp_path / "warehouse"), f"test_{uuid.uuid4().hex}")
+    return Warehouse(spark, str(tmp_path / "the desk's warehouse"), f"test_{uuid.uuid4().hex}")
 
 
 @pytest.fixture

@@ -60,7 +60,8 @@ def test_hashing_finds_nine_in_ten_similar_pairs_and_no_others(spark, large_mark
 
 def test_industries_cut_into_many_tiles_give_the_same_peers_and_groups(spark, data_dir):
     data = DataFolder(spark, data_dir)
-    peers = correlation.correlated_peers(ordinary_returns(data.bars()), data.sectors(), block_size=2)
+    returns = ordinary_returns(data.bars())
+    peers = correlation.correlated_peers(returns, data.sectors(), block_size=2)
     linked = correlation.correlation_groups(data.bars(), data.sectors(), block_size=2)
     assert_same_rows(peers, run_sql(sql_for(queries.correlated_peers), data_dir))
     assert_same_rows(linked, run_sql(sql_for(queries.correlation_groups), data_dir))
@@ -108,7 +109,9 @@ def test_active_tickers_are_estimated_for_periods_and_any_span(spark, data_dir,
         return len(rows), pytest.approx(rows.ticker.nunique(), rel=0.05)
 
     expected = {
-        (level, start): counts(rows) for level in starts for start, rows in traded.groupby(starts[level])
+        (level, start): counts(rows)
+        for level in starts
+        for start, rows in traded.groupby(starts[level])
     }
     found = queries.approx_active_tickers(spark, data_dir, str(tmp_path)).collect()
     assert {row[:2]: row[2:] for row in found} == expected

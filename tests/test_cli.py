@@ -14,7 +14,7 @@ DAYS = weekdays(date(2024, 6, 3), 10)
 @pytest.fixture
 def run(spark, warehouse, tmp_path):
     """Runs a command line in which ``~`` stands for a folder of small input files."""
-    quotes = [quote_row(t, day, 10.0 + n * len(t)) for t in ("A", "BB") for n, day in enumerate(DAYS)]
+    quotes = [quote_row(t, d, 10.0 + n * len(t)) for t in ("A", "BB") for n, d in enumerate(DAYS)]
     write_parquet(tmp_path / "quotes.parquet", quotes, schemas.QUOTE_FEED)
     write_parquet(tmp_path / "old.parquet", raw_series("A", DAYS, [10, 11]), schemas.RAW_BARS)
     write_parquet(tmp_path / "lists.parquet", [("all", "A"), ("all", "BB")], schemas.TICKER_LISTS)
@@ -31,10 +31,14 @@ def run(spark, warehouse, tmp_path):
 
 def test_the_daily_job_starts_a_warehouse_that_reports_and_exports(spark, run, tmp_path, capsys):
     assert run("seed ~/sectors.csv") == 0
-    assert run("daily --quotes ~/quotes.parquet --ticker-list ~/lists.parquet all --run-date 2024-06-15") == 0
+    inputs = "--quotes ~/quotes.parquet --ticker-list ~/lists.parquet all"
+    assert run(f"daily {inputs} --run-date 2024-06-15") == 0
     assert run("report signals --output ~/board") == 0
     board = spark.read.parquet(str(tmp_path / "board"))
-    assert rows_of(board, "rank_no", "ticker", "golden_cross") == [(1, "BB", "✅ Yes"), (2, "A", "✅ Yes")]
+    assert rows_of(board, "rank_no", "ticker", "golden_cross") == [
+        (1, "BB", "✅ Yes"),
+        (2, "A", "✅ Yes"),
+    ]
 
     capsys.readouterr()
     for panel, shown in {
@@ -57,7 +61,8 @@ def test_the_daily_job_starts_a_warehouse_that_reports_and_exports(spark, run, t
 
 def test_the_check_status_follows_the_data(run, capsys):
     assert run("import ~/old.parquet") == 0
-    assert run("land --quotes ~/quotes.parquet --tickers A BB --landing ~/landing --end 2024-06-08") == 0
+    inputs = "--quotes ~/quotes.parquet --tickers A BB"
+    assert run(f"land {inputs} --landing ~/landing --end 2024-06-08") == 0
     assert capsys.readouterr().out.strip().endswith("landing/snapshot_date=2024-06-07")
     assert run("append --landing ~/landing") == 0
     assert run("build --sectors ~/sectors.csv") == 0

@@ -48,7 +48,7 @@ def test_a_step_that_fails_twice_still_completes_the_run(warehouse, run, monkeyp
     assert_marts_equal_a_rebuild(warehouse)
 
 
-def test_a_third_failure_stops_the_run_and_a_restart_does_only_the_rest(warehouse, run, monkeypatch):
+def test_a_third_failure_stops_the_run_and_a_restart_does_the_rest(warehouse, run, monkeypatch):
     attempts = fail_refreshes(monkeypatch, "moving_averages", times=3)
     with pytest.raises(ModelsFailedError):
         run(RUN_DATE)

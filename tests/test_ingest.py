@@ -14,7 +14,7 @@ from tickerloom.operators import feed
 from tickerloom.plans import ingest, sector_map
 from tickerloom.sources.landing import read_snapshots
 from tickerloom.sources.quotes import scan_quotes
-from tickerloom.sources.sector_file import read_sector_lines
+from tickerloom.sources.sector_file import HEADER, read_sector_lines
 from tickerloom.sources.warehouse import MissingColumnsError
 
 MON, TUE, WED = (date(2024, 6, day) for day in (3, 4, 5))
@@ -73,7 +73,9 @@ def test_a_wide_download_reports_absent_tickers_and_fails_without_any(spark):
 def test_landing_again_replaces_only_that_snapshot(spark, tmp_path, quote_file, caplog):
     root = str(tmp_path / "landing")
     for end in (TUE, WED, WED):
-        path, missing = ingest.land_quotes(spark, quote_file, root, ["AAA", "IDLE", "GONE"], MON, end)
+        path, missing = ingest.land_quotes(
+            spark, quote_file, root, ["AAA", "IDLE", "GONE"], MON, end
+        )
     assert Path(path).is_dir() and path.endswith(f"snapshot_date={TUE}")
     landed = read_snapshots(spark, root)
     assert rows_of(landed, "snapshot_date", "bar_date") == [(MON, MON), (TUE, MON), (TUE, TUE)]
@@ -81,7 +83,7 @@ def test_landing_again_replaces_only_that_snapshot(spark, tmp_path, quote_file,
     assert "GONE, IDLE" in caplog.text
 
 
-def test_nothing_is_landed_or_deleted_when_no_ticker_has_data(spark, tmp_path, warehouse, quote_file):
+def test_nothing_changes_when_no_ticker_has_data(spark, tmp_path, warehouse, quote_file):
     ingest.import_raw_bars(warehouse, frame(spark, [raw_row("OLD", MON, 1)], schemas.RAW_BARS))
     with pytest.raises(feed.NoQuotesError):
         ingest.land_quotes(spark, quote_file, str(tmp_path / "landing"), ["IDLE"], MON, WED)
@@ -121,10 +123,12 @@ def test_a_source_without_a_declared_column_is_refused_by_name(spark, warehouse)
 
 def test_rejected_sector_lines_are_reported_by_line_number(spark, tmp_path, warehouse):
     # Made-up lines, two of them broken on purpose.
-    lines = ["ticker,company_name,sector,industry", 'A,"open,Tech,Chips', "", 'B,"B, ""b""",,x', "C,c"]
+    lines = [HEADER, 'A,"open,Tech,Chips', "", 'B,"B, ""b""",,x', "C,c"]
     (tmp_path / "sectors.csv").write_text("\r\n".join(lines))
-    sector_map.store_sector_map(warehouse, frame(spark, [("OLD", "", "", "")], schemas.TICKER_SECTORS))
-    rejected = sector_map.load_sector_seed(warehouse, read_sector_lines(spark, str(tmp_path / "sectors.csv")))
+    earlier_edition = frame(spark, [("OLD", "", "", "")], schemas.TICKER_SECTORS)
+    sector_map.store_sector_map(warehouse, earlier_edition)
+    numbered = read_sector_lines(spark, str(tmp_path / "sectors.csv"))
+    rejected = sector_map.load_sector_seed(warehouse, numbered)
     assert rows_of(rejected) == [(2, lines[1]), (5, lines[4])]
     stored = warehouse.read("ticker_sectors")
     assert rows_of(stored, *schemas.TICKER_SECTORS.names) == [("B", 'B, "b"', None, "x")]

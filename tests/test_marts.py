@@ -26,12 +26,13 @@ SECTORS = [("AAA", "", "Tech", ""), ("BBB", "", "Tech", ""), ("CCC", "", "Energy
 def panel(spark):
     rows = staged(spark, PANEL)
     returns, averages = marts.daily_returns(rows), marts.moving_averages(rows)
-    return {"returns": returns, "averages": averages, "volatility": marts.volatility(returns, averages)}
+    volatility = marts.volatility(returns, averages)
+    return {"returns": returns, "averages": averages, "volatility": volatility}
 
 
 def test_staging_cleans_tickers_and_drops_only_null_keys(spark):
     symbols = [" aaa ", "AAA", "   ", "b\t", "ßi.ö", None]
-    rows = staged(spark, [*[raw_row(symbol, THU, None) for symbol in symbols], raw_row("C", None, 1)])
+    rows = staged(spark, [*[raw_row(s, THU, None) for s in symbols], raw_row("C", None, 1)])
     assert rows_of(rows, "ticker") == [("",), ("AAA",), ("AAA",), ("B\t",), ("SSI.Ö",)]
 
 
@@ -117,7 +118,8 @@ def test_a_move_of_exactly_a_half_passes(panel):
 
 
 def test_rankings_leave_out_a_ticker_that_stopped(panel):
-    board, calmest = dashboard.signals_board(**panel), dashboard.volatility_ranking(panel["volatility"])
+    board = dashboard.signals_board(**panel)
+    calmest = dashboard.volatility_ranking(panel["volatility"])
     assert rows_of(board, "rank_no", "ticker") == [(1, "BBB"), (2, "AAA"), (3, "CCC")]
     assert rows_of(calmest, "rank_no", "ticker") == [(1, "AAA"), (2, "BBB"), (3, "CCC")]
 

@@ -42,7 +42,8 @@ def test_watchlist_members_add_equally_to_the_risk(spark, data_dir):
     assert sorted(zip(found.list_name, found.ticker)) == sorted(members)
     for _, rows in found.groupby("list_name"):
         weight = rows.weight.to_numpy()
-        covariance = returns[rows.ticker].dropna(how="all").fillna(0).cov() + 1e-6 * np.eye(len(rows))
+        covariance = returns[rows.ticker].dropna(how="all").fillna(0).cov()
+        covariance += 1e-6 * np.eye(len(rows))
         contribution = weight * (covariance.to_numpy() @ weight)
         assert weight.min() > 0 and weight.sum() == pytest.approx(1)
         assert contribution / contribution.mean() == pytest.approx(1, rel=1e-9)
@@ -152,7 +153,7 @@ OUTCOMES_SQL = """
     ],
     ids=["volatility", "direction"],
 )
-def test_forecasts_cover_the_later_bars_with_their_outcomes(spark, awkward_dir, query, horizon, columns):
+def test_forecasts_cover_the_later_bars_and_outcomes(spark, awkward_dir, query, horizon, columns):
     sql = with_shared_relations(OUTCOMES_SQL.format(columns=columns, horizon=horizon))
     found = query(spark, awkward_dir).toArrow()
     assert_same_rows(found.drop_columns(found.column_names[-1]), run_sql(sql, awkward_dir))
@@ -212,7 +213,8 @@ def test_anomaly_scores_find_planted_errors_that_the_fixed_limit_misses(spark):
     rows["WILD", 60]["low_px"] += 1
     rows["WILD", 70] = raw_row("WILD", days[70], None, volume=None)
 
-    measures = anomalies.bar_measures(bars(spark, list(rows.values()), *OHLCV, "adjusted_close_price"))
+    current = bars(spark, list(rows.values()), *OHLCV, "adjusted_close_price")
+    measures = anomalies.bar_measures(current)
     scores = anomalies.score_bars(measures, anomalies.fit_normal_bars(measures))
     assert scores.where("anomaly_score >= 0").count() == len(rows)
     assert rows_of(scores.where("is_anomaly"), "ticker", "trading_date", "reason") == [

@@ -55,7 +55,9 @@ def test_rolling_variance_forgets_a_spike_completely(spark):
 @pytest.mark.parametrize("within", [[], ["group"]])
 def test_numbering_across_many_files_matches_a_window(spark, configure, within):
     configure({"spark.sql.adaptive.enabled": "false", "spark.sql.files.maxRecordsPerFile": "9"})
-    rows = spark.range(1000).selectExpr("id", "nullif(least(id % 9, 3), 2) AS group", "nullif(id % 7, 0) AS x")
+    rows = spark.range(1000).selectExpr(
+        "id", "nullif(least(id % 9, 3), 2) AS group", "nullif(id % 7, 0) AS x"
+    )
     order = [F.desc_nulls_last("x"), F.asc("id")]
     by_window = F.row_number().over(Window.partitionBy(*within).orderBy(*order)).cast("bigint")
     assert_same_rows(number_rows(rows, order, within), rows.withColumn("rank_no", by_window))
@@ -63,7 +65,8 @@ def test_numbering_across_many_files_matches_a_window(spark, configure, within):
 
 def test_a_salted_join_is_a_plain_join_spread_over_tasks(spark, configure):
     configure({"spark.sql.adaptive.enabled": "false"})
-    rows = frame(spark, [("HOT", 1), ("HOT", 2), ("COLD", 3), ("IDLE", 4), (None, 5)], "k string, x int")
+    keys = ["HOT", "HOT", "COLD", "IDLE", None]
+    rows = frame(spark, [(key, x) for x, key in enumerate(keys)], "k string, x int")
     lists = [("HOT", n) for n in range(200)] + [("COLD", 0), ("GONE", 0), (None, 0)]
     members = frame(spark, lists, "k string, list int")
     joined = salted_join(rows, members, "k", matches_per_shard=10)

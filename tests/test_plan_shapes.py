@@ -15,7 +15,9 @@ QUERIES = folder_queries()
 @pytest.fixture
 def plan_of(capsys, configure):
     """The plan that a DataFrame gets when no table is small enough to broadcast."""
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"})
+    configure(
+        {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"}
+    )
 
     def explain(df) -> str:
         df.explain()
@@ -65,8 +67,9 @@ def test_ticker_histories_take_two_shuffles_and_stay_in_the_jvm(spark, market_di
         "sector_correlations",
     ],
 )
-def test_nothing_that_grows_with_the_market_is_broadcast_or_crossed(spark, market_dir, plan_of, name):
-    assert not re.search("Broadcast|Cartesian|SinglePartition", plan_of(QUERIES[name](spark, market_dir)))
+def test_nothing_that_grows_is_broadcast_or_crossed(spark, market_dir, plan_of, name):
+    plan = plan_of(QUERIES[name](spark, market_dir))
+    assert not re.search("Broadcast|Cartesian|SinglePartition", plan)
 
 
 def test_only_the_deciding_columns_are_read(spark, market_dir, plan_of):
@@ -80,7 +83,8 @@ def test_only_the_deciding_columns_are_read(spark, market_dir, plan_of):
 
 
 def test_top_movers_are_cut_down_before_their_shuffle(spark, market_dir, plan_of):
-    assert re.search(r"WindowGroupLimit .* 5, Partial", plan_of(QUERIES["top_movers"](spark, market_dir)))
+    plan = plan_of(QUERIES["top_movers"](spark, market_dir))
+    assert re.search(r"WindowGroupLimit .* 5, Partial", plan)
 
 
 def test_reports_prune_months_and_push_the_ticker_into_the_scan(warehouse, plan_of):

@@ -13,7 +13,7 @@ from tickerloom.functions.dates import moment, stamped, utc_now
 from tickerloom.plans import marts
 from tickerloom.plans.build import ModelsFailedError, build_models, refresh_marts
 from tickerloom.plans.sector_map import store_sector_map
-from tickerloom.sources.tables import materialize_table
+from tickerloom.sources.changes import materialize_table
 
 
 @pytest.fixture
@@ -25,6 +25,12 @@ def load(warehouse, rows: list[dict]) -> None:
     warehouse.table("raw_bars").append(stamped(frame(warehouse.spark, rows, schemas.RAW_BARS)))
 
 
+def old_rows_rewritten(warehouse, mart: str, since: datetime) -> list[tuple]:
+    """The keys before any lookback whose rows were written after ``since``."""
+    old_rows = warehouse.read(mart).where(F.col("trading_date") < date(2024, 5, 1))
+    return rows_of(old_rows.where(F.col("loaded_at") > moment(since)), *marts.MARTS[mart].key)
+
+
 def test_new_late_and_corrected_bars_reach_every_mart(built):
     load(
         built,
@@ -45,14 +51,9 @@ def test_a_correction_rewrites_only_the_rows_whose_frames_hold_it(built):
     load(built, [raw_row("AAA", DAYS[5], 99)])
     started = utc_now()
     refresh_marts(built)
-
-    def rewritten_before_may(name: str, series: str = "ticker") -> list[tuple]:
-        fresh = built.read(name).where(F.col("loaded_at") > moment(started))
-        return rows_of(fresh.where(F.col("trading_date") < date(2024, 5, 1)), series, "trading_date")
-
-    assert rewritten_before_may("daily_returns") == [("AAA", day) for day in DAYS[5:7]]
-    assert rewritten_before_may("moving_averages") == [("AAA", day) for day in DAYS[5:35]]
-    assert {day for _, day in rewritten_before_may("sector_performance", "sector")} == {*DAYS[5:7]}
+    assert old_rows_rewritten(built, "daily_returns", started) == [("AAA", d) for d in DAYS[5:7]]
+    assert old_rows_rewritten(built, "moving_averages", started) == [("AAA", d) for d in DAYS[5:35]]
+    assert {d for _, d in old_rows_rewritten(built, "sector_performance", started)} == {*DAYS[5:7]}
 
 
 def test_rows_without_a_stamp_or_with_a_future_one_hide_nothing(spark, built):
@@ -63,8 +64,10 @@ def test_rows_without_a_stamp_or_with_a_future_one_hide_nothing(spark, built):
     built.table("raw_bars").append(frame(spark, odd_stamps, schemas.RAW_BARS))
     refresh_marts(built)
     load(built, [raw_row("AAA", DAYS[3], 99)])
+    started = utc_now()
     refresh_marts(built)
     assert_marts_equal_a_rebuild(built)
+    assert old_rows_rewritten(built, "daily_returns", started) == [("AAA", d) for d in DAYS[3:5]]
 
 
 def test_since_restates_rows_that_were_deleted_by_hand(built):
@@ -84,7 +87,7 @@ def test_an_emptied_mart_and_a_new_sector_map_lead_to_full_builds(spark, built):
 
 
 def test_a_failed_mart_stops_only_its_dependents_and_is_caught_up_later(built, monkeypatch):
-    merge = marts.merge_upsert
+    merge = marts.replace_keys
 
     def fail_for_averages(rows, target, *args, **options):
         if target.name.endswith("moving_averages"):
@@ -93,9 +96,10 @@ def test_a_failed_mart_stops_only_its_dependents_and_is_caught_up_later(built, m
 
     load(built, [raw_row("AAA", DAYS[5], 99)])
     with monkeypatch.context() as patch, pytest.raises(ModelsFailedError) as failure:
-        patch.setattr(marts, "merge_upsert", fail_for_averages)
+        patch.setattr(marts, "replace_keys", fail_for_averages)
         refresh_marts(built)
-    assert (list(failure.value.failed), failure.value.skipped) == (["moving_averages"], ["volatility"])
+    assert list(failure.value.failed) == ["moving_averages"]
+    assert failure.value.skipped == ["volatility"]
 
     # Running the dependent too early must not make it miss what its input takes in afterwards.
     marts.VOLATILITY.refresh(built)

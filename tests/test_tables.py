@@ -12,24 +12,34 @@ from tests.comparing import rows_of
 from tickerloom.functions.dates import between_dates
 from tickerloom.schemas import DATE, INT, TEXT, schema
 from tickerloom.sources import scratch
-from tickerloom.sources.tables import (
+from tickerloom.sources.changes import (
     DuplicateKeyError,
     materialize_table,
     merge_newer,
     merge_upsert,
     replace_date_range,
+    replace_keys,
 )
-from tickerloom.sources.warehouse import Warehouse
+from tickerloom.sources.tables import Table
+from tickerloom.sources.warehouse import TableSpec, Warehouse
 
 COLUMNS = schema(key=TEXT, day=DATE, value=INT)
+NUMBERS = TableSpec("numbers", "raw", COLUMNS, "day")
 KEYS = ["key", "day"]
 JAN, FEB, MAR, APR = (date(2024, month, 15) for month in (1, 2, 3, 4))
-STORED = [(None, FEB, 0), ("a", None, 1), ("a", JAN, 2), ("a", FEB, 3), ("b", MAR, 4), ("b", APR, 5)]
+STORED = [
+    (None, FEB, 0),
+    ("a", None, 1),
+    ("a", JAN, 2),
+    ("a", FEB, 3),
+    ("b", MAR, 4),
+    ("b", APR, 5),
+]
 
 
 @pytest.fixture
 def table(spark, warehouse):
-    stored = warehouse.declare("numbers", "raw", COLUMNS, "day")
+    stored = warehouse.table(NUMBERS)
     materialize_table(frame(spark, STORED, COLUMNS), stored)
     return stored
 
@@ -47,7 +57,8 @@ def test_a_range_is_cleared_for_all_keys_but_not_its_end_or_null_dates(spark, ta
     untouched = files_of(table, JAN)
     for _ in range(2):
         replace_date_range(frame(spark, [("c", FEB, 9)] * 2, COLUMNS), table, FEB, APR)
-        assert content(table) == [("a", None, 1), ("a", JAN, 2), ("b", APR, 5), *[("c", FEB, 9)] * 2]
+        survivors = [("a", None, 1), ("a", JAN, 2), ("b", APR, 5)]
+        assert content(table) == survivors + [("c", FEB, 9)] * 2
     assert files_of(table, JAN) == untouched
 
 
@@ -65,7 +76,8 @@ def test_a_merge_replaces_by_key_inserts_the_rest_and_deletes_nothing(spark, tab
 
 
 def test_a_merge_that_is_complete_from_a_date_deletes_from_there_on(spark, table):
-    merge_upsert(frame(spark, [("a", JAN, 8), ("c", APR, 9)], COLUMNS), table, KEYS, complete_from=FEB)
+    batch = frame(spark, [("a", JAN, 8), ("c", APR, 9)], COLUMNS)
+    replace_keys(batch, table, KEYS, complete_from=FEB)
     assert content(table) == [("a", None, 1), ("a", JAN, 8), ("c", APR, 9)]
 
 
@@ -101,10 +113,32 @@ def test_a_write_that_fails_part_way_leaves_the_old_rows(spark, table, change):
     assert content(table) == STORED
 
 
+def test_a_change_that_dies_between_two_months_is_finished_by_the_next_job(
+    spark, warehouse, table, monkeypatch
+):
+    replace_months = Table._replace_months
+
+    def lose_february_and_die(target, rows, emptied):
+        replace_months(target, rows.limit(0), [202402])
+        raise OSError("lost the cluster")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Table, "_replace_months", lose_february_and_die)
+        merge_upsert(frame(spark, [("c", FEB, 8), ("c", MAR, 9)], COLUMNS), table, KEYS)
+    restarted = Warehouse(spark, warehouse.root, f"{warehouse.name}_again")
+    assert content(restarted.table(NUMBERS)) == [*STORED, ("c", FEB, 8), ("c", MAR, 9)]
+
+
+def test_two_warehouses_cannot_share_a_name(spark, warehouse, table, tmp_path):
+    assert content(Warehouse(spark, f"{warehouse.root}/", warehouse.name).table(NUMBERS)) == STORED
+    with pytest.raises(ValueError, match="already names a table"):
+        Warehouse(spark, str(tmp_path / "elsewhere"), warehouse.name).table(NUMBERS)
+
+
 def test_a_fresh_catalog_finds_the_stored_files(spark, warehouse, table):
     replace_date_range(frame(spark, [], COLUMNS), table, MAR, APR)
     reopened = Warehouse(spark, warehouse.root, f"{warehouse.name}_again")
-    assert content(reopened.declare("numbers", "raw", COLUMNS, "day")) == content(table)
+    assert content(reopened.table(NUMBERS)) == content(table)
 
 
 def test_scratch_tables_lie_in_the_shared_folder_and_are_removed(spark):

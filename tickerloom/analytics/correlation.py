@@ -101,9 +101,10 @@ def correlation_groups(
         is_linked = root != np.arange(len(keys))
         return {"node": keys[is_linked], "root": keys[root[is_linked]]}
 
-    # Jumps are blanked instead of dropped, so that every priced ticker has a series, if an empty one.
+    # Jumps are blanked instead of dropped, so that a ticker without returns still gets a row.
     move = F.col("daily_return_pct")
-    returns = close_to_close_returns(priced(bars)).withColumn("ordinary", F.when(~is_jump(move), move))
+    ordinary = F.when(~is_jump(move), move)
+    returns = close_to_close_returns(priced(bars)).withColumn("ordinary", ordinary)
     series = materialize(pack_series(returns, "ordinary", min_length=0))
     links = map_tiles(
         series.where(F.size("days") >= min_days),
@@ -129,10 +130,12 @@ def pearson(tile: Tile, min_days: int) -> tuple[np.ndarray, np.ndarray]:
     The correlation is NaN for a series with itself, under ``min_days``, or with a constant side.
     """
     calendar = tile.calendar()
-    (x, has_x), (y, has_y) = _around_median(tile.left, calendar), _around_median(tile.right, calendar)
+    x, has_x = _around_median(tile.left, calendar)
+    y, has_y = _around_median(tile.right, calendar)
     days = has_x @ has_y.T
     sum_x, squares_x = x @ has_y.T, (x * x) @ has_y.T
-    sum_y, squares_y = (sum_x.T, squares_x.T) if tile.is_diagonal else (has_x @ y.T, has_x @ (y * y).T)
+    sum_y = sum_x.T if tile.is_diagonal else has_x @ y.T
+    squares_y = squares_x.T if tile.is_diagonal else has_x @ (y * y).T
     with np.errstate(divide="ignore", invalid="ignore"):
         spread_x, spread_y = squares_x - sum_x**2 / days, squares_y - sum_y**2 / days
         correlation = (x @ y.T - sum_x * sum_y / days) / np.sqrt(spread_x * spread_y)

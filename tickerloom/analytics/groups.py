@@ -26,7 +26,10 @@ def top_movers(returns: DataFrame, sectors: DataFrame, places: int = 5) -> DataF
         returns.where(move != 0)
         .join(members(sectors), "ticker")
         .withColumns(
-            {"side": F.when(move > 0, "gainer").otherwise("loser"), "size": for_ranking(F.abs(move))}
+            {
+                "side": F.when(move > 0, "gainer").otherwise("loser"),
+                "size": for_ranking(F.abs(move)),
+            }
         )
         .select(*SECTOR_KEY, "side", F.row_number().over(leaders).alias("rank_no"), "ticker", move)
         .where(F.col("rank_no") <= places)
@@ -47,19 +50,22 @@ def industry_performance(returns: DataFrame, sectors: DataFrame) -> DataFrame:
         sectors.select("ticker", "sector", "industry")
         .dropna()
         .distinct()
-        .withColumns({"in_sector": is_first_of("ticker", "sector"), "in_market": is_first_of("ticker")})
+        .withColumn("in_sector", is_first_of("ticker", "sector"))
+        .withColumn("in_market", is_first_of("ticker"))
     )
     sums = (
         returns.join(entries, "ticker")
         .groupBy("sector", "industry", "trading_date", "in_sector", "in_market")
         .agg(
             *direction_counts(),
-            F.sum("daily_return_pct").alias("return_total"),
+            F.sum("daily_return_pct").alias("total"),
             F.count("daily_return_pct").alias("return_count"),
         )
     )
     levels = F.array(
-        F.lit("industry"), F.when(F.col("in_sector"), "sector"), F.when(F.col("in_market"), "market")
+        F.lit("industry"),
+        F.when(F.col("in_sector"), "sector"),
+        F.when(F.col("in_market"), "market"),
     )
     level = F.col("level")
     return (
@@ -72,7 +78,7 @@ def industry_performance(returns: DataFrame, sectors: DataFrame) -> DataFrame:
         )
         .agg(
             F.sum("ticker_count").alias("ticker_count"),
-            F.try_divide(F.sum("return_total"), F.sum("return_count")).alias("avg_daily_return_pct"),
+            F.try_divide(F.sum("total"), F.sum("return_count")).alias("avg_daily_return_pct"),
             F.sum("advancing_count").alias("advancing_count"),
             F.sum("declining_count").alias("declining_count"),
         )
@@ -122,7 +128,8 @@ def momentum_quintiles(bars: DataFrame) -> DataFrame:
 
     def in_month(offset: int, column: str) -> Column:
         """The ticker's value ``offset`` calendar months away, if it has that month."""
-        is_adjacent = F.lead("month_start", offset).over(months) == F.add_months("month_start", offset)
+        neighbour = F.lead("month_start", offset).over(months)
+        is_adjacent = neighbour == F.add_months("month_start", offset)
         return F.when(is_adjacent, F.lead(column, offset).over(months))
 
     price = F.col("price")

@@ -11,7 +11,13 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.operators.series import SeriesBlock, map_series, pack_series, series_calendar
+from tickerloom.operators.series import (
+    SeriesBlock,
+    has_moved,
+    map_series,
+    pack_series,
+    series_calendar,
+)
 from tickerloom.operators.tiles import BLOCK_SIZE, Tile, map_tiles
 from tickerloom.sources.scratch import materialize
 
@@ -33,7 +39,7 @@ def similar_tickers(
     Every pair is true. One right at the threshold is missed with a chance of ``miss_rate``, and a
     more similar one less often.
     """
-    moving = pack_series(returns, min_length=min_returns).where(F.exists("values", lambda r: r != 0))
+    moving = pack_series(returns, min_length=min_returns).where(has_moved())
     series = materialize(moving)
     bits, bands = hash_layout(series.count(), threshold, miss_rate, block_size)
     buckets = materialize(_buckets(series, bits, bands, seed)) if bits else None
@@ -50,7 +56,9 @@ def similar_tickers(
     return found.groupBy("ticker_a", "ticker_b").agg(F.max("similarity").alias("similarity"))
 
 
-def hash_layout(tickers: int, threshold: float, miss_rate: float, block_size: int) -> tuple[int, int]:
+def hash_layout(
+    tickers: int, threshold: float, miss_rate: float, block_size: int
+) -> tuple[int, int]:
     """Enough bits to make a bucket about one block, and enough bands to keep the miss rate.
 
     Zero bits means that one bucket for all is cheaper, and then nothing is missed.

@@ -1,4 +1,5 @@
-SELECT ticker, trading_date, if(golden_cross_signal = 1, 'golden', 'death') AS direction, close_price,
+SELECT ticker, trading_date,
+       if(golden_cross_signal = 1, 'golden', 'death') AS direction, close_price,
        lead(trading_date) OVER series AS next_date,
        lead(close_price) OVER series / close_price - 1 AS return_to_next
 FROM (SELECT * FROM priced

@@ -22,7 +22,7 @@ from tickerloom.sources.landing import read_snapshots
 from tickerloom.sources.quotes import HISTORY_DAYS
 from tickerloom.sources.scratch import materialize
 from tickerloom.sources.sector_file import read_sector_lines
-from tickerloom.sources.warehouse import STAGED_VIEW, MissingColumnsError, Warehouse
+from tickerloom.sources.warehouse import SECTOR_TABLE, STAGED_VIEW, MissingColumnsError, Warehouse
 from tickerloom.streaming import ingest as stream_ingest
 from tickerloom.streaming import signals, summaries
 from tickerloom.streaming.arrivals import Arrivals
@@ -44,6 +44,8 @@ _QUERY_PACKAGES = [
     "models",
 ]
 
+_PARAMETER_PARSERS = {date: date.fromisoformat, tuple: lambda text: text.split(",")}
+
 _STREAMS: dict[str, Callable[[Warehouse, Arrivals], object]] = {
     "quotes": stream_ingest.ingest_quotes,
     "snapshots": stream_ingest.refresh_on_arrival,
@@ -52,7 +54,7 @@ _STREAMS: dict[str, Callable[[Warehouse, Arrivals], object]] = {
     "alerts": summaries.track_return_alerts,
     "weekly-bars": summaries.track_weekly_bars,
     "turnover": lambda warehouse, arrivals: summaries.track_sector_turnover(
-        warehouse, arrivals, warehouse.read(sector_map.SECTOR_TABLE)
+        warehouse, arrivals, warehouse.read(SECTOR_TABLE)
     ),
 }
 
@@ -195,7 +197,14 @@ def _stream(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run any job, audit, study or model on a folder of input tables."""
-    _deliver(folder_queries()[args.query](spark, args.data_dir), args)
+    query = folder_queries()[args.query]
+    parameters, overrides = inspect.signature(query).parameters, {}
+    for name, text in args.set:
+        if name not in list(parameters)[2:]:
+            raise SystemExit(f"{args.query} takes {list(parameters)[2:]}, not {name!r}")
+        parse = _PARAMETER_PARSERS.get(type(parameters[name].default), str)
+        overrides[name] = parse(text)
+    _deliver(query(spark, args.data_dir, **overrides), args)
 
 
 def _tickers(spark: SparkSession, args: argparse.Namespace) -> Tickers:
@@ -275,4 +284,5 @@ def _parser() -> argparse.ArgumentParser:
     option = command(_query, shown)
     option("query", choices=sorted(folder_queries()), metavar="QUERY", help="%(choices)s")
     option("data_dir")
+    option("--set", nargs=2, action="append", default=[], metavar=("PARAMETER", "VALUE"))
     return parser

@@ -19,7 +19,7 @@ def price_change(close: Column, prev: Column) -> Column:
 
 def simple_return(close: Column, prev: Column) -> Column:
     """``(close - prev) / prev`` as a fraction; null if ``prev`` is null or zero."""
-    return F.try_divide(price_change(close, prev).cast("double"), prev.cast("double"))
+    return F.try_divide(in_ticks(price_change(close, prev)), in_ticks(prev))
 
 
 def log_return(close: Column, prev: Column) -> Column:

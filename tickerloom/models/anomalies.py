@@ -13,7 +13,7 @@ from tickerloom.functions.sketches import quantiles
 from tickerloom.functions.windows import earlier_bars
 from tickerloom.schemas import BAR_KEY
 
-# Each measure, and the least spread assumed for it, so that a flat history does not flag every tick.
+# Each measure, and the least spread assumed for it, so that a flat history does not flag any tick.
 MEASURES = {
     "close_move": 0.002,
     "opening_gap": 0.002,
@@ -45,7 +45,10 @@ def bar_measures(bars: DataFrame) -> DataFrame:
         | (F.col("volume") < 0)
     )
     return bars.withColumns(
-        {"prev_close": last_known(F.when(close > 0, close)), "prev_adjustment": last_known(adjustment)}
+        {
+            "prev_close": last_known(F.when(close > 0, close)),
+            "prev_adjustment": last_known(adjustment),
+        }
     ).select(
         *BAR_KEY,
         is_impossible.eqNullSafe(True).alias("is_impossible"),
@@ -66,11 +69,14 @@ def fit_normal_bars(measures: DataFrame, min_bars: int = MIN_BARS) -> DataFrame:
         spread = F.greatest((deciles[2] - deciles[0]) / _DECILE_SPAN, F.lit(MEASURES[name]))
         return F.struct(deciles[1].alias("centre"), spread.alias("spread")).alias(name)
 
-    learned = measures.groupBy("ticker").agg(F.count("*").alias("bar_count"), *map(normal, MEASURES))
+    bar_count = F.count("*").alias("bar_count")
+    learned = measures.groupBy("ticker").agg(bar_count, *map(normal, MEASURES))
     return learned.where(F.col("bar_count") >= min_bars)
 
 
-def score_bars(measures: DataFrame, model: DataFrame, alert_score: float = ALERT_SCORE) -> DataFrame:
+def score_bars(
+    measures: DataFrame, model: DataFrame, alert_score: float = ALERT_SCORE
+) -> DataFrame:
     """Each bar's greatest distance from normal, in spreads, and the measure that gives it.
 
     A ticker that the model lacks has its prices held against those of the typical ticker.

@@ -65,7 +65,8 @@ def assign_clusters(profiles: DataFrame, model: DataFrame) -> DataFrame:
     if not clusters:
         return profiles.withColumn("cluster_id", F.lit(None).cast("int"))
     point = _standardized(clusters[0].offset, clusters[0].scale)
-    return profiles.withColumn("cluster_id", _nearest(point, {c.cluster_id: c.centre for c in clusters}))
+    centres = {cluster.cluster_id: cluster.centre for cluster in clusters}
+    return profiles.withColumn("cluster_id", _nearest(point, centres))
 
 
 def _standardized(offset: np.ndarray, scale: np.ndarray) -> list[Column]:

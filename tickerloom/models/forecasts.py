@@ -62,7 +62,10 @@ def forecast_volatility(examples: DataFrame, model: DataFrame) -> DataFrame:
     """The model's forecast beside the trailing and the realized volatility."""
     forecast = F.greatest(F.exp(_linear_score(model)) - _VOLATILITY_FLOOR, F.lit(0.0))
     return examples.select(
-        *BAR_KEY, "trailing_volatility", "realized_volatility", forecast.alias("predicted_volatility")
+        *BAR_KEY,
+        "trailing_volatility",
+        "realized_volatility",
+        forecast.alias("predicted_volatility"),
     )
 
 
@@ -93,7 +96,8 @@ def fit_direction_model(examples: DataFrame, training_end: date) -> DataFrame:
 def predict_direction(examples: DataFrame, model: DataFrame) -> DataFrame:
     """The model's chance of a higher close, never quite 0 or 1, beside what happened."""
     log_odds = F.least(F.greatest(_linear_score(model), F.lit(-10.0)), F.lit(10.0))
-    return examples.select(*BAR_KEY, "went_up", (1 / (1 + F.exp(-log_odds))).alias("up_probability"))
+    chance = 1 / (1 + F.exp(-log_odds))
+    return examples.select(*BAR_KEY, "went_up", chance.alias("up_probability"))
 
 
 def _examples(bars: DataFrame, columns: dict[str, Column], horizon: int) -> DataFrame:

@@ -2,10 +2,9 @@
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tickerloom.functions.prices import SESSIONS_PER_YEAR
-from tickerloom.operators.series import SeriesBlock, map_series, pack_series
+from tickerloom.operators.series import SeriesBlock, has_moved, map_series, pack_series
 
 MAX_PERSISTENCE = 0.999
 _GRID_STEP = 0.05
@@ -22,7 +21,7 @@ def fit_garch_models(returns: DataFrame, min_returns: int = 120) -> DataFrame:
     The loss is the mean of ``ln(h) + r² / h``. It can have several local minima, so the search
     tries the whole grid of allowed pairs first and then narrows in on the best.
     """
-    series = pack_series(returns, min_length=min_returns).where(F.exists("values", lambda r: r != 0))
+    series = pack_series(returns, min_length=min_returns).where(has_moved())
     return map_series(
         series,
         _fit_block,

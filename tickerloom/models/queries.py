@@ -43,7 +43,9 @@ def return_factors(spark: SparkSession, data_dir: str, output_dir: str | None =
     return loadings
 
 
-def fit_garch_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def fit_garch_models(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The stored GARCH(1,1) parameters of each ticker, with its next session's volatility."""
     return _stored(garch.fit_garch_models(_returns(spark, data_dir)), output_dir, "garch_models")
 

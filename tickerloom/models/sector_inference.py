@@ -57,7 +57,7 @@ def infer_sectors(
 
 
 def _unit_returns(series: DataFrame) -> DataFrame:
-    """One row per series and day, scaled so that a volatile ticker weighs no more than a calm one."""
+    """One row per series and day, scaled so that volatile and calm tickers weigh the same."""
     length = F.sqrt(F.aggregate("values", F.lit(0.0), lambda total, value: total + value * value))
     return (
         series.withColumn("length", length)

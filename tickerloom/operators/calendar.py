@@ -21,19 +21,35 @@ def distinct_dates(df: DataFrame, column: Column | str = "trading_date") -> list
 
 
 def coverage_by_ticker(rows: DataFrame) -> DataFrame:
-    """Each ticker's ``row_count``, its ``bar_count`` of distinct dates, and its ``last_date``.
+    """Each ticker's ``row_count``, its ``bar_count`` of distinct dates, and its ``last_date``."""
+    return (
+        _date_words(rows, "trading_date")
+        .groupBy("ticker")
+        .agg(
+            F.sum("rows").alias("row_count"),
+            F.sum(F.bit_count("bits")).alias("bar_count"),
+            F.max("last").alias("last_date"),
+        )
+    )
 
-    Dates are gathered as bits of 64-day words, which shuffles far less than a distinct count.
-    """
-    words = rows.groupBy("ticker", F.shiftright(F.unix_date("trading_date"), 6)).agg(
-        F.expr("bit_or(shiftleft(1L, unix_date(trading_date) & 63))").alias("days"),
-        F.count("*").alias("rows"),
-        F.max("trading_date").alias("last"),
+
+def ticker_dates(rows: DataFrame, column: str = "trading_date") -> DataFrame:
+    """The distinct pairs of a ticker and a date, already partitioned for a window by ticker."""
+    return (
+        _date_words(rows, column)
+        .repartition("ticker")
+        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(63))))
+        .where(F.bit_get("bits", "bit") == 1)
+        .select("ticker", F.date_from_unix_date(F.col("word") * 64 + F.col("bit")).alias(column))
     )
-    return words.groupBy("ticker").agg(
-        F.sum("rows").alias("row_count"),
-        F.sum(F.bit_count("days")).alias("bar_count"),
-        F.max("last").alias("last_date"),
+
+
+def _date_words(rows: DataFrame, column: str) -> DataFrame:
+    """Each ticker's dates as the bits of 64-day words, which shuffle far less than the dates."""
+    return rows.groupBy("ticker", F.shiftright(F.unix_date(column), 6).alias("word")).agg(
+        F.expr(f"bit_or(shiftleft(1L, unix_date({column}) & 63))").alias("bits"),
+        F.count("*").alias("rows"),
+        F.max(column).alias("last"),
     )
 
 

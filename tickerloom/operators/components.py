@@ -25,7 +25,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand each node's greater neighbours to its least neighbour."""
     least = links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("least"))
-    return links.join(least, "root", "left").select("node", F.coalesce("least", "root").alias("root"))
+    new_root = F.coalesce("least", "root").alias("root")
+    return links.join(least, "root", "left").select("node", new_root)
 
 
 def _small_star(links: DataFrame) -> DataFrame:

@@ -39,6 +39,7 @@ def number_sorted_files(scan: DataFrame, within: Sequence[str] = ()) -> DataFram
         .agg(F.count("*").alias("size"), F.max("_position").alias("last"))
         .select("_stretch", (F.sum("size").over(files_so_far) - F.col("last")).alias("_shift"))
     )
-    return placed.join(shifts, "_stretch").select(
+    # Without groups that is no longer than the scan's own list of files, and safe to broadcast.
+    return placed.join(shifts if within else F.broadcast(shifts), "_stretch").select(
         *scan.columns, (F.col("_position") + F.col("_shift")).alias("rank_no")
     )

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -76,6 +76,11 @@ def pack_series(
     )
 
 
+def has_moved() -> Column:
+    """Whether a packed series of returns holds any other value than zero."""
+    return F.exists("values", lambda value: value != 0)
+
+
 def series_calendar(series: DataFrame) -> np.ndarray:
     """All days on which any series has a value, ascending."""
     days = series.select(F.explode("days").alias("day")).distinct().toArrow()["day"]

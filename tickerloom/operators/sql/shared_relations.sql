@@ -71,7 +71,8 @@ peer_pairs AS (
           FROM ticker_sectors a JOIN ticker_sectors b USING (industry)
           WHERE a.ticker <> b.ticker) pair
     JOIN ordinary_returns own ON own.ticker = pair.ticker
-    JOIN ordinary_returns other ON other.ticker = pair.peer AND other.trading_date = own.trading_date
+    JOIN ordinary_returns other ON other.ticker = pair.peer
+                               AND other.trading_date = own.trading_date
     GROUP BY pair.ticker, pair.peer
     HAVING count(*) >= 60 AND min(own.daily_return_pct) < max(own.daily_return_pct)
                           AND min(other.daily_return_pct) < max(other.daily_return_pct)
@@ -92,7 +93,8 @@ typed_feed_bars AS (
 ),
 typed_landed_bars AS (
     SELECT ticker, bar_date,
-           try_cast(COLUMNS('.*_px|adjusted_close') AS DECIMAL(18, 4)) AS "\0", volume, snapshot_date
+           try_cast(COLUMNS('.*_px|adjusted_close') AS DECIMAL(18, 4)) AS "\0",
+           volume, snapshot_date
     FROM landed_bars
 ),
 -- What the reload of 2024-12-19 inserts.

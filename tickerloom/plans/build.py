@@ -8,14 +8,20 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.plans.marts import MARTS, TIERS, Mart
-from tickerloom.plans.sector_map import SECTOR_TABLE, store_sector_map
+from tickerloom.plans.marts import MARTS
+from tickerloom.plans.sector_map import store_sector_map
 from tickerloom.plans.steps import side_by_side
-from tickerloom.sources.warehouse import STAGED_VIEW, Warehouse
+from tickerloom.sources.warehouse import SECTOR_TABLE, STAGED_VIEW, Warehouse
 
 log = logging.getLogger(__name__)
 
-MODELS = [SECTOR_TABLE, STAGED_VIEW, *MARTS]
+# The models of a tier read only earlier tiers, so they can run side by side.
+TIERS = [
+    (SECTOR_TABLE, STAGED_VIEW),
+    ("daily_returns", "moving_averages"),
+    ("volatility", "sector_performance"),
+]
+MODELS = tuple(name for tier in TIERS for name in tier)
 
 
 class ModelsFailedError(RuntimeError):
@@ -30,7 +36,7 @@ class ModelsFailedError(RuntimeError):
 def run_models(warehouse: Warehouse, steps: Mapping[str, Callable[[], object]]) -> None:
     """Run a step per model, tier by tier. A failure stops only the models that depend on it."""
     failed, skipped = {}, []
-    for tier in [[SECTOR_TABLE, STAGED_VIEW], *[[mart.name for mart in t] for t in TIERS]]:
+    for tier in TIERS:
         wanted = [name for name in tier if name in steps]
         broken = {*failed, *skipped}
         skipped += [name for name in wanted if name in MARTS and broken & set(MARTS[name].inputs)]

@@ -15,9 +15,9 @@ from tickerloom.plans.marts import MARTS
 from tickerloom.plans.steps import with_retries
 from tickerloom.quality.checks import quality_report
 from tickerloom.schemas import QUALITY_REPORT
+from tickerloom.sources.changes import merge_upsert
 from tickerloom.sources.files import read_note, write_note
 from tickerloom.sources.quotes import HISTORY_DAYS
-from tickerloom.sources.tables import merge_upsert
 from tickerloom.sources.warehouse import Warehouse
 
 RETRIES = 2
@@ -41,21 +41,21 @@ def daily_run(
     repeatable, so either way the run ends with the same tables.
     """
     run_date = run_date or date.today()
-    journal = _Journal(warehouse, f"{days} days before {run_date}", resume)
+    checklist = _Checklist(warehouse, f"{days} days before {run_date}", resume)
 
     def step(name: str, action: Callable[[], object]) -> None:
-        if name not in journal.finished:
+        if name not in checklist.finished:
             with_retries(name, action, retries, retry_delay_seconds)
-            journal.record(name)
+            checklist.record(name)
 
     step("reload", partial(reload_raw_bars, warehouse, quote_paths, tickers, run_date, days))
     step("stage", warehouse.publish_staged_view)
     run_models(
         warehouse,
-        {name: partial(step, name, partial(mart.refresh, warehouse)) for name, mart in MARTS.items()},
+        {m.name: partial(step, m.name, partial(m.refresh, warehouse)) for m in MARTS.values()},
     )
     step("check", partial(store_quality_report, warehouse, run_date))
-    journal.close()
+    checklist.close()
     return stored_quality_report(warehouse, run_date)
 
 
@@ -71,7 +71,7 @@ def stored_quality_report(warehouse: Warehouse, run_date: date) -> DataFrame:
     return reports.where(F.col("run_date") == run_date).select(*QUALITY_REPORT.names)
 
 
-class _Journal:
+class _Checklist:
     """The finished steps of the run that is under way, kept with the warehouse's files."""
 
     def __init__(self, warehouse: Warehouse, run: str, resume: bool):

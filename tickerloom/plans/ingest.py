@@ -13,10 +13,12 @@ from tickerloom.operators import feed
 from tickerloom.operators.staging import HAS_KEY_SQL, RAW_VALUE_ORDER
 from tickerloom.plans.marts import mark_stale
 from tickerloom.schemas import RAW_BARS
+from tickerloom.sources.changes import materialize_table, merge_newer, replace_date_range
 from tickerloom.sources.landing import land_snapshot, newest_snapshot
 from tickerloom.sources.quotes import HISTORY_DAYS, date_range, scan_quotes
-from tickerloom.sources.tables import Table, materialize_table, merge_newer, replace_date_range
-from tickerloom.sources.warehouse import STAGED_VIEW, Warehouse, scan_source
+from tickerloom.sources.scratch import materialize
+from tickerloom.sources.tables import Table
+from tickerloom.sources.warehouse import RAW_TABLE, STAGED_VIEW, Warehouse, scan_source
 
 log = logging.getLogger(__name__)
 
@@ -34,7 +36,7 @@ def fetch_bars(
     bars = feed.conform_feed(feed.drop_missing_close(quotes))
     if bars.isEmpty():
         raise feed.NoQuotesError(f"no requested ticker has a bar from {start} up to {end}")
-    missing = feed.missing_tickers(feed.ticker_frame(spark, tickers), quotes)
+    missing = materialize(feed.missing_tickers(feed.ticker_frame(spark, tickers), quotes))
     if named := missing.orderBy("ticker").take(_TICKERS_NAMED_IN_A_WARNING):
         log.warning("tickers without data include: %s", ", ".join(row.ticker for row in named))
     return bars, missing
@@ -56,7 +58,7 @@ def land_quotes(
 
 def create_bronze_table(warehouse: Warehouse) -> Table:
     """The typed raw table. It and its namespace are created if absent."""
-    return warehouse.table("raw_bars")
+    return warehouse.table(RAW_TABLE)
 
 
 def import_raw_bars(warehouse: Warehouse, raw: DataFrame) -> None:
@@ -74,11 +76,13 @@ def reload_raw_bars(
 ) -> DataFrame:
     """Replace the ``days`` before ``end`` by the feed's bars. Returns the tickers without data.
 
-    The range is cleared for all tickers, requested or not, so a rerun gives the same rows.
+    The range is cleared for all tickers, requested or not, so a rerun gives the same rows. The
+    tickers without data are also kept in the audit namespace until the next reload.
     """
     start, end = date_range(None, end, days)
     raw = create_bronze_table(warehouse)
     bars, missing = fetch_bars(warehouse.spark, paths, tickers, start, end)
+    materialize_table(missing, warehouse.table("missing_tickers"))
     mark_stale(warehouse, STAGED_VIEW, start)
     replace_date_range(stamped(feed.coerce_bar_types(bars)), raw, start, end)
     return missing

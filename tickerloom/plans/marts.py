@@ -3,32 +3,34 @@
 Every raw and mart row carries ``loaded_at``, and every mart notes the newest stamp that it has
 taken in. A refresh recomputes its lookback and whatever depends on input rows with a newer stamp,
 however old their dates. Deleted rows leave no stamp, so a job that deletes first calls
-:func:`mark_stale`. A mart's note advances only after its write, so a stopped refresh is repeated.
+:func:`mark_stale`.
+
+A refresh that stops while computing has changed nothing and is simply repeated. While a mart's
+files are being replaced it has no noted progress, so a stop at that point leads to a full build.
 """
 
 import threading
 from collections.abc import Callable, Sequence
-from contextlib import AbstractContextManager, nullcontext
-from dataclasses import dataclass
-from datetime import date, datetime, timedelta
-from functools import reduce
+from contextlib import AbstractContextManager
+from dataclasses import dataclass, replace
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tickerloom.functions.dates import between_dates, moment, on_dates, stamped, utc_now
+from tickerloom.functions.dates import MONTH_KEY, between_dates, on_dates, stamped
 from tickerloom.operators import marts
 from tickerloom.operators.calendar import distinct_dates
 from tickerloom.operators.incremental import recomputed
 from tickerloom.operators.indicators import SLOW_SESSIONS
 from tickerloom.operators.sectors import SECTOR_KEY
+from tickerloom.plans.progress import Progress, find_changes, read_progress, write_progress
 from tickerloom.schemas import BAR_KEY
-from tickerloom.sources.files import read_note, write_note
-from tickerloom.sources.tables import materialize_table, merge_upsert
-from tickerloom.sources.warehouse import STAGED_VIEW, Warehouse
+from tickerloom.sources.changes import materialize_table, replace_keys
+from tickerloom.sources.scratch import materialized
+from tickerloom.sources.warehouse import SECTOR_TABLE, STAGED_VIEW, Warehouse
 
 # Marts that run side by side may both flag a third.
-_notes_lock = threading.Lock()
+_flagging = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -45,17 +47,16 @@ class Mart:
 
     def read(self, warehouse: Warehouse) -> DataFrame:
         """The stored rows, without the warehouse's bookkeeping columns."""
-        table = warehouse.table(self.name)
-        return table.read().select(*table.schema.names).drop("loaded_at")
+        return warehouse.read(self.name).drop("loaded_at", MONTH_KEY)
 
     def build(self, warehouse: Warehouse) -> None:
         """Compute the mart in full and replace any earlier one."""
-        inputs = [warehouse.read(name) for name in self.inputs]
-        loaded_through = _newest_stamp(_loaded_after(inputs, None))
-        self.write_note(warehouse, {})
+        inputs = self._read_inputs(warehouse)
+        _, reached = find_changes(inputs, Progress())
+        write_progress(warehouse, self.name, None)
         mark_stale(warehouse, self.name)
         materialize_table(stamped(self.compute(*inputs)), warehouse.table(self.name))
-        self.write_note(warehouse, {"loaded_through": loaded_through})
+        write_progress(warehouse, self.name, reached)
 
     def refresh(self, warehouse: Warehouse, since: date | None = None) -> None:
         """Merge what is new, late or corrected. A missing or empty mart is built in full.
@@ -63,53 +64,53 @@ class Mart:
         ``since`` restates everything from that date on, for changes made behind this library's
         back, such as rows deleted by hand or loaded with an old stamp.
         """
-        target, note = warehouse.table(self.name), self.read_note(warehouse)
-        mark = target.latest_date() if note else None
+        target, seen = warehouse.table(self.name), read_progress(warehouse, self.name)
+        mark = seen and target.latest_date()
         if mark is None:
-            return self.build(warehouse)
+            self.build(warehouse)
+            return
 
-        since = _earliest(since, note.get("stale_from"))
+        since = _earliest(since, seen.stale_from)
         cutoff = _earliest(since, mark - timedelta(days=self.lookback_days))
-        inputs = [warehouse.read(name) for name in self.inputs]
-        changed = _loaded_after(inputs, note["loaded_through"])
-        loaded_through = _newest_stamp(changed) or note["loaded_through"]
-        if since is not None:
-            mark_stale(warehouse, self.name, since)
-        with self.affected_rows(inputs, changed, cutoff) as rows:
-            merge_upsert(stamped(rows), target, self.key, complete_from=since, check_keys=False)
-        self.write_note(warehouse, {"loaded_through": loaded_through})
-
-    def affected_rows(
+        inputs = self._read_inputs(warehouse)
+        changed, reached = find_changes(inputs, seen)
+        with self._affected_rows(inputs, changed, cutoff) as rows:
+            write_progress(warehouse, self.name, None)
+            if since is not None:
+                mark_stale(warehouse, self.name, since)
+            replace_keys(stamped(rows), target, self.key, complete_from=since)
+        write_progress(warehouse, self.name, reached)
+
+    def _read_inputs(self, warehouse: Warehouse) -> list[DataFrame]:
+        warehouse.finish_interrupted_changes()
+        return [warehouse.read(name) for name in self.inputs]
+
+    def _affected_rows(
         self, inputs: Sequence[DataFrame], changed: DataFrame, cutoff: date
     ) -> AbstractContextManager[DataFrame]:
         return recomputed(self.compute, inputs, changed, cutoff, self.context_bars)
 
-    def read_note(self, warehouse: Warehouse) -> dict:
-        """How far the mart has come. It is empty if the mart needs a full build."""
-        note = read_note(warehouse.spark, warehouse.state_path(f"{self.name}.json"))
-        parsers = {"loaded_through": datetime.fromisoformat, "stale_from": date.fromisoformat}
-        return {field: text and parsers[field](text) for field, text in note.items()}
-
-    def write_note(self, warehouse: Warehouse, note: dict) -> None:
-        write_note(warehouse.spark, warehouse.state_path(f"{self.name}.json"), note)
-
 
 class SectorMart(Mart):
     """A stored summary per sector and date, each row of which depends on that date alone."""
 
     key = SECTOR_KEY
 
-    def affected_rows(
+    def _affected_rows(
         self, inputs: Sequence[DataFrame], changed: DataFrame, cutoff: date
     ) -> AbstractContextManager[DataFrame]:
         returns, sectors = inputs
         late_dates = distinct_dates(between_dates(changed, end=cutoff))
         affected = between_dates(returns, cutoff).unionByName(on_dates(returns, late_dates))
-        return nullcontext(self.compute(affected, sectors))
+        return materialized(self.compute(affected, sectors))
 
 
 DAILY_RETURNS = Mart(
-    "daily_returns", (STAGED_VIEW,), marts.daily_returns, lookback_days=1, context_bars=1
+    "daily_returns",
+    (STAGED_VIEW,),
+    marts.daily_returns,
+    lookback_days=1,
+    context_bars=1,
 )
 MOVING_AVERAGES = Mart(
     "moving_averages",
@@ -120,21 +121,18 @@ MOVING_AVERAGES = Mart(
 )
 VOLATILITY = Mart(
     "volatility",
-    ("daily_returns", "moving_averages"),
+    (DAILY_RETURNS.name, MOVING_AVERAGES.name),
     marts.volatility,
     lookback_days=30,
     context_bars=SLOW_SESSIONS - 1,
 )
 SECTOR_PERFORMANCE = SectorMart(
     "sector_performance",
-    ("daily_returns", "ticker_sectors"),
+    (DAILY_RETURNS.name, SECTOR_TABLE),
     marts.sector_performance,
     lookback_days=1,
 )
-
-# The marts of a tier read only earlier tiers, so they can run side by side.
-TIERS = [(DAILY_RETURNS, MOVING_AVERAGES), (VOLATILITY, SECTOR_PERFORMANCE)]
-MARTS = {mart.name: mart for tier in TIERS for mart in tier}
+MARTS = {m.name: m for m in (DAILY_RETURNS, MOVING_AVERAGES, VOLATILITY, SECTOR_PERFORMANCE)}
 
 
 def mark_stale(warehouse: Warehouse, source: str, since: date | None = None) -> None:
@@ -142,27 +140,12 @@ def mark_stale(warehouse: Warehouse, source: str, since: date | None = None) ->
 
     Their next refresh restates everything from ``since`` on, or without a date rebuilds them.
     """
-    with _notes_lock:
+    with _flagging:
         for mart in MARTS.values():
-            if source not in mart.inputs or not (note := mart.read_note(warehouse)):
-                continue
-            note["stale_from"] = _earliest(since, note.get("stale_from"))
-            mart.write_note(warehouse, {} if since is None else note)
+            if source in mart.inputs and (seen := read_progress(warehouse, mart.name)):
+                flagged = since and replace(seen, stale_from=_earliest(since, seen.stale_from))
+                write_progress(warehouse, mart.name, flagged)
 
 
 def _earliest(*days: date | None) -> date | None:
     return min(filter(None, days), default=None)
-
-
-def _loaded_after(inputs: Sequence[DataFrame], stamp: datetime | None) -> DataFrame:
-    """Key and stamp of the input rows newer than ``stamp``. An unstamped row may always be new."""
-    stamped_inputs = [df.select(*BAR_KEY, "loaded_at") for df in inputs if "loaded_at" in df.columns]
-    rows = reduce(DataFrame.unionByName, stamped_inputs)
-    if stamp is None:
-        return rows
-    return rows.where(F.col("loaded_at").isNull() | (F.col("loaded_at") > moment(stamp)))
-
-
-def _newest_stamp(rows: DataFrame) -> datetime | None:
-    """A stamp in the future is a mistake, and trusting it would hide every load until then."""
-    return rows.where(F.col("loaded_at") <= moment(utc_now())).agg(F.max("loaded_at")).first()[0]

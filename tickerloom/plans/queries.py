@@ -14,6 +14,7 @@ from tickerloom.functions.dates import moment
 from tickerloom.operators import incremental
 from tickerloom.operators.staging import stage_ohlcv
 from tickerloom.plans import build, daily, ingest, marts, sector_map
+from tickerloom.sources.changes import materialize_view
 from tickerloom.sources.folder import (
     LANDING_LIST,
     LAST_REFRESH_DATE,
@@ -23,8 +24,13 @@ from tickerloom.sources.folder import (
 )
 from tickerloom.sources.landing import read_snapshots
 from tickerloom.sources.scratch import new_folder
-from tickerloom.sources.tables import materialize_view
-from tickerloom.sources.warehouse import STAGED_VIEW, Warehouse, scan_source
+from tickerloom.sources.warehouse import (
+    RAW_TABLE,
+    SECTOR_TABLE,
+    STAGED_VIEW,
+    Warehouse,
+    scan_source,
+)
 
 
 def land_quote_snapshot(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -40,7 +46,7 @@ def reload_raw_bars(spark: SparkSession, data_dir: str, run_date: date = RUN_DAT
     data = DataFolder(spark, data_dir)
     warehouse = imported_warehouse(data)
     ingest.reload_raw_bars(warehouse, data.path("quote_feed"), data.lists(LOAD_LIST), run_date)
-    return scan_source(warehouse.read("raw_bars"))
+    return scan_source(warehouse.read(RAW_TABLE))
 
 
 def append_landed_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +54,7 @@ def append_landed_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     warehouse = imported_warehouse(data)
     ingest.append_newest_snapshot(warehouse, read_snapshots(spark, data.path("landed_bars")))
-    return scan_source(warehouse.read("raw_bars"))
+    return scan_source(warehouse.read(RAW_TABLE))
 
 
 def upsert_landed_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +62,7 @@ def upsert_landed_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     warehouse = imported_warehouse(data)
     ingest.upsert_landed_bars(warehouse, read_snapshots(spark, data.path("landed_bars")))
-    return scan_source(warehouse.read("raw_bars"))
+    return scan_source(warehouse.read(RAW_TABLE))
 
 
 def compact_raw_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +76,7 @@ def load_sector_seed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sector table as loaded from the lines of the hand-kept CSV file."""
     warehouse = Warehouse.scratch(spark)
     sector_map.load_sector_seed(warehouse, DataFolder(spark, data_dir).read("sector_lines"))
-    return warehouse.read(sector_map.SECTOR_TABLE).select(*schemas.TICKER_SECTORS.names)
+    return warehouse.read(SECTOR_TABLE).select(*schemas.TICKER_SECTORS.names)
 
 
 def stage_bars(spark: SparkSession, data_dir: str) -> DataFrame:

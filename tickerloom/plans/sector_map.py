@@ -5,14 +5,12 @@ import logging
 from pyspark.sql import DataFrame
 
 from tickerloom.plans.marts import SECTOR_PERFORMANCE, mark_stale
+from tickerloom.sources.changes import materialize_table
 from tickerloom.sources.sector_file import parse_sector_lines
-from tickerloom.sources.tables import materialize_table
-from tickerloom.sources.warehouse import Warehouse
+from tickerloom.sources.warehouse import SECTOR_TABLE, Warehouse
 
 log = logging.getLogger(__name__)
 
-SECTOR_TABLE = "ticker_sectors"
-
 
 def store_sector_map(warehouse: Warehouse, sectors: DataFrame) -> None:
     """Replace the sector table. The sector mart is rebuilt at its next refresh."""

@@ -1,7 +1,8 @@
 WITH model_keys AS (
     SELECT 'staged_bars' AS model, ticker AS series, trading_date FROM staged
     UNION ALL
-    SELECT unnest(['daily_returns', 'moving_averages', 'volatility']), ticker, trading_date FROM bars
+    SELECT unnest(['daily_returns', 'moving_averages', 'volatility']), ticker, trading_date
+    FROM bars
     UNION ALL
     SELECT 'sector_performance', sector, trading_date FROM sector_days
 )

@@ -32,7 +32,9 @@ EXPECTATIONS = {
 }
 
 
-def check_not_null(df: DataFrame, columns: Sequence[str], key: Sequence[str] = BAR_KEY) -> DataFrame:
+def check_not_null(
+    df: DataFrame, columns: Sequence[str], key: Sequence[str] = BAR_KEY
+) -> DataFrame:
     """The ``key`` and ``column_name`` of every null in ``columns``."""
     lacking = F.array_compact(F.array(*[F.when(F.isnull(name), name) for name in columns]))
     return df.where(any_null(columns)).select(*key, F.explode(lacking).alias("column_name"))

@@ -3,17 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.operators.calendar import coverage_by_ticker, market_calendar
+from tickerloom.operators.calendar import coverage_by_ticker, market_calendar, ticker_dates
 from tickerloom.operators.indicators import following
-from tickerloom.schemas import BAR_KEY
 
 
 def session_gaps(staged: DataFrame) -> DataFrame:
     """Each stretch of market sessions that lies between two consecutive bars of a ticker."""
     missed = following("sessions_before") - F.col("sessions_through")
     return (
-        staged.select(*BAR_KEY)
-        .distinct()
+        ticker_dates(staged)
         .join(F.broadcast(market_calendar(staged)), "trading_date")
         .select(
             "ticker",

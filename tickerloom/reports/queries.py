@@ -87,7 +87,8 @@ def export_report_histories(
 ) -> DataFrame:
     """Write all four sorted extracts, and return that of returns with each row's place in it."""
     data = DataFolder(spark, data_dir)
-    by_ticker = materialize(marts.ticker_indicators(data.bars()))
+    unused = ["prev_close", "price_change", "price_to_sma_7"]
+    by_ticker = materialize(marts.ticker_indicators(data.bars()).drop(*unused))
     extracts = export.export_histories(
         {
             **dict.fromkeys(["daily_returns", "moving_averages", "volatility"], by_ticker),

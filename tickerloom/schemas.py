@@ -85,6 +85,8 @@ SECTOR_PERFORMANCE = schema(
     breadth_pct=DOUBLE,
 )
 
+MISSING_TICKERS = schema(ticker=TEXT, reason=TEXT, feed_rows=LONG)
 QUALITY_REPORT = schema(
     model=TEXT, check_name=TEXT, column_name=TEXT, failures=LONG, passed=T.BooleanType()
 )
+STORED_QUALITY_REPORT = schema(QUALITY_REPORT, run_date=DATE)

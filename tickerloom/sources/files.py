@@ -16,10 +16,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
-def child_names(spark: SparkSession, path: str) -> list[str]:
-    """Names of the entries of one folder, without descending into them."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` made absolute, since a catalog would look for a relative one in its own folder."""
     file_system, hadoop_path = locate(spark, path)
-    return [status.getPath().getName() for status in file_system.listStatus(hadoop_path)]
+    return file_system.makeQualified(hadoop_path).toString()
 
 
 def read_note(spark: SparkSession, path: str) -> dict:

@@ -1,52 +1,53 @@
-"""Stored Parquet tables, and the deletes and merges that plain Parquet lacks.
+"""Stored Parquet tables, partitioned by month.
 
 A change is one dynamic partition overwrite of the months that it touches: their surviving rows
-plus the new ones. Spark swaps the months in only after every task has succeeded, so a failed job
-leaves the old rows, and other months keep their files. Each table has one writer at a time.
+plus the new ones. Spark swaps those months in only after every task has succeeded, so a failed job
+leaves the old rows, and other months keep their files. A table has one writer at a time.
+
+The swap itself goes month by month. So a table that cannot be rebuilt from others first saves the
+months' complete new content in its journal folder. If the application dies during the swap, the
+next job finishes the change from there: it happens whole or not at all.
 """
 
-from collections.abc import Callable, Sequence
+import logging
+import uuid
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from datetime import date, timedelta
-from functools import reduce
-from operator import and_
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickerloom.functions.dates import MONTH_KEY, UNDATED, month_key, month_key_of
+from tickerloom.functions.dates import MONTH_KEY, UNDATED, month_key
 from tickerloom.sources import files
-from tickerloom.sources.scratch import materialized
-
 
-class DuplicateKeyError(ValueError):
-    """A merge was given two rows for one key and cannot know which to keep."""
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Table:
-    """A catalog table that is partitioned by the month of ``date_column``.
-
-    Without a date column it has a single partition, and so is replaced just as safely.
-    """
+    """A catalog table. Without a ``date_column`` it has one partition, and is replaced whole."""
 
     spark: SparkSession
     name: str
     path: str
     schema: StructType
     date_column: str | None = None
+    journal: str | None = None
 
     def create(self) -> "Table":
-        """Register the table unless the catalog has it, adopting any files already in its path."""
+        """Register the table unless the catalog has it, and adopt the months in its path."""
         if not self.spark.catalog.tableExists(self.name):
             self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self.name} ({self.schema.toDDL()}, {MONTH_KEY} INT) "
+                f"CREATE TABLE {self.name} ({self.schema.toDDL()}, {MONTH_KEY} INT) "
                 "USING parquet OPTIONS (partitionOverwriteMode 'DYNAMIC') "
                 f"PARTITIONED BY ({MONTH_KEY}) LOCATION {sql_string(self.path)}"
             )
-            if files.exists(self.spark, self.path):
-                self.spark.catalog.recoverPartitions(self.name)
+        elif (registered := self._registered_path()) != files.qualified(self.spark, self.path):
+            raise ValueError(f"{self.name} already names a table in {registered}")
+        if files.exists(self.spark, self.path):
+            self.spark.catalog.recoverPartitions(self.name)
         return self
 
     def read(self, months: set[int] | None = None) -> DataFrame:
@@ -69,8 +70,7 @@ class Table:
     def latest_date(self) -> date | None:
         """The greatest stored date, read from the newest month that has rows."""
         for month in sorted(self.months(), reverse=True):
-            latest = self.read({month}).agg(F.max(self.date_column)).first()[0]
-            if latest is not None:
+            if latest := self.read({month}).agg(F.max(self.date_column)).first()[0]:
                 return latest
         return None
 
@@ -90,13 +90,44 @@ class Table:
         """
         stored = self.months()
         if not stored:
-            return self._write(self._conform(new_rows), overwrite=True)
+            self._replace_months(self._conform(new_rows), emptied=[])
+            return
 
         incoming = self.months_of(new_rows)
         shrinking = {month for month in stored - incoming if also_in(month)}
         emptied = shrinking and shrinking - self.months_of(survivors(self.read(shrinking)))
         kept = survivors(self.read(incoming | shrinking))
-        self._write(self._conform(kept).unionByName(self._conform(new_rows)), overwrite=True)
+        content = self._conform(kept).unionByName(self._conform(new_rows))
+        if self.journal is None:
+            self._replace_months(content, emptied)
+        else:
+            self._replace_months_through_journal(content, emptied)
+
+    def finish_interrupted_change(self) -> None:
+        """Complete the change that an earlier job noted in the journal, if there is one."""
+        if self.journal and (change := files.read_note(self.spark, self._pending_note())):
+            self._apply(change)
+            log.warning("finished a change to %s; %s can now go", self.name, change["content"])
+
+    def _replace_months_through_journal(self, content: DataFrame, emptied: set[int]) -> None:
+        copy = f"{self.journal}/{uuid.uuid4().hex}"
+        change = {"content": copy, "emptied": sorted(emptied)}
+        content.write.parquet(copy)
+        files.write_note(self.spark, self._pending_note(), change)
+        self._apply(change)
+        file_system, own_copy = files.locate(self.spark, copy)
+        file_system.delete(own_copy, True)
+
+    def _apply(self, change: dict) -> None:
+        content = self.spark.read.schema(self.schema).parquet(change["content"])
+        self._replace_months(content, change["emptied"])
+        files.write_note(self.spark, self._pending_note(), {})
+
+    def _pending_note(self) -> str:
+        return f"{self.journal}/pending.json"
+
+    def _replace_months(self, content: DataFrame, emptied: Iterable[int]) -> None:
+        self._write(content, overwrite=True)
         # A dynamic overwrite skips the months that get no rows, so those are named one by one.
         for month in emptied:
             self.spark.sql(
@@ -104,19 +135,6 @@ class Table:
                 nothing=self._conform(self.spark.range(0)),
             )
 
-    def _month(self) -> Column:
-        return month_key(self.date_column) if self.date_column else F.lit(UNDATED)
-
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        given = set(rows.columns)
-        return rows.selectExpr(
-            *[
-                f"CAST({f.name if f.name in given else 'NULL'} AS {f.dataType.simpleString()}) "
-                f"AS {f.name}"
-                for f in self.schema
-            ]
-        )
-
     def _write(self, rows: DataFrame, overwrite: bool) -> None:
         # Rebalancing splits a big month over many tasks and joins small ones, so that files are
         # of a good size at any scale.
@@ -126,93 +144,19 @@ class Table:
         # A stream writes through a session of its own, which leaves this one's file list stale.
         self.spark.catalog.refreshTable(self.name)
 
+    def _month(self) -> Column:
+        return month_key(self.date_column) if self.date_column else F.lit(UNDATED)
 
-def sql_string(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def materialize_view(df: DataFrame, name: str) -> DataFrame:
-    """Publish ``df`` under ``name`` for this session's SQL, without storing any row."""
-    df.createOrReplaceTempView(name)
-    return df.sparkSession.table(name)
-
-
-def materialize_table(df: DataFrame, target: Table) -> None:
-    """Make ``df`` the whole content of ``target``."""
-    target.rewrite(df, lambda stored: stored.limit(0), also_in=lambda month: True)
-
-
-def replace_date_range(df: DataFrame, target: Table, start: date, end: date) -> None:
-    """Replace the stored rows dated in ``[start, end)`` by ``df``. Rows without a date stay.
-
-    The range is cleared for all tickers, also those that ``df`` lacks. To reload only some
-    tickers, use :func:`merge_upsert`.
-    """
-    day = F.col(target.date_column)
-    first, last = month_key_of(start), month_key_of(end - timedelta(days=1))
-    target.rewrite(
-        df,
-        lambda stored: stored.where(day.isNull() | (day < start) | (day >= end)),
-        also_in=lambda month: first <= month <= last,
-    )
-
-
-def merge_upsert(
-    df: DataFrame,
-    target: Table,
-    keys: Sequence[str | Column],
-    *,
-    complete_from: date | None = None,
-    check_keys: bool = True,
-) -> None:
-    """Replace the stored rows that share a key with a row of ``df``, and insert the rest.
-
-    Keys may be expressions, null matches null, and on a dated table they must include the date.
-    With ``complete_from``, ``df`` is all there is from that date on and other stored rows of
-    those dates go. ``check_keys`` can be turned off for rows that are unique by construction.
-    """
-    if not check_keys and not target.months():
-        return materialize_table(df, target)
-
-    with materialized(df) as batch:
-        if check_keys and not batch.groupBy(*keys).count().where("count > 1").isEmpty():
-            raise DuplicateKeyError(f"the rows to merge into {target.name} repeat a key")
-        if complete_from is None:
-            return target.rewrite(batch, lambda stored: without_keys(stored, batch, keys))
-        is_earlier = F.col(target.date_column) < complete_from
-        target.rewrite(
-            batch,
-            lambda stored: without_keys(stored.where(is_earlier), batch.where(is_earlier), keys),
-            also_in=lambda month: month >= month_key_of(complete_from),
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        values = dict.fromkeys(self.schema.names, "NULL") | {name: name for name in rows.columns}
+        return rows.selectExpr(
+            [f"CAST({values[f.name]} AS {f.dataType.simpleString()}) {f.name}" for f in self.schema]
         )
 
+    def _registered_path(self) -> str:
+        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()
+        return files.qualified(self.spark, next(row[1] for row in details if row[0] == "Location"))
+
 
-def merge_newer(
-    df: DataFrame, target: Table, keys: Sequence[str | Column], version: Column
-) -> None:
-    """Merge one row per key, except where a stored row has a greater ``version``.
-
-    The outcome depends neither on the order of merges nor on how often one is repeated.
-    """
-    if target.months():
-        df = without_keys(df, target.read(target.months_of(df)), keys, version)
-    merge_upsert(df, target, keys, check_keys=False)
-
-
-def without_keys(
-    rows: DataFrame,
-    others: DataFrame,
-    keys: Sequence[str | Column],
-    version: Column | None = None,
-) -> DataFrame:
-    """The rows whose key is not among ``others``, or not with a greater ``version``.
-
-    Null matches null.
-    """
-    columns = {f"_key_{i}": F.col(k) if isinstance(k, str) else k for i, k in enumerate(keys)}
-    matches = [column.eqNullSafe(F.col(name)) for name, column in columns.items()]
-    if version is not None:
-        columns["_version"] = version
-        matches.append(F.col("_version") > version)
-    theirs = others.select(*[column.alias(name) for name, column in columns.items()])
-    return rows.join(theirs, reduce(and_, matches), "left_anti")
+def sql_string(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

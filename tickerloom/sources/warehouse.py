@@ -4,36 +4,51 @@ import re
 import threading
 import uuid
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tickerloom import schemas
 from tickerloom.operators.staging import HAS_KEY_SQL, staging_select_list
+from tickerloom.sources import files
 from tickerloom.sources.scratch import new_folder
 from tickerloom.sources.tables import Table, sql_string
 
+RAW_TABLE = "raw_bars"
+SECTOR_TABLE = "ticker_sectors"
 STAGED_VIEW = "staged_bars"
 
-# Table name: layer, schema, and the date that partitions it.
+
+@dataclass(frozen=True)
+class TableSpec:
+    """A table's place and shape. One that is ``rebuildable`` from others needs no journal."""
+
+    name: str
+    layer: str
+    schema: StructType
+    date_column: str | None = None
+    rebuildable: bool = False
+
+
+def _mart(name: str, columns: StructType) -> TableSpec:
+    stamped = schemas.schema(columns, loaded_at=schemas.TIME)
+    return TableSpec(name, "mart", stamped, "trading_date", rebuildable=True)
+
+
 TABLES = {
-    "raw_bars": ("raw", schemas.STORED_RAW_BARS, "bar_date"),
-    "ticker_sectors": ("reference", schemas.TICKER_SECTORS, None),
-    "rejected_sector_lines": ("audit", schemas.SECTOR_LINES, None),
-    "quality_report": (
-        "audit",
-        schemas.schema(schemas.QUALITY_REPORT, run_date=schemas.DATE),
-        "run_date",
-    ),
-    **{
-        name: ("mart", schemas.schema(columns, loaded_at=schemas.TIME), "trading_date")
-        for name, columns in {
-            "daily_returns": schemas.DAILY_RETURNS,
-            "moving_averages": schemas.MOVING_AVERAGES,
-            "volatility": schemas.VOLATILITY,
-            "sector_performance": schemas.SECTOR_PERFORMANCE,
-        }.items()
-    },
+    spec.name: spec
+    for spec in [
+        TableSpec(RAW_TABLE, "raw", schemas.STORED_RAW_BARS, "bar_date"),
+        TableSpec(SECTOR_TABLE, "reference", schemas.TICKER_SECTORS),
+        _mart("daily_returns", schemas.DAILY_RETURNS),
+        _mart("moving_averages", schemas.MOVING_AVERAGES),
+        _mart("volatility", schemas.VOLATILITY),
+        _mart("sector_performance", schemas.SECTOR_PERFORMANCE),
+        TableSpec("rejected_sector_lines", "audit", schemas.SECTOR_LINES),
+        TableSpec("missing_tickers", "audit", schemas.MISSING_TICKERS),
+        TableSpec("quality_report", "audit", schemas.STORED_QUALITY_REPORT, "run_date"),
+    ]
 }
 
 
@@ -60,7 +75,7 @@ class Warehouse:
         if not re.fullmatch(r"[a-z][a-z0-9_]*", name):
             raise ValueError(f"{name!r} cannot start a namespace name")
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = files.qualified(spark, root)
         self.name = name
         self._opened: dict[str, Table] = {}
         self._catalog_lock = threading.RLock()
@@ -70,55 +85,49 @@ class Warehouse:
         """An empty warehouse for a trial run. Its files go when the application ends."""
         return cls(spark, new_folder(spark, "warehouse"), f"scratch_{uuid.uuid4().hex[:12]}")
 
-    def namespace(self, layer: str) -> str:
-        """The namespace of a layer, created if absent."""
-        namespace = f"{self.name}_{layer}"
-        location = sql_string(f"{self.root}/{layer}")
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION {location}")
-        return namespace
-
-    def table(self, name: str) -> Table:
-        """One of the standard :data:`TABLES`, created if absent."""
-        return self.declare(name, *TABLES[name])
-
-    def declare(
-        self, name: str, layer: str, schema: StructType, date_column: str | None = None
-    ) -> Table:
-        """A typed table in a layer's namespace. Both are created if absent."""
-        with self._catalog_lock:
-            if name not in self._opened:
-                qualified, path = f"{self.namespace(layer)}.{name}", f"{self.root}/{layer}/{name}"
-                table = Table(self.spark, qualified, path, schema, date_column)
-                self._opened[name] = table.create()
-            return self._opened[name]
-
     def read(self, name: str) -> DataFrame:
         """A standard table or the staged view, with its load stamp and partition column."""
         if name != STAGED_VIEW:
-            return self.table(name).read()
+            return self._open(TABLES[name]).read()
         view = f"{self.name}_cleaned.{STAGED_VIEW}"
         with self._catalog_lock:
             if not self.spark.catalog.tableExists(view):
                 self.publish_staged_view()
         return self.spark.table(view)
 
+    def table(self, spec: str | TableSpec) -> Table:
+        """A table to write to, by its spec or its name among the standard :data:`TABLES`.
+
+        It and its namespace are created if absent, and a change left half done is finished.
+        """
+        with self._catalog_lock:
+            table = self._open(TABLES[spec] if isinstance(spec, str) else spec)
+            table.finish_interrupted_change()
+        return table
+
+    def finish_interrupted_changes(self) -> None:
+        """Make the standard tables whole before something is derived from them."""
+        for name in (RAW_TABLE, SECTOR_TABLE):
+            if files.exists(self.spark, self._journal(name)):
+                self.table(name)
+
     def link_raw_files(self, path: str) -> str:
         """Register raw bars that another system keeps, in place, and return their table's name."""
         source = scan_source(self.spark.read.parquet(path), schemas.RAW_BARS.names)
-        name = f"{self.namespace('raw')}.linked_bars"
+        name = f"{self._namespace('raw')}.linked_bars"
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({source.schema.toDDL()}) "
-            f"USING parquet LOCATION {sql_string(path)}"
+            f"CREATE TABLE {name} ({source.schema.toDDL()}) "
+            f"USING parquet LOCATION {sql_string(files.qualified(self.spark, path))}"
         )
         return name
 
     def publish_staged_view(self, raw_table: str | None = None) -> None:
-        """Define the cleaned view that all marts read, over the raw table or another of its kind."""
-        raw_table = raw_table or self.table("raw_bars").name
+        """Define the cleaned view that the marts read, over the raw table or another like it."""
+        raw_table = raw_table or self._open(TABLES[RAW_TABLE]).name
         raw = self.spark.table(raw_table)
-        scan_source(raw)
+        scan_source(raw, schemas.RAW_BARS.names)
         self.spark.sql(
-            f"CREATE OR REPLACE VIEW {self.namespace('cleaned')}.{STAGED_VIEW} AS "
+            f"CREATE OR REPLACE VIEW {self._namespace('cleaned')}.{STAGED_VIEW} AS "
             f"SELECT {', '.join(staging_select_list(raw.columns))} "
             f"FROM {raw_table} WHERE {HAS_KEY_SQL}"
         )
@@ -126,3 +135,24 @@ class Warehouse:
     def state_path(self, name: str) -> str:
         """Where a job keeps its bookkeeping or its stream checkpoint."""
         return f"{self.root}/state/{name}"
+
+    def _open(self, spec: TableSpec) -> Table:
+        with self._catalog_lock:
+            if spec.name not in self._opened:
+                self._opened[spec.name] = Table(
+                    self.spark,
+                    name=f"{self._namespace(spec.layer)}.{spec.name}",
+                    path=f"{self.root}/{spec.layer}/{spec.name}",
+                    schema=spec.schema,
+                    date_column=spec.date_column,
+                    journal=None if spec.rebuildable else self._journal(spec.name),
+                ).create()
+            return self._opened[spec.name]
+
+    def _namespace(self, layer: str) -> str:
+        namespace, location = f"{self.name}_{layer}", sql_string(f"{self.root}/{layer}")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION {location}")
+        return namespace
+
+    def _journal(self, name: str) -> str:
+        return self.state_path(f"journals/{name}")

@@ -10,8 +10,9 @@ from tickerloom.operators.feed import coerce_bar_types, conform_feed, drop_missi
 from tickerloom.operators.staging import HAS_KEY_SQL
 from tickerloom.plans.build import refresh_marts
 from tickerloom.plans.ingest import create_bronze_table, upsert_landed_bars
-from tickerloom.sources.tables import Table, merge_upsert, without_keys
-from tickerloom.sources.warehouse import Warehouse
+from tickerloom.sources.changes import merge_upsert, without_keys
+from tickerloom.sources.tables import Table
+from tickerloom.sources.warehouse import TableSpec, Warehouse
 from tickerloom.streaming.arrivals import Arrivals, drain
 
 HOURLY_LOADS = schemas.schema(
@@ -58,7 +59,7 @@ def track_load_quality(warehouse: Warehouse, raw_files: Arrivals) -> Table:
 
     The running counts are one row per hour, small enough for Spark's own state store.
     """
-    target = warehouse.declare("hourly_loads", "audit", HOURLY_LOADS)
+    target = warehouse.table(TableSpec("hourly_loads", "audit", HOURLY_LOADS))
     required = ["open_px", "high_px", "low_px", "close_px", "volume"]
     hourly = (
         raw_files.stream(warehouse.spark, schemas.RAW_BARS)

@@ -8,8 +8,9 @@ from tickerloom.functions.prices import mean_price, simple_return
 from tickerloom.operators.indicators import FAST_SESSIONS, SLOW_SESSIONS, trend_signal
 from tickerloom.operators.staging import current_bars, stage_ohlcv
 from tickerloom.schemas import DATE, DOUBLE, INT, PRICE, RAW_BARS, TEXT, TIME, schema
-from tickerloom.sources.tables import Table, merge_upsert
-from tickerloom.sources.warehouse import Warehouse
+from tickerloom.sources.changes import merge_upsert
+from tickerloom.sources.tables import Table
+from tickerloom.sources.warehouse import TableSpec, Warehouse
 from tickerloom.streaming.arrivals import Arrivals, drain
 
 LATEST_SIGNALS = schema(
@@ -31,7 +32,7 @@ def track_latest_signals(warehouse: Warehouse, raw_files: Arrivals) -> Table:
     never withdrawn, so an older one can never enter the averages again.
     """
     columns = schema(LATEST_SIGNALS, recent_bars=ArrayType(_RECENT_BAR))
-    target = warehouse.declare("latest_signals", "live", columns)
+    target = warehouse.table(TableSpec("latest_signals", "live", columns))
 
     def update(arrived: DataFrame) -> None:
         known = target.read().join(arrived.select("ticker").distinct(), "ticker", "left_semi")

@@ -19,15 +19,9 @@ from tickerloom.operators.sectors import SECTOR_KEY, members
 from tickerloom.operators.staging import OHLCV, current_bars, deciding_columns, stage_ohlcv
 from tickerloom.quality.checks import check_return_bounds
 from tickerloom.schemas import BAR_KEY, DATE, DOUBLE, LONG, MONEY, PRICE, RAW_BARS, TEXT, schema
-from tickerloom.sources.scratch import materialized
-from tickerloom.sources.tables import (
-    Table,
-    materialize_table,
-    merge_newer,
-    merge_upsert,
-    without_keys,
-)
-from tickerloom.sources.warehouse import Warehouse
+from tickerloom.sources.changes import materialize_table, merge_newer, merge_upsert, without_keys
+from tickerloom.sources.tables import Table
+from tickerloom.sources.warehouse import TableSpec, Warehouse
 from tickerloom.streaming.arrivals import Arrivals, drain
 
 OPEN_ALERTS = schema(
@@ -57,17 +51,14 @@ def track_return_alerts(warehouse: Warehouse, raw_files: Arrivals) -> Table:
 
     A late or corrected bar can open or withdraw its own alert and that of the bar after it.
     """
-    alerts = warehouse.declare("open_alerts", "live", OPEN_ALERTS)
+    alerts = warehouse.table(TableSpec("open_alerts", "live", OPEN_ALERTS))
 
     def derive(bars: DataFrame) -> DataFrame:
         return check_return_bounds(close_to_close_returns(bars))
 
     def update(bars: Table, arrived: DataFrame) -> None:
         cutoff = bars.latest_date() - _ROUTINE_DAYS
-        with (
-            recomputed(close_to_close_returns, [bars.read()], arrived, cutoff, context=1) as rows,
-            materialized(rows.select(*OPEN_ALERTS.names)) as affected,
-        ):
+        with recomputed(close_to_close_returns, [bars.read()], arrived, cutoff, 1) as affected:
             alerts.rewrite(
                 check_return_bounds(affected),
                 survivors=lambda stored: without_keys(stored, affected, BAR_KEY),
@@ -79,7 +70,7 @@ def track_return_alerts(warehouse: Warehouse, raw_files: Arrivals) -> Table:
 
 def track_sector_turnover(warehouse: Warehouse, raw_files: Arrivals, sectors: DataFrame) -> Table:
     """Keep each sector's daily traded volume and value current."""
-    totals = warehouse.declare("sector_turnover", "live", SECTOR_TURNOVER)
+    totals = warehouse.table(TableSpec("sector_turnover", "live", SECTOR_TURNOVER))
 
     def derive(bars: DataFrame) -> DataFrame:
         value = F.col("close_price") * F.col("volume").cast("decimal(19, 0)")
@@ -102,7 +93,7 @@ def track_sector_turnover(warehouse: Warehouse, raw_files: Arrivals, sectors: Da
 
 def track_weekly_bars(warehouse: Warehouse, raw_files: Arrivals) -> Table:
     """Keep one bar per ticker and Monday-to-Sunday week current."""
-    weekly = warehouse.declare("weekly_bars", "live", WEEKLY_BARS, "week_start")
+    weekly = warehouse.table(TableSpec("weekly_bars", "live", WEEKLY_BARS, "week_start"))
     week, key = F.trunc("trading_date", "week").alias("week_start"), ["ticker", "week_start"]
 
     def derive(bars: DataFrame) -> DataFrame:
@@ -133,7 +124,7 @@ def _follow_bars(
     """
     job, versioned = target.name.rpartition(".")[2], deciding_columns(columns)
     staged = stage_ohlcv(raw_files.stream(warehouse.spark, RAW_BARS)).select(*BAR_KEY, *versioned)
-    bars = warehouse.declare(f"{job}_source_bars", "live", staged.schema, "trading_date")
+    bars = warehouse.table(TableSpec(f"{job}_source_bars", "live", staged.schema, "trading_date"))
 
     def fold_in(arrived: DataFrame) -> None:
         had_bars = bool(bars.months())
