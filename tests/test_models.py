@@ -5,6 +5,7 @@ from datetime import date
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests.building import bars, raw_row, weekdays
 from tests.comparing import assert_same_rows, return_matrix, rows_of, run_sql, shared_relation
@@ -24,16 +25,36 @@ def varying(matrix: pd.DataFrame) -> pd.DataFrame:
 
 
 def test_minimum_variance_weights_cannot_be_improved(spark, data_dir):
-    returns = varying(return_matrix(data_dir))
-    scaled = ((returns - returns.mean()) / np.sqrt(returns.count() - 1)).fillna(0)
-    covariance = 0.8 * scaled.T @ scaled + 0.2 * np.diag(returns.var())
-    weight = by_ticker(queries.minimum_variance_portfolio(spark, data_dir)).weight
+    found = by_ticker(queries.minimum_variance_portfolio(spark, data_dir))
+    everything, returns = return_matrix(data_dir, min_returns=1), varying(return_matrix(data_dir))
+    last_days = everything.apply(lambda series: series.last_valid_index().toordinal())
+    is_trading = last_days >= last_days.quantile(0.5, interpolation="lower") - 30
+    returns = returns.loc[:, is_trading].dropna(how="all")
+    assert list(found.index) == list(everything)
+    assert list(found.index[found.excluded_as.isna()]) == list(returns)
+
+    def completed(series: pd.Series) -> pd.Series:
+        market = returns.mean(axis="columns")
+        beta, alpha = np.polyfit(market[series.notna()], series.dropna(), 1)
+        specific = (series - alpha - beta * market).fillna(0) / np.sqrt(series.count() - 1)
+        return specific + beta * (market - market.mean()) / np.sqrt(len(market) - 1)
+
+    filled, weight = returns.apply(completed), found.weight[returns.columns]
+    covariance = 0.8 * filled.T @ filled + 0.2 * np.diag((filled**2).sum())
     marginal_risk, variance = covariance @ weight, weight @ covariance @ weight
-    assert weight.min() >= 0 and weight.sum() == pytest.approx(1)
+    assert weight.min() >= 0 and weight.sum() == pytest.approx(1) == found.weight.sum()
     assert marginal_risk[weight > 0].to_numpy() == pytest.approx(variance)
     assert (marginal_risk[weight == 0] >= variance).all()
 
 
+def test_the_minimum_variance_portfolio_stays_calmer_on_later_dates(spark, large_market_dir):
+    history = ordinary_returns(DataFolder(spark, large_market_dir).bars())
+    fitted = portfolio.minimum_variance_portfolio(history.where(f"trading_date < '{TRAINING_END}'"))
+    weight = by_ticker(fitted.where("excluded_as IS NULL")).weight
+    later = return_matrix(large_market_dir).loc[TRAINING_END:, weight.index].fillna(0)
+    assert (later @ weight).std() < 0.8 * later.mean(axis="columns").std()
+
+
 def test_watchlist_members_add_equally_to_the_risk(spark, data_dir):
     returns = varying(return_matrix(data_dir))
     lists = run_sql("SELECT DISTINCT * FROM ticker_lists WHERE list_name ^@ 'desk_'", data_dir)
@@ -178,8 +199,17 @@ def test_neither_features_nor_fits_see_the_future(spark, awkward_dir, features,
     assert model.first() == pytest.approx(fit(blind, TRAINING_END).first(), rel=1e-6)
 
 
-def test_the_volatility_forecast_beats_the_trailing_value_and_any_constant(spark, market_dir):
-    found = queries.forecast_volatility(spark, market_dir).toArrow().to_pandas()
+@pytest.mark.parametrize("bad_tick_share", [0, 0.01])
+def test_the_volatility_forecast_beats_trailing_and_any_constant(spark, market_dir, bad_tick_share):
+    # Made-up feed errors: this share of the closes is ten times too high.
+    is_bad = f"pmod(hash(ticker, trading_date), 1000) < {bad_tick_share} * 1000"
+    history = DataFolder(spark, market_dir).bars().withColumn("is_bad", F.expr(is_bad))
+    examples = forecasts.volatility_features(
+        history.withColumn("close_price", F.expr("close_price * if(is_bad, 10, 1)"))
+    )
+    model = forecasts.fit_volatility_model(examples, TRAINING_END)
+    later = examples.where(f"trading_date >= '{TRAINING_END}' AND outcome_date IS NOT NULL")
+    found = forecasts.forecast_volatility(later, model).toArrow().to_pandas()
     truth = found.realized_volatility
     errors = [
         (truth - guess).abs().mean()

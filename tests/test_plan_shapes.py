@@ -7,6 +7,7 @@ import pytest
 
 from tests.warehouses import build_small_warehouse
 from tickerloom.cli import folder_queries
+from tickerloom.operators.incremental import with_context
 from tickerloom.reports.dashboard import latest_snapshot, price_vs_averages
 
 QUERIES = folder_queries()
@@ -87,6 +88,24 @@ def test_top_movers_are_cut_down_before_their_shuffle(spark, market_dir, plan_of
     assert re.search(r"WindowGroupLimit .* 5, Partial", plan)
 
 
+def test_a_hot_ticker_is_split_when_old_rows_are_fetched_as_context(spark, configure, plan_of):
+    configure(
+        {
+            "spark.sql.shuffle.partitions": "32",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        }
+    )
+    rows = spark.range(60_000, numPartitions=8).selectExpr(
+        "if(id % 3 = 0, 'HOT', string(id % 997)) AS ticker",
+        "date_add(DATE '2024-01-01', int(id % 301)) AS trading_date",
+        "rand(1) AS close_price",
+    )
+    recent = with_context(rows, date(2024, 10, 1), context=30)
+    recent.toArrow()
+    assert "SortMergeJoin(skew=true)" in plan_of(recent)
+
+
 def test_reports_prune_months_and_push_the_ticker_into_the_scan(warehouse, plan_of):
     build_small_warehouse(warehouse)
     one_day = plan_of(latest_snapshot(warehouse.read("staged_bars"), date(2024, 3, 5)))

@@ -21,41 +21,53 @@ from tickerloom.operators.indicators import (
     SLOW_SESSIONS,
     bar_number,
     following,
+    previous,
     priced,
 )
 from tickerloom.operators.marts import ticker_indicators
 from tickerloom.operators.rolling import rolling_sums
 from tickerloom.schemas import BAR_KEY
 
-VOLATILITY_FEATURES = ["log_fast_move", "log_slow_move", "log_lifetime_move"]
-DIRECTION_FEATURES = ["scaled_return", "scaled_lead", "scaled_trend", "jump", "is_flat"]
+VOLATILITY_FEATURES = ["log_fast_move", "log_slow_move", "log_lifetime_move", "pending_jump"]
+DIRECTION_FEATURES = ["scaled_return", "scaled_lead", "scaled_trend", "jump_sign", "is_flat"]
 
-# A larger log return counts as this one, so that a bad tick does not colour a month of features.
+# A larger log return is a jump. Jumps stay out of the mean moves, or one bad tick would colour a
+# month of features.
 _LARGEST_MOVE = 0.2
 # Added to a volatility before its logarithm is taken, since a frozen price has none.
 _VOLATILITY_FLOOR = 0.02
 
 
 def volatility_features(bars: DataFrame) -> DataFrame:
-    """Recent, monthly and lifetime size of moves, and the volatility of the next seven sessions."""
+    """Recent, monthly and lifetime size of moves, and the volatility of the next seven sessions.
+
+    ``pending_jump`` is how much that volatility would rise if the bar's own jump were taken back.
+    """
     trailing = f"annualized_volatility_{FAST_SESSIONS}d"
-    features = {
-        f"log_{name}": F.log(annualized(F.col(name)) + _VOLATILITY_FLOOR)
+    levels = {
+        f"log_{name}": _log_volatility(annualized(F.col(name)))
         for name in ("fast_move", "slow_move", "lifetime_move")
     }
-    outcomes = {
+    taken_back = _log_volatility(annualized(F.abs("jump") / FAST_SESSIONS**0.5))
+    others = {
+        "pending_jump": F.greatest(taken_back - levels["log_lifetime_move"], F.lit(0.0)),
         "trailing_volatility": F.col(trailing),
         "realized_volatility": following(trailing, FAST_SESSIONS),
     }
-    return _examples(bars, features | outcomes, horizon=FAST_SESSIONS)
+    return _examples(bars, levels | others, horizon=FAST_SESSIONS)
 
 
 def fit_volatility_model(examples: DataFrame, training_end: date) -> DataFrame:
-    """Regress log volatility on the log sizes of past moves, in the manner of Corsi's HAR model."""
-    label = F.log(F.col("realized_volatility") + _VOLATILITY_FLOOR)
+    """Regress log volatility on the log sizes of past moves, in the manner of Corsi's HAR model.
+
+    Nothing foretells a future bad tick, so outcomes are held within a factor of e of a first guess.
+    The fit then aims at the typical outcome, which is what keeps the absolute error low.
+    """
+    first_guess = {"log_lifetime_move": 1.0, "pending_jump": 1.0}
+    guess = _weighted_sum(first_guess)
+    label = _clamped(_log_volatility(F.col("realized_volatility")), guess - 1, guess + 1)
     regression = LinearRegression(solver="normal", regParam=1e-4)
-    untrained = {"log_slow_move": 1.0}
-    return _fit(regression, examples, training_end, VOLATILITY_FEATURES, label, untrained)
+    return _fit(regression, examples, training_end, VOLATILITY_FEATURES, label, first_guess)
 
 
 def forecast_volatility(examples: DataFrame, model: DataFrame) -> DataFrame:
@@ -71,16 +83,15 @@ def forecast_volatility(examples: DataFrame, model: DataFrame) -> DataFrame:
 
 def direction_features(bars: DataFrame) -> DataFrame:
     """The return and the averages' gaps in units of the usual move, and if the next close is up."""
-    move = F.col("daily_log_return")
 
     def scaled(change: Column) -> Column:
         return F.tanh(change / (4 * F.col("lifetime_move") + 1e-4))
 
     columns = {
-        "scaled_return": scaled(move),
+        "scaled_return": scaled(F.col("daily_log_return")),
         "scaled_lead": scaled(F.log("price_to_sma_7")),
         "scaled_trend": scaled(F.log(F.col("sma_7") / F.col("sma_30"))),
-        "jump": F.when(F.abs(move) > 2 * _LARGEST_MOVE, F.signum(move)).otherwise(0.0),
+        "jump_sign": F.signum("jump"),
         "is_flat": (F.col("fast_move") == 0).cast("double"),
         "went_up": (following("close_price") > F.col("close_price")).cast("int"),
     }
@@ -89,13 +100,13 @@ def direction_features(bars: DataFrame) -> DataFrame:
 
 def fit_direction_model(examples: DataFrame, training_end: date) -> DataFrame:
     """Logistic regression of the next close being higher."""
-    regression = LogisticRegression(regParam=1e-4, tol=1e-5, maxIter=25)
+    regression = LogisticRegression(regParam=1e-3, tol=1e-5, maxIter=25)
     return _fit(regression, examples, training_end, DIRECTION_FEATURES, F.col("went_up"), {})
 
 
 def predict_direction(examples: DataFrame, model: DataFrame) -> DataFrame:
     """The model's chance of a higher close, never quite 0 or 1, beside what happened."""
-    log_odds = F.least(F.greatest(_linear_score(model), F.lit(-10.0)), F.lit(10.0))
+    log_odds = _clamped(_linear_score(model), F.lit(-10.0), F.lit(10.0))
     chance = 1 / (1 + F.exp(-log_odds))
     return examples.select(*BAR_KEY, "went_up", chance.alias("up_probability"))
 
@@ -105,14 +116,21 @@ def _examples(bars: DataFrame, columns: dict[str, Column], horizon: int) -> Data
 
     ``outcome_date`` is null on a ticker's newest bars, which are the ones still to be forecast.
     """
-    move = F.least(F.abs(F.coalesce("daily_log_return", F.lit(0))), F.lit(_LARGEST_MOVE))
+    change = F.col("daily_log_return")
+    move = F.when(F.abs(change) <= _LARGEST_MOVE, F.abs(change))
     millionths = F.rint(move * 1e6).cast("bigint")
     frames = {"fast_move": FAST_SESSIONS, "slow_move": SLOW_SESSIONS}
-    lifetime = {"lifetime_move": F.avg(move).over(to_date()), "earlier_bars": bar_number() - 1}
+    mean_moves = {
+        name: F.try_divide(f"move_total_{n}", f"move_count_{n}") / 1e6 for name, n in frames.items()
+    }
+    mean_moves["lifetime_move"] = F.avg(move).over(to_date())
+    # A jump that merely takes back the one before it leaves the price where it belongs.
+    is_displaced = move.isNull() & (F.abs(change + previous("daily_log_return")) > _LARGEST_MOVE)
+    past = {**mean_moves, "jump": F.when(is_displaced, change), "earlier_bars": bar_number() - 1}
     return (
         rolling_sums(ticker_indicators(priced(bars)), "move", millionths, list(frames.values()))
-        .withColumns({name: F.col(f"move_total_{n}") / n / 1e6 for name, n in frames.items()})
-        .withColumns(lifetime)
+        .withColumns(past)
+        .fillna(0, list(past))
         .withColumns({**columns, "outcome_date": following("trading_date", horizon)})
         .where(F.col("earlier_bars") >= SLOW_SESSIONS)
         .select(*BAR_KEY, "outcome_date", *columns)
@@ -140,5 +158,16 @@ def _fit(
 
 def _linear_score(model: DataFrame) -> Column:
     coefficients = model.first().asDict()
-    intercept = F.lit(coefficients.pop("intercept"))
-    return sum((F.col(name) * value for name, value in coefficients.items()), intercept)
+    return coefficients.pop("intercept") + _weighted_sum(coefficients)
+
+
+def _weighted_sum(weights: dict[str, float]) -> Column:
+    return sum(F.col(name) * weight for name, weight in weights.items())
+
+
+def _log_volatility(volatility: Column) -> Column:
+    return F.log(volatility + _VOLATILITY_FLOOR)
+
+
+def _clamped(value: Column, low: Column, high: Column) -> Column:
+    return F.least(F.greatest(value, low), high)

@@ -12,10 +12,10 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.functions.prices import SESSIONS_PER_YEAR
+from tickerloom.functions.sketches import quantiles
 from tickerloom.operators.salting import salted_join
 from tickerloom.operators.series import (
     SeriesBlock,
@@ -30,6 +30,7 @@ MIN_RETURNS = 60
 # A list of up to this many members is solved inside one task, and a longer one across the cluster.
 MAX_MEMBERS_IN_A_TASK = 10_000
 _MAX_NEWTON_STEPS = 500
+_NO_MOVEMENT = 1e-12
 
 
 @dataclass(frozen=True)
@@ -37,14 +38,21 @@ class MinimumVariance:
     """Least variance without short sales, with covariances shrunk toward zero by ``shrinkage``.
 
     With more tickers than dates, the plain sample covariance would promise a riskless portfolio.
+    ``market`` is the mean return on each date of the calendar. Where a ticker has no return it is
+    taken to follow the market by its beta, or a short history would pass for a perfect hedge.
     """
 
     shrinkage: float
+    market: np.ndarray
 
     def design(self, block: SeriesBlock, calendar: np.ndarray) -> np.ndarray:
-        # Scaling by a ticker's own number of returns keeps a thinly traded one from looking calm.
-        scale = np.sqrt((1 - self.shrinkage) / (block.lengths - 1))
-        return block.centred_on_calendar(calendar) * scale[:, None]
+        returns, present = block.centred_on_calendar(calendar), block.on_calendar(calendar)[1]
+        own_market = (self.market - (present @ self.market / block.lengths)[:, None]) * present
+        market_squares = np.maximum((own_market**2).sum(axis=1), _NO_MOVEMENT)
+        beta = ((returns * own_market).sum(axis=1) / market_squares)[:, None]
+        shared = beta * (self.market - self.market.mean()) / np.sqrt(len(calendar) - 1)
+        specific = (returns - beta * own_market) / np.sqrt(block.lengths - 1)[:, None]
+        return (shared + specific) * np.sqrt(1 - self.shrinkage)
 
     def respond(self, design: np.ndarray, exposure: np.ndarray) -> tuple[np.ndarray, ...]:
         """Each ticker's best weight, the cost of it, and how fast it falls as exposure grows."""
@@ -75,13 +83,37 @@ Problem = MinimumVariance | RiskParity
 
 
 def minimum_variance_portfolio(
-    returns: DataFrame, shrinkage: float = 0.2, min_returns: int = MIN_RETURNS
+    returns: DataFrame,
+    shrinkage: float = 0.2,
+    min_returns: int = MIN_RETURNS,
+    max_idle_days: int = 30,
 ) -> DataFrame:
-    """Long-only weights of least variance over all tickers with enough returns that vary.
+    """Long-only weights of least variance for all tickers. They sum to 1, and many are 0.
 
-    The weights sum to 1 and many are 0. ``annual_volatility`` is each ticker's own.
+    ``excluded_as`` names why a ticker could not be held at all: it has too few returns, they never
+    vary, or it stopped trading over ``max_idle_days`` before the median ticker's last return.
     """
-    return _solve_across_cluster(_varying_series(returns, min_returns), MinimumVariance(shrinkage))
+    series = materialize(pack_series(returns))
+    last_day = F.array_max("days")
+    excluded_as = (
+        F.when(F.size("days") < min_returns, "short_history")
+        .when(~_varies(), "constant")
+        .when(last_day + max_idle_days < series.agg(quantiles(last_day, 0.5)).first()[0], "stale")
+    )
+    candidates = series.where(excluded_as.isNull())
+    market = (
+        candidates.select(F.inline(F.arrays_zip("days", "values")))
+        .groupBy("days")
+        .agg(F.avg("values"))
+        .toArrow()
+        .sort_by("days")
+    )
+    calendar, market_returns = map(np.asarray, market.columns)
+    held = _solve_across_cluster(candidates, calendar, MinimumVariance(shrinkage, market_returns))
+    excluded = series.where(excluded_as.isNotNull()).select(
+        F.col("key").alias("ticker"), F.lit(0.0).alias("weight"), excluded_as.alias("excluded_as")
+    )
+    return held.unionByName(excluded, allowMissingColumns=True)
 
 
 def risk_parity_weights(
@@ -106,7 +138,7 @@ def risk_parity_weights(
     entries = lists.select("list_name", F.col("ticker").alias("key")).distinct()
     long_lists = entries.groupBy("list_name").count().where(F.col("count") > max_members_in_a_task)
     long_names = [row.list_name for row in long_lists.collect()]
-    series = _varying_series(returns, min_returns)
+    series = pack_series(returns, min_length=min_returns).where(_varies())
     if long_names:
         series = materialize(series)
 
@@ -116,20 +148,18 @@ def risk_parity_weights(
         .applyInArrow(solve_in_task, "list_name string, ticker string, weight double")
     ]
     for name in long_names:
-        members = series.join(entries.where(F.col("list_name") == name), "key", "left_semi")
-        weights = _solve_across_cluster(members, problem).withColumn("list_name", F.lit(name))
-        solved.append(weights.select(*columns))
+        members = materialize(series.join(entries.where(entries.list_name == name), "key", "semi"))
+        weights = _solve_across_cluster(members, series_calendar(members), problem)
+        solved.append(weights.withColumn("list_name", F.lit(name)))
     return reduce(DataFrame.unionByName, solved)
 
 
-def _varying_series(returns: DataFrame, min_returns: int) -> DataFrame:
-    series = pack_series(returns, min_length=min_returns)
-    return series.where(F.array_min("values") < F.array_max("values"))
+def _varies() -> Column:
+    return F.array_min("values") < F.array_max("values")
 
 
-def _solve_across_cluster(series: DataFrame, problem: Problem) -> DataFrame:
-    series = materialize(series)
-    calendar = series_calendar(series)
+def _solve_across_cluster(series: DataFrame, calendar: np.ndarray, problem: Problem) -> DataFrame:
+    """The weights of stored series, with one pass over them for each Newton step."""
 
     def summed_terms(y: np.ndarray) -> np.ndarray:
         return sum_over_series(
@@ -140,14 +170,10 @@ def _solve_across_cluster(series: DataFrame, problem: Problem) -> DataFrame:
 
     def weights(block: SeriesBlock) -> dict:
         design = problem.design(block, calendar)
-        variance = (block.centred_on_calendar(calendar) ** 2).sum(axis=1) / (block.lengths - 1)
-        return {
-            "ticker": block.keys,
-            "weight": problem.respond(design, design @ optimum)[0] / total,
-            "annual_volatility": np.sqrt(variance * SESSIONS_PER_YEAR),
-        }
-
-    return map_series(series, weights, "ticker string, weight double, annual_volatility double")
+        weight, *_ = problem.respond(design, design @ optimum)
+        return {"ticker": block.keys, "weight": weight / total}
+
+    return map_series(series, weights, "ticker string, weight double")
 
 
 def _newton_terms(problem: Problem, design: np.ndarray, y: np.ndarray) -> np.ndarray:

@@ -10,7 +10,7 @@ from tickerloom.operators.feed import coerce_bar_types, conform_feed, drop_missi
 from tickerloom.operators.staging import HAS_KEY_SQL
 from tickerloom.plans.build import refresh_marts
 from tickerloom.plans.ingest import create_bronze_table, upsert_landed_bars
-from tickerloom.sources.changes import merge_upsert, without_keys
+from tickerloom.sources.changes import merge_upsert
 from tickerloom.sources.tables import Table
 from tickerloom.sources.warehouse import TableSpec, Warehouse
 from tickerloom.streaming.arrivals import Arrivals, drain
@@ -33,10 +33,11 @@ def ingest_quotes(warehouse: Warehouse, quote_files: Arrivals) -> Table:
     quotes = drop_missing_close(quote_files.stream(warehouse.spark, schemas.QUOTE_FEED))
 
     def append_unseen(bars: DataFrame) -> None:
-        unseen = bars.distinct()
-        if raw.months():
-            unseen = without_keys(unseen, raw.read(raw.months_of(bars)), bars.columns)
-        raw.append(stamped(unseen))
+        # One aggregate instead of an anti-join, so that copies on either side collapse early.
+        stored = raw.read(raw.months() and raw.months_of(bars)).select(*bars.columns)
+        rows = bars.selectExpr("*", "true AS is_new").union(stored.selectExpr("*", "false"))
+        distinct = rows.groupBy(*bars.columns).agg(F.every("is_new").alias("is_new"))
+        raw.append(stamped(distinct.where("is_new")))
 
     typed = coerce_bar_types(conform_feed(quotes)).where(HAS_KEY_SQL)
     drain(typed, warehouse, "ingest_quotes", append_unseen)
