@@ -1,8 +1,6 @@
 """Four groups of tickers with similar return and volatility, by k-means."""
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tickerloom.analytics.risk import annual_measures
@@ -13,6 +11,10 @@ MEASURES = ["annual_return", "annual_volatility"]
 _SETTLED_SHARE = 0.01
 # A measure that varies by less than this across tickers is constant but for rounding.
 _CONSTANT = 1e-12
+_MODEL = (
+    "cluster_id int, ticker_count bigint, centre array<double>, mean array<double>, "
+    "offset array<double>, scale array<double>"
+)
 
 
 def risk_profiles(returns: DataFrame, min_returns: int = 60) -> DataFrame:
@@ -22,41 +24,29 @@ def risk_profiles(returns: DataFrame, min_returns: int = 60) -> DataFrame:
 
 
 def fit_clusters(profiles: DataFrame) -> DataFrame:
-    """One row per cluster: its standardized ``centre``, and the ``offset`` and ``scale`` used.
+    """One row per cluster: its size, ``centre`` and ``mean``, and the standardization used.
 
     Lloyd's steps start from the four groups above and below each median. Unlike a random start,
-    that repeats from run to run and can only improve on the obvious split. Each step is one
-    aggregate that returns a handful of sums.
+    that repeats from run to run and can only improve on the obvious split. A ticker belongs to the
+    nearest centre, which is all but the same as its cluster's mean.
     """
-    summary = [(F.avg(name), F.stddev_pop(name), quantiles(name, 0.5)) for name in MEASURES]
-    offset, spread, median = (
-        np.array(values, dtype=float)
-        for values in profiles.agg(*[F.array(*both) for both in zip(*summary)]).first()
-    )
-    scale = np.divide(1, spread, out=np.zeros(len(MEASURES)), where=spread > _CONSTANT)
+    offset, scale, median = _scaling(profiles)
     point = _standardized(offset, scale)
-
-    above = [(F.col(name) > middle).cast("int") for name, middle in zip(MEASURES, median)]
-    cluster, earlier, centres = above[0] + 2 * above[1], F.lit(-1), {}
-    while True:
-        groups = profiles.groupBy(cluster.alias("id")).agg(
-            F.count("*").alias("size"),
-            F.count_if(cluster != earlier).alias("moved"),
-            F.array(*map(F.avg, point)).alias("mean"),
-        ).collect()
-        if sum(g.moved for g in groups) <= _SETTLED_SHARE * sum(g.size for g in groups):
+    high_return, high_risk = ((F.col(m) > mid).cast("int") for m, mid in zip(MEASURES, median))
+    quadrant = high_return + 2 * high_risk
+
+    clusters, centres = _summarize(profiles, point, quadrant, quadrant), {}
+    while clusters:
+        means = {cluster.id: cluster.mean for cluster in clusters}
+        current = _nearest(point, centres) if centres else quadrant
+        regrouped = _summarize(profiles, point, _nearest(point, means), current)
+        moved_share = sum(c.moved for c in regrouped) / sum(c.size for c in regrouped)
+        if centres and moved_share <= _SETTLED_SHARE:
             break
-        centres = {group.id: group.mean for group in groups}
-        cluster, earlier = _nearest(point, centres), cluster
+        clusters, centres = regrouped, means
 
-    vectors = pa.list_(pa.float64())
-    model = {
-        "cluster_id": pa.array(centres.keys(), pa.int32()),
-        "centre": pa.array(centres.values(), vectors),
-        "offset": pa.array([offset] * len(centres), vectors),
-        "scale": pa.array([scale] * len(centres), vectors),
-    }
-    return profiles.sparkSession.createDataFrame(pa.table(model))
+    rows = [(c.id, c.size, centres[c.id], c.mean, offset, scale) for c in clusters]
+    return profiles.sparkSession.createDataFrame(rows, _MODEL)
 
 
 def assign_clusters(profiles: DataFrame, model: DataFrame) -> DataFrame:
@@ -69,8 +59,28 @@ def assign_clusters(profiles: DataFrame, model: DataFrame) -> DataFrame:
     return profiles.withColumn("cluster_id", _nearest(point, centres))
 
 
-def _standardized(offset: np.ndarray, scale: np.ndarray) -> list[Column]:
-    return [(F.col(name) - float(o)) * float(s) for name, o, s in zip(MEASURES, offset, scale)]
+def _scaling(profiles: DataFrame) -> tuple[list[float], list[float], list[float]]:
+    """Each measure's mean, the factor that gives it unit deviation, and its median."""
+    means, deviations, medians = profiles.agg(
+        F.array(*[F.avg(name) for name in MEASURES]),
+        F.array(*[F.stddev_pop(name) for name in MEASURES]),
+        F.array(*[quantiles(name, 0.5) for name in MEASURES]),
+    ).first()
+    return means, [1 / d if d and d > _CONSTANT else 0.0 for d in deviations], medians
+
+
+def _standardized(offset: list[float], scale: list[float]) -> list[Column]:
+    return [(F.col(name) - by) * factor for name, by, factor in zip(MEASURES, offset, scale)]
+
+
+def _summarize(profiles: DataFrame, point: list[Column], new: Column, old: Column) -> list[Row]:
+    """Each ``new`` cluster's size and mean, and how many of its tickers were in another before."""
+    summary = profiles.groupBy(new.alias("id")).agg(
+        F.count("*").alias("size"),
+        F.array(*map(F.avg, point)).alias("mean"),
+        F.count_if(new != old).alias("moved"),
+    )
+    return summary.collect()
 
 
 def _nearest(point: list[Column], centres: dict[int, list[float]]) -> Column:

@@ -7,6 +7,7 @@ alone, and a refresh that starts in mid-history gives the same bits as a full bu
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,16 +36,11 @@ def rolling_covariances(
     """Add a sample covariance for each ``name: (column, column, bars)`` of ``pairs``.
 
     It is null below two values. The two columns must be null on the same rows and lie within
-    ``bound``, a power of two. They are held in fixed point, to 2**-52 of the bound for frames of
-    up to 31 bars, and written as two digits of a large base so that all products fit a bigint.
+    ``bound``, a power of two. For frames of up to 31 bars they count to 2**-52 of that bound.
     """
-    bits = 31 - max(n for _, _, n in pairs.values()).bit_length()
-    base, unit = 2**bits, bound / 4**bits
+    fixed_point = _FixedPoint.for_frames(max(bars for _, _, bars in pairs.values()), bound)
     so_far, series = to_date(), history()
-    fixed, leaving, totals, covariances = {}, {}, {}, {}
-
-    def digits(column: str) -> list[str]:
-        return [f"shiftright({column}, {bits})", f"({column} & {base - 1})"]
+    encoded, leaving, totals, covariances = {}, {}, {}, {}
 
     def frame_totals(label: str, enter: Sequence[str], leave: Sequence[str]) -> list[str]:
         """Name the running totals of each term that enters the frame less the one that leaves."""
@@ -53,26 +49,51 @@ def rolling_covariances(
             totals[name] = F.expr(f"sum(coalesce({new}, 0) - coalesce({old}, 0))").over(so_far)
         return names
 
-    for name, (x, y, n) in pairs.items():
-        now, then, sums = {}, {}, {}
+    for name, (x, y, bars) in pairs.items():
+        new, old, sums = {}, {}, {}
         for column in dict.fromkeys((x, y)):
-            fixed[f"_{column}"] = F.expr(f"CAST(rint({column} / {unit}D) AS BIGINT)")
-            leaving[f"_{column}_{n}"] = F.lag(f"_{column}", n).over(series)
-            now[column], then[column] = digits(f"_{column}"), digits(f"_{column}_{n}")
-            sums[column] = frame_totals(f"{column}_{n}", now[column], then[column])
-        products = frame_totals(name, _times(now[x], now[y]), _times(then[x], then[y]))
-        (count,) = frame_totals(f"{x}_count_{n}", [_one_if(f"_{x}")], [_one_if(f"_{x}_{n}")])
+            now, then = f"_{column}", f"_{column}_{bars}"
+            encoded[now] = F.expr(fixed_point.encode(column))
+            leaving[then] = F.lag(now, bars).over(series)
+            new[column], old[column] = fixed_point.digits(now), fixed_point.digits(then)
+            sums[column] = frame_totals(f"{column}_{bars}", new[column], old[column])
+        products = frame_totals(name, _times(new[x], new[y]), _times(old[x], old[y]))
+        (n,) = frame_totals(f"{x}_count_{bars}", [_one_if(f"_{x}")], [_one_if(f"_{x}_{bars}")])
         # n * sum(xy) - sum(x) * sum(y), digit by digit, so that the subtraction loses nothing.
-        high, middle, low = (
-            f"CAST({count} * {product} - ({of_sums}) AS DOUBLE)"
-            for product, of_sums in zip(products, _times(sums[x], sums[y]))
-        )
-        spread = f"(({high} * {base} + {middle}) * {base} + {low}) * {unit**2}D"
-        covariances[name] = F.expr(f"try_divide({spread}, {count} * ({count} - 1))")
-
-    for columns in (fixed, leaving, totals, covariances):
+        spread = [f"{n} * {xy} - ({x_y})" for xy, x_y in zip(products, _times(sums[x], sums[y]))]
+        covariances[name] = F.expr(f"try_divide({fixed_point.decode(spread)}, {n} * ({n} - 1))")
+
+    for columns in (encoded, leaving, totals, covariances):
         df = df.withColumns(columns)
-    return df.drop(*fixed, *leaving, *totals)
+    return df.drop(*encoded, *leaving, *totals)
+
+
+@dataclass(frozen=True)
+class _FixedPoint:
+    """SQL for doubles as whole numbers of a tiny ``unit``, written as two digits of ``bits`` each.
+
+    The product of two such numbers would overflow a bigint, but products of their digits do not.
+    """
+
+    bits: int
+    unit: float
+
+    @classmethod
+    def for_frames(cls, bars: int, bound: float) -> "_FixedPoint":
+        """The finest format in which ``bars`` squared products of digits still fit in 62 bits."""
+        bits = 31 - bars.bit_length()
+        return cls(bits, bound / 4**bits)
+
+    def encode(self, value: str) -> str:
+        return f"CAST(rint({value} / {self.unit}D) AS BIGINT)"
+
+    def digits(self, number: str) -> list[str]:
+        return [f"shiftright({number}, {self.bits})", f"({number} & {2**self.bits - 1})"]
+
+    def decode(self, product: Sequence[str]) -> str:
+        """The double that the three digits of a product stand for."""
+        weights = [2 ** (self.bits * place) * self.unit**2 for place in (2, 1, 0)]
+        return " + ".join(f"({digit}) * {weight}D" for digit, weight in zip(product, weights))
 
 
 def _times(x: Sequence[str], y: Sequence[str]) -> list[str]:

@@ -65,7 +65,7 @@ class Mart:
         back, such as rows deleted by hand or loaded with an old stamp.
         """
         target, seen = warehouse.table(self.name), read_progress(warehouse, self.name)
-        mark = seen and target.latest_date()
+        mark = target.latest_date() if seen else None
         if mark is None:
             self.build(warehouse)
             return
@@ -142,9 +142,10 @@ def mark_stale(warehouse: Warehouse, source: str, since: date | None = None) ->
     """
     with _flagging:
         for mart in MARTS.values():
-            if source in mart.inputs and (seen := read_progress(warehouse, mart.name)):
-                flagged = since and replace(seen, stale_from=_earliest(since, seen.stale_from))
-                write_progress(warehouse, mart.name, flagged)
+            seen = read_progress(warehouse, mart.name) if source in mart.inputs else None
+            if seen is not None:
+                flagged = replace(seen, stale_from=_earliest(since, seen.stale_from))
+                write_progress(warehouse, mart.name, flagged if since else None)
 
 
 def _earliest(*days: date | None) -> date | None:

@@ -33,7 +33,7 @@ def read_progress(warehouse: Warehouse, mart: str) -> Progress | None:
     note = read_note(warehouse.spark, warehouse.state_path(f"{mart}.json"))
     if not note:
         return None
-    stale_from = note["stale_from"] and date.fromisoformat(note["stale_from"])
+    stale_from = date.fromisoformat(note["stale_from"]) if note["stale_from"] else None
     return Progress(datetime.fromisoformat(note["loaded_through"]), note["unstamped"], stale_from)
 
 

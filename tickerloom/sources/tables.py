@@ -95,7 +95,8 @@ class Table:
 
         incoming = self.months_of(new_rows)
         shrinking = {month for month in stored - incoming if also_in(month)}
-        emptied = shrinking and shrinking - self.months_of(survivors(self.read(shrinking)))
+        surviving = self.months_of(survivors(self.read(shrinking))) if shrinking else set()
+        emptied = shrinking - surviving
         kept = survivors(self.read(incoming | shrinking))
         content = self._conform(kept).unionByName(self._conform(new_rows))
         if self.journal is None:

@@ -33,8 +33,9 @@ def ingest_quotes(warehouse: Warehouse, quote_files: Arrivals) -> Table:
     quotes = drop_missing_close(quote_files.stream(warehouse.spark, schemas.QUOTE_FEED))
 
     def append_unseen(bars: DataFrame) -> None:
+        months = raw.months_of(bars) if raw.months() else set()
+        stored = raw.read(months).select(*bars.columns)
         # One aggregate instead of an anti-join, so that copies on either side collapse early.
-        stored = raw.read(raw.months() and raw.months_of(bars)).select(*bars.columns)
         rows = bars.selectExpr("*", "true AS is_new").union(stored.selectExpr("*", "false"))
         distinct = rows.groupBy(*bars.columns).agg(F.every("is_new").alias("is_new"))
         raw.append(stamped(distinct.where("is_new")))
