@@ -1,10 +1,14 @@
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from tests.awkward_market import write_awkward_market
+from tickerloom.cli import folder_queries
 from tickerloom.session import build_session
 from tickerloom.sources.warehouse import Warehouse
 
@@ -59,6 +63,28 @@ def empty_dir(tmp_path_factory) -> str:
     return write_awkward_market(tmp_path_factory.mktemp("empty"), empty=True)
 
 
+@pytest.fixture(scope="module")
+def result_of(spark, request):
+    """Gives a query's rows on a folder, for a module whose tests have the parameter ``name``.
+
+    No single query fills the machine, so all that the module tests are started side by side.
+    """
+    tests = [item for item in request.session.items if item.module is request.module]
+    queries = folder_queries()
+
+    def run(name: str, folder: str) -> pa.Table:
+        return queries[name](spark, folder).toArrow()
+
+    @cache
+    def start_all(folder: str) -> dict:
+        names = dict.fromkeys(test.callspec.params["name"] for test in tests)
+        return {name: pool.submit(run, name, folder) for name in names}
+
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield lambda name, folder: start_all(folder)[name].result()
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "the desk's warehouse"), f"test_{uuid.uuid4().hex}")

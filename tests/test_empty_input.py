@@ -5,7 +5,6 @@ import pytest
 from tickerloom.cli import folder_queries
 from tickerloom.operators.feed import NoQuotesError
 
-QUERIES = folder_queries()
 LOADS = ["land_quote_snapshot", "reload_raw_bars", "daily_run"]
 FIXED_ROW_COUNTS = {
     "build_all_models": 5,
@@ -15,12 +14,12 @@ FIXED_ROW_COUNTS = {
 }
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name not in LOADS])
-def test_query_runs_on_empty_tables(spark, empty_dir, name):
-    assert len(QUERIES[name](spark, empty_dir).collect()) == FIXED_ROW_COUNTS.get(name, 0)
+@pytest.mark.parametrize("name", [name for name in folder_queries() if name not in LOADS])
+def test_query_runs_on_empty_tables(result_of, empty_dir, name):
+    assert result_of(name, empty_dir).num_rows == FIXED_ROW_COUNTS.get(name, 0)
 
 
 @pytest.mark.parametrize("name", LOADS)
-def test_load_refuses_an_empty_feed(spark, empty_dir, name):
+def test_load_refuses_an_empty_feed(result_of, empty_dir, name):
     with pytest.raises(NoQuotesError):
-        QUERIES[name](spark, empty_dir)
+        result_of(name, empty_dir)

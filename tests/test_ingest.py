@@ -59,6 +59,14 @@ def test_a_download_of_one_ticker_is_already_flat(spark):
     assert (rows_of(quotes, "ticker", "close_px"), absent) == ([("AAA", 1)], [])
 
 
+def test_downloads_may_carry_the_vendors_own_titles(spark):
+    quote = ("", datetime(2024, 6, 3), 2.0, 4.0, 1.0, 3.0, 1.5, 7.9)
+    flat = frame(spark, [quote], schemas.QUOTE_FEED).drop("ticker").toDF(*feed.VENDOR_TITLES)
+    for download in (flat, flat.selectExpr("Date", "struct(* EXCEPT (Date)) AS AAA")):
+        quotes, _ = feed.unpivot_quotes(download, ["AAA"])
+        assert rows_of(feed.conform_feed(quotes)) == [("AAA", MON, 2, 4, 1, 3, 1.5, 7)]
+
+
 def test_a_wide_download_reports_absent_tickers_and_fails_without_any(spark):
     flat = frame(spark, [quote_row(None, MON, 1.0)], schemas.QUOTE_FEED)
     wide = flat.selectExpr("quote_ts", f"struct({', '.join(schemas.QUOTE_FIELDS)}) AS `aa.b`")

@@ -11,6 +11,5 @@ WITH_SQL = [name for name, query in QUERIES.items() if spec_file(query).is_file(
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_its_sql(spark, data_dir, name):
-    query = QUERIES[name]
-    assert_same_rows(query(spark, data_dir), run_sql(sql_for(query), data_dir))
+def test_query_matches_its_sql(result_of, data_dir, name):
+    assert_same_rows(result_of(name, data_dir), run_sql(sql_for(QUERIES[name]), data_dir))

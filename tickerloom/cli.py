@@ -276,7 +276,7 @@ def _parser() -> argparse.ArgumentParser:
     option = command(_report, stored, shown)
     option("panel", choices=list(_REPORTS))
     option("--tickers", nargs="+")
-    command(_export, stored)("folder")
+    command(_export, stored)("folder", help="a new folder for the extracts")
     option = command(_stream, stored)
     option("job", choices=list(_STREAMS))
     option("arrivals", help="the folder in which Parquet files appear")

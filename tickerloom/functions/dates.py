@@ -38,8 +38,13 @@ def on_dates(df: DataFrame, days: list[date], column: str = "trading_date") -> D
     """Rows dated on one of ``days``. On a stored table, only their months are read."""
     if MONTH_KEY in df.columns:
         df = df.where(F.col(MONTH_KEY).isin(sorted({month_key_of(day) for day in days})))
+    return df.where(is_one_of(days, column))
+
+
+def is_one_of(days: list[date], column: str = "trading_date") -> Column:
+    """Like ``isin``, but in one call to the JVM instead of several for every date."""
     listed = ", ".join(f"DATE '{day}'" for day in days)
-    return df.where(f"{column} IN ({listed})" if days else "false")
+    return F.expr(f"{column} IN ({listed})" if days else "false")
 
 
 def moment(value: date | datetime) -> Column:

@@ -1,7 +1,7 @@
 """The models on a data folder.
 
 What a model learns is written below ``output_dir``, or without one to a scratch folder, and
-scoring reads it back from there.
+scoring reads it back from there. An earlier fit is never overwritten.
 """
 
 from datetime import date

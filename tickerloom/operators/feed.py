@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,6 +13,17 @@ from tickerloom.schemas import BAR_PRICES, QUOTE_FIELDS
 # A few symbols typed by hand, or a frame with a ``ticker`` column for lists of any length.
 Tickers = Sequence[str] | DataFrame
 
+# The column titles of a vendor's download, and their names in the feed. Either may be given.
+VENDOR_TITLES = {
+    "Date": "quote_ts",
+    "Open": "open_px",
+    "High": "high_px",
+    "Low": "low_px",
+    "Close": "close_px",
+    "Adj Close": "adj_close",
+    "Volume": "volume",
+}
+
 
 class NoQuotesError(ValueError):
     """A load found nothing to load, and stopped before changing anything."""
@@ -36,7 +47,10 @@ def union_feeds(frames: Mapping[str, DataFrame]) -> DataFrame:
     """Stack one frame per ticker, tagging each with its ticker. Repeated rows stay."""
     if not frames:
         raise NoQuotesError("there is no frame for any ticker")
-    tagged = [frame.select(F.lit(ticker).alias("ticker"), "*") for ticker, frame in frames.items()]
+    tagged = [
+        frame.withColumnsRenamed(VENDOR_TITLES).select(F.lit(ticker).alias("ticker"), "*")
+        for ticker, frame in frames.items()
+    ]
     return reduce(DataFrame.unionByName, tagged)
 
 
@@ -52,23 +66,23 @@ def unpivot_quotes(wide: DataFrame, tickers: Sequence[str]) -> tuple[DataFrame,
     A download of a single ticker has no groups and is taken as it is. Returns the quotes and the
     requested tickers that have no column.
     """
-    requested = list(dict.fromkeys(tickers))
+    wide, requested = wide.withColumnsRenamed(VENDOR_TITLES), list(dict.fromkeys(tickers))
     if len(requested) == 1 and set(QUOTE_FIELDS) <= set(wide.columns):
         return union_feeds({requested[0]: wide}), []
 
     present = ticker_columns(wide, requested)
     if not present:
         raise NoQuotesError(f"the download has no column for any of {requested}")
+
+    def quote(ticker: str, column: str) -> Column:
+        given = {VENDOR_TITLES.get(name, name): name for name in wide.schema[column].dataType.names}
+        values = [wide[f"`{column}`"][given[f]].cast("double").alias(f) for f in QUOTE_FIELDS]
+        return F.struct(F.lit(ticker).alias("ticker"), *values)
+
     shared = [f.name for f in wide.schema if not isinstance(f.dataType, StructType)]
-    quotes = [
-        F.struct(
-            F.lit(ticker).alias("ticker"),
-            *[F.col(f"`{column}`")[field].cast("double").alias(field) for field in QUOTE_FIELDS],
-        )
-        for ticker, column in present.items()
-    ]
+    quotes = wide.select(*shared, F.inline(F.array(*[quote(*found) for found in present.items()])))
     absent = [ticker for ticker in requested if ticker not in present]
-    return wide.select(*shared, F.inline(F.array(*quotes))), absent
+    return quotes, absent
 
 
 def drop_missing_close(quotes: DataFrame) -> DataFrame:

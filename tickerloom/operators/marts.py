@@ -46,7 +46,7 @@ def volatility(returns: DataFrame, averages: DataFrame) -> DataFrame:
 def sector_performance(returns: DataFrame, sectors: DataFrame) -> DataFrame:
     """Each sector's equal-weight mean return, extremes, dispersion and breadth per date."""
     return (
-        weight_classes(attach_sector(returns, sectors))
+        weight_classes(attach_sector(returns, sectors, ["sector"]))
         .groupBy(*SECTOR_KEY)
         .agg(*sector_return_stats(), *sector_breadth())
         .select(*schemas.SECTOR_PERFORMANCE.names)

@@ -4,6 +4,8 @@ The map grows with the market, so nothing here forces a broadcast. Spark broadca
 measured size allows, and otherwise joins on the ticker partitioning that the returns have.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,13 +17,15 @@ def members(sectors: DataFrame, group: str = "sector") -> DataFrame:
     return sectors.select("ticker", group).dropna().distinct()
 
 
-def attach_sector(returns: DataFrame, sectors: DataFrame) -> DataFrame:
-    """Give each return a row for every sector of its ticker. Unmapped tickers vanish.
+def attach_sector(
+    returns: DataFrame, sectors: DataFrame, groups: Sequence[str] = ("sector", "industry")
+) -> DataFrame:
+    """Give each return a row for every one of its ticker's ``groups``. Unmapped tickers vanish.
 
     The hand-kept map may list a ticker more than once. Instead of multiplying rows, such repeats
     become the weight ``map_rows``.
     """
-    weighted = sectors.groupBy("ticker", "sector").agg(F.count("*").alias("map_rows"))
+    weighted = sectors.groupBy("ticker", *groups).agg(F.count("*").alias("map_rows"))
     return returns.join(weighted, "ticker")
 
 
@@ -36,7 +40,7 @@ def direction_counts() -> list[Column]:
 
 
 def weight_classes(joined: DataFrame) -> DataFrame:
-    """Reduce the output of :func:`attach_sector` to one row per sector, date and weight.
+    """Reduce returns with just their sector attached to one row per sector, date and weight.
 
     Spark has no weighted variance. Within a class all weights are equal, so its numerically
     stable built-in applies, and :func:`sector_return_stats` then pools the few classes exactly.

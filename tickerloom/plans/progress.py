@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.functions.dates import moment, month_key, utc_now
+from tickerloom.functions.dates import is_one_of, moment, utc_now
 from tickerloom.schemas import BAR_KEY
 from tickerloom.sources.files import read_note, write_note
 from tickerloom.sources.warehouse import Warehouse
@@ -19,7 +19,7 @@ class Progress:
     """The state of a mart's inputs when it was last written.
 
     ``loaded_through`` is their newest load stamp. Rows with no stamp, or with one in the future
-    that would hide every load until then, are tracked in ``unstamped`` by a checksum per month.
+    that would hide every load until then, are tracked in ``unstamped`` by a checksum per date.
     ``stale_from`` is the date from which the inputs have since lost rows.
     """
 
@@ -44,19 +44,20 @@ def write_progress(warehouse: Warehouse, mart: str, progress: Progress | None) -
 
 def find_changes(inputs: Sequence[DataFrame], seen: Progress) -> tuple[DataFrame, Progress]:
     """The keys of the input rows that are new since ``seen``, and the progress once they are in."""
-    stamp, month = F.col("loaded_at"), month_key("trading_date")
+    stamp = F.col("loaded_at")
     rows = reduce(
         DataFrame.unionByName,
         [df.select(*BAR_KEY, stamp) for df in inputs if "loaded_at" in df.columns],
     )
     is_stamped = (stamp <= moment(utc_now())).eqNullSafe(True)
-    checksum = F.sum(F.when(~is_stamped, F.xxhash64(*BAR_KEY).cast("decimal(20, 0)")))
-    months = rows.groupBy(month).agg(F.max(F.when(is_stamped, stamp)), checksum).collect()
+    checksum = F.bit_xor(F.when(~is_stamped, F.hash("ticker"))) + F.count_if(~is_stamped)
+    dates = rows.groupBy("trading_date").agg(F.max(F.when(is_stamped, stamp)), checksum).collect()
 
     reached = Progress(
-        loaded_through=max([seen.loaded_through, *[newest for _, newest, _ in months if newest]]),
-        unstamped={str(key): int(total) for key, _, total in months if total is not None},
+        loaded_through=max([seen.loaded_through, *[newest for _, newest, _ in dates if newest]]),
+        unstamped={day.isoformat(): total for day, _, total in dates if total is not None},
     )
-    altered = [int(key) for key, _ in reached.unstamped.items() - seen.unstamped.items()]
-    is_new = F.when(is_stamped, stamp > moment(seen.loaded_through)).otherwise(month.isin(altered))
+    altered = reached.unstamped.items() - seen.unstamped.items()
+    on_altered_date = is_one_of([date.fromisoformat(day) for day, _ in altered])
+    is_new = F.when(is_stamped, stamp > moment(seen.loaded_through)).otherwise(on_altered_date)
     return rows.where(is_new).select(*BAR_KEY), reached

@@ -36,14 +36,14 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def store(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to ``path`` as Parquet and return a scan of what was written."""
-    df.write.mode("overwrite").parquet(path)
+    """Write ``df`` as Parquet to ``path``, which must not exist yet, and return a scan of it."""
+    df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a scratch table that lasts as long as the application."""
-    return store(df, new_folder(df.sparkSession, "frame"))
+    return store(df, f"{new_folder(df.sparkSession, 'frame')}/rows")
 
 
 @contextmanager
@@ -51,7 +51,7 @@ def materialized(df: DataFrame) -> Iterator[DataFrame]:
     """Compute ``df`` once into a scratch table that lasts as long as the ``with`` block."""
     folder = new_folder(df.sparkSession, "frame")
     try:
-        yield store(df, folder)
+        yield store(df, f"{folder}/rows")
     finally:
         file_system, hadoop_path = locate(df.sparkSession, folder)
         file_system.cancelDeleteOnExit(hadoop_path)

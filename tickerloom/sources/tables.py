@@ -27,7 +27,10 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Table:
-    """A catalog table. Without a ``date_column`` it has one partition, and is replaced whole."""
+    """A catalog table whose files are sorted by its first two columns.
+
+    Without a ``date_column`` it has one partition, and every change replaces it whole.
+    """
 
     spark: SparkSession
     name: str
@@ -138,10 +141,12 @@ class Table:
 
     def _write(self, rows: DataFrame, overwrite: bool) -> None:
         # Rebalancing splits a big month over many tasks and joins small ones, so that files are
-        # of a good size at any scale.
+        # of a good size at any scale. In key order they are smaller, a scan for one ticker skips
+        # most of each, and the marts' own sort has little left to do.
         spread_by = [MONTH_KEY] if self.date_column else []
         balanced = rows.withColumn(MONTH_KEY, self._month()).hint("rebalance", *spread_by)
-        balanced.write.insertInto(self.name, overwrite)
+        ordered = balanced.sortWithinPartitions(MONTH_KEY, *self.schema.names[:2])
+        ordered.write.insertInto(self.name, overwrite)
         # A stream writes through a session of its own, which leaves this one's file list stale.
         self.spark.catalog.refreshTable(self.name)
 
