@@ -6,9 +6,10 @@ from math import sqrt
 import numpy as np
 import pytest
 
-from tests.building import frame, weekdays
+from tests.building import bars, frame, raw_series, weekdays
 from tests.comparing import assert_same_rows, return_matrix, rows_of, run_sql, shared_relation
 from tickerloom.analytics import correlation, estimates, groups, queries, similarity
+from tickerloom.analytics.history import corporate_actions
 from tickerloom.operators.indicators import ordinary_returns
 from tickerloom.quality.queries import approx_raw_profile
 from tickerloom.schemas import TICKER_SECTORS
@@ -44,6 +45,17 @@ def test_clipped_volatility_matches_a_plain_loop(spark, data_dir):
     assert {ticker: figures for ticker, *figures in found} == expected
 
 
+def test_splits_and_dividends_are_told_from_a_bad_tick(spark):
+    days = weekdays(date(2024, 1, 1), 9)
+    closes = [100, 100, 50, 50, 500, 50, 50, 49, 49]
+    history = raw_series("AAA", days, closes, adjusted_close=49)
+    actions = corporate_actions(bars(spark, history, "close_price", "adjusted_close_price"))
+    assert rows_of(actions) == [
+        ("AAA", days[2], "split", 2, None),
+        ("AAA", days[7], "dividend", None, 1),
+    ]
+
+
 def test_a_small_market_loses_no_similar_pair(spark, data_dir):
     found = queries.approx_similar_tickers(spark, data_dir).collect()
     assert {(a, b): cosine for a, b, cosine in found} == pytest.approx(true_similar_pairs(data_dir))

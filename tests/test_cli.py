@@ -69,7 +69,10 @@ def test_the_check_status_follows_the_data(run, capsys):
     assert run("check") == cli.CHECKS_FAILED
     assert run("compact") == 0
     assert run("upsert --landing ~/landing") == 0
+    assert run(f"backfill {inputs} --run-date 2024-06-15") == 0
+    assert run("drift daily_returns") == cli.CHECKS_FAILED
     assert run("refresh --select daily_returns") == 0
+    assert run("drift daily_returns") == 0
     assert run("stream snapshots ~/landing") == 0
     assert run("check") == 0
 

@@ -5,7 +5,7 @@ import pytest
 from tickerloom.cli import folder_queries
 from tickerloom.operators.feed import NoQuotesError
 
-LOADS = ["land_quote_snapshot", "reload_raw_bars", "daily_run"]
+LOADS = ["land_quote_snapshot", "reload_raw_bars", "backfill_raw_bars", "daily_run"]
 FIXED_ROW_COUNTS = {
     "build_all_models": 5,
     "quality_report": 23,

@@ -114,6 +114,18 @@ def test_each_load_stamps_its_own_rows_and_no_others(spark, warehouse, quote_fil
     assert old["loaded_at"] == stamps[0] and started < stamps[1] < stamps[2] < stamps[3] < utc_now()
 
 
+def test_a_backfill_fills_gaps_once_and_changes_nothing_else(spark, warehouse, quote_file):
+    stored = [raw_row("aaa ", MON, 9), raw_row("OTHER", TUE, 8)]
+    ingest.import_raw_bars(warehouse, frame(spark, stored, schemas.RAW_BARS))
+    for _ in range(2):
+        ingest.backfill_raw_bars(warehouse, quote_file, ["AAA"], WED)
+    assert rows_of(warehouse.read("raw_bars"), "ticker", "bar_date", "close_px") == [
+        ("AAA", TUE, price(2)),
+        ("OTHER", TUE, price(8)),
+        ("aaa ", MON, price(9)),
+    ]
+
+
 def test_compacting_in_place_twice_changes_nothing_more(spark, warehouse):
     correction = raw_row("aaa", MON, 2, loaded_at=datetime(2024, 7, 1))
     versions = [*[raw_row("AAA", MON, 9)] * 2, correction, raw_row("AAA", None, 3)]

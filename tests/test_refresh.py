@@ -73,12 +73,25 @@ def test_rows_without_a_stamp_or_with_a_future_one_hide_nothing(spark, built):
 def test_since_restates_rows_that_were_deleted_by_hand(built):
     raw = built.table("raw_bars")
     materialize_table(raw.read().where(f"ticker = 'AAA' OR bar_date < '{DAYS[60]}'"), raw)
+    drift = marts.DAILY_RETURNS.drift(built).groupBy("issue").agg(F.min("trading_date"))
+    assert rows_of(drift) == [("orphaned", DAYS[60])]
     marts.DAILY_RETURNS.refresh(built, since=DAYS[60])
     marts.MOVING_AVERAGES.refresh(built, since=DAYS[60])
     refresh_marts(built, ["volatility", "sector_performance"])
     assert_marts_equal_a_rebuild(built)
 
 
+def test_drift_shows_what_a_refresh_is_about_to_change(built):
+    unchanged_close = closes(3)[5]
+    load(built, [raw_row("AAA", DAYS[5], unchanged_close, volume=None), raw_row("NEW", DAYS[9], 1)])
+    assert rows_of(marts.DAILY_RETURNS.drift(built)) == [
+        ("AAA", DAYS[5], "outdated", "volume"),
+        ("NEW", DAYS[9], "missing", None),
+    ]
+    refresh_marts(built)
+    assert all(mart.drift(built).isEmpty() for mart in marts.MARTS.values())
+
+
 def test_an_emptied_mart_and_a_new_sector_map_lead_to_full_builds(spark, built):
     materialize_table(frame(spark, [], schemas.MOVING_AVERAGES), built.table("moving_averages"))
     store_sector_map(built, frame(spark, [("AAA", "", "Other", "")], schemas.TICKER_SECTORS))

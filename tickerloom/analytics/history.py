@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerloom.functions.prices import simple_return
+from tickerloom.functions.prices import TICKS_PER_UNIT, simple_return
 from tickerloom.functions.windows import history, to_date
 from tickerloom.operators.calendar import carry_forward, market_calendar, numbered_calendar
 from tickerloom.operators.indicators import (
     SLOW_SESSIONS,
     bar_number,
+    following,
     previous,
     previous_close,
     priced,
@@ -17,6 +18,10 @@ from tickerloom.operators.indicators import (
 from tickerloom.operators.rolling import rolling_sums
 from tickerloom.schemas import BAR_KEY
 
+# Six new shares for five old, and five hundredths of a percent of the price.
+_SMALLEST_SPLIT = 1.2
+_SMALLEST_DIVIDEND = 0.0005
+
 
 def adjusted_returns(bars: DataFrame) -> DataFrame:
     """Total returns from the adjusted close: daily as a fraction, cumulative in percent."""
@@ -30,6 +35,39 @@ def adjusted_returns(bars: DataFrame) -> DataFrame:
     )
 
 
+def corporate_actions(bars: DataFrame) -> DataFrame:
+    """The splits and dividends that the adjusted close implies, which the feed does not list.
+
+    The ratio of adjusted to plain close steps on an ex-date and then stays. A large step is a
+    ``split`` into ``split_ratio`` new shares, a small one up is a ``dividend`` per share, and a
+    small one down a ``restatement`` by the vendor. Steps on neighbouring bars are a bad tick.
+    """
+    now, before = ["close_price", "adjusted_close_price"], ["prev_close", "prev_adjusted"]
+    close, adjusted, prev_close, prev_adjusted = (F.col(c).cast("double") for c in now + before)
+    step, action = F.col("step"), F.col("action")
+    # Each of the four prices may be off by half a tick, which matters for very low ones.
+    rounding = 2 / TICKS_PER_UNIT / F.least(close, adjusted, prev_close, prev_adjusted)
+    is_split = (step >= _SMALLEST_SPLIT) | (step <= 1 / _SMALLEST_SPLIT)
+    return (
+        priced(priced(bars), "adjusted_close_price")
+        .withColumns(dict(zip(before, map(previous, now))))
+        .withColumn("step", (adjusted / close) / (prev_adjusted / prev_close))
+        .withColumn("is_step", F.abs(step - 1) > _SMALLEST_DIVIDEND + rounding)
+        .withColumn("is_blip", (previous("is_step") | following("is_step")).eqNullSafe(True))
+        .where(F.col("is_step") & ~F.col("is_blip"))
+        .withColumn(
+            "action", F.when(is_split, "split").when(step > 1, "dividend").otherwise("restatement")
+        )
+        .select(
+            "ticker",
+            F.col("trading_date").alias("ex_date"),
+            action,
+            F.when(action == "split", step).alias("split_ratio"),
+            F.when(action == "dividend", prev_close * (1 - 1 / step)).alias("dividend"),
+        )
+    )
+
+
 def monthly_bars(bars: DataFrame) -> DataFrame:
     """Monthly bars, with the return since the ticker's previous month that has one."""
     prev_close = F.lag("close_price").over(history(order="month_start"))

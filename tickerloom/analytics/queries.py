@@ -14,6 +14,12 @@ def adjusted_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.adjusted_returns(DataFolder(spark, data_dir).bars("adjusted_close_price"))
 
 
+def corporate_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The splits and dividends behind the adjusted close, with their ex-dates and sizes."""
+    bars = DataFolder(spark, data_dir).bars("close_price", "adjusted_close_price")
+    return history.corporate_actions(bars)
+
+
 def monthly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly bars and month-on-month returns."""
     return history.monthly_bars(DataFolder(spark, data_dir).bars(*OHLCV))

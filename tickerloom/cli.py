@@ -126,6 +126,12 @@ def _reload(warehouse: Warehouse, args: argparse.Namespace) -> None:
     ingest.reload_raw_bars(warehouse, args.quotes, tickers, args.run_date, args.days)
 
 
+def _backfill(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Add the bars that the raw table lacks from quote files, changing no stored row."""
+    tickers = _tickers(warehouse.spark, args)
+    ingest.backfill_raw_bars(warehouse, args.quotes, tickers, args.run_date, args.days)
+
+
 def _append(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Append the newest landed snapshot to the raw table."""
     ingest.append_newest_snapshot(warehouse, read_snapshots(warehouse.spark, args.landing))
@@ -180,6 +186,13 @@ def _check(warehouse: Warehouse, args: argparse.Namespace) -> int:
     return _judge(materialize(checks.quality_report(build.published_models(warehouse))), args)
 
 
+def _drift(warehouse: Warehouse, args: argparse.Namespace) -> int:
+    """List where a stored mart differs from a rebuild. The exit status is 3 if it does."""
+    drift = materialize(MARTS[args.mart].drift(warehouse))
+    _deliver(drift.orderBy("trading_date"), args)
+    return 0 if drift.isEmpty() else CHECKS_FAILED
+
+
 def _report(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Show one panel of the dashboard from the stored marts."""
     _deliver(_REPORTS[args.panel](warehouse.read, args.tickers), args)
@@ -257,6 +270,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--end", type=day, help="the day after the range; default today")
     command(_import, stored)("raw_bars")
     command(_reload, stored, fetching, reloading)
+    command(_backfill, stored, fetching, reloading)
     command(_append, stored)("--landing", required=True)
     command(_upsert, stored)("--landing", required=True)
     command(_compact, stored)
@@ -273,6 +287,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--retry-delay", type=float, default=daily.RETRY_DELAY_SECONDS, help="in seconds")
     option("--from-start", action="store_true", help="repeat the finished steps of a stopped run")
     command(_check, stored, shown)
+    command(_drift, stored, shown)("mart", choices=list(MARTS))
     option = command(_report, stored, shown)
     option("panel", choices=list(_REPORTS))
     option("--tickers", nargs="+")

@@ -7,9 +7,8 @@ before the training end, and its coefficients are a one-row DataFrame.
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.ml import Predictor
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +26,7 @@ from tickerloom.operators.indicators import (
 from tickerloom.operators.marts import ticker_indicators
 from tickerloom.operators.rolling import rolling_sums
 from tickerloom.schemas import BAR_KEY
+from tickerloom.sources.scratch import materialized
 
 VOLATILITY_FEATURES = ["log_fast_move", "log_slow_move", "log_lifetime_move", "pending_jump"]
 DIRECTION_FEATURES = ["scaled_return", "scaled_lead", "scaled_trend", "jump_sign", "is_flat"]
@@ -36,6 +36,8 @@ DIRECTION_FEATURES = ["scaled_return", "scaled_lead", "scaled_trend", "jump_sign
 _LARGEST_MOVE = 0.2
 # Added to a volatility before its logarithm is taken, since a frozen price has none.
 _VOLATILITY_FLOOR = 0.02
+# Training examples are alike if each feature, all of which span a few units, agrees this closely.
+_CELL_WIDTH = 0.1
 
 
 def volatility_features(bars: DataFrame) -> DataFrame:
@@ -138,20 +140,32 @@ def _examples(bars: DataFrame, columns: dict[str, Column], horizon: int) -> Data
 
 
 def _fit(
-    estimator: Predictor,
+    estimator: LinearRegression | LogisticRegression,
     examples: DataFrame,
     training_end: date,
     features: Sequence[str],
     label: Column,
     untrained: dict[str, float],
 ) -> DataFrame:
-    """The intercept and a coefficient per feature; the ``untrained`` ones without any example."""
+    """The intercept and a coefficient per feature; the ``untrained`` ones without any example.
+
+    Examples that are alike are first merged into one weighted example. All of them still count,
+    but the estimator's repeated passes are over a grid whose size does not grow with the market.
+    """
     training = examples.where(F.col("outcome_date") < training_end).withColumn("label", label)
+    cell = [F.rint(F.col(name) / _CELL_WIDTH) for name in features]
+    classes = ["label"] if isinstance(estimator, LogisticRegression) else []
+    cells = training.groupBy(*cell, *classes).agg(
+        F.array(*map(F.avg, features)).alias("point"),
+        F.avg("label").alias("outcome"),
+        F.count("*").alias("weight"),
+    )
     coefficients = dict.fromkeys(["intercept", *features], 0.0) | untrained
-    if not training.isEmpty():
-        assembled = VectorAssembler(inputCols=features, outputCol="features").transform(training)
-        fitted = estimator.fit(assembled.select("features", "label"))
-        coefficients = dict(zip(coefficients, [fitted.intercept, *fitted.coefficients]))
+    with materialized(cells.select("point", "outcome", "weight")) as merged:
+        if not merged.isEmpty():
+            estimator.setLabelCol("outcome").setWeightCol("weight")
+            fitted = estimator.fit(merged.withColumn("features", array_to_vector(F.col("point"))))
+            coefficients = dict(zip(coefficients, [fitted.intercept, *fitted.coefficients]))
     values = [F.lit(float(value)).alias(name) for name, value in coefficients.items()]
     return examples.sparkSession.range(1, numPartitions=1).select(*values)
 

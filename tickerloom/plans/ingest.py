@@ -4,13 +4,14 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.functions.cleaning import clean_ticker
-from tickerloom.functions.dates import stamped
+from tickerloom.functions.dates import between_dates, stamped
 from tickerloom.operators import feed
-from tickerloom.operators.staging import HAS_KEY_SQL, RAW_VALUE_ORDER
+from tickerloom.operators.calendar import ticker_dates
+from tickerloom.operators.staging import HAS_KEY_SQL, RAW_VALUE_ORDER, stage_ohlcv
 from tickerloom.plans.marts import mark_stale
 from tickerloom.schemas import RAW_BARS
 from tickerloom.sources.changes import materialize_table, merge_newer, replace_date_range
@@ -22,6 +23,7 @@ from tickerloom.sources.warehouse import RAW_TABLE, STAGED_VIEW, Warehouse, scan
 
 log = logging.getLogger(__name__)
 
+_RAW_KEY = ["ticker", "bar_date"]
 _TICKERS_NAMED_IN_A_WARNING = 50
 
 
@@ -88,6 +90,27 @@ def reload_raw_bars(
     return missing
 
 
+def backfill_raw_bars(
+    warehouse: Warehouse,
+    paths: str | Sequence[str],
+    tickers: feed.Tickers,
+    end: date | None = None,
+    days: int = HISTORY_DAYS,
+) -> DataFrame:
+    """Add one version of each feed bar that the raw table lacks. Returns the tickers without data.
+
+    Unlike a reload it changes no stored row, so it is safe for a few tickers' gaps or a new
+    ticker's history, and a rerun adds nothing.
+    """
+    start, end = date_range(None, end, days)
+    raw = create_bronze_table(warehouse)
+    bars, missing = fetch_bars(warehouse.spark, paths, tickers, start, end)
+    offered = _greatest_versions(feed.coerce_bar_types(bars), RAW_VALUE_ORDER)
+    stored = ticker_dates(stage_ohlcv(between_dates(raw.read(), start, end, "bar_date")))
+    raw.append(stamped(offered.join(stored.toDF(*_RAW_KEY), _RAW_KEY, "left_anti")))
+    return missing
+
+
 def append_bronze(warehouse: Warehouse, bars: DataFrame) -> None:
     """Add conformed bars to the raw table as new versions, stamped with the load time."""
     create_bronze_table(warehouse).append(stamped(feed.coerce_bar_types(bars)))
@@ -103,15 +126,10 @@ def upsert_landed_bars(warehouse: Warehouse, landed: DataFrame) -> None:
     The newest snapshot's version of a bar replaces all stored rows of that bar, unless one of
     them came from a newer snapshot still. Snapshots may therefore arrive in any order.
     """
-    version = F.struct("snapshot_date", *RAW_VALUE_ORDER)
-    winners = (
-        feed.coerce_bar_types(landed.where(HAS_KEY_SQL))
-        .groupBy(clean_ticker().alias("ticker"), "bar_date")
-        .agg(F.max(version).alias("winner"))
-        .select("ticker", "bar_date", "winner.*")
-    )
+    order = ["snapshot_date", *RAW_VALUE_ORDER]
+    winners = _greatest_versions(feed.coerce_bar_types(landed), order)
     raw = create_bronze_table(warehouse)
-    merge_newer(stamped(winners), raw, [clean_ticker(), "bar_date"], version)
+    merge_newer(stamped(winners), raw, [clean_ticker(), "bar_date"], F.struct(*order))
 
 
 def compact_raw_bars(raw: DataFrame, target: Table) -> None:
@@ -122,13 +140,16 @@ def compact_raw_bars(raw: DataFrame, target: Table) -> None:
     """
     provenance = ["snapshot_date"] if "snapshot_date" in raw.columns else []
     loads = F.coalesce("version_count", F.lit(1)) if "version_count" in raw.columns else F.lit(1)
-    compacted = (
-        raw.where(HAS_KEY_SQL)
+    order = ["loaded_at", *RAW_VALUE_ORDER, *provenance]
+    materialize_table(_greatest_versions(raw, order, F.sum(loads).alias("version_count")), target)
+
+
+def _greatest_versions(rows: DataFrame, order: Sequence[str], *totals: Column) -> DataFrame:
+    """Per cleaned ticker and date, the greatest values of ``order`` and any further aggregates."""
+    return (
+        rows.where(HAS_KEY_SQL)
         .groupBy(clean_ticker().alias("ticker"), "bar_date")
-        .agg(
-            F.max(F.struct("loaded_at", *RAW_VALUE_ORDER, *provenance)).alias("winner"),
-            F.sum(loads).alias("version_count"),
-        )
-        .select("ticker", "bar_date", "winner.*", "version_count")
+        .agg(F.max(F.struct(*order)).alias("winner"), *totals)
+        .select("*", "winner.*")
+        .drop("winner")
     )
-    materialize_table(compacted, target)

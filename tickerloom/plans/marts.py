@@ -24,6 +24,7 @@ from tickerloom.operators.incremental import recomputed
 from tickerloom.operators.indicators import SLOW_SESSIONS
 from tickerloom.operators.sectors import SECTOR_KEY
 from tickerloom.plans.progress import Progress, find_changes, read_progress, write_progress
+from tickerloom.quality.drift import find_drift
 from tickerloom.schemas import BAR_KEY
 from tickerloom.sources.changes import materialize_table, replace_keys
 from tickerloom.sources.scratch import materialized
@@ -81,6 +82,15 @@ class Mart:
             replace_keys(stamped(rows), target, self.key, complete_from=since)
         write_progress(warehouse, self.name, reached)
 
+    def drift(self, warehouse: Warehouse) -> DataFrame:
+        """The keys at which a build from the stored inputs would differ. Nothing is written.
+
+        Right after a refresh there should be none. Otherwise their earliest date is the ``since``
+        that repairs the mart.
+        """
+        rebuilt = self.compute(*map(warehouse.read, self.inputs))
+        return find_drift(self.read(warehouse), rebuilt, self.key)
+
     def _read_inputs(self, warehouse: Warehouse) -> list[DataFrame]:
         warehouse.finish_interrupted_changes()
         return [warehouse.read(name) for name in self.inputs]

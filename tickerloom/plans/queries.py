@@ -49,6 +49,14 @@ def reload_raw_bars(spark: SparkSession, data_dir: str, run_date: date = RUN_DAT
     return scan_source(warehouse.read(RAW_TABLE))
 
 
+def backfill_raw_bars(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """The raw table after the bars that its last year lacked have been added from the feed."""
+    data = DataFolder(spark, data_dir)
+    warehouse = imported_warehouse(data)
+    ingest.backfill_raw_bars(warehouse, data.path("quote_feed"), data.lists(LOAD_LIST), run_date)
+    return scan_source(warehouse.read(RAW_TABLE))
+
+
 def append_landed_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table after the newest landed snapshot has been appended."""
     data = DataFolder(spark, data_dir)
