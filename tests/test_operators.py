@@ -17,7 +17,7 @@ from tickerloom.operators.components import connected_components
 from tickerloom.operators.ranking import number_rows
 from tickerloom.operators.rolling import rolling_covariances
 from tickerloom.operators.salting import salted_join
-from tickerloom.operators.series import pack_series
+from tickerloom.operators.series import map_series, pack_series
 from tickerloom.operators.tiles import map_tiles
 
 SERIES = "ticker string, trading_date date, x double"
@@ -74,6 +74,18 @@ def test_a_salted_join_is_a_plain_join_spread_over_tasks(spark, configure):
     assert joined.where("k = 'HOT'").select(F.spark_partition_id()).distinct().count() > 4
 
 
+def test_kernels_see_each_series_in_date_order_without_its_nulls(spark):
+    days = [date(1969, 12, 31), *DAYS[:3]]
+    rows = [("A", days[3], 4.0), ("B", days[1], 9.0), ("A", days[0], 1.0), ("A", days[1], None)]
+
+    def in_order(block):
+        return {"key": block.keys, "values": list(block.in_sequence()[0])}
+
+    series = pack_series(frame(spark, rows, SERIES).coalesce(1), "x").coalesce(1)
+    found = map_series(series, in_order, "key string, values array<double>")
+    assert rows_of(found) == [("A", [1, 4]), ("B", [9, 0])]
+
+
 def test_tiles_hold_every_pair_of_a_group_exactly_once(spark):
     groups = {"big": [f"T{i:02}" for i in range(40)], "small": ["T00", "U"], "lone": ["V"]}
     tickers = {ticker for group in groups.values() for ticker in group}

@@ -100,7 +100,7 @@ def test_an_emptied_mart_and_a_new_sector_map_lead_to_full_builds(spark, built):
 
 
 def test_a_failed_mart_stops_only_its_dependents_and_is_caught_up_later(built, monkeypatch):
-    merge = marts.replace_keys
+    merge = marts.merge_recent_and_late
 
     def fail_for_averages(rows, target, *args, **options):
         if target.name.endswith("moving_averages"):
@@ -109,7 +109,7 @@ def test_a_failed_mart_stops_only_its_dependents_and_is_caught_up_later(built, m
 
     load(built, [raw_row("AAA", DAYS[5], 99)])
     with monkeypatch.context() as patch, pytest.raises(ModelsFailedError) as failure:
-        patch.setattr(marts, "replace_keys", fail_for_averages)
+        patch.setattr(marts, "merge_recent_and_late", fail_for_averages)
         refresh_marts(built)
     assert list(failure.value.failed) == ["moving_averages"]
     assert failure.value.skipped == ["volatility"]

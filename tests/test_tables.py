@@ -16,12 +16,12 @@ from tickerloom.sources.changes import (
     DuplicateKeyError,
     materialize_table,
     merge_newer,
+    merge_recent_and_late,
     merge_upsert,
     replace_date_range,
-    replace_keys,
 )
 from tickerloom.sources.tables import Table
-from tickerloom.sources.warehouse import TableSpec, Warehouse
+from tickerloom.sources.warehouse import ScratchWarehouse, TableSpec, Warehouse
 
 COLUMNS = schema(key=TEXT, day=DATE, value=INT)
 NUMBERS = TableSpec("numbers", "raw", COLUMNS, "day")
@@ -75,9 +75,11 @@ def test_a_merge_replaces_by_key_inserts_the_rest_and_deletes_nothing(spark, tab
     assert files_of(table, MAR) == untouched
 
 
-def test_a_merge_that_is_complete_from_a_date_deletes_from_there_on(spark, table):
+def test_a_merge_deletes_only_from_the_date_on_which_it_is_complete(spark, table):
     batch = frame(spark, [("a", JAN, 8), ("c", APR, 9)], COLUMNS)
-    replace_keys(batch, table, KEYS, complete_from=FEB)
+    merge_recent_and_late(batch, table, KEYS, cutoff=FEB)
+    assert content(table) == [*STORED[:2], ("a", JAN, 8), *STORED[3:], ("c", APR, 9)]
+    merge_recent_and_late(batch, table, KEYS, cutoff=FEB, complete_from=FEB)
     assert content(table) == [("a", None, 1), ("a", JAN, 8), ("c", APR, 9)]
 
 
@@ -150,6 +152,25 @@ def test_scratch_tables_lie_in_the_shared_folder_and_are_removed(spark):
     assert set(shared.iterdir()) == before
 
 
+def test_a_scratch_warehouse_can_leave_the_catalog_as_it_found_it(spark):
+    before, trial = spark.catalog.listDatabases(), ScratchWarehouse(spark)
+    trial.publish_staged_view()
+    assert len(spark.catalog.listDatabases()) == len(before) + 2
+    trial.drop_namespaces()
+    assert spark.catalog.listDatabases() == before
+
+
+def test_a_local_session_gets_a_temporary_folder_if_it_names_none(tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch.tempfile, "tempdir", str(tmp_path))
+    folders = [None]
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
+    )
+    session = SimpleNamespace(sparkContext=context, conf={})
+    assert scratch.shared_folder(session) == scratch.shared_folder(session) == folders[1]
+    assert Path(folders[1]).parent == tmp_path
+
+
 def test_a_cluster_session_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -34,13 +34,20 @@ def coverage_by_ticker(rows: DataFrame) -> DataFrame:
 
 
 def ticker_dates(rows: DataFrame, column: str = "trading_date") -> DataFrame:
-    """The distinct pairs of a ticker and a date, already partitioned for a window by ticker."""
+    """Each ticker's distinct dates, with its ``next_date`` and its ``first_date`` of all."""
+    day = F.date_from_unix_date(F.col("word") * 64 + F.col("bit"))
+    later_bits = F.expr("shiftrightunsigned(shiftrightunsigned(bits, bit), 1)")
+    # Subtracting 1 flips the lowest set bit and all below it, so this is that bit's place from 1.
+    days_to_next = F.bit_count(later_bits.bitwiseXOR(later_bits - 1))
+    next_date = F.when(later_bits != 0, F.date_add(day, days_to_next))
     return (
         _date_words(rows, column)
-        .repartition("ticker")
+        .withColumn("next_word_start", F.lead("first").over(history(order="word")))
+        .withColumn("first_date", F.first("first").over(history(order="word")))
         .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(63))))
         .where(F.bit_get("bits", "bit") == 1)
-        .select("ticker", F.date_from_unix_date(F.col("word") * 64 + F.col("bit")).alias(column))
+        .withColumns({column: day, "next_date": F.coalesce(next_date, "next_word_start")})
+        .select("ticker", column, "next_date", "first_date")
     )
 
 
@@ -49,6 +56,7 @@ def _date_words(rows: DataFrame, column: str) -> DataFrame:
     return rows.groupBy("ticker", F.shiftright(F.unix_date(column), 6).alias("word")).agg(
         F.expr(f"bit_or(shiftleft(1L, unix_date({column}) & 63))").alias("bits"),
         F.count("*").alias("rows"),
+        F.min(column).alias("first"),
         F.max(column).alias("last"),
     )
 

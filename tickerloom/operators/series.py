@@ -31,12 +31,12 @@ class SeriesBlock:
 
     @classmethod
     def from_arrow(cls, rows: pa.Table | pa.RecordBatch) -> "SeriesBlock":
-        return cls(
-            keys=np.array(rows["key"].to_pylist(), dtype=object),
-            lengths=np.asarray(pc.list_value_length(rows["days"])),
-            days=np.asarray(pc.list_flatten(rows["days"])),
-            values=np.asarray(pc.list_flatten(rows["values"])),
-        )
+        keys = np.array(rows["key"].to_pylist(), dtype=object)
+        lengths = np.asarray(pc.list_value_length(rows["days"]))
+        days, values = (np.asarray(pc.list_flatten(rows[name])) for name in ("days", "values"))
+        # Spark promises no order within a list, and sorting here is far cheaper than sort_array.
+        order = np.argsort((np.repeat(np.arange(len(keys)), lengths) << 32) + days, kind="stable")
+        return cls(keys, lengths, days[order], values[order])
 
     def on_calendar(self, calendar: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """A series-by-date matrix that is 0 where a value is missing, and where one is present."""
@@ -70,7 +70,7 @@ def pack_series(
     )
     return (
         df.groupBy(F.col(key).alias("key"))
-        .agg(F.sort_array(F.collect_list(F.when(F.isnotnull(value), point))).alias("points"))
+        .agg(F.collect_list(F.when(F.isnotnull(value), point)).alias("points"))
         .where(F.size("points") >= min_length)
         .select("key", "points.days", "points.values")
     )

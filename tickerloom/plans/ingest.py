@@ -23,7 +23,6 @@ from tickerloom.sources.warehouse import RAW_TABLE, STAGED_VIEW, Warehouse, scan
 
 log = logging.getLogger(__name__)
 
-_RAW_KEY = ["ticker", "bar_date"]
 _TICKERS_NAMED_IN_A_WARNING = 50
 
 
@@ -107,7 +106,8 @@ def backfill_raw_bars(
     bars, missing = fetch_bars(warehouse.spark, paths, tickers, start, end)
     offered = _greatest_versions(feed.coerce_bar_types(bars), RAW_VALUE_ORDER)
     stored = ticker_dates(stage_ohlcv(between_dates(raw.read(), start, end, "bar_date")))
-    raw.append(stamped(offered.join(stored.toDF(*_RAW_KEY), _RAW_KEY, "left_anti")))
+    stored_keys = stored.select("ticker", F.col("trading_date").alias("bar_date"))
+    raw.append(stamped(offered.join(stored_keys, stored_keys.columns, "left_anti")))
     return missing
 
 

@@ -26,7 +26,7 @@ from tickerloom.operators.sectors import SECTOR_KEY
 from tickerloom.plans.progress import Progress, find_changes, read_progress, write_progress
 from tickerloom.quality.drift import find_drift
 from tickerloom.schemas import BAR_KEY
-from tickerloom.sources.changes import materialize_table, replace_keys
+from tickerloom.sources.changes import materialize_table, merge_recent_and_late
 from tickerloom.sources.scratch import materialized
 from tickerloom.sources.warehouse import SECTOR_TABLE, STAGED_VIEW, Warehouse
 
@@ -79,7 +79,7 @@ class Mart:
             write_progress(warehouse, self.name, None)
             if since is not None:
                 mark_stale(warehouse, self.name, since)
-            replace_keys(stamped(rows), target, self.key, complete_from=since)
+            merge_recent_and_late(stamped(rows), target, self.key, cutoff, complete_from=since)
         write_progress(warehouse, self.name, reached)
 
     def drift(self, warehouse: Warehouse) -> DataFrame:

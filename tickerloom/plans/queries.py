@@ -28,6 +28,7 @@ from tickerloom.sources.warehouse import (
     RAW_TABLE,
     SECTOR_TABLE,
     STAGED_VIEW,
+    ScratchWarehouse,
     Warehouse,
     scan_source,
 )
@@ -75,14 +76,14 @@ def upsert_landed_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_raw_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table with only the current version of each bar, and how many there were."""
-    target = ingest.create_bronze_table(Warehouse.scratch(spark))
+    target = ingest.create_bronze_table(ScratchWarehouse(spark))
     ingest.compact_raw_bars(DataFolder(spark, data_dir).read("raw_bars"), target)
     return target.read().select(*schemas.RAW_BARS.names, "version_count")
 
 
 def load_sector_seed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sector table as loaded from the lines of the hand-kept CSV file."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = ScratchWarehouse(spark)
     sector_map.load_sector_seed(warehouse, DataFolder(spark, data_dir).read("sector_lines"))
     return warehouse.read(SECTOR_TABLE).select(*schemas.TICKER_SECTORS.names)
 
@@ -157,7 +158,7 @@ def high_water_slice(
 
 def imported_warehouse(data: DataFolder) -> Warehouse:
     """A scratch warehouse whose raw table is the folder's, for jobs that change that table."""
-    warehouse = Warehouse.scratch(data.spark)
+    warehouse = ScratchWarehouse(data.spark)
     ingest.import_raw_bars(warehouse, data.read("raw_bars"))
     return warehouse
 
@@ -174,7 +175,7 @@ def main_figures(warehouse: Warehouse) -> DataFrame:
 
 def _built(data: DataFolder, *models: str) -> Warehouse:
     """A scratch warehouse with ``models`` built over the folder's raw bars, which stay in place."""
-    warehouse = Warehouse.scratch(data.spark)
+    warehouse = ScratchWarehouse(data.spark)
     raw_table = warehouse.link_raw_files(data.path("raw_bars"))
     build.build_models(warehouse, [STAGED_VIEW, *models], data.sectors(), raw_table)
     return warehouse

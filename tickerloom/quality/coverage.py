@@ -4,22 +4,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.operators.calendar import coverage_by_ticker, market_calendar, ticker_dates
-from tickerloom.operators.indicators import following
 
 
 def session_gaps(staged: DataFrame) -> DataFrame:
     """Each stretch of market sessions that lies between two consecutive bars of a ticker."""
-    missed = following("sessions_before") - F.col("sessions_through")
+    calendar = market_calendar(staged)
+    through = calendar.select(F.col("trading_date").alias("last_seen"), "sessions_through")
+    before = calendar.select(F.col("trading_date").alias("next_seen"), "sessions_before")
+    missed = F.col("sessions_before") - F.col("sessions_through")
     return (
         ticker_dates(staged)
-        .join(F.broadcast(market_calendar(staged)), "trading_date")
-        .select(
-            "ticker",
-            F.col("trading_date").alias("last_seen"),
-            following("trading_date").alias("next_seen"),
-            missed.alias("missing_sessions"),
-        )
-        .where(F.col("missing_sessions") > 0)
+        .withColumnsRenamed({"trading_date": "last_seen", "next_date": "next_seen"})
+        .join(F.broadcast(through), "last_seen")
+        .join(F.broadcast(before), "next_seen")
+        .where(missed > 0)
+        .select("ticker", "last_seen", "next_seen", missed.alias("missing_sessions"))
     )
 
 

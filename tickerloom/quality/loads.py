@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.cleaning import clean_ticker, is_finite
 from tickerloom.functions.dates import between_dates
-from tickerloom.functions.windows import earlier_dates, history
+from tickerloom.functions.windows import earlier_dates
 from tickerloom.operators.calendar import ticker_dates
 from tickerloom.operators.feed import coerce_bar_types, conform_feed
 from tickerloom.operators.staging import current_bars, stage_ohlcv
@@ -49,7 +49,7 @@ def late_load_audit(staged: DataFrame) -> DataFrame:
     )
     tickers = (
         ticker_dates(loads, "load_date")
-        .withColumn("is_new", F.row_number().over(history(order="load_date")) == 1)
+        .withColumn("is_new", F.col("load_date") == F.col("first_date"))
         .groupBy("load_date")
         .agg(F.count("*").alias("ticker_count"), F.count_if("is_new").alias("new_tickers"))
     )

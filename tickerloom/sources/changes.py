@@ -8,7 +8,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.functions.dates import month_key_of
+from tickerloom.functions.dates import between_dates, month_key_of
 from tickerloom.sources.scratch import materialized
 from tickerloom.sources.tables import Table
 
@@ -58,7 +58,7 @@ def merge_upsert(df: DataFrame, target: Table, keys: Keys, *, check_keys: bool =
     with materialized(df) as batch:
         if check_keys and not batch.groupBy(*keys).count().where("count > 1").isEmpty():
             raise DuplicateKeyError(f"the rows to merge into {target.name} repeat a key")
-        replace_keys(batch, target, keys)
+        _replace_keys(batch, target, keys)
 
 
 def merge_newer(df: DataFrame, target: Table, keys: Keys, version: Column) -> None:
@@ -74,26 +74,37 @@ def merge_newer(df: DataFrame, target: Table, keys: Keys, version: Column) -> No
         stored = target.read(target.months_of(batch))
         newer = _join_on_keys(stored, batch, keys, "left_semi", greater=version)
         with materialized(newer) as superseding:
-            replace_keys(without_keys(batch, superseding, keys), target, keys)
+            _replace_keys(without_keys(batch, superseding, keys), target, keys)
 
 
-def replace_keys(
-    batch: DataFrame, target: Table, keys: Keys, complete_from: date | None = None
+def merge_recent_and_late(
+    batch: DataFrame,
+    target: Table,
+    keys: Sequence[str],
+    cutoff: date,
+    complete_from: date | None = None,
 ) -> None:
-    """Merge a stored ``batch`` with unique keys, which is read several times.
+    """Merge a stored ``batch`` that has many rows from ``cutoff`` on and a few late ones before.
 
-    With ``complete_from``, the batch is all there is from that date on, and other stored rows of
-    those dates go.
+    The two parts are matched separately, so that old months meet only the late keys and need no
+    shuffle while those are few. From ``complete_from`` on, which is not before the cutoff, the
+    batch is all there is and other stored rows go.
     """
-    if complete_from is None:
-        target.rewrite(batch, survivors=lambda stored: without_keys(stored, batch, keys))
-        return
-    earlier = F.col(target.date_column) < complete_from
-    target.rewrite(
-        batch,
-        survivors=lambda stored: without_keys(stored.where(earlier), batch.where(earlier), keys),
-        also_in=lambda month: month >= month_key_of(complete_from),
-    )
+
+    def late(rows: DataFrame) -> DataFrame:
+        return between_dates(rows, None, cutoff, target.date_column)
+
+    def recent(rows: DataFrame) -> DataFrame:
+        return between_dates(rows, cutoff, complete_from, target.date_column)
+
+    with materialized(late(batch).select(*keys)) as late_keys:
+        target.rewrite(
+            batch,
+            survivors=lambda stored: without_keys(late(stored), late_keys, keys).unionByName(
+                without_keys(recent(stored), recent(batch), keys)
+            ),
+            also_in=lambda month: bool(complete_from) and month >= month_key_of(complete_from),
+        )
 
 
 def without_keys(rows: DataFrame, others: DataFrame, keys: Keys) -> DataFrame:
@@ -101,6 +112,10 @@ def without_keys(rows: DataFrame, others: DataFrame, keys: Keys) -> DataFrame:
     return _join_on_keys(rows, others, keys, "left_anti")
 
 
+def _replace_keys(batch: DataFrame, target: Table, keys: Keys) -> None:
+    target.rewrite(batch, survivors=lambda stored: without_keys(stored, batch, keys))
+
+
 def _join_on_keys(
     rows: DataFrame, others: DataFrame, keys: Keys, how: str, greater: Column | None = None
 ) -> DataFrame:

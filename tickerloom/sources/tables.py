@@ -143,8 +143,8 @@ class Table:
         # Rebalancing splits a big month over many tasks and joins small ones, so that files are
         # of a good size at any scale. In key order they are smaller, a scan for one ticker skips
         # most of each, and the marts' own sort has little left to do.
-        spread_by = [MONTH_KEY] if self.date_column else []
-        balanced = rows.withColumn(MONTH_KEY, self._month()).hint("rebalance", *spread_by)
+        spread_by = MONTH_KEY if self.date_column else self.schema.names[0]
+        balanced = rows.withColumn(MONTH_KEY, self._month()).hint("rebalance", spread_by)
         ordered = balanced.sortWithinPartitions(MONTH_KEY, *self.schema.names[:2])
         ordered.write.insertInto(self.name, overwrite)
         # A stream writes through a session of its own, which leaves this one's file list stale.

@@ -1,5 +1,6 @@
 """The warehouse: which tables exist, in which namespace, and where their files lie."""
 
+import atexit
 import re
 import threading
 import uuid
@@ -80,11 +81,6 @@ class Warehouse:
         self._opened: dict[str, Table] = {}
         self._catalog_lock = threading.RLock()
 
-    @classmethod
-    def scratch(cls, spark: SparkSession) -> "Warehouse":
-        """An empty warehouse for a trial run. Its files go when the application ends."""
-        return cls(spark, new_folder(spark, "warehouse"), f"scratch_{uuid.uuid4().hex[:12]}")
-
     def read(self, name: str) -> DataFrame:
         """A standard table or the staged view, with its load stamp and partition column."""
         if name != STAGED_VIEW:
@@ -156,3 +152,21 @@ class Warehouse:
 
     def _journal(self, name: str) -> str:
         return self.state_path(f"journals/{name}")
+
+
+class ScratchWarehouse(Warehouse):
+    """An empty warehouse for a trial run, which goes when the application ends."""
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark, new_folder(spark, "warehouse"), f"scratch_{uuid.uuid4().hex[:12]}")
+        if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+            atexit.register(self._drop_namespaces_unless_stopped)
+
+    def drop_namespaces(self) -> None:
+        """Take this run's namespaces out of the catalog. Call it before stopping the session."""
+        for database in self.spark.catalog.listDatabases(f"{self.name}_*"):
+            self.spark.sql(f"DROP DATABASE {database.name} CASCADE")
+
+    def _drop_namespaces_unless_stopped(self) -> None:
+        if SparkSession.getActiveSession() is not None:
+            self.drop_namespaces()

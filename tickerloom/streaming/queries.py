@@ -6,7 +6,7 @@ from tickerloom import schemas
 from tickerloom.plans.build import build_models
 from tickerloom.plans.queries import imported_warehouse, main_figures
 from tickerloom.sources.folder import DataFolder
-from tickerloom.sources.warehouse import Warehouse
+from tickerloom.sources.warehouse import ScratchWarehouse
 from tickerloom.streaming import ingest, signals, summaries
 from tickerloom.streaming.arrivals import Arrivals
 
@@ -23,39 +23,39 @@ def stream_refresh_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_ingest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A raw table that holds each distinct bar of the quote feed once."""
     quote_files = Arrivals(DataFolder(spark, data_dir).pattern("quote_feed"))
-    raw = ingest.ingest_quotes(Warehouse.scratch(spark), quote_files)
+    raw = ingest.ingest_quotes(ScratchWarehouse(spark), quote_files)
     return raw.read().select(*schemas.TYPED_BARS.names)
 
 
 def stream_load_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, null keys and missing values per hour of load time."""
-    hours = ingest.track_load_quality(Warehouse.scratch(spark), _raw_files(spark, data_dir))
+    hours = ingest.track_load_quality(ScratchWarehouse(spark), _raw_files(spark, data_dir))
     return hours.read().select(*ingest.HOURLY_LOADS.names)
 
 
 def stream_latest_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's newest close, return, averages and trend signal."""
-    latest = signals.track_latest_signals(Warehouse.scratch(spark), _raw_files(spark, data_dir))
+    latest = signals.track_latest_signals(ScratchWarehouse(spark), _raw_files(spark, data_dir))
     return latest.read().select(*signals.LATEST_SIGNALS.names)
 
 
 def stream_return_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts for moves beyond 50 percent that are still open."""
-    alerts = summaries.track_return_alerts(Warehouse.scratch(spark), _raw_files(spark, data_dir))
+    alerts = summaries.track_return_alerts(ScratchWarehouse(spark), _raw_files(spark, data_dir))
     return alerts.read().select(*summaries.OPEN_ALERTS.names)
 
 
 def stream_sector_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sector's daily traded volume and value."""
     totals = summaries.track_sector_turnover(
-        Warehouse.scratch(spark), _raw_files(spark, data_dir), DataFolder(spark, data_dir).sectors()
+        ScratchWarehouse(spark), _raw_files(spark, data_dir), DataFolder(spark, data_dir).sectors()
     )
     return totals.read().select(*summaries.SECTOR_TURNOVER.names)
 
 
 def stream_weekly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's weekly bars."""
-    weekly = summaries.track_weekly_bars(Warehouse.scratch(spark), _raw_files(spark, data_dir))
+    weekly = summaries.track_weekly_bars(ScratchWarehouse(spark), _raw_files(spark, data_dir))
     return weekly.read().select(*summaries.WEEKLY_BARS.names)
 
 
