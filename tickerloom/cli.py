@@ -240,6 +240,11 @@ def _judge(report: DataFrame, args: argparse.Namespace) -> int:
     return 0 if checks.all_passed(report) else CHECKS_FAILED
 
 
+def _query_purposes() -> str:
+    purposes = {name: query.__doc__.splitlines()[0] for name, query in folder_queries().items()}
+    return "\n".join(f"{name:28}{purpose}" for name, purpose in purposes.items())
+
+
 def _parser() -> argparse.ArgumentParser:
     day = date.fromisoformat
     stored, fetching, reloading, shown = (argparse.ArgumentParser(add_help=False) for _ in range(4))
@@ -257,9 +262,15 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tickerloom", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(run: Callable, *parents: argparse.ArgumentParser) -> Callable:
+    def command(run: Callable, *parents: argparse.ArgumentParser, epilog: str = "") -> Callable:
+        """Add the subcommand that ``run`` carries out, and return the way to give it options."""
         added = commands.add_parser(
-            run.__name__.lstrip("_"), parents=parents, help=run.__doc__, description=run.__doc__
+            run.__name__.lstrip("_"),
+            parents=parents,
+            help=run.__doc__,
+            description=run.__doc__,
+            epilog=epilog,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         added.set_defaults(run=run)
         return added.add_argument
@@ -296,8 +307,8 @@ def _parser() -> argparse.ArgumentParser:
     option("job", choices=list(_STREAMS))
     option("arrivals", help="the folder in which Parquet files appear")
     option("--files-per-batch", type=int)
-    option = command(_query, shown)
-    option("query", choices=sorted(folder_queries()), metavar="QUERY", help="%(choices)s")
+    option = command(_query, shown, epilog=_query_purposes())
+    option("query", choices=list(folder_queries()), metavar="QUERY", help="one of those below")
     option("data_dir")
     option("--set", nargs=2, action="append", default=[], metavar=("PARAMETER", "VALUE"))
     return parser

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickerloom import schemas
 from tickerloom.functions.prices import price_to_average
@@ -62,6 +63,20 @@ def ticker_indicators(bars: DataFrame) -> DataFrame:
     return indicators.trend_signal(indicators.rolling_volatility(_with_averages(returns)))
 
 
+def as_marts(by_ticker: DataFrame, sectors: DataFrame) -> dict[str, DataFrame]:
+    """The four marts by name, as far as the columns of :func:`ticker_indicators` go."""
+
+    def columns_of(mart: StructType) -> DataFrame:
+        return by_ticker.select(*[name for name in mart.names if name in by_ticker.columns])
+
+    return {
+        "daily_returns": columns_of(schemas.DAILY_RETURNS),
+        "moving_averages": columns_of(schemas.MOVING_AVERAGES),
+        "volatility": columns_of(schemas.VOLATILITY),
+        "sector_performance": sector_performance(by_ticker, sectors),
+    }
+
+
 def _with_averages(bars: DataFrame) -> DataFrame:
     ratios = {
         f"price_to_{sma}": price_to_average(F.col("close_price"), F.col(sma))

@@ -12,22 +12,18 @@ from tickerloom.operators.staging import OHLCV, STAGED_COLUMNS
 from tickerloom.quality import checks, coverage, loads, prices, profile
 from tickerloom.sources.folder import LOAD_LIST, RUN_DATE, DataFolder
 from tickerloom.sources.quotes import date_range
-from tickerloom.sources.scratch import new_folder
+from tickerloom.sources.scratch import materialize, new_folder
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The outcome of the 23 data tests on the staged bars and the four marts."""
+    """The outcome of the 23 data tests on the staged bars and the four marts.
+
+    The marts are derived on the way, and Spark computes only the columns that are tested.
+    """
     data = DataFolder(spark, data_dir)
-    returns, averages = close_to_close_returns(data.bars()), marts.moving_averages(data.staged())
-    return checks.quality_report(
-        {
-            "staged_bars": data.staged(),
-            "daily_returns": returns,
-            "moving_averages": averages,
-            "volatility": marts.volatility(returns, averages),
-            "sector_performance": marts.sector_performance(returns, data.sectors()),
-        }
-    )
+    by_ticker = marts.ticker_indicators(materialize(data.bars()))
+    derived = marts.as_marts(by_ticker, data.sectors())
+    return checks.quality_report({"staged_bars": data.staged(), **derived})
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -89,13 +89,8 @@ def export_report_histories(
     data = DataFolder(spark, data_dir)
     unused = ["prev_close", "price_change", "price_to_sma_7"]
     by_ticker = materialize(marts.ticker_indicators(data.bars()).drop(*unused))
-    extracts = export.export_histories(
-        {
-            **dict.fromkeys(["daily_returns", "moving_averages", "volatility"], by_ticker),
-            "sector_performance": marts.sector_performance(by_ticker, data.sectors()),
-        },
-        output_dir or new_folder(spark, "extracts"),
-    )
+    folder = output_dir or new_folder(spark, "extracts")
+    extracts = export.export_histories(marts.as_marts(by_ticker, data.sectors()), folder)
     return number_sorted_files(extracts["daily_returns"])
 
 
