@@ -7,11 +7,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import awkward_market
-from tests.building import landed_row, price, write_parquet
+from tests.building import frame, landed_row, price, write_parquet
 from tests.comparing import assert_same_rows, rows_of, run_sql
 from tests.warehouses import DAYS, assert_marts_equal_a_rebuild, build_small_warehouse
 from tickerloom import schemas
 from tickerloom.sources.folder import DataFolder
+from tickerloom.sources.landing import land_snapshot
 from tickerloom.sources.tables import Table
 from tickerloom.specs import sql_for
 from tickerloom.streaming import ingest, queries, signals, summaries
@@ -66,6 +67,23 @@ def test_shuffled_arrivals_with_stops_match_the_sql(
     assert_same_rows(job().read().select(*expected.column_names), expected)
 
 
+def test_a_snapshot_that_is_landed_again_after_a_stop_does_not_block_the_stream(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    def land(close: float) -> None:
+        bars = frame(spark, [landed_row("AAA", DAYS[0], close, DAYS[0])], schemas.LANDED_BARS)
+        land_snapshot(bars, str(tmp_path / "landing"), DAYS[1])
+
+    def job():
+        ingest.refresh_on_arrival(warehouse, Arrivals(str(tmp_path / "landing")))
+
+    land(1.0)
+    stop_after_first_write(monkeypatch, job)
+    land(2.0)
+    job()
+    assert rows_of(warehouse.read("volatility"), "close_price") == [(price(2),)]
+
+
 def test_snapshots_may_arrive_out_of_order_and_survive_a_stop(warehouse, tmp_path, monkeypatch):
     build_small_warehouse(warehouse)
 

@@ -39,7 +39,8 @@ def ticker_frame(spark: SparkSession, tickers: Tickers) -> DataFrame:
 def select_tickers(df: DataFrame, tickers: Tickers) -> DataFrame:
     """Rows whose ticker is exactly one of ``tickers``. Unknown and repeated entries do no harm."""
     if isinstance(tickers, DataFrame):
-        return df.join(tickers.select("ticker"), "ticker", "left_semi").select(*df.columns)
+        wanted = tickers.select("ticker").distinct()
+        return df.join(wanted, "ticker", "left_semi").select(*df.columns)
     return df.where(F.col("ticker").isin(list(tickers)))
 
 

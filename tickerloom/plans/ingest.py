@@ -34,13 +34,13 @@ def fetch_bars(
     Fails if there is no bar at all, so that a broken download never replaces good data.
     """
     quotes = scan_quotes(spark, paths, tickers, start, end)
-    bars = feed.conform_feed(feed.drop_missing_close(quotes))
-    if bars.isEmpty():
+    requested = feed.ticker_frame(spark, tickers).dropna()
+    missing = materialize(feed.missing_tickers(requested, quotes))
+    if requested.subtract(missing.select("ticker")).isEmpty():
         raise feed.NoQuotesError(f"no requested ticker has a bar from {start} up to {end}")
-    missing = materialize(feed.missing_tickers(feed.ticker_frame(spark, tickers), quotes))
     if named := missing.orderBy("ticker").take(_TICKERS_NAMED_IN_A_WARNING):
         log.warning("tickers without data include: %s", ", ".join(row.ticker for row in named))
-    return bars, missing
+    return feed.conform_feed(feed.drop_missing_close(quotes)), missing
 
 
 def land_quotes(
