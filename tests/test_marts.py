@@ -82,6 +82,14 @@ def test_frames_slide_after_7_and_30_bars(spark):
     ]
 
 
+@pytest.mark.parametrize("close", ["0.1", "77777777777.7777", "12345678901234.5678"])
+def test_a_frozen_price_of_any_size_ties_its_averages(spark, close):
+    frozen = staged(spark, raw_series("F", weekdays(THU, 35), [close] * 35))
+    result = marts.ticker_indicators(current_bars(frozen))
+    figures = result.select("sma_7", "sma_30", "golden_cross_signal").distinct().collect()
+    assert figures == [(float(close), float(close), 0)]
+
+
 def test_a_return_without_an_average_stays_with_signal_zero(panel):
     result = marts.volatility(panel["returns"], panel["averages"].limit(0))
     assert rows_of(result, "sma_30", "golden_cross_signal") == [(None, 0)] * len(PANEL)

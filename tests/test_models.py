@@ -7,9 +7,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import bars, raw_row, weekdays
+from tests.building import bars, frame, raw_row, weekdays
 from tests.comparing import assert_same_rows, return_matrix, rows_of, run_sql, shared_relation
-from tickerloom.models import anomalies, forecasts, portfolio, queries, sector_inference
+from tickerloom.models import anomalies, clusters, forecasts, portfolio, queries, sector_inference
 from tickerloom.operators.indicators import ordinary_returns
 from tickerloom.operators.staging import OHLCV
 from tickerloom.sources.folder import TRAINING_END, DataFolder
@@ -130,6 +130,15 @@ def test_clusters_are_settled_and_tighter_than_a_split_at_the_medians(spark, dat
     assert scatter(found.cluster_id) <= scatter((points > points.median()) @ [1, 2])
 
 
+def test_there_are_four_clusters_even_if_one_measure_is_constant(spark):
+    levels = [0.1, 0.11, 0.3, 0.31, 0.6, 0.61, 0.9, 0.91]
+    rows = [(f"T{number}", 0.05, level) for number, level in enumerate(levels)]
+    profiles = frame(spark, rows, "ticker string, annual_return double, annual_volatility double")
+    found = by_ticker(clusters.assign_clusters(profiles, clusters.fit_clusters(profiles)))
+    assert list(found.cluster_id[::2]) == list(found.cluster_id[1::2])
+    assert set(found.cluster_id) == {0, 1, 2, 3}
+
+
 def test_held_out_tickers_get_their_true_sector(spark, large_market_dir):
     clear = shared_relation(
         "SELECT ticker, min(sector) AS sector FROM sector_members GROUP BY 1 HAVING count(*) = 1",

@@ -39,9 +39,13 @@ def in_ticks(price: Column) -> Column:
 def mean_price(total: Column, count: Column) -> Column:
     """The double nearest to an exact decimal ``total`` over ``count``; null for no prices.
 
-    Means of up to 30 prices below a billion compare exactly as their true values do.
+    Equal means give equal doubles. Different means of up to 30 prices below a billion give
+    different ones, so they compare exactly as their true values do.
     """
-    return F.try_divide(in_ticks(total), count * TICKS_PER_UNIT)
+    ticks = in_ticks(total)
+    quick = F.try_divide(ticks, count * TICKS_PER_UNIT)
+    # Decimal division is slow, so it is kept for totals whose ticks a double cannot hold.
+    return F.when(F.abs(ticks) < 2**50, quick).otherwise(F.try_divide(total, count).cast("double"))
 
 
 def price_to_average(close: Column, sma: Column) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tickerloom.analytics.risk import annual_measures
 from tickerloom.functions.sketches import quantiles
 
+CLUSTERS = 4
 MEASURES = ["annual_return", "annual_volatility"]
 # The fit ends once no more than this share of tickers would still change cluster.
 _SETTLED_SHARE = 0.01
@@ -37,9 +38,9 @@ def fit_clusters(profiles: DataFrame) -> DataFrame:
 
     clusters, centres = _summarize(profiles, point, quadrant, quadrant), {}
     while clusters:
-        means = {cluster.id: cluster.mean for cluster in clusters}
-        current = _nearest(point, centres) if centres else quadrant
-        regrouped = _summarize(profiles, point, _nearest(point, means), current)
+        means = _with_empty_clusters_reseeded(profiles, point, {c.id: c.mean for c in clusters})
+        current = _nearest(point, centres)["id"] if centres else quadrant
+        regrouped = _summarize(profiles, point, _nearest(point, means)["id"], current)
         moved_share = sum(c.moved for c in regrouped) / sum(c.size for c in regrouped)
         if centres and moved_share <= _SETTLED_SHARE:
             break
@@ -56,7 +57,7 @@ def assign_clusters(profiles: DataFrame, model: DataFrame) -> DataFrame:
         return profiles.withColumn("cluster_id", F.lit(None).cast("int"))
     point = _standardized(clusters[0].offset, clusters[0].scale)
     centres = {cluster.cluster_id: cluster.centre for cluster in clusters}
-    return profiles.withColumn("cluster_id", _nearest(point, centres))
+    return profiles.withColumn("cluster_id", _nearest(point, centres)["id"])
 
 
 def _scaling(profiles: DataFrame) -> tuple[list[float], list[float], list[float]]:
@@ -83,7 +84,21 @@ def _summarize(profiles: DataFrame, point: list[Column], new: Column, old: Colum
     return summary.collect()
 
 
+def _with_empty_clusters_reseeded(
+    profiles: DataFrame, point: list[Column], centres: dict[int, list[float]]
+) -> dict[int, list[float]]:
+    """Start each cluster that has no ticker at the one that is farthest from all other centres."""
+    for number in sorted(set(range(CLUSTERS)) - set(centres)):
+        outlier = F.struct(_nearest(point, centres)["distance"], F.array(*point))
+        distance, position = profiles.agg(F.max(outlier)).first()[0]
+        if distance > _CONSTANT:
+            centres = centres | {number: position}
+    return centres
+
+
 def _nearest(point: list[Column], centres: dict[int, list[float]]) -> Column:
+    """The squared ``distance`` to the nearest centre, and that centre's ``id``."""
+
     def squared_distance(centre: list[float]) -> Column:
         return sum((axis - value) ** 2 for axis, value in zip(point, centre))
 
@@ -91,4 +106,4 @@ def _nearest(point: list[Column], centres: dict[int, list[float]]) -> Column:
         F.struct(squared_distance(centre).alias("distance"), F.lit(number).alias("id"))
         for number, centre in centres.items()
     ]
-    return F.array_min(F.array(*candidates))["id"]
+    return F.array_min(F.array(*candidates))
