@@ -2,7 +2,8 @@
 "Connected Components in MapReduce and Beyond" (2014).
 
 The number of steps grows with the logarithm of a chain's length. Each is an aggregate and a join,
-so no node's neighbours are ever gathered in one place.
+so no node's neighbours are ever gathered in one place. The aggregate is stored before it is joined,
+since only then can adaptive execution split the join's partition for a node with many links.
 """
 
 from pyspark.sql import DataFrame
@@ -26,14 +27,14 @@ def _large_star(links: DataFrame) -> DataFrame:
     """Hand each node's greater neighbours to its least neighbour."""
     least = links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("least"))
     new_root = F.coalesce("least", "root").alias("root")
-    return links.join(least, "root", "left").select("node", new_root)
+    return links.join(materialize(least), "root", "left").select("node", new_root)
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Hand each node and its lesser neighbours to the least of them."""
     least = links.groupBy("node").agg(F.min("root").alias("least"))
     return (
-        links.join(least, "node")
+        links.join(materialize(least), "node")
         .select(F.explode(F.array("node", "root")).alias("node"), F.col("least").alias("root"))
         .where(F.col("node") != F.col("root"))
         .distinct()
