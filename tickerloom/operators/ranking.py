@@ -1,8 +1,8 @@
 """Row numbers over any number of rows.
 
 ``row_number()`` sends a whole group, or without groups the whole table, through one task. Here a
-range sort spreads the rows over many files, and a row's number is its position in its file plus
-the number of rows in the files before it.
+range sort spreads the rows over many parts, and a row's number is its position in its part plus
+the number of rows in the parts before it.
 """
 
 from collections.abc import Sequence
@@ -17,29 +17,38 @@ def number_rows(
     df: DataFrame, order: Sequence[Column | str], within: Sequence[str] = ()
 ) -> DataFrame:
     """Add ``rank_no``, counting from 1 in ``order`` inside each ``within`` group."""
-    return number_sorted_files(materialize(df.orderBy(*within, *order)), within)
+    place = F.struct(
+        F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("position")
+    )
+    placed = materialize(df.orderBy(*within, *order).withColumn("_place", place))
+    return _number_parts(placed, F.col("_place.part"), within)
 
 
-def number_sorted_files(scan: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Add ``rank_no`` to a scan of Parquet files that Spark wrote from a sorted DataFrame."""
-    placed = scan.select(
-        "*",
-        F.struct(F.col("_metadata.file_name"), *within).alias("_stretch"),
-        F.col("_metadata.row_index").alias("_position"),
+def number_sorted_files(scan: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add ``rank_no`` to a scan of Parquet files that were written in ascending, unique ``key``."""
+    place = F.struct(
+        F.col("_metadata.file_path").alias("part"), F.col("_metadata.row_index").alias("position")
     )
-    # Files are named part-<task>-<job>-c<piece>, and the tasks of a sort hold ascending ranges.
-    file_order = [
-        F.regexp_extract("_stretch.file_name", pattern, 1).cast("int")
-        for pattern in (r"^part-(\d+)-", r"-c(\d+)\.")
-    ]
-    files_so_far = Window.partitionBy(*[f"_stretch.{name}" for name in within]).orderBy(*file_order)
-    # One row per file and group: what turns a position in that file into a number in that group.
+    return _number_parts(scan.withColumn("_place", place), F.struct(*key), within=())
+
+
+def _number_parts(placed: DataFrame, ascending: Column, within: Sequence[str]) -> DataFrame:
+    """Number rows by their ``_place``, taking the parts in the order of their least value."""
+    placed = placed.withColumn("_stretch", F.struct(F.col("_place.part").alias("_part"), *within))
+    parts_so_far = Window.partitionBy(*[f"_stretch.{name}" for name in within]).orderBy("least")
+    # One row per part and group: what turns a position in that part into a number in that group.
     shifts = (
         placed.groupBy("_stretch")
-        .agg(F.count("*").alias("size"), F.max("_position").alias("last"))
-        .select("_stretch", (F.sum("size").over(files_so_far) - F.col("last")).alias("_shift"))
+        .agg(
+            F.count("*").alias("size"),
+            F.min(ascending).alias("least"),
+            F.max("_place.position").alias("last"),
+        )
+        .select("_stretch", (F.sum("size").over(parts_so_far) - F.col("last")).alias("_shift"))
     )
     # Without groups that is no longer than the scan's own list of files, and safe to broadcast.
-    return placed.join(shifts if within else F.broadcast(shifts), "_stretch").select(
-        *scan.columns, (F.col("_position") + F.col("_shift")).alias("rank_no")
+    return (
+        placed.join(shifts if within else F.broadcast(shifts), "_stretch")
+        .withColumn("rank_no", F.col("_place.position") + F.col("_shift"))
+        .drop("_stretch", "_place", "_shift")
     )

@@ -87,11 +87,12 @@ def export_report_histories(
 ) -> DataFrame:
     """Write all four sorted extracts, and return that of returns with each row's place in it."""
     data = DataFolder(spark, data_dir)
-    unused = ["prev_close", "price_change", "price_to_sma_7"]
-    by_ticker = materialize(marts.ticker_indicators(data.bars()).drop(*unused))
+    exported = {c for key, columns in export.EXTRACTS.values() if key == "ticker" for c in columns}
+    indicators = marts.ticker_indicators(data.bars())
+    by_ticker = materialize(indicators.select(*schemas.BAR_KEY, *sorted(exported)))
     folder = output_dir or new_folder(spark, "extracts")
     extracts = export.export_histories(marts.as_marts(by_ticker, data.sectors()), folder)
-    return number_sorted_files(extracts["daily_returns"])
+    return number_sorted_files(extracts["daily_returns"], schemas.BAR_KEY)
 
 
 def _indicators_on(staged: DataFrame, as_of: date | None, context: int) -> DataFrame:
