@@ -10,9 +10,7 @@ from tickerloom.operators.ranking import number_rows
 from tickerloom.operators.salting import salted_join
 from tickerloom.operators.sectors import SECTOR_KEY, direction_counts, members
 from tickerloom.schemas import BAR_KEY
-
-# The most members for which one sector's day is ranked by a single task.
-MAX_WINDOW_ROWS = 1_000_000
+from tickerloom.sources.scratch import materialize
 
 
 def top_movers(returns: DataFrame, sectors: DataFrame, places: int = 5) -> DataFrame:
@@ -85,34 +83,25 @@ def industry_performance(returns: DataFrame, sectors: DataFrame) -> DataFrame:
     )
 
 
-def sector_relative_strength(
-    bars: DataFrame, sectors: DataFrame, max_window_rows: int = MAX_WINDOW_ROWS
-) -> DataFrame:
+def sector_relative_strength(bars: DataFrame, sectors: DataFrame) -> DataFrame:
     """Each member's 30-session return, its lead over its sector's mean, and its rank, daily.
 
-    Equal returns share a rank. If any sector has over ``max_window_rows`` members, the ranks come
-    from a range sort across the cluster instead of a window.
+    Equal returns share a rank. Ranks come from a range sort, so a sector may be of any size.
     """
-    membership = members(sectors)
     strength = (
         priced(bars)
         .withColumn("earlier_close", previous("close_price", SLOW_SESSIONS))
         .withColumn("return_30", simple_return(F.col("close_price"), F.col("earlier_close")))
         .where(F.isnotnull("earlier_close"))
-        .join(membership, "ticker")
+        .join(members(sectors), "ticker")
         .select("sector", *BAR_KEY, "return_30", for_ranking("return_30").alias("score"))
     )
-    if membership.groupBy("sector").count().where(F.col("count") > max_window_rows).isEmpty():
-        peers = Window.partitionBy(*SECTOR_KEY).orderBy(F.desc("score"))
-        all_peers = peers.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        ranked = strength.withColumns(
-            {"rank": F.rank().over(peers), "sector_mean": F.avg("return_30").over(all_peers)}
-        )
-    else:
-        numbered = number_rows(strength, [F.desc("score"), "ticker"], within=SECTOR_KEY)
-        ranks = numbered.groupBy(*SECTOR_KEY, "score").agg(F.min("rank_no").alias("rank"))
-        means = numbered.groupBy(*SECTOR_KEY).agg(F.avg("return_30").alias("sector_mean"))
-        ranked = numbered.join(ranks, [*SECTOR_KEY, "score"]).join(means, SECTOR_KEY)
+    numbered = number_rows(strength, [F.desc("score"), "ticker"], within=SECTOR_KEY)
+    ranks = numbered.groupBy(*SECTOR_KEY, "score").agg(F.min("rank_no").alias("rank"))
+    means = numbered.groupBy(*SECTOR_KEY).agg(F.avg("return_30").alias("sector_mean"))
+    # Joins to stored tables are ones that Spark can split at a large sector or a large tie.
+    ranked = numbered.join(materialize(ranks), [*SECTOR_KEY, "score"])
+    ranked = ranked.join(materialize(means), SECTOR_KEY)
     return ranked.select(
         "sector",
         *BAR_KEY,

@@ -24,6 +24,7 @@ from tickerloom.sources.scratch import materialize
 # The chance that a hyperplane leaves two unrelated tickers on one side. It is above a half
 # because they all follow the market.
 _UNRELATED_AGREEMENT = 0.6
+_LEAST_BITS = 4
 
 
 def similar_tickers(
@@ -42,7 +43,7 @@ def similar_tickers(
     moving = pack_series(returns, min_length=min_returns).where(has_moved())
     series = materialize(moving)
     bits, bands = hash_layout(series.count(), threshold, miss_rate, block_size)
-    buckets = materialize(_buckets(series, bits, bands, seed)) if bits else None
+    buckets = materialize(_buckets(series, bits, bands, seed))
 
     def similar_pairs(tile: Tile) -> dict:
         calendar = tile.calendar()
@@ -59,17 +60,11 @@ def similar_tickers(
 def hash_layout(
     tickers: int, threshold: float, miss_rate: float, block_size: int
 ) -> tuple[int, int]:
-    """Enough bits to make a bucket about one block, and enough bands to keep the miss rate.
-
-    Zero bits means that one bucket for all is cheaper, and then nothing is missed.
-    """
-    blocks = tickers / block_size
-    if blocks <= 1:
-        return 0, 1
-    bits = math.ceil(math.log(blocks) / -math.log(_UNRELATED_AGREEMENT))
+    """Enough bits to make a bucket at most about a block, and bands to keep the miss rate."""
+    blocks = max(tickers / block_size, 1)
+    bits = max(math.ceil(math.log(blocks) / -math.log(_UNRELATED_AGREEMENT)), _LEAST_BITS)
     same_bucket = (1 - math.acos(threshold) / math.pi) ** bits
-    bands = math.ceil(math.log(miss_rate) / math.log(max(1 - same_bucket, miss_rate)))
-    return (bits, bands) if bands < blocks else (0, 1)
+    return bits, math.ceil(math.log(miss_rate) / math.log(max(1 - same_bucket, miss_rate)))
 
 
 def _buckets(series: DataFrame, bits: int, bands: int, seed: int) -> DataFrame:

@@ -36,8 +36,7 @@ DIRECTION_FEATURES = ["scaled_return", "scaled_lead", "scaled_trend", "jump_sign
 _LARGEST_MOVE = 0.2
 # Added to a volatility before its logarithm is taken, since a frozen price has none.
 _VOLATILITY_FLOOR = 0.02
-# Training examples are alike if each feature, all of which span a few units, agrees this closely.
-_CELL_WIDTH = 0.1
+_MAX_ITERATIONS = 500
 
 
 def volatility_features(bars: DataFrame) -> DataFrame:
@@ -102,7 +101,7 @@ def direction_features(bars: DataFrame) -> DataFrame:
 
 def fit_direction_model(examples: DataFrame, training_end: date) -> DataFrame:
     """Logistic regression of the next close being higher."""
-    regression = LogisticRegression(regParam=1e-3, tol=1e-5, maxIter=25)
+    regression = LogisticRegression(regParam=1e-3, tol=1e-5, maxIter=_MAX_ITERATIONS)
     return _fit(regression, examples, training_end, DIRECTION_FEATURES, F.col("went_up"), {})
 
 
@@ -147,24 +146,14 @@ def _fit(
     label: Column,
     untrained: dict[str, float],
 ) -> DataFrame:
-    """The intercept and a coefficient per feature; the ``untrained`` ones without any example.
-
-    Examples that are alike are first merged into one weighted example. All of them still count,
-    but the estimator's repeated passes are over a grid whose size does not grow with the market.
-    """
-    training = examples.where(F.col("outcome_date") < training_end).withColumn("label", label)
-    cell = [F.rint(F.col(name) / _CELL_WIDTH) for name in features]
-    classes = ["label"] if isinstance(estimator, LogisticRegression) else []
-    cells = training.groupBy(*cell, *classes).agg(
-        F.array(*map(F.avg, features)).alias("point"),
-        F.avg("label").alias("outcome"),
-        F.count("*").alias("weight"),
-    )
+    """The intercept and a coefficient per feature; the ``untrained`` ones without any example."""
+    training = examples.where(F.col("outcome_date") < training_end)
     coefficients = dict.fromkeys(["intercept", *features], 0.0) | untrained
-    with materialized(cells.select("point", "outcome", "weight")) as merged:
-        if not merged.isEmpty():
-            estimator.setLabelCol("outcome").setWeightCol("weight")
-            fitted = estimator.fit(merged.withColumn("features", array_to_vector(F.col("point"))))
+    with materialized(training.select(*features, label.alias("label"))) as rows:
+        if not rows.isEmpty():
+            fitted = estimator.fit(rows.withColumn("features", array_to_vector(F.array(*features))))
+            if fitted.summary.totalIterations >= _MAX_ITERATIONS:
+                raise ArithmeticError(f"the fit did not settle in {_MAX_ITERATIONS} iterations")
             coefficients = dict(zip(coefficients, [fitted.intercept, *fitted.coefficients]))
     values = [F.lit(float(value)).alias(name) for name, value in coefficients.items()]
     return examples.sparkSession.range(1, numPartitions=1).select(*values)

@@ -8,28 +8,18 @@ has one entry per date, and each of its steps is a sum over tickers that Spark s
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.sketches import quantiles
-from tickerloom.operators.salting import salted_join
-from tickerloom.operators.series import (
-    SeriesBlock,
-    map_series,
-    pack_series,
-    series_calendar,
-    sum_over_series,
-)
+from tickerloom.operators.series import SeriesBlock, map_series, pack_series, sum_over_series
 from tickerloom.sources.scratch import materialize
 
 MIN_RETURNS = 60
-# A list of up to this many members is solved inside one task, and a longer one across the cluster.
-MAX_MEMBERS_IN_A_TASK = 10_000
-_MAX_NEWTON_STEPS = 500
+MAX_TRIALS = 2000
 _NO_MOVEMENT = 1e-12
 
 
@@ -82,6 +72,34 @@ class RiskParity:
 Problem = MinimumVariance | RiskParity
 
 
+class Descent(NamedTuple):
+    """Damped Newton descent on the convex dual, between two passes over the tickers.
+
+    ``y`` is the point to try next, which is ``step`` away from the best one so far. Once it is the
+    minimum, ``total`` holds the total weight there.
+    """
+
+    y: np.ndarray
+    step: np.ndarray | None = None
+    objective: float = np.inf
+    expected_gain: float = 0.0
+    total: float | None = None
+
+    def advance(self, sums: np.ndarray) -> "Descent":
+        """Go on from the sum of all tickers' :func:`newton_terms` at ``y``."""
+        y, scale = self.y, 1 + self.y @ self.y
+        gradient, objective = y + sums[:, -3], y @ y / 2 + sums[0, -2]
+        # A gain this small is lost in the objective's rounding, and the step is safe as it is.
+        is_safe = self.expected_gain <= 1e-9 * scale
+        if not is_safe and objective > self.objective - 1e-4 * self.expected_gain:
+            half = self.step / 2
+            return Descent(y - half, half, self.objective, self.expected_gain / 2)
+        step = np.linalg.solve(np.eye(len(y)) + sums[:, : len(y)], -gradient)
+        if -gradient @ step <= 1e-20 * scale:
+            return Descent(y, total=sums[0, -1])
+        return Descent(y + step, step, objective, -gradient @ step)
+
+
 def minimum_variance_portfolio(
     returns: DataFrame,
     shrinkage: float = 0.2,
@@ -97,7 +115,7 @@ def minimum_variance_portfolio(
     last_day = F.array_max("days")
     excluded_as = (
         F.when(F.size("days") < min_returns, "short_history")
-        .when(~_varies(), "constant")
+        .when(~varies(), "constant")
         .when(last_day + max_idle_days < series.agg(quantiles(last_day, 0.5)).first()[0], "stale")
     )
     candidates = series.where(excluded_as.isNull())
@@ -116,45 +134,7 @@ def minimum_variance_portfolio(
     return held.unionByName(excluded, allowMissingColumns=True)
 
 
-def risk_parity_weights(
-    returns: DataFrame,
-    lists: DataFrame,
-    min_returns: int = MIN_RETURNS,
-    max_members_in_a_task: int = MAX_MEMBERS_IN_A_TASK,
-) -> DataFrame:
-    """For every list, the positive weights at which all members add equally to its risk."""
-    problem = RiskParity()
-
-    def solve_in_task(members: pa.Table) -> pa.Table:
-        block = SeriesBlock.from_arrow(members)
-        design = problem.design(block, np.unique(block.days))
-        # The same covariances from no more columns than there are members.
-        design = np.linalg.qr(design.T, mode="r").T
-        optimum, total = _minimize(partial(_newton_terms, problem, design), design.shape[1])
-        weight = problem.respond(design, design @ optimum)[0] / total
-        return pa.table([members["list_name"], members["key"], weight], names=columns)
-
-    columns = ["list_name", "ticker", "weight"]
-    entries = lists.select("list_name", F.col("ticker").alias("key")).distinct()
-    long_lists = entries.groupBy("list_name").count().where(F.col("count") > max_members_in_a_task)
-    long_names = [row.list_name for row in long_lists.collect()]
-    series = pack_series(returns, min_length=min_returns).where(_varies())
-    if long_names:
-        series = materialize(series)
-
-    solved = [
-        salted_join(series, entries.where(~F.col("list_name").isin(long_names)), "key")
-        .groupBy("list_name")
-        .applyInArrow(solve_in_task, "list_name string, ticker string, weight double")
-    ]
-    for name in long_names:
-        members = materialize(series.join(entries.where(entries.list_name == name), "key", "semi"))
-        weights = _solve_across_cluster(members, series_calendar(members), problem)
-        solved.append(weights.withColumn("list_name", F.lit(name)))
-    return reduce(DataFrame.unionByName, solved)
-
-
-def _varies() -> Column:
+def varies() -> Column:
     return F.array_min("values") < F.array_max("values")
 
 
@@ -163,10 +143,10 @@ def _solve_across_cluster(series: DataFrame, calendar: np.ndarray, problem: Prob
 
     def summed_terms(y: np.ndarray) -> np.ndarray:
         return sum_over_series(
-            series, lambda block: _newton_terms(problem, problem.design(block, calendar), y)
+            series, lambda block: newton_terms(problem, problem.design(block, calendar), y)
         )
 
-    optimum, total = _minimize(summed_terms, len(calendar)) if len(calendar) else (None, None)
+    optimum, total = minimize(summed_terms, len(calendar)) if len(calendar) else (None, None)
 
     def weights(block: SeriesBlock) -> dict:
         design = problem.design(block, calendar)
@@ -176,7 +156,7 @@ def _solve_across_cluster(series: DataFrame, calendar: np.ndarray, problem: Prob
     return map_series(series, weights, "ticker string, weight double")
 
 
-def _newton_terms(problem: Problem, design: np.ndarray, y: np.ndarray) -> np.ndarray:
+def newton_terms(problem: Problem, design: np.ndarray, y: np.ndarray) -> np.ndarray:
     """These tickers' share of the Hessian, with three more columns so that one sum carries all.
 
     They hold the gradient, and repeated down their length the objective and the total weight.
@@ -188,26 +168,11 @@ def _newton_terms(problem: Problem, design: np.ndarray, y: np.ndarray) -> np.nda
     return np.column_stack([held.T @ held, -weight @ design, scalars])
 
 
-def _minimize(terms: Callable[[np.ndarray], np.ndarray], size: int) -> tuple[np.ndarray, float]:
-    """Damped Newton descent on the convex dual. Returns its minimum and the total weight there."""
-
-    def evaluate(y: np.ndarray) -> tuple:
-        sums = terms(y)
-        return np.eye(size) + sums[:, :size], y + sums[:, -3], y @ y / 2 + sums[0, -2], sums[0, -1]
-
-    y = np.zeros(size)
-    hessian, gradient, objective, total = evaluate(y)
-    for _ in range(_MAX_NEWTON_STEPS):
-        step = np.linalg.solve(hessian, -gradient)
-        expected_gain, scale = -gradient @ step, 1 + y @ y
-        if expected_gain <= 1e-20 * scale:
-            return y, total
-        while True:
-            trial = evaluate(y + step)
-            # A gain this small is lost in the objective's rounding, and the step is safe as it is.
-            if trial[2] <= objective - 1e-4 * expected_gain or expected_gain <= 1e-9 * scale:
-                break
-            step, expected_gain = step / 2, expected_gain / 2
-        y = y + step
-        hessian, gradient, objective, total = trial
-    raise ArithmeticError(f"the weights did not settle in {_MAX_NEWTON_STEPS} steps")
+def minimize(terms: Callable[[np.ndarray], np.ndarray], size: int) -> tuple[np.ndarray, float]:
+    """Descend from zero. Returns the minimum and the total weight there."""
+    descent = Descent(np.zeros(size))
+    for _ in range(MAX_TRIALS):
+        descent = descent.advance(terms(descent.y))
+        if descent.total is not None:
+            return descent.y, descent.total
+    raise ArithmeticError(f"the weights did not settle in {MAX_TRIALS} trials")

@@ -16,6 +16,7 @@ from tickerloom.models import (
     forecasts,
     garch,
     portfolio,
+    risk_parity,
     sector_inference,
 )
 from tickerloom.operators.indicators import ordinary_returns
@@ -33,7 +34,7 @@ def watchlist_risk_parity(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each watchlist, the weights at which all its tickers add equally to its risk."""
     lists = DataFolder(spark, data_dir).read("ticker_lists")
     watchlists = lists.where(F.col("list_name").startswith(WATCHLIST_PREFIX))
-    return portfolio.risk_parity_weights(_returns(spark, data_dir), watchlists)
+    return risk_parity.risk_parity_weights(_returns(spark, data_dir), watchlists)
 
 
 def return_factors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
