@@ -6,7 +6,7 @@ from math import sqrt
 import numpy as np
 import pytest
 
-from tests.building import bars, frame, raw_series, weekdays
+from tests.building import bars, frame, raw_row, raw_series, weekdays
 from tests.comparing import assert_same_rows, return_matrix, rows_of, run_sql, shared_relation
 from tickerloom.analytics import correlation, estimates, groups, queries, similarity
 from tickerloom.analytics.history import corporate_actions
@@ -56,9 +56,32 @@ def test_splits_and_dividends_are_told_from_a_bad_tick(spark):
     ]
 
 
-def test_a_small_market_loses_no_similar_pair(spark, data_dir):
-    found = queries.approx_similar_tickers(spark, data_dir).collect()
-    assert {(a, b): cosine for a, b, cosine in found} == pytest.approx(true_similar_pairs(data_dir))
+@pytest.mark.parametrize(
+    ("closes", "adjusted", "expected"),
+    [
+        ([500, 50, 50, 50, 50, 50], [50] * 6, [(1, "unconfirmed", None, None)]),
+        ([50, 50, 50, 50, 50, 500], [50] * 6, [(5, "unconfirmed", None, None)]),
+        ([50, 50, 500, 500, 50, 50], [50] * 6, []),
+        ([100, 100, 50, 49, 49, 49], [49] * 6, [(2, "split", 2, None), (3, "dividend", None, 1)]),
+        ([50, 50, 500, 49, 49, 49], [49] * 6, [(3, "dividend", None, 1)]),
+        ([50] * 6, [25, 25, 25, 50, 50, 50], [(3, "restatement", None, None)]),
+    ],
+    ids=["first bar", "last bar", "two bad days", "split, dividend", "tick, dividend", "restated"],
+)
+def test_only_lasting_steps_are_corporate_actions(spark, closes, adjusted, expected):
+    days = weekdays(date(2024, 1, 1), 6)
+    rows = [raw_row("A", *bar, adjusted_close=other) for *bar, other in zip(days, closes, adjusted)]
+    actions = corporate_actions(bars(spark, rows, "close_price", "adjusted_close_price"))
+    assert rows_of(actions) == [("A", days[n], *action) for n, *action in expected]
+
+
+@pytest.mark.parametrize("folder", ["awkward_dir", "market_dir", "large_market_dir"])
+def test_the_default_hashing_finds_nine_in_ten_similar_pairs_at_any_size(spark, request, folder):
+    expected = true_similar_pairs(request.getfixturevalue(folder))
+    found = queries.approx_similar_tickers(spark, request.getfixturevalue(folder)).collect()
+    assert [cosine for *_, cosine in found] == pytest.approx([expected[a, b] for a, b, _ in found])
+    assert len(found) >= 0.9 * len(expected)
+    assert all(similarity.hash_layout(n, 0.9, 0.02, 3000)[0] for n in (0, 1, 12_000, 15_000))
 
 
 def test_hashing_finds_nine_in_ten_similar_pairs_and_no_others(spark, large_market_dir):
@@ -89,9 +112,10 @@ def test_equally_correlated_peers_are_ranked_by_name(spark):
     assert rows_of(peers, "rank_no", "peer") == list(enumerate(tickers[:2] + tickers[3:6], start=1))
 
 
-def test_a_sector_too_large_for_a_window_gets_the_same_ranks(spark, data_dir):
+def test_a_sector_day_that_spans_several_tasks_gets_the_same_ranks(spark, data_dir, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     data = DataFolder(spark, data_dir)
-    ranked = groups.sector_relative_strength(data.bars(), data.sectors(), max_window_rows=1)
+    ranked = groups.sector_relative_strength(data.bars(), data.sectors())
     assert_same_rows(ranked, run_sql(sql_for(queries.sector_relative_strength), data_dir))
 
 

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from tests.building import bars, frame, raw_row, weekdays
 from tests.comparing import assert_same_rows, return_matrix, rows_of, run_sql, shared_relation
 from tickerloom.models import anomalies, clusters, forecasts, portfolio, queries, sector_inference
+from tickerloom.models.risk_parity import risk_parity_weights
 from tickerloom.operators.indicators import ordinary_returns
 from tickerloom.operators.staging import OHLCV
+from tickerloom.quality.queries import classify_price_jumps
 from tickerloom.sources.folder import TRAINING_END, DataFolder
-from tickerloom.specs import with_shared_relations
+from tickerloom.specs import sql_for, with_shared_relations
 
 
 def by_ticker(result) -> pd.DataFrame:
@@ -73,8 +75,8 @@ def test_watchlist_members_add_equally_to_the_risk(spark, data_dir):
 def test_a_list_too_long_for_one_task_gets_the_same_weights(spark, awkward_dir):
     data = DataFolder(spark, awkward_dir)
     returns, lists = ordinary_returns(data.bars()), data.lists("desk_1", "desk_2")
-    spread_out = portfolio.risk_parity_weights(returns, lists, max_members_in_a_task=2)
-    assert_same_rows(spread_out, portfolio.risk_parity_weights(returns, lists))
+    spread_out = risk_parity_weights(returns, lists, block_size=2)
+    assert_same_rows(spread_out, risk_parity_weights(returns, lists))
 
 
 def test_factors_match_a_singular_value_decomposition(spark, data_dir, tmp_path):
@@ -262,3 +264,12 @@ def test_anomaly_scores_find_planted_errors_that_the_fixed_limit_misses(spark):
         ("WILD", days[60], "impossible_bar"),
         ("YOUNG", days[4], "opening_gap"),
     ]
+
+
+def test_anomaly_scores_flag_bad_ticks_but_not_explained_splits(spark, large_market_dir):
+    scores = queries.score_bar_anomalies(spark, large_market_dir).toArrow().to_pandas()
+    assert len(scores) == len(shared_relation("SELECT ticker FROM bars", large_market_dir))
+    jumps = run_sql(sql_for(classify_price_jumps), large_market_dir).to_pandas()
+    flagged = jumps.merge(scores).groupby("cause").is_anomaly.mean()
+    assert flagged["bad_tick"] > 0.9 and flagged["split"] < 0.2
+    assert scores.is_anomaly.mean() < 0.02

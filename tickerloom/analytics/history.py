@@ -1,6 +1,6 @@
 """Other views of a ticker's price history."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.functions.prices import TICKS_PER_UNIT, simple_return
@@ -21,6 +21,11 @@ from tickerloom.schemas import BAR_KEY
 # Six new shares for five old, and five hundredths of a percent of the price.
 _SMALLEST_SPLIT = 1.2
 _SMALLEST_DIVIDEND = 0.0005
+# A bad tick may last this many bars. It has reverted if no more than this share of it is left.
+_LONGEST_BAD_TICK = 5
+_LEFT_OF_A_BAD_TICK = 0.1
+# A step is confirmed by so many bars on each side of it.
+_CONFIRMING_BARS = 2
 
 
 def adjusted_returns(bars: DataFrame) -> DataFrame:
@@ -38,26 +43,30 @@ def adjusted_returns(bars: DataFrame) -> DataFrame:
 def corporate_actions(bars: DataFrame) -> DataFrame:
     """The splits and dividends that the adjusted close implies, which the feed does not list.
 
-    The ratio of adjusted to plain close steps on an ex-date and then stays. A large step is a
-    ``split`` into ``split_ratio`` new shares, a small one up is a ``dividend`` per share, and a
-    small one down a ``restatement`` by the vendor. Steps on neighbouring bars are a bad tick.
+    The ratio of adjusted to plain close steps on an ex-date and then stays. Bars on which it only
+    strays and soon comes back are bad ticks, and are stepped over. A large step is a ``split`` into
+    ``split_ratio`` new shares if the close made it while the adjusted close ran on. A small one up
+    is a ``dividend`` per share, and any other a ``restatement`` by the vendor. A step at either end
+    of a history cannot be told from a bad tick, and is ``unconfirmed``.
     """
     now, before = ["close_price", "adjusted_close_price"], ["prev_close", "prev_adjusted"]
     close, adjusted, prev_close, prev_adjusted = (F.col(c).cast("double") for c in now + before)
     step, action = F.col("step"), F.col("action")
-    # Each of the four prices may be off by half a tick, which matters for very low ones.
-    rounding = 2 / TICKS_PER_UNIT / F.least(close, adjusted, prev_close, prev_adjusted)
-    is_split = (step >= _SMALLEST_SPLIT) | (step <= 1 / _SMALLEST_SPLIT)
+    is_large = (step >= _SMALLEST_SPLIT) | (step <= 1 / _SMALLEST_SPLIT)
+    runs_on = F.abs(F.log(adjusted / prev_adjusted)) < F.abs(F.log(close / prev_close))
+    bars_around = previous("ticker", _CONFIRMING_BARS), following("ticker", _CONFIRMING_BARS - 1)
+    kind = (
+        F.when(F.isnull(bars_around[0]) | F.isnull(bars_around[1]), "unconfirmed")
+        .when(is_large & runs_on, "split")
+        .when(~is_large & (step > 1), "dividend")
+        .otherwise("restatement")
+    )
     return (
-        priced(priced(bars), "adjusted_close_price")
+        _without_stray_ratios(priced(priced(bars), "adjusted_close_price"))
         .withColumns(dict(zip(before, map(previous, now))))
         .withColumn("step", (adjusted / close) / (prev_adjusted / prev_close))
-        .withColumn("is_step", F.abs(step - 1) > _SMALLEST_DIVIDEND + rounding)
-        .withColumn("is_blip", (previous("is_step") | following("is_step")).eqNullSafe(True))
-        .where(F.col("is_step") & ~F.col("is_blip"))
-        .withColumn(
-            "action", F.when(is_split, "split").when(step > 1, "dividend").otherwise("restatement")
-        )
+        .withColumn("action", kind)
+        .where(F.abs(step - 1) > _least_step(close, adjusted, prev_close, prev_adjusted))
         .select(
             "ticker",
             F.col("trading_date").alias("ex_date"),
@@ -68,6 +77,27 @@ def corporate_actions(bars: DataFrame) -> DataFrame:
     )
 
 
+def _without_stray_ratios(bars: DataFrame) -> DataFrame:
+    """Drop the bars whose adjustment is far from one that holds both shortly before and after."""
+    close, adjusted = (F.col(c).cast("double") for c in ("close_price", "adjusted_close_price"))
+    level = F.log(adjusted / close)
+
+    def comes_back_to(earlier: Column) -> Column:
+        away = F.abs(level - earlier)
+        near = _LEFT_OF_A_BAD_TICK * away
+        is_back = F.exists("after", lambda later: F.abs(later - earlier) < near)
+        return (away > _least_step(close, adjusted)) & is_back
+
+    frames = {"before": (-_LONGEST_BAD_TICK, -1), "after": (1, _LONGEST_BAD_TICK)}
+    levels = {n: F.collect_list(level).over(history().rowsBetween(*f)) for n, f in frames.items()}
+    return bars.withColumns(levels).where(~F.exists("before", comes_back_to)).drop(*levels)
+
+
+def _least_step(*prices: Column) -> Column:
+    # Each price may be off by half a tick, which matters for very low ones.
+    return _SMALLEST_DIVIDEND + 2 / TICKS_PER_UNIT / F.least(*prices)
+
+
 def monthly_bars(bars: DataFrame) -> DataFrame:
     """Monthly bars, with the return since the ticker's previous month that has one."""
     prev_close = F.lag("close_price").over(history(order="month_start"))

@@ -8,6 +8,7 @@ measures. Both are read off quantiles, so the errors in the history do not disto
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.analytics.history import corporate_actions
 from tickerloom.functions.prices import log_return
 from tickerloom.functions.sketches import quantiles
 from tickerloom.functions.windows import earlier_bars
@@ -31,7 +32,13 @@ _DECILE_SPAN = 2.563
 
 
 def bar_measures(bars: DataFrame) -> DataFrame:
-    """The scale-free :data:`MEASURES` of each bar, and whether it is impossible on its face."""
+    """The scale-free :data:`MEASURES` of each bar, and whether it is impossible on its face.
+
+    A split that the adjusted close confirms is no error, and is taken out of the bar's moves.
+    """
+    splits = corporate_actions(bars).where(F.col("action") == "split")
+    ratios = splits.select("ticker", F.col("ex_date").alias("trading_date"), "split_ratio")
+    split = F.coalesce(F.log("split_ratio"), F.lit(0.0))
     open_, high, low, close = (F.col(f"{name}_price") for name in ("open", "high", "low", "close"))
     adjustment = log_return(F.col("adjusted_close_price"), close)
 
@@ -44,7 +51,7 @@ def bar_measures(bars: DataFrame) -> DataFrame:
         | (F.greatest(open_, low, close) > high)
         | (F.col("volume") < 0)
     )
-    return bars.withColumns(
+    return bars.join(ratios, BAR_KEY, "left").withColumns(
         {
             "prev_close": last_known(F.when(close > 0, close)),
             "prev_adjustment": last_known(adjustment),
@@ -52,11 +59,11 @@ def bar_measures(bars: DataFrame) -> DataFrame:
     ).select(
         *BAR_KEY,
         is_impossible.eqNullSafe(True).alias("is_impossible"),
-        log_return(close, F.col("prev_close")).alias("close_move"),
-        log_return(open_, F.col("prev_close")).alias("opening_gap"),
+        (log_return(close, F.col("prev_close")) + split).alias("close_move"),
+        (log_return(open_, F.col("prev_close")) + split).alias("opening_gap"),
         log_return(close, open_).alias("day_move"),
         log_return(high, low).alias("day_range"),
-        (adjustment - F.col("prev_adjustment")).alias("adjustment_change"),
+        (adjustment - F.col("prev_adjustment") - split).alias("adjustment_change"),
         F.log1p("volume").alias("volume_level"),
     )
 
