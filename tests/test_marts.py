@@ -7,10 +7,12 @@ import pytest
 from tests.building import frame, price, raw_row, raw_series, staged, weekdays
 from tests.comparing import assert_same_rows, rows_of
 from tickerloom import schemas
+from tickerloom.analytics.trend import market_breadth
 from tickerloom.operators import marts
 from tickerloom.operators.staging import OHLCV, current_bars
 from tickerloom.quality.checks import check_return_bounds
 from tickerloom.reports import dashboard
+from tickerloom.streaming.signals import latest_signals
 
 THU, FRI, MON, TUE = DAYS = weekdays(date(2024, 1, 4), 4)
 PANEL = [
@@ -90,6 +92,19 @@ def test_a_frozen_price_of_any_size_ties_its_averages(spark, close):
     assert figures == [(float(close), float(close), 0)]
 
 
+def test_one_tick_decides_the_signal_and_the_bound_at_any_price(spark):
+    rising = staged(spark, raw_series("UP", weekdays(THU, 30), [10**12] * 29 + [f"{10**12}.0001"]))
+    stored = marts.volatility(marts.daily_returns(rising), marts.moving_averages(rising))
+    for result in (stored, marts.ticker_indicators(current_bars(rising)), latest_signals(rising)):
+        assert result.where("golden_cross_signal = 1").count() == 1
+    assert rows_of(market_breadth(current_bars(rising)), "above_average_count")[-2:] == [(0,), (1,)]
+
+    moves = {"HALF": 3 * 10**13, "MORE": f"{3 * 10**13}.0001"}
+    rows = [row for name in moves for row in raw_series(name, DAYS, [2 * 10**13, moves[name]])]
+    jumps = check_return_bounds(marts.daily_returns(staged(spark, rows)))
+    assert rows_of(jumps, "ticker") == [("MORE",)]
+
+
 def test_a_return_without_an_average_stays_with_signal_zero(panel):
     result = marts.volatility(panel["returns"], panel["averages"].limit(0))
     assert rows_of(result, "sma_30", "golden_cross_signal") == [(None, 0)] * len(PANEL)

@@ -3,14 +3,17 @@
 from datetime import date
 
 from tests.building import frame
-from tests.comparing import rows_of
-from tickerloom.quality.checks import EXPECTATIONS, all_passed, quality_report
+from tests.comparing import assert_same_rows, rows_of
+from tickerloom.quality.checks import EXPECTATIONS, all_passed, failing_rows, quality_report
+from tickerloom.quality.prices import quarantine_bad_bars
+from tickerloom.sources.folder import DataFolder
 
 COLUMNS = (
     "ticker string, sector string, trading_date date, open_price int, high_price int, "
-    "low_price int, close_price int, volume int, daily_return_pct double"
+    "low_price int, close_price int, volume int, daily_return_pct double, prev_close int"
 )
-SOUND = ("AAA", "Tech", date(2024, 1, 2), 1, 1, 1, 1, 0, -0.5)
+SOUND = ("AAA", "Tech", date(2024, 1, 2), 1, 1, 1, 1, 0, -0.5, 2)
+FAULTY = [SOUND, (*SOUND[:6], 49, 0, -0.51, 100), *[(None,) * len(SOUND)] * 3]
 
 
 def report_on(spark, rows):
@@ -23,8 +26,25 @@ def test_sound_models_pass_all_23_checks(spark):
 
 
 def test_every_check_counts_its_planted_faults(spark):
-    report = report_on(spark, [SOUND, (*SOUND[:-1], -0.51), *[(None,) * len(SOUND)] * 3])
+    report = report_on(spark, FAULTY)
     assert not all_passed(report)
     assert rows_of(report, "check_name", "failures") == (
         [("not_null", 3)] * 17 + [("return_bounds", 1)] + [("unique", 2)] * 5
     )
+
+
+def test_the_failing_rows_are_those_that_the_report_counts_and_long_tickers(spark):
+    rows = [*FAULTY, ("X" * 20, "Twenty", *SOUND[2:]), ("X" * 21, "More", *SOUND[2:])]
+    failures = failing_rows(dict.fromkeys(EXPECTATIONS, frame(spark, rows, COLUMNS)))
+    counted = rows_of(report_on(spark, rows).drop("passed"))
+    listed = rows_of(failures.groupBy("model", "check_name", "column_name").count())
+    assert listed == sorted([*counted, ("staged_bars", "max_length", "ticker", 1)])
+    assert '"close_price":49' in failures.where("check_name = 'return_bounds'").first().offender
+
+
+def test_every_raw_row_is_either_accepted_or_quarantined(spark, awkward_dir, tmp_path):
+    raw = DataFolder(spark, awkward_dir).read("raw_bars")
+    accepted, rejected = quarantine_bad_bars(raw, str(tmp_path))
+    assert_same_rows(accepted.union(rejected.drop("reason")), raw)
+    is_sound = "0 < low_px AND close_px BETWEEN low_px AND high_px AND volume >= 0 AND ticker <> ''"
+    assert accepted.where(is_sound).count() == accepted.count() > 0

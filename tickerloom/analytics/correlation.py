@@ -102,8 +102,7 @@ def correlation_groups(
         return {"node": keys[is_linked], "root": keys[root[is_linked]]}
 
     # Jumps are blanked instead of dropped, so that a ticker without returns still gets a row.
-    move = F.col("daily_return_pct")
-    ordinary = F.when(~is_jump(move), move)
+    ordinary = F.when(~is_jump(), F.col("daily_return_pct"))
     returns = close_to_close_returns(priced(bars)).withColumn("ordinary", ordinary)
     series = materialize(pack_series(returns, "ordinary", min_length=0))
     links = map_tiles(

@@ -5,12 +5,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.functions.prices import SESSIONS_PER_YEAR, simple_return
+from tickerloom.functions.prices import SESSIONS_PER_YEAR, is_greater_mean, simple_return
 from tickerloom.functions.windows import earlier_dates
 from tickerloom.operators.indicators import (
     FAST_SESSIONS,
     SLOW_SESSIONS,
     bar_number,
+    closes_in,
     following,
     previous,
     priced,
@@ -67,7 +68,7 @@ def signal_performance(bars: DataFrame) -> DataFrame:
 
 def market_breadth(bars: DataFrame) -> DataFrame:
     """Per date: advancers, decliners, their running difference, and tickers in an uptrend."""
-    is_above_average = F.col("close_price").cast("double") > F.col("sma_30")
+    is_above_average = is_greater_mean((F.col("close_price"), F.lit(1)), closes_in(SLOW_SESSIONS))
     net_advances = F.col("advancing_count") - F.col("declining_count")
     earlier_net = F.coalesce(F.sum(net_advances).over(earlier_dates()), F.lit(0))
     return (

@@ -4,6 +4,8 @@ Prices and their differences are exact decimals. Ratios are doubles, and an unde
 null instead of an error.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -39,8 +41,7 @@ def in_ticks(price: Column) -> Column:
 def mean_price(total: Column, count: Column) -> Column:
     """The double nearest to an exact decimal ``total`` over ``count``; null for no prices.
 
-    Equal means give equal doubles. Different means of up to 30 prices below a billion give
-    different ones, so they compare exactly as their true values do.
+    This is for showing a mean. Means are compared by :func:`is_greater_mean`.
     """
     ticks = in_ticks(total)
     quick = F.try_divide(ticks, count * TICKS_PER_UNIT)
@@ -53,9 +54,15 @@ def price_to_average(close: Column, sma: Column) -> Column:
     return F.when(sma > 0, close.cast("double") / sma)
 
 
-def golden_cross_signal(fast: Column, slow: Column) -> Column:
-    """1 for as long as the fast average lies above the slow one. Ties and nulls give 0."""
-    return F.when(fast > slow, 1).otherwise(0)
+def is_greater_mean(one: tuple[Column, Column], other: tuple[Column, Column]) -> Column:
+    """Compare two means, each a decimal total and a count, without rounding either."""
+    (total, count), (other_total, other_count) = one, other
+    return total * other_count > other_total * count
+
+
+def golden_cross_signal(fast: tuple[Column, Column], slow: tuple[Column, Column]) -> Column:
+    """1 for as long as the fast mean lies above the slow one. Ties and nulls give 0."""
+    return F.when(is_greater_mean(fast, slow), 1).otherwise(0)
 
 
 def annualized(deviation: Column, periods: int = SESSIONS_PER_YEAR) -> Column:
@@ -63,9 +70,14 @@ def annualized(deviation: Column, periods: int = SESSIONS_PER_YEAR) -> Column:
     return deviation * periods**0.5
 
 
-def is_jump(daily_return: Column, limit: float = RETURN_LIMIT) -> Column:
-    """Whether a return lies strictly beyond ``limit`` in either direction."""
-    return F.abs(daily_return) > limit
+def is_jump(
+    close: Column | str = "close_price",
+    prev: Column | str = "prev_close",
+    limit: float = RETURN_LIMIT,
+) -> Column:
+    """Whether a return lies strictly beyond ``limit`` either way, exactly; null if it has none."""
+    close, prev = (F.col(price) if isinstance(price, str) else price for price in (close, prev))
+    return F.when(prev != 0, F.abs(price_change(close, prev)) > F.abs(prev) * Decimal(str(limit)))
 
 
 def for_ranking(value: Column | str) -> Column:

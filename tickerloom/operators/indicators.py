@@ -47,22 +47,28 @@ def close_to_close_returns(bars: DataFrame) -> DataFrame:
     )
 
 
-def simple_moving_average(
+def close_totals(
     bars: DataFrame, windows: Sequence[int] = (FAST_SESSIONS, SLOW_SESSIONS)
 ) -> DataFrame:
-    """Add ``sma_<n>``: the mean non-null close of the last n bars, or of fewer at the start."""
-    averages = [
-        prices.mean_price(F.col(f"close_total_{n}"), F.col(f"close_count_{n}")).alias(f"sma_{n}")
-        for n in windows
-    ]
-    sums = rolling_sums(bars, "close", F.col("close_price"), windows)
-    return sums.select(*bars.columns, *averages)
+    """Add the columns of :func:`closes_in` for each frame."""
+    return rolling_sums(bars, "close", F.col("close_price"), windows)
+
+
+def closes_in(sessions: int) -> tuple[Column, Column]:
+    """The exact total and the count of the non-null closes of the last bars."""
+    return F.col(f"close_total_{sessions}"), F.col(f"close_count_{sessions}")
+
+
+def simple_moving_average(
+    totals: DataFrame, windows: Sequence[int] = (FAST_SESSIONS, SLOW_SESSIONS)
+) -> DataFrame:
+    """Add ``sma_<n>`` to :func:`close_totals`: the mean close of n bars, or fewer at the start."""
+    return totals.withColumns({f"sma_{n}": prices.mean_price(*closes_in(n)) for n in windows})
 
 
-def trend_signal(averages: DataFrame) -> DataFrame:
-    """Add ``golden_cross_signal`` to rows that have both moving averages."""
-    signal = prices.golden_cross_signal(F.col("sma_7"), F.col("sma_30"))
-    return averages.withColumn("golden_cross_signal", signal)
+def trend_signal() -> Column:
+    """The ``golden_cross_signal`` of rows that have :func:`close_totals`."""
+    return prices.golden_cross_signal(closes_in(FAST_SESSIONS), closes_in(SLOW_SESSIONS))
 
 
 def rolling_volatility(
@@ -96,7 +102,7 @@ def ordinary_returns(bars: DataFrame) -> DataFrame:
     """Returns between priced bars, without the jumps that bad ticks and splits cause."""
     return (
         close_to_close_returns(priced(bars))
-        .where(~prices.is_jump(F.col("daily_return_pct")))
+        .where(~prices.is_jump())
         .select("ticker", "trading_date", "daily_return_pct")
     )
 

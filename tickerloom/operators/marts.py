@@ -39,8 +39,10 @@ def attach_moving_averages(returns: DataFrame, averages: DataFrame) -> DataFrame
 
 def volatility(returns: DataFrame, averages: DataFrame) -> DataFrame:
     """Annualized 30- and 7-session volatility and the trend signal, for each row of returns."""
-    rolling = indicators.rolling_volatility(returns)
-    signals = indicators.trend_signal(attach_moving_averages(rolling, averages))
+    rolling = indicators.close_totals(indicators.rolling_volatility(returns))
+    # The stored averages are rounded, so the signal compares the totals that they were made from.
+    signal = F.when(F.isnotnull("sma_30"), indicators.trend_signal()).otherwise(0)
+    signals = attach_moving_averages(rolling, averages).withColumn("golden_cross_signal", signal)
     return signals.select(*schemas.VOLATILITY.names)
 
 
@@ -60,7 +62,8 @@ def ticker_indicators(bars: DataFrame) -> DataFrame:
     This is for answering a question straight from the bars. Spark drops what is not selected.
     """
     returns = indicators.close_to_close_returns(bars)
-    return indicators.trend_signal(indicators.rolling_volatility(_with_averages(returns)))
+    rolling = indicators.rolling_volatility(_with_averages(returns))
+    return rolling.withColumn("golden_cross_signal", indicators.trend_signal())
 
 
 def as_marts(by_ticker: DataFrame, sectors: DataFrame) -> dict[str, DataFrame]:
@@ -82,4 +85,4 @@ def _with_averages(bars: DataFrame) -> DataFrame:
         f"price_to_{sma}": price_to_average(F.col("close_price"), F.col(sma))
         for sma in ("sma_7", "sma_30")
     }
-    return indicators.simple_moving_average(bars).withColumns(ratios)
+    return indicators.simple_moving_average(indicators.close_totals(bars)).withColumns(ratios)

@@ -13,6 +13,9 @@ from tickerloom.operators.sectors import SECTOR_KEY
 from tickerloom.operators.staging import OHLCV
 from tickerloom.schemas import BAR_KEY
 
+# The longest symbol that downstream systems take. Longer ones are reported, but still loaded.
+MAX_TICKER_LENGTH = 20
+
 
 @dataclass(frozen=True)
 class Expectations:
@@ -52,7 +55,7 @@ def check_unique_key(df: DataFrame, key: Sequence[str] = BAR_KEY) -> DataFrame:
 
 def check_return_bounds(returns: DataFrame, limit: float = RETURN_LIMIT) -> DataFrame:
     """The bars that moved by more than ``limit``. A move of exactly the limit passes."""
-    jumps = returns.where(is_jump(F.col("daily_return_pct"), limit))
+    jumps = returns.where(is_jump(limit=limit))
     return jumps.select(*BAR_KEY, "close_price", "prev_close", "daily_return_pct")
 
 
@@ -67,6 +70,33 @@ def quality_report(
     return reduce(DataFrame.unionByName, counts).withColumn("passed", F.col("failures") == 0)
 
 
+def failing_rows(
+    models: Mapping[str, DataFrame], expectations: Mapping[str, Expectations] = EXPECTATIONS
+) -> DataFrame:
+    """What the report counts: one row per failure, with the offending row or key as JSON.
+
+    Staged tickers of over :data:`MAX_TICKER_LENGTH` characters are listed too, once each.
+    """
+    found = []
+
+    def note(model: str, check: str, column: str, rows: DataFrame) -> None:
+        offender = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+        labelled = rows.select(*map(F.lit, (model, check, column)), offender)
+        found.append(labelled.toDF("model", "check_name", "column_name", "offender"))
+
+    for name, expected in expectations.items():
+        rows = models[name]
+        repeated = rows.groupBy(*expected.key).count().where(F.col("count") > 1)
+        note(name, "unique", ",".join(expected.key), repeated)
+        for column in [*expected.key, *expected.required]:
+            note(name, "not_null", column, rows.where(F.isnull(column)))
+        for column in expected.bounded_returns:
+            note(name, "return_bounds", column, check_return_bounds(rows))
+    too_long = models["staged_bars"].where(F.length("ticker") > MAX_TICKER_LENGTH)
+    note("staged_bars", "max_length", "ticker", too_long.groupBy("ticker").count())
+    return reduce(DataFrame.unionByName, found)
+
+
 def all_passed(report: DataFrame) -> bool:
     return report.where(~F.col("passed")).isEmpty()
 
@@ -76,7 +106,7 @@ def _count_failures(rows: DataFrame, expected: Expectations) -> DataFrame:
         ("unique", ",".join(expected.key)): (F.count("*") > 1).cast("bigint"),
         **{("not_null", c): F.when(F.isnull(c), F.count("*")) for c in expected.key},
         **{("not_null", c): F.count_if(F.isnull(c)) for c in expected.required},
-        **{("return_bounds", c): F.count_if(is_jump(F.col(c))) for c in expected.bounded_returns},
+        **{("return_bounds", c): F.count_if(is_jump()) for c in expected.bounded_returns},
     }
     per_key = rows.groupBy(*expected.key).agg(
         *[count.alias(f"check_{i}") for i, count in enumerate(failures_per_key.values())]

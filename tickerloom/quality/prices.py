@@ -57,20 +57,20 @@ def classify_price_jumps(bars: DataFrame) -> DataFrame:
         }
     )
 
-    def jumps_back(other_move: Column) -> Column:
-        return is_jump(other_move) & (other_move * move < 0)
+    def jumps_back(to: Column, start: Column) -> Column:
+        return is_jump(to, start) & (simple_return(to, start) * move < 0)
 
     is_bad_tick = (
         (F.least(close, prev) <= 0)
-        | jumps_back(simple_return(prev, F.col("second_prev_close")))
-        | jumps_back(simple_return(F.col("next_close"), close))
+        | jumps_back(prev, F.col("second_prev_close"))
+        | jumps_back(F.col("next_close"), close)
     )
-    adjusted_move = simple_return(F.col("adjusted_close_price"), F.col("prev_adjusted"))
-    cause = F.when(is_bad_tick, "bad_tick").when(~is_jump(adjusted_move), "split")
-    return neighbours.where(is_jump(move)).select(
+    adjusted = F.col("adjusted_close_price"), F.col("prev_adjusted")
+    cause = F.when(is_bad_tick, "bad_tick").when(~is_jump(*adjusted), "split")
+    return neighbours.where(is_jump()).select(
         *BAR_KEY,
         move,
-        adjusted_move.alias("adjusted_return"),
+        simple_return(*adjusted).alias("adjusted_return"),
         cause.otherwise("unexplained").alias("cause"),
     )
 
