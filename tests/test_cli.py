@@ -29,7 +29,9 @@ def run(spark, warehouse, tmp_path):
     return run_line
 
 
-def test_the_daily_job_starts_a_warehouse_that_reports_and_exports(spark, run, tmp_path, capsys):
+def test_the_daily_job_starts_a_warehouse_that_reports_and_exports(
+    spark, warehouse, run, tmp_path, capsys
+):
     assert run("seed ~/sectors.csv") == 0
     inputs = "--quotes ~/quotes.parquet --ticker-list ~/lists.parquet all"
     assert run(f"daily {inputs} --run-date 2024-06-15") == 0
@@ -54,19 +56,33 @@ def test_the_daily_job_starts_a_warehouse_that_reports_and_exports(spark, run, t
         assert shown in capsys.readouterr().out
 
     assert run("export ~/extracts") == 0
-    for extract in (tmp_path / "extracts").iterdir():
-        keys = [row[:2] for row in spark.read.parquet(str(extract)).collect()]
-        assert len(keys) == 20 and keys == sorted(keys)
+    for mart, columns in {
+        "daily_returns": "ticker close_price daily_return_pct daily_log_return",
+        "moving_averages": "ticker close_price sma_7 sma_30 price_to_sma_30",
+        "volatility": (
+            "ticker annualized_volatility_30d annualized_volatility_7d golden_cross_signal"
+        ),
+        "sector_performance": (
+            "sector avg_daily_return_pct breadth_pct ticker_count best_return_pct worst_return_pct"
+        ),
+    }.items():
+        key, *figures = columns.split()
+        extract = spark.read.parquet(str(tmp_path / "extracts" / mart))
+        assert extract.columns == [key, "trading_date", *figures]
+        stored = sorted(warehouse.read(mart).select(*extract.columns).collect())
+        assert len(stored) == 20 and extract.collect() == stored
 
 
-def test_the_check_status_follows_the_data(run, capsys):
+def test_the_check_status_follows_the_data(spark, run, tmp_path, capsys):
     assert run("import ~/old.parquet") == 0
     inputs = "--quotes ~/quotes.parquet --tickers A BB"
     assert run(f"land {inputs} --landing ~/landing --end 2024-06-08") == 0
     assert capsys.readouterr().out.strip().endswith("landing/snapshot_date=2024-06-07")
     assert run("append --landing ~/landing") == 0
     assert run("build --sectors ~/sectors.csv") == 0
-    assert run("check") == cli.CHECKS_FAILED
+    assert run("check --failures ~/failures") == cli.CHECKS_FAILED
+    failures = spark.read.parquet(str(tmp_path / "failures"))
+    assert rows_of(failures, "model", "check_name") == [("staged_bars", "unique")] * 2
     assert run("compact") == 0
     assert run("upsert --landing ~/landing") == 0
     assert run(f"backfill {inputs} --run-date 2024-06-15") == 0
@@ -74,6 +90,8 @@ def test_the_check_status_follows_the_data(run, capsys):
     assert run("refresh --select daily_returns") == 0
     assert run("drift daily_returns") == 0
     assert run("stream snapshots ~/landing") == 0
+    assert run("settle") == 0
+    assert not [*tmp_path.rglob("batch_no=*")]
     assert run("check") == 0
 
 

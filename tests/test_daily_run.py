@@ -9,7 +9,7 @@ from tests.building import quote_row, write_parquet
 from tests.comparing import rows_of
 from tests.warehouses import DAYS, assert_marts_equal_a_rebuild, build_small_warehouse, closes
 from tickerloom import schemas
-from tickerloom.plans import daily
+from tickerloom.plans import daily, ingest
 from tickerloom.plans.build import ModelsFailedError
 from tickerloom.plans.marts import Mart
 
@@ -67,3 +67,22 @@ def test_the_next_day_makes_up_for_a_run_that_was_never_finished(warehouse, run,
         run(RUN_DATE)
     run(RUN_DATE + timedelta(days=1))
     assert_marts_equal_a_rebuild(warehouse)
+
+
+def test_a_restart_for_other_tickers_reloads_and_scans_the_feed_once(warehouse, run, monkeypatch):
+    fail_refreshes(monkeypatch, "daily_returns", times=3)
+    with pytest.raises(ModelsFailedError):
+        run(RUN_DATE)
+    scans, scan_quotes = warehouse.spark.sparkContext.accumulator(0), ingest.scan_quotes
+
+    def counted(*args):
+        def count(batches):
+            scans.add(1)
+            return batches
+
+        return scan_quotes(*args).mapInArrow(count, schemas.QUOTE_FEED)
+
+    monkeypatch.setattr(ingest, "scan_quotes", counted)
+    daily.daily_run(*run.args[:2], ["AAA", "GONE"], RUN_DATE, **run.keywords)
+    assert rows_of(warehouse.read("missing_tickers"), "ticker") == [("GONE",)]
+    assert scans.value == 1

@@ -1,9 +1,13 @@
 """Reading quotes and the sector file, landing snapshots, and loading the raw table."""
 
+import bz2
+import gzip
 from datetime import date, datetime, timedelta
 from math import nan
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests.building import frame, landed_row, price, quote_row, raw_row, write_parquet
@@ -12,13 +16,24 @@ from tickerloom import schemas
 from tickerloom.functions.dates import utc_now
 from tickerloom.operators import feed
 from tickerloom.plans import ingest, sector_map
-from tickerloom.sources.landing import read_snapshots
-from tickerloom.sources.quotes import scan_quotes
+from tickerloom.sources.landing import MISSING_FOLDER, read_snapshots
+from tickerloom.sources.quotes import UnreadableQuotesError, scan_quotes, union_feeds
 from tickerloom.sources.sector_file import HEADER, read_sector_lines
 from tickerloom.sources.warehouse import MissingColumnsError
 
 MON, TUE, WED = (date(2024, 6, day) for day in (3, 4, 5))
 CSV_HEADER = ",".join(schemas.QUOTE_FEED.names)
+VENDOR_QUOTE = dict(zip(feed.VENDOR_TITLES, [MON, 2.0, 4.0, 1.0, 3.0, 1.5, 7]))
+
+
+def deliver(path: Path, row: dict) -> None:
+    """Write one row as Parquet or CSV, compressed if the name says so."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    if "csv" not in path.name.lower():
+        pq.write_table(pa.Table.from_pylist([row]), path)
+        return
+    text = f"{','.join(row)}\r\n{','.join(map(str, row.values()))}\r\n".encode()
+    path.write_bytes({".gz": gzip.compress, ".bz2": bz2.compress}.get(path.suffix, bytes)(text))
 
 
 @pytest.fixture
@@ -34,11 +49,62 @@ def test_csv_and_parquet_files_are_one_feed(spark, quote_file):
     assert rows_of(quotes, "ticker", "open_px", "close_px") == [(" B ", None, 3.5), ("AAA", 1, 1)]
 
 
-def test_a_csv_file_with_other_columns_fails_the_scan(spark, tmp_path):
-    swapped = CSV_HEADER.replace("high_px,low_px", "low_px,high_px")
-    (tmp_path / "swapped.csv").write_text(f"{swapped}\nAAA,2024-06-03,1,1,2,1,1,7\n")
-    with pytest.raises(Exception, match="swapped.csv"):
-        scan_quotes(spark, str(tmp_path), ["AAA"], MON, TUE).collect()
+def test_every_kind_of_delivery_is_loaded(warehouse, tmp_path):
+    prices = {title: value for title, value in VENDOR_QUOTE.items() if title != "Date"}
+    in_feed_names = dict(zip(feed.VENDOR_TITLES.values(), VENDOR_QUOTE.values()))
+    for name, row in {
+        "upper.CSV": {"ticker": "A", **in_feed_names},
+        "packed.csv.bz2": {"ticker": "B", **in_feed_names},
+        "reordered [1].csv.gz": {**dict(reversed(VENDOR_QUOTE.items())), "Note": 1, "Ticker": "C"},
+        "vendor.parquet": {"ticker": "D", **VENDOR_QUOTE},
+        "wide": {"Date": MON, "e": prices, "F.X": prices},
+        "^G.B.parquet": VENDOR_QUOTE,
+        "ticker=h %2F+/part-0.csv": VENDOR_QUOTE,
+    }.items():
+        deliver(tmp_path / "in" / name, row)
+    tickers = ["A", "B", "C", "D", "E", "F.X", "^G.B", "h /+"]
+    assert ingest.reload_raw_bars(warehouse, str(tmp_path / "in"), tickers, WED).isEmpty()
+    stored = rows_of(warehouse.read("raw_bars"), *schemas.TYPED_BARS.names)
+    assert stored == [(ticker, *VENDOR_QUOTE.values()) for ticker in tickers]
+
+
+@pytest.mark.parametrize(
+    ("name", "row"),
+    [
+        ("notes.csv", {"dear": "customer"}),
+        ("no_close.parquet", {"ticker": "OLD", "quote_ts": MON, "open_px": 1.0}),
+        ("whose.parquet", VENDOR_QUOTE),
+        ("2024-06-03.csv", VENDOR_QUOTE),
+        ("half_wide.parquet", {"Date": MON, "old": {"Open": 1.0}}),
+        ("cut_off.csv", None),
+    ],
+)
+def test_any_other_file_fails_the_load_and_erases_nothing(spark, warehouse, quote_file, name, row):
+    ingest.import_raw_bars(warehouse, frame(spark, [raw_row("OLD", MON, 1)], schemas.RAW_BARS))
+    path = Path(quote_file).with_name(name)
+    deliver(path, row) if row else path.touch()
+    with pytest.raises(UnreadableQuotesError, match=name):
+        ingest.reload_raw_bars(warehouse, str(path.parent), ["AAA", "OLD"], WED)
+    assert rows_of(warehouse.read("raw_bars"), "ticker") == [("OLD",)]
+
+
+def test_a_thousand_ticker_files_are_one_scan(spark, tmp_path, capsys):
+    for number in range(1000):
+        deliver(tmp_path / f"T{number}.parquet", VENDOR_QUOTE)
+    quotes = union_feeds(spark, str(tmp_path))
+    quotes.explain()
+    assert capsys.readouterr().out.count("FileScan") == 1
+    assert {row.ticker for row in quotes.collect()} == {f"T{number}" for number in range(1000)}
+
+
+def test_every_missing_ticker_is_reported(spark, tmp_path, warehouse, quote_file, caplog):
+    gone = [f"GONE{number:03}" for number in range(120)]
+    ingest.land_quotes(spark, quote_file, str(tmp_path / "landing"), ["AAA", *gone], MON, WED)
+    ingest.backfill_raw_bars(warehouse, quote_file, ["AAA", *gone], WED)
+    landed = spark.read.parquet(str(tmp_path / "landing" / MISSING_FOLDER))
+    for report in (landed, warehouse.read("missing_tickers")):
+        assert rows_of(report, "ticker", "reason") == [(ticker, "absent") for ticker in gone]
+    assert "120 requested tickers have no data" in caplog.text
 
 
 def test_the_default_range_is_the_year_before_today(spark, tmp_path):
@@ -74,8 +140,6 @@ def test_a_wide_download_reports_absent_tickers_and_fails_without_any(spark):
     assert (rows_of(quotes, "ticker", "close_px"), absent) == ([("AA.B", 1)], ["GONE"])
     with pytest.raises(feed.NoQuotesError):
         feed.unpivot_quotes(wide, ["GONE"])
-    with pytest.raises(feed.NoQuotesError):
-        feed.union_feeds({})
 
 
 def test_landing_again_replaces_only_that_snapshot(spark, tmp_path, quote_file, caplog):
@@ -88,7 +152,7 @@ def test_landing_again_replaces_only_that_snapshot(spark, tmp_path, quote_file,
     landed = read_snapshots(spark, root)
     assert rows_of(landed, "snapshot_date", "bar_date") == [(MON, MON), (TUE, MON), (TUE, TUE)]
     assert rows_of(missing) == [("GONE", "absent", 0), ("IDLE", "no_close", 1)]
-    assert "GONE, IDLE" in caplog.text
+    assert "2 requested tickers have no data" in caplog.text
 
 
 def test_nothing_changes_when_no_ticker_has_data(spark, tmp_path, warehouse, quote_file):

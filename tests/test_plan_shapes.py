@@ -5,10 +5,15 @@ from datetime import date
 
 import pytest
 
-from tests.warehouses import build_small_warehouse
+from tests.building import frame, raw_row
+from tests.warehouses import DAYS, build_small_warehouse
 from tickerloom.cli import folder_queries
+from tickerloom.functions.dates import stamped
 from tickerloom.operators.incremental import with_context
+from tickerloom.plans.progress import find_changes, read_progress
 from tickerloom.reports.dashboard import latest_snapshot, price_vs_averages
+from tickerloom.schemas import QUOTE_FIELDS, RAW_BARS
+from tickerloom.sources.quotes import scan_quotes
 
 QUERIES = folder_queries()
 
@@ -88,7 +93,9 @@ def test_top_movers_are_cut_down_before_their_shuffle(spark, market_dir, plan_of
     assert re.search(r"WindowGroupLimit .* 5, Partial", plan)
 
 
-def test_a_hot_ticker_is_split_when_old_rows_are_fetched_as_context(spark, configure, plan_of):
+@pytest.fixture
+def hot_rows(spark, configure):
+    """Rows of which a third have one ticker, in a session that calls so few of them skewed."""
     configure(
         {
             "spark.sql.shuffle.partitions": "32",
@@ -96,12 +103,36 @@ def test_a_hot_ticker_is_split_when_old_rows_are_fetched_as_context(spark, confi
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         }
     )
-    rows = spark.range(60_000, numPartitions=8).selectExpr(
+    return spark.range(60_000, numPartitions=8).selectExpr(
         "if(id % 3 = 0, 'HOT', string(id % 997)) AS ticker",
         "date_add(DATE '2024-01-01', int(id % 301)) AS trading_date",
         "rand(1) AS close_price",
     )
-    recent = with_context(rows, date(2024, 10, 1), context=30)
+
+
+def test_a_hot_ticker_is_split_when_the_feed_meets_a_long_list(spark, hot_rows, plan_of, tmp_path):
+    prices = [f"close_price AS {name}" for name in QUOTE_FIELDS]
+    path = str(tmp_path / "quotes")
+    hot_rows.selectExpr("ticker", "trading_date AS quote_ts", *prices).write.parquet(path)
+    wanted = spark.range(900).selectExpr("if(id < 2, 'HOT', string(id)) AS ticker")
+    quotes = scan_quotes(spark, path, wanted, end=date(2024, 12, 1))
+    quotes.toArrow()
+    assert "SortMergeJoin(skew=true)" in plan_of(quotes)
+
+
+def test_finding_changes_opens_only_the_newest_files(spark, warehouse):
+    build_small_warehouse(warehouse)
+    late = frame(spark, [raw_row("AAA", DAYS[5], 99)], RAW_BARS)
+    warehouse.table("raw_bars").append(stamped(late))
+    staged = warehouse.read("staged_bars")
+    changes = find_changes([staged], read_progress(warehouse, "daily_returns"))
+    assert [row[:2] for row in changes.collect()] == [("AAA", DAYS[5])]
+    scan = changes._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numFiles").value() == 1 < len(staged.inputFiles())
+
+
+def test_a_hot_ticker_is_split_when_old_rows_are_fetched_as_context(hot_rows, plan_of):
+    recent = with_context(hot_rows, date(2024, 10, 1), context=30)
     recent.toArrow()
     assert "SortMergeJoin(skew=true)" in plan_of(recent)
 

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from tests.building import frame, raw_row, raw_series
 from tests.comparing import rows_of
-from tests.warehouses import DAYS, assert_marts_equal_a_rebuild, build_small_warehouse, closes
+from tests.warehouses import (
+    DAYS,
+    assert_marts_equal_a_rebuild,
+    build_small_warehouse,
+    closes,
+    stored_rows,
+)
 from tickerloom import schemas
 from tickerloom.functions.dates import moment, stamped, utc_now
 from tickerloom.plans import marts
@@ -56,6 +62,19 @@ def test_a_correction_rewrites_only_the_rows_whose_frames_hold_it(built):
     assert {d for _, d in old_rows_rewritten(built, "sector_performance", started)} == {*DAYS[5:7]}
 
 
+def test_a_refresh_writes_what_changed_and_settling_changes_nothing(built):
+    before = stored_rows(built)
+    refresh_marts(built, ["daily_returns", "moving_averages", "volatility"])
+    assert stored_rows(built) == before
+    load(built, [raw_row("AAA", DAYS[5], 99)])
+    refresh_marts(built, ["daily_returns", "moving_averages", "volatility"])
+    assert (stored_rows(built) - before).total() == 1 + 2 + 30 + 59
+    for mart in marts.MARTS.values():
+        mart.settle(built)
+    refresh_marts(built)
+    assert_marts_equal_a_rebuild(built)
+
+
 def test_rows_without_a_stamp_or_with_a_future_one_hide_nothing(spark, built):
     odd_stamps = [
         raw_row("BBB", DAYS[20], 80, loaded_at=None),
@@ -100,7 +119,7 @@ def test_an_emptied_mart_and_a_new_sector_map_lead_to_full_builds(spark, built):
 
 
 def test_a_failed_mart_stops_only_its_dependents_and_is_caught_up_later(built, monkeypatch):
-    merge = marts.merge_recent_and_late
+    merge = marts.merge_upsert
 
     def fail_for_averages(rows, target, *args, **options):
         if target.name.endswith("moving_averages"):
@@ -109,7 +128,7 @@ def test_a_failed_mart_stops_only_its_dependents_and_is_caught_up_later(built, m
 
     load(built, [raw_row("AAA", DAYS[5], 99)])
     with monkeypatch.context() as patch, pytest.raises(ModelsFailedError) as failure:
-        patch.setattr(marts, "merge_recent_and_late", fail_for_averages)
+        patch.setattr(marts, "merge_upsert", fail_for_averages)
         refresh_marts(built)
     assert list(failure.value.failed) == ["moving_averages"]
     assert failure.value.skipped == ["volatility"]
@@ -127,11 +146,12 @@ def test_a_build_publishes_separate_namespaces_and_a_view(spark, built):
         for table in spark.catalog.listTables(database.name)
         if not table.isTemporary
     }
+    tables = [("raw", "raw_bars"), ("reference", "ticker_sectors")]
+    tables += [("mart", name) for name in marts.MARTS]
     assert published == {
-        ("raw", "raw_bars", "EXTERNAL"),
-        ("reference", "ticker_sectors", "EXTERNAL"),
         ("cleaned", "staged_bars", "VIEW"),
-        *[("mart", name, "EXTERNAL") for name in marts.MARTS],
+        *[(layer, name, "VIEW") for layer, name in tables],
+        *[(layer, f"{name}_settled", "EXTERNAL") for layer, name in tables],
     }
     with pytest.raises(ValueError, match="daily_retruns"):
         build_models(built, ["daily_retruns"])

@@ -3,14 +3,16 @@
 import os
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import awkward_market
 from tests.building import frame, landed_row, price, write_parquet
 from tests.comparing import assert_same_rows, rows_of, run_sql
-from tests.warehouses import DAYS, assert_marts_equal_a_rebuild, build_small_warehouse
+from tests.warehouses import DAYS, assert_marts_equal_a_rebuild, build_small_warehouse, stored_rows
 from tickerloom import schemas
+from tickerloom.operators.feed import VENDOR_TITLES
 from tickerloom.sources.folder import DataFolder
 from tickerloom.sources.landing import land_snapshot
 from tickerloom.sources.tables import Table
@@ -30,14 +32,17 @@ JOBS = {
 
 def stop_after_first_write(monkeypatch, job) -> None:
     """Run ``job`` and kill it once a table has changed but the batch is not yet checkpointed."""
-    write = Table._write
 
-    def write_then_die(*args, **options):
-        write(*args, **options)
-        raise OSError("lost the cluster")
+    def dying(write):
+        def write_then_die(*args, **options):
+            write(*args, **options)
+            raise OSError("lost the cluster")
+
+        return write_then_die
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost the"):
-        patch.setattr(Table, "_write", write_then_die)
+        for name in ("_write", "add_batch"):
+            patch.setattr(Table, name, dying(getattr(Table, name)))
         job()
 
 
@@ -67,6 +72,34 @@ def test_shuffled_arrivals_with_stops_match_the_sql(
     assert_same_rows(job().read().select(*expected.column_names), expected)
 
 
+@pytest.mark.parametrize(
+    "query",
+    [queries.stream_weekly_bars, queries.stream_return_alerts, queries.stream_sector_turnover],
+    ids=lambda query: query.__name__,
+)
+def test_one_more_load_day_writes_about_what_arrived(spark, warehouse, tmp_path, market_dir, query):
+    extra = [DataFolder(spark, market_dir).sectors()] * (query is queries.stream_sector_turnover)
+    last_day = "(SELECT max(loaded_at::DATE) FROM raw_bars)"
+    (tmp_path / "in").mkdir()
+    for number, test in enumerate(["IS DISTINCT FROM", "="]):
+        before = stored_rows(warehouse)
+        arrived = run_sql(f"FROM raw_bars WHERE loaded_at::DATE {test} {last_day}", market_dir)
+        pq.write_table(arrived, tmp_path / "in" / f"{number}.parquet")
+        table = JOBS[query](warehouse, Arrivals(str(tmp_path / "in")), *extra)
+    expected = run_sql(sql_for(query), market_dir)
+    assert_same_rows(table.read().select(*expected.column_names), expected)
+    assert 0 < (stored_rows(warehouse) - before).total() <= 3 * arrived.num_rows
+
+
+def test_the_quote_stream_takes_the_same_files_as_a_load(spark, warehouse, tmp_path):
+    (tmp_path / "in box").mkdir()
+    for name in ("AAA.CSV", "BBB.csv"):
+        text = f"{','.join(VENDOR_TITLES)}\n2024-06-03,1,1,1,2,1,7\n"
+        (tmp_path / "in box" / name).write_text(text)
+        raw = ingest.ingest_quotes(warehouse, Arrivals(str(tmp_path / "in box")))
+    assert rows_of(raw.read(), "ticker", "close_px") == [("AAA", price(2)), ("BBB", price(2))]
+
+
 def test_a_snapshot_that_is_landed_again_after_a_stop_does_not_block_the_stream(
     spark, warehouse, tmp_path, monkeypatch
 ):

@@ -7,25 +7,22 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import frame
+from tests.building import frame, raw_row
 from tests.comparing import rows_of
-from tickerloom.functions.dates import between_dates
-from tickerloom.schemas import DATE, INT, TEXT, schema
+from tickerloom.schemas import DATE, INT, RAW_BARS, TEXT, schema
 from tickerloom.sources import scratch
 from tickerloom.sources.changes import (
     DuplicateKeyError,
     materialize_table,
     merge_newer,
-    merge_recent_and_late,
     merge_upsert,
     replace_date_range,
 )
-from tickerloom.sources.tables import Table
+from tickerloom.sources.tables import DELETE, Table
 from tickerloom.sources.warehouse import ScratchWarehouse, TableSpec, Warehouse
 
 COLUMNS = schema(key=TEXT, day=DATE, value=INT)
-NUMBERS = TableSpec("numbers", "raw", COLUMNS, "day")
-KEYS = ["key", "day"]
+NUMBERS = TableSpec("numbers", "raw", COLUMNS, "day", key=["key", "day"])
 JAN, FEB, MAR, APR = (date(2024, month, 15) for month in (1, 2, 3, 4))
 STORED = [
     (None, FEB, 0),
@@ -48,9 +45,12 @@ def content(table) -> list[tuple]:
     return rows_of(table.read(), *COLUMNS.names)
 
 
+def folder_of(table, suffix: str = "") -> Path:
+    return Path(table.path.removeprefix("file:") + suffix)
+
+
 def files_of(table, day: date) -> set[str]:
-    month = between_dates(table.read(), day.replace(day=1), day.replace(day=28), "day")
-    return {row[0] for row in month.select(F.input_file_name()).collect()}
+    return {path.name for path in folder_of(table).glob(f"month_key={day:%Y%m}/*.parquet")}
 
 
 def test_a_range_is_cleared_for_all_keys_but_not_its_end_or_null_dates(spark, table):
@@ -69,28 +69,36 @@ def test_a_full_write_removes_the_months_that_it_lacks(spark, table):
 
 
 def test_a_merge_replaces_by_key_inserts_the_rest_and_deletes_nothing(spark, table):
-    untouched = files_of(table, MAR)
-    merge_upsert(frame(spark, [(None, FEB, 7), ("c", FEB, None)], COLUMNS), table, KEYS)
+    untouched = files_of(table, FEB)
+    merge_upsert(frame(spark, [(None, FEB, 7), ("c", FEB, None)], COLUMNS), table)
     assert content(table) == [(None, FEB, 7), *STORED[1:], ("c", FEB, None)]
-    assert files_of(table, MAR) == untouched
+    assert untouched and files_of(table, FEB) == untouched
+    assert rows_of(spark.table(table.name), *COLUMNS.names) == content(table)
 
 
-def test_a_merge_deletes_only_from_the_date_on_which_it_is_complete(spark, table):
-    batch = frame(spark, [("a", JAN, 8), ("c", APR, 9)], COLUMNS)
-    merge_recent_and_late(batch, table, KEYS, cutoff=FEB)
-    assert content(table) == [*STORED[:2], ("a", JAN, 8), *STORED[3:], ("c", APR, 9)]
-    merge_recent_and_late(batch, table, KEYS, cutoff=FEB, complete_from=FEB)
-    assert content(table) == [("a", None, 1), ("a", JAN, 8), ("c", APR, 9)]
+def test_merges_and_appends_take_effect_in_order_and_survive_settling(spark, warehouse, table):
+    for value in (7, 8):
+        merge_upsert(frame(spark, [("a", JAN, value), ("a", None, value)], COLUMNS), table)
+        table.append(frame(spark, [("a", JAN, -value)], COLUMNS))
+    table.add_batch(frame(spark, [("b", APR, None)], COLUMNS), F.lit(DELETE))
+    expected = [STORED[0], ("a", None, 8), ("a", JAN, -8), ("a", JAN, 8), *STORED[3:5]]
+    reopened = Warehouse(spark, warehouse.root, f"{warehouse.name}_again").table(NUMBERS)
+    assert content(table) == content(reopened) == expected and table.latest_date() == MAR
+    table.settle()
+    assert content(table) == expected and not [*folder_of(table, "_batches").rglob("*.parquet")]
+    merge_upsert(frame(spark, [("b", MAR, 0)], COLUMNS), table)
+    replace_date_range(frame(spark, [], COLUMNS), table, JAN, MAR)
+    assert content(table) == [("a", None, 8), ("b", MAR, 0)]
 
 
 def test_a_merge_refuses_two_rows_for_one_key(spark, table):
     with pytest.raises(DuplicateKeyError):
-        merge_upsert(frame(spark, [("a", JAN, 7), ("a", JAN, 8)], COLUMNS), table, KEYS)
+        merge_upsert(frame(spark, [("a", JAN, 7), ("a", JAN, 8)], COLUMNS), table)
     assert content(table) == STORED
 
 
 def test_an_older_version_does_not_overwrite_a_newer_one(spark, table):
-    merge_newer(frame(spark, [("a", JAN, 1), ("a", FEB, 9)], COLUMNS), table, KEYS, F.col("value"))
+    merge_newer(frame(spark, [("a", JAN, 1), ("a", FEB, 9)], COLUMNS), table, F.col("value"))
     assert content(table) == [*STORED[:3], ("a", FEB, 9), *STORED[4:]]
 
 
@@ -99,7 +107,7 @@ def test_an_older_version_does_not_overwrite_a_newer_one(spark, table):
     [
         materialize_table,
         lambda rows, table: replace_date_range(rows, table, JAN, APR),
-        lambda rows, table: merge_upsert(rows, table, KEYS),
+        lambda rows, table: merge_upsert(rows, table),
         lambda rows, table: table.append(rows),
     ],
     ids=["full", "range", "merge", "append"],
@@ -115,20 +123,31 @@ def test_a_write_that_fails_part_way_leaves_the_old_rows(spark, table, change):
     assert content(table) == STORED
 
 
-def test_a_change_that_dies_between_two_months_is_finished_by_the_next_job(
-    spark, warehouse, table, monkeypatch
+def test_a_change_that_dies_between_two_months_is_read_whole_and_then_finished(
+    spark, warehouse, monkeypatch
 ):
+    def bars(ticker: str, *days: date):
+        return frame(spark, [raw_row(ticker, day, 1) for day in days], RAW_BARS)
+
+    raw = warehouse.table("raw_bars")
+    materialize_table(bars("OLD", JAN, FEB, MAR), raw)
+    merge_upsert(bars("MERGED", FEB, APR), raw)
     replace_months = Table._replace_months
 
-    def lose_february_and_die(target, rows, emptied):
+    def lose_february_and_die(target, rows, months):
         replace_months(target, rows.limit(0), [202402])
         raise OSError("lost the cluster")
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(Table, "_replace_months", lose_february_and_die)
-        merge_upsert(frame(spark, [("c", FEB, 8), ("c", MAR, 9)], COLUMNS), table, KEYS)
+        replace_date_range(bars("NEW", FEB, MAR), raw, FEB, APR)
     restarted = Warehouse(spark, warehouse.root, f"{warehouse.name}_again")
-    assert content(restarted.table(NUMBERS)) == [*STORED, ("c", FEB, 8), ("c", MAR, 9)]
+    whole = [("MERGED", APR), ("NEW", FEB), ("NEW", MAR), ("OLD", JAN)]
+    assert rows_of(restarted.read("raw_bars"), "ticker", "bar_date") == whole
+    assert rows_of(restarted.read("staged_bars"), "ticker", "trading_date") == whole
+    assert raw.pending_change()
+    assert rows_of(restarted.table("raw_bars").read(), "ticker", "bar_date") == whole
+    assert not raw.pending_change()
 
 
 def test_two_warehouses_cannot_share_a_name(spark, warehouse, table, tmp_path):

@@ -1,6 +1,10 @@
 """A small built warehouse, and the test that its marts equal a full rebuild."""
 
+from collections import Counter
 from datetime import date
+from pathlib import Path
+
+import pyarrow.parquet as pq
 
 from tests.building import frame, raw_series, weekdays
 from tests.comparing import assert_same_rows
@@ -45,3 +49,9 @@ def assert_marts_equal_a_rebuild(warehouse: Warehouse) -> None:
     }
     for name, expected in rebuilt.items():
         assert_same_rows(MARTS[name].read(warehouse), expected)
+
+
+def stored_rows(warehouse: Warehouse) -> Counter:
+    """The number of rows in each of the warehouse's files."""
+    paths = Path(warehouse.root.removeprefix("file:")).rglob("*.parquet")
+    return Counter({path: pq.read_metadata(path).num_rows for path in paths})

@@ -10,19 +10,25 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.operators.calendar import latest_date
 from tickerloom.operators.feed import NoQuotesError, Tickers
 from tickerloom.plans import build, daily, ingest, sector_map
 from tickerloom.plans.marts import MARTS
 from tickerloom.quality import checks
 from tickerloom.reports import dashboard, export
-from tickerloom.schemas import TICKER_LISTS
+from tickerloom.schemas import MISSING_TICKERS, TICKER_LISTS
 from tickerloom.session import build_session
 from tickerloom.sources.landing import read_snapshots
-from tickerloom.sources.quotes import HISTORY_DAYS
+from tickerloom.sources.quotes import HISTORY_DAYS, UnreadableQuotesError
 from tickerloom.sources.scratch import materialize
 from tickerloom.sources.sector_file import read_sector_lines
-from tickerloom.sources.warehouse import SECTOR_TABLE, STAGED_VIEW, MissingColumnsError, Warehouse
+from tickerloom.sources.warehouse import (
+    RAW_TABLE,
+    SECTOR_TABLE,
+    STAGED_VIEW,
+    TABLES,
+    MissingColumnsError,
+    Warehouse,
+)
 from tickerloom.streaming import ingest as stream_ingest
 from tickerloom.streaming import signals, summaries
 from tickerloom.streaming.arrivals import Arrivals
@@ -58,28 +64,36 @@ _STREAMS: dict[str, Callable[[Warehouse, Arrivals], object]] = {
     ),
 }
 
-# Each panel as a function of a model reader and the tickers that were asked for.
-_REPORTS: dict[str, Callable[[Callable[[str], DataFrame], list[str]], DataFrame]] = {
-    "summary": lambda read, _: dashboard.dataset_summary(read(STAGED_VIEW)),
-    "tickers": lambda read, _: dashboard.ticker_universe(read("daily_returns")),
-    "signals": lambda read, _: dashboard.signals_board(
-        read("volatility"), read("moving_averages"), read("daily_returns")
+# Each panel as a function of the warehouse and the tickers that were asked for.
+_REPORTS: dict[str, Callable[[Warehouse, list[str]], DataFrame]] = {
+    "summary": lambda stored, _: dashboard.dataset_summary(stored.read(STAGED_VIEW)),
+    "tickers": lambda stored, _: dashboard.ticker_universe(stored.read("daily_returns")),
+    "missing-tickers": lambda stored, _: (
+        stored.read("missing_tickers").select(*MISSING_TICKERS.names).orderBy("ticker")
     ),
-    "volatility": lambda read, _: dashboard.volatility_ranking(
-        read("volatility"), latest_date(read("daily_returns"))
+    "signals": lambda stored, _: dashboard.signals_board(
+        *map(stored.read, ["volatility", "moving_averages", "daily_returns"]),
+        as_of=stored.latest_date("daily_returns"),
     ),
-    "sectors": lambda read, _: dashboard.sector_ranking(read("sector_performance")),
-    "sector-returns": lambda read, _: dashboard.sector_cumulative_returns(
-        read("sector_performance")
+    "volatility": lambda stored, _: dashboard.volatility_ranking(
+        stored.read("volatility"), stored.latest_date("daily_returns")
     ),
-    "ticker-returns": lambda read, tickers: dashboard.ticker_cumulative_returns(
-        read("daily_returns"), tickers
+    "sectors": lambda stored, _: dashboard.sector_ranking(
+        stored.read("sector_performance"), stored.latest_date("sector_performance")
     ),
-    "ticker-averages": lambda read, tickers: dashboard.price_vs_averages(
-        read("moving_averages"), tickers[0]
+    "sector-returns": lambda stored, _: dashboard.sector_cumulative_returns(
+        stored.read("sector_performance")
+    ),
+    "ticker-returns": lambda stored, tickers: dashboard.ticker_cumulative_returns(
+        stored.read("daily_returns"), tickers
+    ),
+    "ticker-averages": lambda stored, tickers: dashboard.price_vs_averages(
+        stored.read("moving_averages"), tickers[0]
     ),
 }
 
+_PLAIN_FAILURES = NoQuotesError, UnreadableQuotesError, MissingColumnsError, build.ModelsFailedError
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
@@ -92,7 +106,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     target = Warehouse(spark, args.warehouse, args.name) if "warehouse" in args else spark
     try:
         return args.run(target, args) or 0
-    except (NoQuotesError, MissingColumnsError, build.ModelsFailedError) as error:
+    except _PLAIN_FAILURES as error:
         log.error("%s", error)
         return JOB_FAILED
 
@@ -148,6 +162,15 @@ def _compact(warehouse: Warehouse, _: argparse.Namespace) -> None:
     ingest.compact_raw_bars(raw.read(), raw)
 
 
+def _settle(warehouse: Warehouse, _: argparse.Namespace) -> None:
+    """Fold the batches that merges have appended into their tables, to keep reads fast."""
+    streamed = [stream_ingest.HOURLY_TABLE, signals.SIGNALS_TABLE, *summaries.SUMMARY_TABLES]
+    for spec in filter(warehouse.holds, [TABLES[RAW_TABLE], *streamed]):
+        warehouse.table(spec).settle()
+    for mart in MARTS.values():
+        mart.settle(warehouse)
+
+
 def _seed(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Load the sector CSV file and show the lines that were rejected."""
     load = sector_map.remap_sectors if args.restate else sector_map.load_sector_seed
@@ -183,7 +206,10 @@ def _daily(warehouse: Warehouse, args: argparse.Namespace) -> int:
 
 def _check(warehouse: Warehouse, args: argparse.Namespace) -> int:
     """Run the data tests. The exit status is 3 if any fails."""
-    return _judge(materialize(checks.quality_report(build.published_models(warehouse))), args)
+    models = build.published_models(warehouse)
+    if args.failures:
+        checks.failing_rows(models).write.parquet(args.failures)
+    return _judge(materialize(checks.quality_report(models)), args)
 
 
 def _drift(warehouse: Warehouse, args: argparse.Namespace) -> int:
@@ -195,7 +221,7 @@ def _drift(warehouse: Warehouse, args: argparse.Namespace) -> int:
 
 def _report(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Show one panel of the dashboard from the stored marts."""
-    _deliver(_REPORTS[args.panel](warehouse.read, args.tickers), args)
+    _deliver(_REPORTS[args.panel](warehouse, args.tickers), args)
 
 
 def _export(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -285,6 +311,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_append, stored)("--landing", required=True)
     command(_upsert, stored)("--landing", required=True)
     command(_compact, stored)
+    command(_settle, stored)
     option = command(_seed, stored, shown)
     option("csv")
     option("--restate", action="store_true", help="also rebuild the sector mart now")
@@ -297,7 +324,8 @@ def _parser() -> argparse.ArgumentParser:
     option = command(_daily, stored, fetching, reloading, shown)
     option("--retry-delay", type=float, default=daily.RETRY_DELAY_SECONDS, help="in seconds")
     option("--from-start", action="store_true", help="repeat the finished steps of a stopped run")
-    command(_check, stored, shown)
+    option = command(_check, stored, shown)
+    option("--failures", help="also write the offending rows to this new Parquet folder")
     command(_drift, stored, shown)("mart", choices=list(MARTS))
     option = command(_report, stored, shown)
     option("panel", choices=list(_REPORTS))
@@ -305,7 +333,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_export, stored)("folder", help="a new folder for the extracts")
     option = command(_stream, stored)
     option("job", choices=list(_STREAMS))
-    option("arrivals", help="the folder in which Parquet files appear")
+    option("arrivals", help="the folder in which files appear")
     option("--files-per-batch", type=int)
     option = command(_query, shown, epilog=_query_purposes())
     option("query", choices=list(folder_queries()), metavar="QUERY", help="one of those below")

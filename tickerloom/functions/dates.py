@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 # Stored tables are partitioned by this column: yyyymm of the row's date, or 0 without a date.
 MONTH_KEY = "month_key"
 UNDATED = 0
+# They also show when each row's file was written. A filter on that skips files unopened.
+WRITTEN_AT = "written_at"
 
 
 def month_key(day: Column | str) -> Column:

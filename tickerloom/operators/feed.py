@@ -1,7 +1,6 @@
 """Reshape and conform vendor quotes into bars."""
 
-from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +28,11 @@ class NoQuotesError(ValueError):
     """A load found nothing to load, and stopped before changing anything."""
 
 
+def feed_name(title: str) -> str:
+    """The feed's name for a delivered column, whatever its case."""
+    return VENDOR_TITLES.get(title.title(), title.lower())
+
+
 def ticker_frame(spark: SparkSession, tickers: Tickers) -> DataFrame:
     if isinstance(tickers, DataFrame):
         return tickers.select("ticker")
@@ -39,22 +43,11 @@ def ticker_frame(spark: SparkSession, tickers: Tickers) -> DataFrame:
 def select_tickers(df: DataFrame, tickers: Tickers) -> DataFrame:
     """Rows whose ticker is exactly one of ``tickers``. Unknown and repeated entries do no harm."""
     if isinstance(tickers, DataFrame):
-        wanted = tickers.select("ticker").distinct()
-        return df.join(wanted, "ticker", "left_semi").select(*df.columns)
+        # The list is not made distinct, since Spark splits no hot key right above an aggregate.
+        return df.join(tickers.select("ticker"), "ticker", "left_semi").select(*df.columns)
     return df.where(F.col("ticker").isin(list(tickers)))
 
 
-def union_feeds(frames: Mapping[str, DataFrame]) -> DataFrame:
-    """Stack one frame per ticker, tagging each with its ticker. Repeated rows stay."""
-    if not frames:
-        raise NoQuotesError("there is no frame for any ticker")
-    tagged = [
-        frame.withColumnsRenamed(VENDOR_TITLES).select(F.lit(ticker).alias("ticker"), "*")
-        for ticker, frame in frames.items()
-    ]
-    return reduce(DataFrame.unionByName, tagged)
-
-
 def ticker_columns(wide: DataFrame, tickers: Iterable[str]) -> dict[str, str]:
     """The struct column of each requested ticker that has one. Column case is ignored."""
     groups = {f.name.upper(): f.name for f in wide.schema if isinstance(f.dataType, StructType)}
@@ -67,21 +60,23 @@ def unpivot_quotes(wide: DataFrame, tickers: Sequence[str]) -> tuple[DataFrame,
     A download of a single ticker has no groups and is taken as it is. Returns the quotes and the
     requested tickers that have no column.
     """
-    wide, requested = wide.withColumnsRenamed(VENDOR_TITLES), list(dict.fromkeys(tickers))
+    plain = [f.name for f in wide.schema if not isinstance(f.dataType, StructType)]
+    shared = {title: feed_name(title) for title in plain}
+    wide, requested = wide.withColumnsRenamed(shared), list(dict.fromkeys(tickers))
     if len(requested) == 1 and set(QUOTE_FIELDS) <= set(wide.columns):
-        return union_feeds({requested[0]: wide}), []
+        return wide.select(F.lit(requested[0]).alias("ticker"), "*"), []
 
     present = ticker_columns(wide, requested)
     if not present:
         raise NoQuotesError(f"the download has no column for any of {requested}")
 
     def quote(ticker: str, column: str) -> Column:
-        given = {VENDOR_TITLES.get(name, name): name for name in wide.schema[column].dataType.names}
+        given = {feed_name(name): name for name in wide.schema[column].dataType.names}
         values = [wide[f"`{column}`"][given[f]].cast("double").alias(f) for f in QUOTE_FIELDS]
         return F.struct(F.lit(ticker).alias("ticker"), *values)
 
-    shared = [f.name for f in wide.schema if not isinstance(f.dataType, StructType)]
-    quotes = wide.select(*shared, F.inline(F.array(*[quote(*found) for found in present.items()])))
+    per_ticker = F.array(*[quote(*found) for found in present.items()])
+    quotes = wide.select(*shared.values(), F.inline(per_ticker))
     absent = [ticker for ticker in requested if ticker not in present]
     return quotes, absent
 

@@ -50,8 +50,8 @@ def recomputed(
     """The rows of ``compute(*inputs)`` that are dated from ``cutoff`` on or see a changed bar.
 
     ``compute`` may look up to ``context`` bars back in its first input. ``changed`` holds the
-    ticker and date of every input row that is new since the last run. The result is a scratch
-    table that lasts as long as the ``with`` block.
+    ticker and date of every input row that is new since the last run. The result is lazy, and
+    can be used for as long as the ``with`` block lasts.
     """
     day = F.col("trading_date")
     late = between_dates(changed, end=cutoff).select("ticker", day)
@@ -66,14 +66,12 @@ def recomputed(
         result = compute(*[_recent_or_listed(rows, horizon, tickers) for rows in inputs])
         frame_start = F.coalesce("_frame_start", "_first_late")
         sees_late_bar = (day >= F.col("_first_late")) & (frame_start <= F.col("_last_late"))
-        affected = (
+        yield (
             result.withColumn("_frame_start", previous("trading_date", context))
             .join(tickers, "ticker", "left")
             .where((day >= cutoff) | sees_late_bar)
             .select(*result.columns)
         )
-        with materialized(affected) as rows:
-            yield rows
 
 
 def _horizon(cutoff: date, context: int) -> date:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.cleaning import CLEAN_TICKER_SQL
-from tickerloom.functions.dates import MONTH_KEY
+from tickerloom.functions.dates import MONTH_KEY, WRITTEN_AT
 from tickerloom.schemas import BAR_KEY
 
 # SQL text, because the same definition serves the DataFrame operator and the published view.
@@ -39,8 +39,8 @@ OHLCV = ["open_price", "high_price", "low_price", "close_price", "volume"]
 
 
 def staging_select_list(raw_columns: Sequence[str]) -> list[str]:
-    """The staged columns, then the load stamp and partition column if the source has them."""
-    carried = [name for name in ("loaded_at", MONTH_KEY) if name in raw_columns]
+    """The staged columns, then those bookkeeping columns that the source has."""
+    carried = [name for name in ("loaded_at", MONTH_KEY, WRITTEN_AT) if name in raw_columns]
     return [f"{expression} AS {name}" for name, expression in _STAGED_SQL.items()] + carried
 
 

@@ -2,20 +2,20 @@
 
 import threading
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.operators.feed import Tickers
+from tickerloom.operators.feed import Tickers, ticker_frame
 from tickerloom.plans.build import published_models, run_models
 from tickerloom.plans.ingest import reload_raw_bars
 from tickerloom.plans.marts import MARTS
 from tickerloom.plans.steps import with_retries
 from tickerloom.quality.checks import quality_report
 from tickerloom.schemas import QUALITY_REPORT
-from tickerloom.sources.changes import merge_upsert
+from tickerloom.sources.changes import replace_date_range
 from tickerloom.sources.files import read_note, write_note
 from tickerloom.sources.quotes import HISTORY_DAYS
 from tickerloom.sources.warehouse import Warehouse
@@ -36,12 +36,15 @@ def daily_run(
 ) -> DataFrame:
     """Run the day's steps in order and return the quality report that was stored.
 
-    A step that still fails after its retries stops those that depend on it. Starting the same
-    date again skips the steps that had finished, unless ``resume`` is off. Every step is
-    repeatable, so either way the run ends with the same tables.
+    A step that still fails after its retries stops those that depend on it. Starting again with
+    the same dates, paths and tickers skips the steps that had finished, unless ``resume`` is off.
+    Every step is repeatable, so either way the run ends with the same tables.
     """
     run_date = run_date or date.today()
-    checklist = _Checklist(warehouse, f"{days} days before {run_date}", resume)
+    requested = ticker_frame(warehouse.spark, tickers).distinct()
+    (checksum,) = requested.agg(F.bit_xor(F.xxhash64("ticker"))).first()
+    run = f"{days} days before {run_date} from {quote_paths} for tickers with checksum {checksum}"
+    checklist = _Checklist(warehouse, run, resume)
 
     def step(name: str, action: Callable[[], object]) -> None:
         if name not in checklist.finished:
@@ -62,8 +65,8 @@ def daily_run(
 def store_quality_report(warehouse: Warehouse, run_date: date) -> None:
     """Test the published models and keep the outcome beside those of earlier dates."""
     report = quality_report(published_models(warehouse)).withColumn("run_date", F.lit(run_date))
-    key = ["run_date", "model", "check_name", "column_name"]
-    merge_upsert(report, warehouse.table("quality_report"), key, check_keys=False)
+    next_day = run_date + timedelta(days=1)
+    replace_date_range(report, warehouse.table("quality_report"), run_date, next_day)
 
 
 def stored_quality_report(warehouse: Warehouse, run_date: date) -> DataFrame:

@@ -1,7 +1,8 @@
 """Bring quotes into the landing folder and the raw table, and keep that table tidy."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,32 +16,33 @@ from tickerloom.operators.staging import HAS_KEY_SQL, RAW_VALUE_ORDER, stage_ohl
 from tickerloom.plans.marts import mark_stale
 from tickerloom.schemas import RAW_BARS
 from tickerloom.sources.changes import materialize_table, merge_newer, replace_date_range
-from tickerloom.sources.landing import land_snapshot, newest_snapshot
+from tickerloom.sources.landing import MISSING_FOLDER, land_snapshot, newest_snapshot
 from tickerloom.sources.quotes import HISTORY_DAYS, date_range, scan_quotes
-from tickerloom.sources.scratch import materialize
+from tickerloom.sources.scratch import materialize, materialized
 from tickerloom.sources.tables import Table
 from tickerloom.sources.warehouse import RAW_TABLE, STAGED_VIEW, Warehouse, scan_source
 
 log = logging.getLogger(__name__)
 
-_TICKERS_NAMED_IN_A_WARNING = 50
-
 
+@contextmanager
 def fetch_bars(
     spark: SparkSession, paths: str | Sequence[str], tickers: feed.Tickers, start: date, end: date
-) -> tuple[DataFrame, DataFrame]:
-    """The conformed bars of ``tickers`` in ``[start, end)``, and the tickers that have none.
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The conformed bars of ``tickers`` in ``[start, end)``, and all the tickers that have none.
 
-    Fails if there is no bar at all, so that a broken download never replaces good data.
+    The feed is scanned once, and the bars last as long as the ``with`` block. Fails if there is no
+    bar at all, so that a broken download never replaces good data.
     """
-    quotes = scan_quotes(spark, paths, tickers, start, end)
-    requested = feed.ticker_frame(spark, tickers).dropna()
-    missing = materialize(feed.missing_tickers(requested, quotes))
-    if requested.subtract(missing.select("ticker")).isEmpty():
-        raise feed.NoQuotesError(f"no requested ticker has a bar from {start} up to {end}")
-    if named := missing.orderBy("ticker").take(_TICKERS_NAMED_IN_A_WARNING):
-        log.warning("tickers without data include: %s", ", ".join(row.ticker for row in named))
-    return feed.conform_feed(feed.drop_missing_close(quotes)), missing
+    with materialized(scan_quotes(spark, paths, tickers, start, end)) as quotes:
+        requested = feed.ticker_frame(spark, tickers).dropna()
+        missing = materialize(feed.missing_tickers(requested, quotes))
+        traded = feed.drop_missing_close(quotes)
+        if traded.isEmpty():
+            raise feed.NoQuotesError(f"no requested ticker has a bar from {start} up to {end}")
+        if count := missing.count():
+            log.warning("%d requested tickers have no data; the load's report lists them", count)
+        yield feed.conform_feed(traded), missing
 
 
 def land_quotes(
@@ -51,10 +53,14 @@ def land_quotes(
     start: date | None = None,
     end: date | None = None,
 ) -> tuple[str, DataFrame]:
-    """Extract quotes into a dated snapshot. Returns its folder and the tickers without data."""
+    """Extract quotes into a dated snapshot. Returns its folder and the tickers without data.
+
+    Those tickers are also kept, under the same date, in the landing folder's ``_missing_tickers``.
+    """
     start, end = date_range(start, end)
-    bars, missing = fetch_bars(spark, paths, tickers, start, end)
-    return land_snapshot(bars, landing_root, end), missing
+    with fetch_bars(spark, paths, tickers, start, end) as (bars, missing):
+        land_snapshot(missing, f"{landing_root}/{MISSING_FOLDER}", end)
+        return land_snapshot(bars, landing_root, end), missing
 
 
 def create_bronze_table(warehouse: Warehouse) -> Table:
@@ -78,14 +84,14 @@ def reload_raw_bars(
     """Replace the ``days`` before ``end`` by the feed's bars. Returns the tickers without data.
 
     The range is cleared for all tickers, requested or not, so a rerun gives the same rows. The
-    tickers without data are also kept in the audit namespace until the next reload.
+    tickers without data are also kept in the audit namespace until the next load.
     """
     start, end = date_range(None, end, days)
     raw = create_bronze_table(warehouse)
-    bars, missing = fetch_bars(warehouse.spark, paths, tickers, start, end)
-    materialize_table(missing, warehouse.table("missing_tickers"))
-    mark_stale(warehouse, STAGED_VIEW, start)
-    replace_date_range(stamped(feed.coerce_bar_types(bars)), raw, start, end)
+    with fetch_bars(warehouse.spark, paths, tickers, start, end) as (bars, missing):
+        materialize_table(missing, warehouse.table("missing_tickers"))
+        mark_stale(warehouse, STAGED_VIEW, start)
+        replace_date_range(stamped(feed.coerce_bar_types(bars)), raw, start, end)
     return missing
 
 
@@ -99,15 +105,16 @@ def backfill_raw_bars(
     """Add one version of each feed bar that the raw table lacks. Returns the tickers without data.
 
     Unlike a reload it changes no stored row, so it is safe for a few tickers' gaps or a new
-    ticker's history, and a rerun adds nothing.
+    ticker's history, and a rerun adds nothing. Tickers without data are kept as by a reload.
     """
     start, end = date_range(None, end, days)
     raw = create_bronze_table(warehouse)
-    bars, missing = fetch_bars(warehouse.spark, paths, tickers, start, end)
-    offered = _greatest_versions(feed.coerce_bar_types(bars), RAW_VALUE_ORDER)
     stored = ticker_dates(stage_ohlcv(between_dates(raw.read(), start, end, "bar_date")))
     stored_keys = stored.select("ticker", F.col("trading_date").alias("bar_date"))
-    raw.append(stamped(offered.join(stored_keys, stored_keys.columns, "left_anti")))
+    with fetch_bars(warehouse.spark, paths, tickers, start, end) as (bars, missing):
+        materialize_table(missing, warehouse.table("missing_tickers"))
+        offered = _greatest_versions(feed.coerce_bar_types(bars), RAW_VALUE_ORDER)
+        raw.append(stamped(offered.join(stored_keys, stored_keys.columns, "left_anti")))
     return missing
 
 
@@ -129,7 +136,7 @@ def upsert_landed_bars(warehouse: Warehouse, landed: DataFrame) -> None:
     order = ["snapshot_date", *RAW_VALUE_ORDER]
     winners = _greatest_versions(feed.coerce_bar_types(landed), order)
     raw = create_bronze_table(warehouse)
-    merge_newer(stamped(winners), raw, [clean_ticker(), "bar_date"], F.struct(*order))
+    merge_newer(stamped(winners), raw, F.struct(*order))
 
 
 def compact_raw_bars(raw: DataFrame, target: Table) -> None:

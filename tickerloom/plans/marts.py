@@ -5,29 +5,39 @@ taken in. A refresh recomputes its lookback and whatever depends on input rows w
 however old their dates. Deleted rows leave no stamp, so a job that deletes first calls
 :func:`mark_stale`.
 
-A refresh that stops while computing has changed nothing and is simply repeated. While a mart's
-files are being replaced it has no noted progress, so a stop at that point leads to a full build.
+A refresh appends just the rows that came out differently, all at once, so one that stops is simply
+repeated. While a mart's months are being rewritten it has no noted progress, so a stop at that
+point leads to a full build.
 """
 
 import threading
 from collections.abc import Callable, Sequence
-from contextlib import AbstractContextManager
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass, replace
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
-from tickerloom.functions.dates import MONTH_KEY, between_dates, on_dates, stamped
+from tickerloom.functions.dates import MONTH_KEY, WRITTEN_AT, between_dates, on_dates, stamped
 from tickerloom.operators import marts
-from tickerloom.operators.calendar import distinct_dates
 from tickerloom.operators.incremental import recomputed
 from tickerloom.operators.indicators import SLOW_SESSIONS
 from tickerloom.operators.sectors import SECTOR_KEY
-from tickerloom.plans.progress import Progress, find_changes, read_progress, write_progress
+from tickerloom.plans.progress import (
+    Progress,
+    find_changes,
+    progress_with,
+    read_progress,
+    write_progress,
+)
 from tickerloom.quality.drift import find_drift
 from tickerloom.schemas import BAR_KEY
-from tickerloom.sources.changes import materialize_table, merge_recent_and_late
-from tickerloom.sources.scratch import materialized
+from tickerloom.sources.changes import (
+    materialize_table,
+    merge_upsert,
+    replace_date_range,
+    without_keys,
+)
 from tickerloom.sources.warehouse import SECTOR_TABLE, STAGED_VIEW, Warehouse
 
 # Marts that run side by side may both flag a third.
@@ -48,12 +58,12 @@ class Mart:
 
     def read(self, warehouse: Warehouse) -> DataFrame:
         """The stored rows, without the warehouse's bookkeeping columns."""
-        return warehouse.read(self.name).drop("loaded_at", MONTH_KEY)
+        return warehouse.read(self.name).drop("loaded_at", MONTH_KEY, WRITTEN_AT)
 
     def build(self, warehouse: Warehouse) -> None:
         """Compute the mart in full and replace any earlier one."""
         inputs = self._read_inputs(warehouse)
-        _, reached = find_changes(inputs, Progress())
+        reached, _ = progress_with(find_changes(inputs, Progress()), Progress())
         write_progress(warehouse, self.name, None)
         mark_stale(warehouse, self.name)
         materialize_table(stamped(self.compute(*inputs)), warehouse.table(self.name))
@@ -74,14 +84,28 @@ class Mart:
         since = _earliest(since, seen.stale_from)
         cutoff = _earliest(since, mark - timedelta(days=self.lookback_days))
         inputs = self._read_inputs(warehouse)
-        changed, reached = find_changes(inputs, seen)
-        with self._affected_rows(inputs, changed, cutoff) as rows:
-            write_progress(warehouse, self.name, None)
-            if since is not None:
-                mark_stale(warehouse, self.name, since)
-            merge_recent_and_late(stamped(rows), target, self.key, cutoff, complete_from=since)
+        changed = find_changes(inputs, seen)
+        reached, changed_dates = progress_with(changed, seen)
+        late_dates = [day for day in changed_dates if day < cutoff]
+        with self._affected_rows(inputs, changed, late_dates, cutoff) as rows:
+            if since is None:
+                different = without_keys(rows, between_dates(target.read(), cutoff), rows.columns)
+                merge_upsert(stamped(different), target, check_keys=False)
+            else:
+                write_progress(warehouse, self.name, None)
+                mark_stale(warehouse, self.name, cutoff)
+                replace_date_range(stamped(rows), target, cutoff)
+                if late_dates:
+                    merge_upsert(stamped(between_dates(rows, end=cutoff)), target, check_keys=False)
         write_progress(warehouse, self.name, reached)
 
+    def settle(self, warehouse: Warehouse) -> None:
+        """Fold the batches that refreshes have appended into the mart's months."""
+        seen = read_progress(warehouse, self.name)
+        write_progress(warehouse, self.name, None)
+        warehouse.table(self.name).settle()
+        write_progress(warehouse, self.name, seen)
+
     def drift(self, warehouse: Warehouse) -> DataFrame:
         """The keys at which a build from the stored inputs would differ. Nothing is written.
 
@@ -96,7 +120,7 @@ class Mart:
         return [warehouse.read(name) for name in self.inputs]
 
     def _affected_rows(
-        self, inputs: Sequence[DataFrame], changed: DataFrame, cutoff: date
+        self, inputs: Sequence[DataFrame], changed: DataFrame, late_dates: list[date], cutoff: date
     ) -> AbstractContextManager[DataFrame]:
         return recomputed(self.compute, inputs, changed, cutoff, self.context_bars)
 
@@ -107,12 +131,11 @@ class SectorMart(Mart):
     key = SECTOR_KEY
 
     def _affected_rows(
-        self, inputs: Sequence[DataFrame], changed: DataFrame, cutoff: date
+        self, inputs: Sequence[DataFrame], changed: DataFrame, late_dates: list[date], cutoff: date
     ) -> AbstractContextManager[DataFrame]:
         returns, sectors = inputs
-        late_dates = distinct_dates(between_dates(changed, end=cutoff))
         affected = between_dates(returns, cutoff).unionByName(on_dates(returns, late_dates))
-        return materialized(self.compute(affected, sectors))
+        return nullcontext(self.compute(affected, sectors))
 
 
 DAILY_RETURNS = Mart(

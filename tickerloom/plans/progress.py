@@ -1,14 +1,14 @@
 """How much of its input a mart has taken in, and which rows are new since."""
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass
 from datetime import date, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.functions.dates import is_one_of, moment, utc_now
+from tickerloom.functions.dates import WRITTEN_AT, moment, utc_now
 from tickerloom.schemas import BAR_KEY
 from tickerloom.sources.files import read_note, write_note
 from tickerloom.sources.warehouse import Warehouse
@@ -18,13 +18,13 @@ from tickerloom.sources.warehouse import Warehouse
 class Progress:
     """The state of a mart's inputs when it was last written.
 
-    ``loaded_through`` is their newest load stamp. Rows with no stamp, or with one in the future
-    that would hide every load until then, are tracked in ``unstamped`` by a checksum per date.
+    ``loaded_through`` is their newest load stamp, leaving out any in the future, which would hide
+    every load until then. ``written_through`` is the time of their newest file, in microseconds.
     ``stale_from`` is the date from which the inputs have since lost rows.
     """
 
     loaded_through: datetime = datetime.min
-    unstamped: dict[str, int] = field(default_factory=dict)
+    written_through: int = 0
     stale_from: date | None = None
 
 
@@ -33,8 +33,11 @@ def read_progress(warehouse: Warehouse, mart: str) -> Progress | None:
     note = read_note(warehouse.spark, warehouse.state_path(f"{mart}.json"))
     if not note:
         return None
-    stale_from = date.fromisoformat(note["stale_from"]) if note["stale_from"] else None
-    return Progress(datetime.fromisoformat(note["loaded_through"]), note["unstamped"], stale_from)
+    return Progress(
+        datetime.fromisoformat(note["loaded_through"]),
+        note.get("written_through", 0),
+        date.fromisoformat(note["stale_from"]) if note["stale_from"] else None,
+    )
 
 
 def write_progress(warehouse: Warehouse, mart: str, progress: Progress | None) -> None:
@@ -42,22 +45,31 @@ def write_progress(warehouse: Warehouse, mart: str, progress: Progress | None) -
     write_note(warehouse.spark, warehouse.state_path(f"{mart}.json"), note)
 
 
-def find_changes(inputs: Sequence[DataFrame], seen: Progress) -> tuple[DataFrame, Progress]:
-    """The keys of the input rows that are new since ``seen``, and the progress once they are in."""
-    stamp = F.col("loaded_at")
-    rows = reduce(
-        DataFrame.unionByName,
-        [df.select(*BAR_KEY, stamp) for df in inputs if "loaded_at" in df.columns],
-    )
-    is_stamped = (stamp <= moment(utc_now())).eqNullSafe(True)
-    checksum = F.bit_xor(F.when(~is_stamped, F.hash("ticker"))) + F.count_if(~is_stamped)
-    dates = rows.groupBy("trading_date").agg(F.max(F.when(is_stamped, stamp)), checksum).collect()
+def find_changes(inputs: Sequence[DataFrame], seen: Progress) -> DataFrame:
+    """The keys and times of the input rows that may be new since ``seen``.
+
+    Older files are passed over without being opened. In the others, a row is new if its stamp is
+    later, and is taken to be new if it has none.
+    """
+    stamp, mark = F.col("loaded_at"), F.timestamp_micros(F.lit(seen.written_through))
+
+    def unseen(rows: DataFrame) -> DataFrame:
+        # Files that another system keeps come without their times, and are always read.
+        untimed = WRITTEN_AT not in rows.columns
+        rows = rows.withColumn(WRITTEN_AT, mark) if untimed else rows.where(rows[WRITTEN_AT] > mark)
+        is_new = stamp.isNull() | (stamp > moment(seen.loaded_through))
+        return rows.where(is_new).select(*BAR_KEY, stamp, WRITTEN_AT)
+
+    return reduce(DataFrame.unionByName, [unseen(df) for df in inputs if "loaded_at" in df.columns])
+
 
+def progress_with(changes: DataFrame, seen: Progress) -> tuple[Progress, list[date]]:
+    """The progress once ``changes`` have been taken in, and the dates that they fall on."""
+    past_stamp = F.when(F.col("loaded_at") <= moment(utc_now()), F.col("loaded_at"))
+    newest = F.max(past_stamp), F.unix_micros(F.max(WRITTEN_AT))
+    dates = changes.groupBy("trading_date").agg(*newest).collect()
     reached = Progress(
-        loaded_through=max([seen.loaded_through, *[newest for _, newest, _ in dates if newest]]),
-        unstamped={day.isoformat(): total for day, _, total in dates if total is not None},
+        loaded_through=max([seen.loaded_through, *[stamp for _, stamp, _ in dates if stamp]]),
+        written_through=max([seen.written_through, *[written for *_, written in dates]]),
     )
-    altered = reached.unstamped.items() - seen.unstamped.items()
-    on_altered_date = is_one_of([date.fromisoformat(day) for day, _ in altered])
-    is_new = F.when(is_stamped, stamp > moment(seen.loaded_through)).otherwise(on_altered_date)
-    return rows.where(is_new).select(*BAR_KEY), reached
+    return reached, sorted(day for day, *_ in dates)

@@ -8,13 +8,9 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.functions.dates import between_dates, month_key_of
+from tickerloom.functions.dates import month_key_of
 from tickerloom.sources.scratch import materialized
-from tickerloom.sources.tables import Table
-
-# Column names or expressions that identify a row. Null matches null. On a dated table they must
-# include the date.
-Keys = Sequence[str | Column]
+from tickerloom.sources.tables import REPLACE, Table
 
 
 class DuplicateKeyError(ValueError):
@@ -29,39 +25,43 @@ def materialize_view(df: DataFrame, name: str) -> DataFrame:
 
 def materialize_table(df: DataFrame, target: Table) -> None:
     """Make ``df`` the whole content of ``target``."""
-    target.rewrite(df, survivors=lambda stored: stored.limit(0), also_in=lambda month: True)
+    target.rewrite(df, target.months(), survivors=lambda stored: stored.limit(0))
 
 
-def replace_date_range(df: DataFrame, target: Table, start: date, end: date) -> None:
-    """Replace the stored rows dated in ``[start, end)`` by ``df``. Rows without a date stay.
+def replace_date_range(df: DataFrame, target: Table, start: date, end: date = date.max) -> None:
+    """Replace the stored rows dated in ``[start, end)`` by those of ``df``. Undated rows stay.
 
     The range is cleared for all tickers, also those that ``df`` lacks. To reload only some
     tickers, use :func:`merge_upsert`.
     """
     day = F.col(target.date_column)
+    in_range = day.between(start, end - timedelta(days=1))
     first, last = month_key_of(start), month_key_of(end - timedelta(days=1))
     target.rewrite(
-        df,
-        survivors=lambda stored: stored.where(day.isNull() | (day < start) | (day >= end)),
-        also_in=lambda month: first <= month <= last,
+        df.where(in_range),
+        months=[month for month in target.months() if first <= month <= last],
+        survivors=lambda stored: stored.where(day.isNull() | ~in_range),
     )
 
 
-def merge_upsert(df: DataFrame, target: Table, keys: Keys, *, check_keys: bool = True) -> None:
+def merge_upsert(df: DataFrame, target: Table, *, check_keys: bool = True) -> None:
     """Replace the stored rows that share a key with a row of ``df``, and insert the rest.
 
-    ``df`` is computed once. ``check_keys`` can be turned off if it is unique by construction.
+    ``df`` is computed once, and nothing else is written. ``check_keys`` can be turned off if it is
+    unique by construction.
     """
-    if not check_keys and not target.months():
+    if check_keys:
+        with materialized(df) as batch:
+            if not batch.groupBy(*map(F.expr, target.key)).count().where("count > 1").isEmpty():
+                raise DuplicateKeyError(f"the rows to merge into {target.name} repeat a key")
+            merge_upsert(batch, target, check_keys=False)
+    elif target.months():
+        target.add_batch(df, F.lit(REPLACE))
+    else:
         materialize_table(df, target)
-        return
-    with materialized(df) as batch:
-        if check_keys and not batch.groupBy(*keys).count().where("count > 1").isEmpty():
-            raise DuplicateKeyError(f"the rows to merge into {target.name} repeat a key")
-        _replace_keys(batch, target, keys)
 
 
-def merge_newer(df: DataFrame, target: Table, keys: Keys, version: Column) -> None:
+def merge_newer(df: DataFrame, target: Table, version: Column) -> None:
     """Merge one row per key, except where a stored row has a greater ``version``.
 
     The outcome depends neither on the order of merges nor on how often one is repeated.
@@ -70,57 +70,33 @@ def merge_newer(df: DataFrame, target: Table, keys: Keys, version: Column) -> No
         materialize_table(df, target)
         return
     with materialized(df) as batch:
-        # Narrowing to the batch's keys first lets a small batch be broadcast to the stored months.
-        stored = target.read(target.months_of(batch))
-        newer = _join_on_keys(stored, batch, keys, "left_semi", greater=version)
-        with materialized(newer) as superseding:
-            _replace_keys(without_keys(batch, superseding, keys), target, keys)
-
-
-def merge_recent_and_late(
-    batch: DataFrame,
-    target: Table,
-    keys: Sequence[str],
-    cutoff: date,
-    complete_from: date | None = None,
-) -> None:
-    """Merge a stored ``batch`` that has many rows from ``cutoff`` on and a few late ones before.
-
-    The two parts are matched separately, so that old months meet only the late keys and need no
-    shuffle while those are few. From ``complete_from`` on, which is not before the cutoff, the
-    batch is all there is and other stored rows go.
-    """
+        newer = _join_on_keys(stored_rows_of(target, batch), batch, target.key, "semi", version)
+        merge_upsert(without_keys(batch, newer, target.key), target, check_keys=False)
 
-    def late(rows: DataFrame) -> DataFrame:
-        return between_dates(rows, None, cutoff, target.date_column)
 
-    def recent(rows: DataFrame) -> DataFrame:
-        return between_dates(rows, cutoff, complete_from, target.date_column)
+def stored_rows_of(target: Table, batch: DataFrame) -> DataFrame:
+    """The current rows that share a key with a row of a stored ``batch``.
 
-    with materialized(late(batch).select(*keys)) as late_keys:
-        target.rewrite(
-            batch,
-            survivors=lambda stored: without_keys(late(stored), late_keys, keys).unionByName(
-                without_keys(recent(stored), recent(batch), keys)
-            ),
-            also_in=lambda month: bool(complete_from) and month >= month_key_of(complete_from),
-        )
+    Only its months are read, and a small batch is broadcast to them.
+    """
+    return target.read(target.months_of(batch), lambda rows: with_keys(rows, batch, target.key))
 
 
-def without_keys(rows: DataFrame, others: DataFrame, keys: Keys) -> DataFrame:
-    """The rows whose key is not among ``others``."""
-    return _join_on_keys(rows, others, keys, "left_anti")
+def with_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose values of the SQL expressions ``keys`` occur in ``others``, null or not."""
+    return _join_on_keys(rows, others, keys, "semi")
 
 
-def _replace_keys(batch: DataFrame, target: Table, keys: Keys) -> None:
-    target.rewrite(batch, survivors=lambda stored: without_keys(stored, batch, keys))
+def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that :func:`with_keys` leaves out."""
+    return _join_on_keys(rows, others, keys, "anti")
 
 
 def _join_on_keys(
-    rows: DataFrame, others: DataFrame, keys: Keys, how: str, greater: Column | None = None
+    rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str, greater: Column | None = None
 ) -> DataFrame:
     """Match rows with those of ``others`` that have their key and a lesser value of ``greater``."""
-    columns = {f"_key_{i}": F.col(k) if isinstance(k, str) else k for i, k in enumerate(keys)}
+    columns = {f"_key_{place}": F.expr(key) for place, key in enumerate(keys)}
     matches = [column.eqNullSafe(F.col(name)) for name, column in columns.items()]
     if greater is not None:
         columns["_version"] = greater

@@ -1,13 +1,15 @@
 """Small file operations on whatever file system Spark itself uses (HDFS, object store, local)."""
 
 import json
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
 
 def locate(spark: SparkSession, path: str) -> tuple:
     """The Hadoop file system that serves ``path``, and the path in the form that it takes."""
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    # By its full name the class is found in one call to the JVM, not in one for each package.
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
@@ -16,6 +18,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def names_in(spark: SparkSession, folder: str) -> Iterator[str]:
+    """What a folder holds, which is nothing if it does not exist."""
+    file_system, hadoop_path = locate(spark, folder)
+    entries = file_system.listStatus(hadoop_path) if file_system.exists(hadoop_path) else []
+    return (entry.getPath().getName() for entry in entries)
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    file_system, hadoop_path = locate(spark, path)
+    if not file_system.rename(hadoop_path, locate(spark, new_path)[1]):
+        raise OSError(f"could not rename {path} to {new_path}")
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` made absolute, since a catalog would look for a relative one in its own folder."""
     file_system, hadoop_path = locate(spark, path)

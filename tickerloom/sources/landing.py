@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from tickerloom.operators.calendar import latest_date
 from tickerloom.schemas import LANDED_BARS
 
+# Where each extraction's tickers without data are kept. Readers of snapshots skip such a name.
+MISSING_FOLDER = "_missing_tickers/reports"
+
 
 def land_snapshot(bars: DataFrame, root: str, end: date) -> str:
     """Store bars fetched up to but excluding ``end``, and return the snapshot's folder.

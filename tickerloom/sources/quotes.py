@@ -1,20 +1,40 @@
-"""Read the vendor's quote files."""
+"""Read the vendor's quote files.
 
-from collections.abc import Sequence
+A reload erases what the feed lacks, so no data file is ever passed over: it is read or it fails the
+job. Whatever its name, a file is Parquet or CSV, perhaps compressed. Its columns bear the feed's
+names or the vendor's titles, in any order, and its tickers are found in one of three places:
+
+* a ``ticker`` column;
+* the names of its struct columns, one per ticker, in a wide Parquet download;
+* its path, as in ``ticker=ABC/part-0.parquet`` or ``ABC.csv.gz``.
+"""
+
+import re
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from datetime import date, timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from tickerloom.functions.dates import moment
-from tickerloom.operators.feed import NoQuotesError, Tickers, select_tickers
-from tickerloom.schemas import QUOTE_FEED
+from tickerloom.operators.feed import (
+    NoQuotesError,
+    Tickers,
+    feed_name,
+    select_tickers,
+    unpivot_quotes,
+)
+from tickerloom.schemas import QUOTE_FEED, QUOTE_FIELDS, TEXT, TIME
 from tickerloom.sources import files
+from tickerloom.sources.headers import Header, data_files, read_headers
 
 HISTORY_DAYS = 365
 
-# Symbols are matched exactly, so spaces must survive. A malformed line or a header that names
-# other columns fails the load instead of turning into null prices.
+# Symbols are matched exactly, so spaces must survive. A malformed line fails the load instead of
+# turning into null prices.
 CSV_OPTIONS = {
     "header": "true",
     "enforceSchema": "false",
@@ -24,6 +44,15 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# A folder that names a ticker, or a file whose name is a symbol in capitals and not a date.
+_TICKER_IN_PATH = (
+    r"/ticker=([^/]+)/|/(?!\d{4}-?\d\d-?\d\d)([A-Z0-9.^=_-]+?)\.(?i:parquet|csv(?:\.\w+)?)$"
+)
+
+
+class UnreadableQuotesError(ValueError):
+    """A delivered file does not hold quotes in any known layout."""
+
 
 def date_range(
     start: date | None = None, end: date | None = None, days: int = HISTORY_DAYS
@@ -36,23 +65,26 @@ def date_range(
     return start, end
 
 
-def read_quote_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """All CSV and Parquet files in or below ``paths`` as one feed with the declared schema."""
+def union_feeds(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """All files in or below ``paths`` as one feed with the declared schema. Repeated rows stay.
+
+    Files of one layout share one scan, however many tickers they are.
+    """
     paths = [paths] if isinstance(paths, str) else list(paths)
     absent = [path for path in paths if not files.exists(spark, path)]
     if absent or not paths:
         raise NoQuotesError(f"no quote files: {absent or 'no path'} not found")
+    if not (uris := data_files(spark, paths)):
+        raise NoQuotesError(f"no quote files in {paths}")
+    return read_quote_files(spark, uris)
 
-    def scan(file_format: str, pattern: str, **options: str) -> DataFrame:
-        return spark.read.load(
-            paths, file_format, QUOTE_FEED, pathGlobFilter=pattern, recursiveFileLookup=True,
-            **options,
-        )
 
-    scans = [scan("parquet", "*.parquet"), scan("csv", "*.{csv,csv.gz}", **CSV_OPTIONS)]
-    scans = [found for found in scans if len(found._jdf.inputFiles())]
-    if not scans:
-        raise NoQuotesError(f"no quote files in {paths}")
+def read_quote_files(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
+    """As :func:`union_feeds`, for files that Spark has already listed."""
+    layouts = defaultdict(list)
+    for path, header in read_headers(spark, uris).items():
+        layouts[header].append(path)
+    scans = [_scan(spark, header, paths) for header, paths in layouts.items()]
     return reduce(DataFrame.unionByName, scans)
 
 
@@ -69,5 +101,47 @@ def scan_quotes(
     days: int = HISTORY_DAYS,
 ) -> DataFrame:
     """The quotes of ``tickers`` in ``[start, end)``, with their values as the vendor sent them."""
-    quotes = quoted_between(read_quote_files(spark, paths), *date_range(start, end, days))
+    quotes = quoted_between(union_feeds(spark, paths), *date_range(start, end, days))
     return select_tickers(quotes, tickers)
+
+
+def _scan(spark: SparkSession, header: Header, paths: list[str]) -> DataFrame:
+    _require(["quote_ts"], header.titles, paths[0])
+    literal = [re.sub(r"([\\*?\[\]{}])", r"\\\1", path) for path in paths]
+    if header.is_parquet:
+        # Numbers may be stored in any width, and are cast once they are read.
+        types = {feed_name(f.name): f.dataType for f in spark.read.parquet(literal[0]).schema}
+        reader = spark.read.format("parquet")
+    else:
+        types = {field.name: field.dataType for field in QUOTE_FEED}
+        reader = spark.read.format("csv").options(**CSV_OPTIONS)
+    types["quote_ts"] = TIME
+    schema = StructType([StructField(t, types.get(feed_name(t), TEXT)) for t in header.titles])
+    rows = reader.load(literal, schema=schema)
+
+    groups = {f.name: f.dataType.names for f in schema if isinstance(f.dataType, StructType)}
+    for titles in groups.values() or [header.titles]:
+        _require(QUOTE_FIELDS, titles, paths[0])
+    if groups:
+        rows, _ = unpivot_quotes(rows, [name.upper() for name in groups])
+    elif "ticker" not in map(feed_name, header.titles):
+        if nameless := [path for path in paths if not re.search(_TICKER_IN_PATH, path)]:
+            raise UnreadableQuotesError(f"neither a column nor the path names a ticker: {nameless}")
+        rows = rows.withColumn("ticker", _ticker_in_path())
+    renamed = rows.toDF(*map(feed_name, rows.columns))
+    return renamed.select(*[F.col(field.name).cast(field.dataType) for field in QUOTE_FEED])
+
+
+def _require(names: Sequence[str], titles: Iterable[str], path: str) -> None:
+    given = [feed_name(title) for title in titles]
+    if lacking := [name for name in names if given.count(name) != 1]:
+        raise UnreadableQuotesError(f"{path} does not have one column for each of {lacking}")
+
+
+def _ticker_in_path() -> Column:
+    def unescaped(text: Column) -> Column:
+        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+    path = unescaped(F.col("_metadata.file_path"))
+    folder, name = (F.regexp_extract(path, _TICKER_IN_PATH, group) for group in (1, 2))
+    return F.concat(unescaped(folder), name)

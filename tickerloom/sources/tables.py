@@ -1,17 +1,19 @@
-"""Stored Parquet tables, partitioned by month.
+"""Stored Parquet tables, partitioned by month. A table has one writer at a time.
 
-A change is one dynamic partition overwrite of the months that it touches: their surviving rows
-plus the new ones. Spark swaps those months in only after every task has succeeded, so a failed job
-leaves the old rows, and other months keep their files. A table has one writer at a time.
+A merge costs what it brings: its rows are appended as one more batch, which appears at once by a
+rename. The table's name is a view that hides the rows whose key a later batch has superseded.
 
-The swap itself goes month by month. So a table that cannot be rebuilt from others first saves the
-months' complete new content in its journal folder. If the application dies during the swap, the
-next job finishes the change from there: it happens whole or not at all.
+A rewrite replaces whole months, and settles all batches into them on the way. It is one dynamic
+partition overwrite, which swaps the months in only after every task has succeeded. The swap itself
+goes month by month, so a table that cannot be rebuilt from others first saves the months' new
+content in its journal folder. If the application dies during the swap, readers take those months
+from there and the next writer finishes the change: it happens whole or not at all.
 """
 
 import logging
+import re
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -19,17 +21,27 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickerloom.functions.dates import MONTH_KEY, UNDATED, month_key
+from tickerloom.functions.dates import MONTH_KEY, UNDATED, WRITTEN_AT, month_key
 from tickerloom.sources import files
 
 log = logging.getLogger(__name__)
 
+# What a row of a batch does: it joins the earlier rows of its key, takes their place, or ends them.
+ADD, REPLACE, DELETE = "add", "replace", "delete"
+
+Narrowing = Callable[[DataFrame], DataFrame]
+
+
+def _all_rows(rows: DataFrame) -> DataFrame:
+    return rows
+
 
 @dataclass(frozen=True)
 class Table:
     """A catalog table whose files are sorted by its first two columns.
 
-    Without a ``date_column`` it has one partition, and every change replaces it whole.
+    Without a ``date_column`` it has one partition. Only a table with a ``key`` takes merges. That
+    is a list of SQL expressions, in which null matches null, and includes any date column.
     """
 
     spark: SparkSession
@@ -37,34 +49,42 @@ class Table:
     path: str
     schema: StructType
     date_column: str | None = None
+    key: Sequence[str] = ()
     journal: str | None = None
 
     def create(self) -> "Table":
-        """Register the table unless the catalog has it, and adopt the months in its path."""
-        if not self.spark.catalog.tableExists(self.name):
-            self.spark.sql(
-                f"CREATE TABLE {self.name} ({self.schema.toDDL()}, {MONTH_KEY} INT) "
-                "USING parquet OPTIONS (partitionOverwriteMode 'DYNAMIC') "
-                f"PARTITIONED BY ({MONTH_KEY}) LOCATION {sql_string(self.path)}"
-            )
+        """Register the table unless the catalog has it, and adopt the files in its path."""
+        if not self.spark.catalog.tableExists(self._settled):
+            self._register(self._settled, self.path, self.schema.toDDL(), [MONTH_KEY], "DYNAMIC")
         elif (registered := self._registered_path()) != files.qualified(self.spark, self.path):
             raise ValueError(f"{self.name} already names a table in {registered}")
         if files.exists(self.spark, self.path):
-            self.spark.catalog.recoverPartitions(self.name)
+            self.spark.catalog.recoverPartitions(self._settled)
+        self._publish()
         return self
 
-    def read(self, months: set[int] | None = None) -> DataFrame:
-        """The stored rows, or those of some months, with the partition column."""
-        rows = self.spark.table(self.name)
-        if self.date_column is None:
-            # Spark only measures a partitioned table, and so dares to broadcast it, once pruned.
-            rows = rows.where(F.col(MONTH_KEY) == UNDATED)
-        return rows if months is None else rows.where(F.col(MONTH_KEY).isin(sorted(months)))
+    def read(self, months: Collection[int] | None = None, only: Narrowing = _all_rows) -> DataFrame:
+        """The current rows, or those of some months, with their partition and their file's time.
+
+        ``only`` may pick rows by their key, and superseded rows are then looked for among those.
+        """
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            return only(rows if months is None else rows.where(F.col(MONTH_KEY).isin(*months)))
+
+        if change := self.pending_change():
+            others = self.spark.sql(self._scan_sql(self._settled))
+            saved = self._saved_content(change)
+            rewritten = saved.select("*", self._month(), "_metadata.file_modification_time")
+            return wanted(others.where(~F.col(MONTH_KEY).isin(change["months"])).union(rewritten))
+        if (months is None and only is _all_rows) or not self._last_batch():
+            return wanted(self.spark.table(self.name))
+        versions = wanted(self.spark.sql(self._versions_sql()))
+        return self.spark.sql(self._current_sql("TABLE {versions}"), versions=versions)
 
     def months(self) -> set[int]:
         """The partitions that the catalog knows. No data is read."""
-        partitions = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        return {int(spec.partition("=")[2]) for (spec,) in partitions}
+        return self._months_in(self._settled) | self._unsettled_months()
 
     def months_of(self, rows: DataFrame) -> set[int]:
         """The partitions that ``rows`` belong in."""
@@ -79,43 +99,109 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. Columns that they lack are stored as null."""
-        self._write(self._conform(rows), overwrite=False)
+        if self._last_batch():
+            self.add_batch(rows, F.lit(ADD))
+        else:
+            self._write(self._conform(rows), overwrite=False)
 
-    def rewrite(
-        self,
-        new_rows: DataFrame,
-        survivors: Callable[[DataFrame], DataFrame],
-        also_in: Callable[[int], bool] = lambda month: False,
-    ) -> None:
-        """Store ``new_rows`` and keep only ``survivors(stored rows)`` beside them.
+    def add_batch(self, rows: DataFrame, action: Column) -> None:
+        """Store rows that each add, replace or delete, without touching any stored file."""
+        incoming = f"{self._batches_path}/_incoming-{uuid.uuid4().hex}"
+        file_system, own_folder = files.locate(self.spark, incoming)
+        try:
+            arranged = self._arranged(self._conform(rows, action.alias("action")))
+            arranged.write.partitionBy(MONTH_KEY).parquet(incoming)
+            if any(name.startswith(MONTH_KEY) for name in files.names_in(self.spark, incoming)):
+                batch = f"{self._batches_path}/batch_no={self._last_batch() + 1}"
+                files.rename(self.spark, incoming, batch)
+                self._publish()
+        finally:
+            file_system.delete(own_folder, True)
 
-        This applies to the months of the new rows and to the months that ``also_in`` accepts.
-        """
-        stored = self.months()
-        if not stored:
-            self._replace_months(self._conform(new_rows), emptied=[])
-            return
-
-        incoming = self.months_of(new_rows)
-        shrinking = {month for month in stored - incoming if also_in(month)}
-        surviving = self.months_of(survivors(self.read(shrinking))) if shrinking else set()
-        emptied = shrinking - surviving
-        kept = survivors(self.read(incoming | shrinking))
-        content = self._conform(kept).unionByName(self._conform(new_rows))
-        if self.journal is None:
-            self._replace_months(content, emptied)
+    def rewrite(self, new_rows: DataFrame, months: Collection[int], survivors: Narrowing) -> None:
+        """Make ``months`` hold ``new_rows``, which lie within them, and ``survivors(stored)``."""
+        months = {*months, *self._unsettled_months()}
+        content, stored = self._conform(new_rows), self.months()
+        if months & stored:
+            content = self._conform(survivors(self.read(months))).union(content)
+        if self.journal and stored:
+            self._replace_months_through_journal(content, months)
         else:
-            self._replace_months_through_journal(content, emptied)
+            self._replace_months(content, months)
+
+    def settle(self) -> None:
+        """Fold the batches into their months, so that reads have nothing left to hide."""
+        if self._last_batch():
+            self.rewrite(self.spark.range(0), months=(), survivors=_all_rows)
+
+    def pending_change(self) -> dict:
+        """What the journal says of a rewrite whose swap has begun and not ended, if anything."""
+        return files.read_note(self.spark, self._pending_note()) if self.journal else {}
 
     def finish_interrupted_change(self) -> None:
         """Complete the change that an earlier job noted in the journal, if there is one."""
-        if self.journal and (change := files.read_note(self.spark, self._pending_note())):
+        if change := self.pending_change():
             self._apply(change)
             log.warning("finished a change to %s; %s can now go", self.name, change["content"])
 
-    def _replace_months_through_journal(self, content: DataFrame, emptied: set[int]) -> None:
+    @property
+    def _settled(self) -> str:
+        return f"{self.name}_settled"
+
+    @property
+    def _batches(self) -> str:
+        return f"{self.name}_batches"
+
+    @property
+    def _batches_path(self) -> str:
+        return f"{self.path}_batches"
+
+    def _last_batch(self) -> int:
+        names = " ".join(files.names_in(self.spark, self._batches_path)) if self.key else ""
+        return max(map(int, re.findall(r"batch_no=(\d+)", names)), default=0)
+
+    def _unsettled_months(self) -> set[int]:
+        return self._months_in(self._batches) if self._last_batch() else set()
+
+    def _months_in(self, table: str) -> set[int]:
+        partitions = self.spark.sql(f"SHOW PARTITIONS {table}").collect()
+        return {int(spec.rpartition("=")[2]) for (spec,) in partitions}
+
+    def _publish(self) -> None:
+        current = self._scan_sql(self._settled)
+        if self._last_batch():
+            columns, partitions = f"{self.schema.toDDL()}, action STRING", ["batch_no", MONTH_KEY]
+            self._register(self._batches, self._batches_path, columns, partitions, "STATIC")
+            self.spark.catalog.recoverPartitions(self._batches)
+            current = self._current_sql(self._versions_sql())
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS {current}")
+
+    def _scan_sql(self, table: str, *extra: str) -> str:
+        written = f"_metadata.file_modification_time AS {WRITTEN_AT}"
+        columns = ", ".join([*self.schema.names, MONTH_KEY, written, *extra])
+        # Spark only measures a partitioned table, and so dares to broadcast it, once pruned.
+        return f"SELECT {columns} FROM {table} WHERE {MONTH_KEY} IS NOT NULL"
+
+    def _versions_sql(self) -> str:
+        settled = self._scan_sql(self._settled, "0 AS batch_no", f"'{ADD}' AS action")
+        return f"{settled} UNION ALL {self._scan_sql(self._batches, 'batch_no', 'action')}"
+
+    def _current_sql(self, versions: str) -> str:
+        keys = {f"_key_{place}": key for place, key in enumerate(self.key)}
+        return f"""
+            SELECT {", ".join([*self.schema.names, MONTH_KEY, WRITTEN_AT])}
+            FROM ({versions}) ANTI JOIN (
+                SELECT {", ".join(f"{key} AS {name}" for name, key in keys.items())},
+                    batch_no AS _superseded_in
+                FROM ({versions}) WHERE action <> '{ADD}'
+            ) ON {" AND ".join(f"({key}) <=> {name}" for name, key in keys.items())}
+                AND batch_no < _superseded_in
+            WHERE action <> '{DELETE}'
+        """
+
+    def _replace_months_through_journal(self, content: DataFrame, months: set[int]) -> None:
         copy = f"{self.journal}/{uuid.uuid4().hex}"
-        change = {"content": copy, "emptied": sorted(emptied)}
+        change = {"content": copy, "months": sorted(months)}
         content.write.parquet(copy)
         files.write_note(self.spark, self._pending_note(), change)
         self._apply(change)
@@ -123,44 +209,67 @@ class Table:
         file_system.delete(own_copy, True)
 
     def _apply(self, change: dict) -> None:
-        content = self.spark.read.schema(self.schema).parquet(change["content"])
-        self._replace_months(content, change["emptied"])
+        self._replace_months(self._saved_content(change), change["months"])
         files.write_note(self.spark, self._pending_note(), {})
 
+    def _saved_content(self, change: dict) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(change["content"])
+
     def _pending_note(self) -> str:
         return f"{self.journal}/pending.json"
 
-    def _replace_months(self, content: DataFrame, emptied: Iterable[int]) -> None:
+    def _replace_months(self, content: DataFrame, months: Collection[int]) -> None:
+        def some_file(month: int) -> str | None:
+            folder = f"{self.path}/{MONTH_KEY}={month}"
+            return next((f"{folder}/{name}" for name in files.names_in(self.spark, folder)), None)
+
+        old_files = {month: path for month in months if (path := some_file(month))}
         self._write(content, overwrite=True)
         # A dynamic overwrite skips the months that get no rows, so those are named one by one.
-        for month in emptied:
+        for month in (month for month, path in old_files.items() if files.exists(self.spark, path)):
             self.spark.sql(
-                f"INSERT OVERWRITE {self.name} PARTITION ({MONTH_KEY} = {month}) TABLE {{nothing}}",
-                nothing=self._conform(self.spark.range(0)),
+                f"INSERT OVERWRITE {self._settled} PARTITION ({MONTH_KEY}={month}) TABLE {{none}}",
+                none=self._conform(self.spark.range(0)),
             )
+        if self._last_batch():
+            nothing = self._conform(self.spark.range(0), F.lit(ADD), F.lit(0), F.lit(UNDATED))
+            nothing.write.insertInto(self._batches, overwrite=True)
+            self._publish()
 
     def _write(self, rows: DataFrame, overwrite: bool) -> None:
+        self._arranged(rows).write.insertInto(self._settled, overwrite)
+        # A stream writes through a session of its own, which leaves this one's file list stale.
+        self.spark.catalog.refreshTable(self._settled)
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
         # Rebalancing splits a big month over many tasks and joins small ones, so that files are
         # of a good size at any scale. In key order they are smaller, a scan for one ticker skips
         # most of each, and the marts' own sort has little left to do.
         spread_by = MONTH_KEY if self.date_column else self.schema.names[0]
         balanced = rows.withColumn(MONTH_KEY, self._month()).hint("rebalance", spread_by)
-        ordered = balanced.sortWithinPartitions(MONTH_KEY, *self.schema.names[:2])
-        ordered.write.insertInto(self.name, overwrite)
-        # A stream writes through a session of its own, which leaves this one's file list stale.
-        self.spark.catalog.refreshTable(self.name)
+        return balanced.sortWithinPartitions(MONTH_KEY, *self.schema.names[:2])
 
     def _month(self) -> Column:
         return month_key(self.date_column) if self.date_column else F.lit(UNDATED)
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
+    def _conform(self, rows: DataFrame, *extra: Column) -> DataFrame:
         values = dict.fromkeys(self.schema.names, "NULL") | {name: name for name in rows.columns}
-        return rows.selectExpr(
-            [f"CAST({values[f.name]} AS {f.dataType.simpleString()}) {f.name}" for f in self.schema]
+        types = {field.name: field.dataType.simpleString() for field in self.schema}
+        casts = [f"CAST({values[name]} AS {kind}) {name}" for name, kind in types.items()]
+        return rows.select(*map(F.expr, casts), *extra)
+
+    def _register(
+        self, name: str, path: str, columns: str, partitions: list[str], mode: str
+    ) -> None:
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({columns}) "
+            f"USING parquet OPTIONS (partitionOverwriteMode '{mode}') "
+            f"PARTITIONED BY ({', '.join(f'{column} INT' for column in partitions)}) "
+            f"LOCATION {sql_string(path)}"
         )
 
     def _registered_path(self) -> str:
-        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()
+        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self._settled}").collect()
         return files.qualified(self.spark, next(row[1] for row in details if row[0] == "Location"))
 
 

@@ -6,12 +6,14 @@ import threading
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tickerloom import schemas
-from tickerloom.operators.staging import HAS_KEY_SQL, staging_select_list
+from tickerloom.functions.cleaning import CLEAN_TICKER_SQL
+from tickerloom.operators.staging import HAS_KEY_SQL, stage_ohlcv, staging_select_list
 from tickerloom.sources import files
 from tickerloom.sources.scratch import new_folder
 from tickerloom.sources.tables import Table, sql_string
@@ -20,6 +22,8 @@ RAW_TABLE = "raw_bars"
 SECTOR_TABLE = "ticker_sectors"
 STAGED_VIEW = "staged_bars"
 
+_RAW_KEY = (CLEAN_TICKER_SQL, "bar_date")
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -29,18 +33,19 @@ class TableSpec:
     layer: str
     schema: StructType
     date_column: str | None = None
+    key: Sequence[str] = ()
     rebuildable: bool = False
 
 
 def _mart(name: str, columns: StructType) -> TableSpec:
     stamped = schemas.schema(columns, loaded_at=schemas.TIME)
-    return TableSpec(name, "mart", stamped, "trading_date", rebuildable=True)
+    return TableSpec(name, "mart", stamped, "trading_date", columns.names[:2], rebuildable=True)
 
 
 TABLES = {
     spec.name: spec
     for spec in [
-        TableSpec(RAW_TABLE, "raw", schemas.STORED_RAW_BARS, "bar_date"),
+        TableSpec(RAW_TABLE, "raw", schemas.STORED_RAW_BARS, "bar_date", _RAW_KEY),
         TableSpec(SECTOR_TABLE, "reference", schemas.TICKER_SECTORS),
         _mart("daily_returns", schemas.DAILY_RETURNS),
         _mart("moving_averages", schemas.MOVING_AVERAGES),
@@ -82,15 +87,28 @@ class Warehouse:
         self._catalog_lock = threading.RLock()
 
     def read(self, name: str) -> DataFrame:
-        """A standard table or the staged view, with its load stamp and partition column."""
+        """A standard table or the staged view, with its bookkeeping columns.
+
+        A rewrite that was left half done is seen as if it had been finished.
+        """
         if name != STAGED_VIEW:
             return self._open(TABLES[name]).read()
+        if self._has_journal(RAW_TABLE) and self._open(TABLES[RAW_TABLE]).pending_change():
+            return stage_ohlcv(self.read(RAW_TABLE))
         view = f"{self.name}_cleaned.{STAGED_VIEW}"
         with self._catalog_lock:
             if not self.spark.catalog.tableExists(view):
                 self.publish_staged_view()
         return self.spark.table(view)
 
+    def latest_date(self, name: str) -> date | None:
+        """A standard table's greatest date, for which only its newest month is read."""
+        return self._open(TABLES[name]).latest_date()
+
+    def holds(self, spec: TableSpec) -> bool:
+        """Whether anything was ever written to a table."""
+        return files.exists(self.spark, self._path(spec))
+
     def table(self, spec: str | TableSpec) -> Table:
         """A table to write to, by its spec or its name among the standard :data:`TABLES`.
 
@@ -104,7 +122,7 @@ class Warehouse:
     def finish_interrupted_changes(self) -> None:
         """Make the standard tables whole before something is derived from them."""
         for name in (RAW_TABLE, SECTOR_TABLE):
-            if files.exists(self.spark, self._journal(name)):
+            if self._has_journal(name):
                 self.table(name)
 
     def link_raw_files(self, path: str) -> str:
@@ -138,9 +156,10 @@ class Warehouse:
                 self._opened[spec.name] = Table(
                     self.spark,
                     name=f"{self._namespace(spec.layer)}.{spec.name}",
-                    path=f"{self.root}/{spec.layer}/{spec.name}",
+                    path=self._path(spec),
                     schema=spec.schema,
                     date_column=spec.date_column,
+                    key=spec.key,
                     journal=None if spec.rebuildable else self._journal(spec.name),
                 ).create()
             return self._opened[spec.name]
@@ -150,6 +169,12 @@ class Warehouse:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION {location}")
         return namespace
 
+    def _path(self, spec: TableSpec) -> str:
+        return f"{self.root}/{spec.layer}/{spec.name}"
+
+    def _has_journal(self, name: str) -> bool:
+        return files.exists(self.spark, self._journal(name))
+
     def _journal(self, name: str) -> str:
         return self.state_path(f"journals/{name}")
 

@@ -4,6 +4,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tickerloom.sources.warehouse import Warehouse
@@ -11,17 +12,27 @@ from tickerloom.sources.warehouse import Warehouse
 
 @dataclass(frozen=True)
 class Arrivals:
-    """A folder or glob in which Parquet files appear, and how many to take in at a time."""
+    """A folder or glob in which files appear, and how many to take in at a time."""
 
     path: str
     files_per_batch: int | None = None
 
     def stream(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        reader = spark.readStream.schema(schema)
+        """The rows of the arriving Parquet files."""
+        return self._reader(spark).schema(schema).parquet(self.path)
+
+    def uris(self, spark: SparkSession) -> DataFrame:
+        """The arriving files themselves, of whatever format."""
+        columns = "path string, modificationTime timestamp, length long, content binary"
+        found = self._reader(spark).load(self.path, "binaryFile", columns, recursiveFileLookup=True)
+        return found.select("_metadata.file_path")
+
+    def _reader(self, spark: SparkSession) -> DataStreamReader:
+        reader = spark.readStream
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         # By default Spark skips a file whose modification time is a week behind the newest one.
-        return reader.option("maxFileAge", "36500d").parquet(self.path)
+        return reader.option("maxFileAge", "36500d")
 
 
 def drain(

@@ -10,7 +10,9 @@ from tickerloom.operators.feed import coerce_bar_types, conform_feed, drop_missi
 from tickerloom.operators.staging import HAS_KEY_SQL
 from tickerloom.plans.build import refresh_marts
 from tickerloom.plans.ingest import create_bronze_table, upsert_landed_bars
-from tickerloom.sources.changes import merge_upsert
+from tickerloom.sources.changes import merge_upsert, stored_rows_of, without_keys
+from tickerloom.sources.quotes import read_quote_files
+from tickerloom.sources.scratch import materialized
 from tickerloom.sources.tables import Table
 from tickerloom.sources.warehouse import TableSpec, Warehouse
 from tickerloom.streaming.arrivals import Arrivals, drain
@@ -22,6 +24,7 @@ HOURLY_LOADS = schemas.schema(
     missing_value_count=schemas.LONG,
     newest_date=schemas.DATE,
 )
+HOURLY_TABLE = TableSpec("hourly_loads", "audit", HOURLY_LOADS, key=["hour_start"])
 
 
 def ingest_quotes(warehouse: Warehouse, quote_files: Arrivals) -> Table:
@@ -30,18 +33,19 @@ def ingest_quotes(warehouse: Warehouse, quote_files: Arrivals) -> Table:
     A bar is new if the table lacks it. That also covers a batch that is replayed after a stop.
     """
     raw = create_bronze_table(warehouse)
-    quotes = drop_missing_close(quote_files.stream(warehouse.spark, schemas.QUOTE_FEED))
-
-    def append_unseen(bars: DataFrame) -> None:
-        months = raw.months_of(bars) if raw.months() else set()
-        stored = raw.read(months).select(*bars.columns)
-        # One aggregate instead of an anti-join, so that copies on either side collapse early.
-        rows = bars.selectExpr("*", "true AS is_new").union(stored.selectExpr("*", "false"))
-        distinct = rows.groupBy(*bars.columns).agg(F.every("is_new").alias("is_new"))
-        raw.append(stamped(distinct.where("is_new")))
-
-    typed = coerce_bar_types(conform_feed(quotes)).where(HAS_KEY_SQL)
-    drain(typed, warehouse, "ingest_quotes", append_unseen)
+
+    def append_unseen(arrived: DataFrame) -> None:
+        if not (uris := [uri for (uri,) in arrived.collect()]):
+            return
+        quotes = drop_missing_close(read_quote_files(warehouse.spark, uris))
+        bars = coerce_bar_types(conform_feed(quotes)).where(HAS_KEY_SQL).distinct()
+        if not raw.months():
+            raw.append(stamped(bars))
+            return
+        with materialized(bars) as batch:
+            raw.append(stamped(without_keys(batch, stored_rows_of(raw, batch), batch.columns)))
+
+    drain(quote_files.uris(warehouse.spark), warehouse, "ingest_quotes", append_unseen)
     return raw
 
 
@@ -61,7 +65,7 @@ def track_load_quality(warehouse: Warehouse, raw_files: Arrivals) -> Table:
 
     The running counts are one row per hour, small enough for Spark's own state store.
     """
-    target = warehouse.table(TableSpec("hourly_loads", "audit", HOURLY_LOADS))
+    target = warehouse.table(HOURLY_TABLE)
     required = ["open_px", "high_px", "low_px", "close_px", "volume"]
     hourly = (
         raw_files.stream(warehouse.spark, schemas.RAW_BARS)
@@ -75,7 +79,7 @@ def track_load_quality(warehouse: Warehouse, raw_files: Arrivals) -> Table:
     )
 
     def store_changed_hours(hours: DataFrame) -> None:
-        merge_upsert(hours, target, ["hour_start"], check_keys=False)
+        merge_upsert(hours, target, check_keys=False)
 
     drain(hourly, warehouse, "hourly_loads", store_changed_hours)
     return target

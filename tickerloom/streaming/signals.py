@@ -4,11 +4,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tickerloom.functions.prices import mean_price, simple_return
-from tickerloom.operators.indicators import FAST_SESSIONS, SLOW_SESSIONS, trend_signal
+from tickerloom.functions.prices import simple_return
+from tickerloom.operators.indicators import (
+    FAST_SESSIONS,
+    SLOW_SESSIONS,
+    simple_moving_average,
+    trend_signal,
+)
 from tickerloom.operators.staging import current_bars, stage_ohlcv
 from tickerloom.schemas import DATE, DOUBLE, INT, PRICE, RAW_BARS, TEXT, TIME, schema
-from tickerloom.sources.changes import merge_upsert
+from tickerloom.sources.changes import merge_upsert, with_keys
 from tickerloom.sources.tables import Table
 from tickerloom.sources.warehouse import TableSpec, Warehouse
 from tickerloom.streaming.arrivals import Arrivals, drain
@@ -23,6 +28,12 @@ LATEST_SIGNALS = schema(
     golden_cross_signal=INT,
 )
 _RECENT_BAR = schema(trading_date=DATE, loaded_at=TIME, close_price=PRICE)
+SIGNALS_TABLE = TableSpec(
+    "latest_signals",
+    "live",
+    schema(LATEST_SIGNALS, recent_bars=ArrayType(_RECENT_BAR)),
+    key=["ticker"],
+)
 
 
 def track_latest_signals(warehouse: Warehouse, raw_files: Arrivals) -> Table:
@@ -31,13 +42,13 @@ def track_latest_signals(warehouse: Warehouse, raw_files: Arrivals) -> Table:
     A ticker's row also holds its 30 newest bars, and that is all the state there is: bars are
     never withdrawn, so an older one can never enter the averages again.
     """
-    columns = schema(LATEST_SIGNALS, recent_bars=ArrayType(_RECENT_BAR))
-    target = warehouse.table(TableSpec("latest_signals", "live", columns))
+    target = warehouse.table(SIGNALS_TABLE)
 
     def update(arrived: DataFrame) -> None:
-        known = target.read().join(arrived.select("ticker").distinct(), "ticker", "left_semi")
+        tickers = arrived.select("ticker").distinct()
+        known = target.read(only=lambda rows: with_keys(rows, tickers, target.key))
         versions = arrived.unionByName(known.select("ticker", F.inline("recent_bars")))
-        merge_upsert(latest_signals(versions), target, ["ticker"], check_keys=False)
+        merge_upsert(latest_signals(versions), target, check_keys=False)
 
     staged = stage_ohlcv(raw_files.stream(warehouse.spark, RAW_BARS))
     drain(staged.select("ticker", *_RECENT_BAR.names), warehouse, "latest_signals", update)
@@ -56,17 +67,17 @@ def latest_signals(staged: DataFrame) -> DataFrame:
     def close_at(place: int) -> Column:
         return F.max(F.when(F.col("age") == place, F.col("close_price")))
 
-    def average(sessions: int) -> Column:
-        closes = F.when(F.col("age") <= sessions, F.col("close_price"))
-        return mean_price(F.sum(closes), F.count(closes))
+    def totals(n: int) -> list[Column]:
+        closes = F.when(F.col("age") <= n, F.col("close_price"))
+        return [F.sum(closes).alias(f"close_total_{n}"), F.count(closes).alias(f"close_count_{n}")]
 
-    return trend_signal(
-        recent.groupBy("ticker").agg(
-            F.max("trading_date").alias("trading_date"),
-            close_at(1).alias("close_price"),
-            simple_return(close_at(1), close_at(2)).alias("daily_return_pct"),
-            average(FAST_SESSIONS).alias("sma_7"),
-            average(SLOW_SESSIONS).alias("sma_30"),
-            F.collect_list(F.struct(*_RECENT_BAR.names)).alias("recent_bars"),
-        )
+    newest = recent.groupBy("ticker").agg(
+        F.max("trading_date").alias("trading_date"),
+        close_at(1).alias("close_price"),
+        simple_return(close_at(1), close_at(2)).alias("daily_return_pct"),
+        *totals(FAST_SESSIONS),
+        *totals(SLOW_SESSIONS),
+        F.collect_list(F.struct(*_RECENT_BAR.names)).alias("recent_bars"),
     )
+    signals = simple_moving_average(newest).withColumn("golden_cross_signal", trend_signal())
+    return signals.select(*LATEST_SIGNALS.names, "recent_bars")

@@ -11,16 +11,34 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.functions.dates import on_dates
+from tickerloom.functions.dates import month_key_of, on_dates
 from tickerloom.operators.calendar import distinct_dates
 from tickerloom.operators.incremental import recomputed
 from tickerloom.operators.indicators import close_to_close_returns, roll_up
 from tickerloom.operators.sectors import SECTOR_KEY, members
 from tickerloom.operators.staging import OHLCV, current_bars, deciding_columns, stage_ohlcv
 from tickerloom.quality.checks import check_return_bounds
-from tickerloom.schemas import BAR_KEY, DATE, DOUBLE, LONG, MONEY, PRICE, RAW_BARS, TEXT, schema
-from tickerloom.sources.changes import materialize_table, merge_newer, merge_upsert, without_keys
-from tickerloom.sources.tables import Table
+from tickerloom.schemas import (
+    BAR_KEY,
+    DATE,
+    DOUBLE,
+    LONG,
+    MONEY,
+    PRICE,
+    RAW_BARS,
+    TEXT,
+    TIME,
+    schema,
+)
+from tickerloom.sources.changes import (
+    materialize_table,
+    merge_newer,
+    merge_upsert,
+    with_keys,
+    without_keys,
+)
+from tickerloom.sources.scratch import materialized
+from tickerloom.sources.tables import DELETE, REPLACE, Table
 from tickerloom.sources.warehouse import TableSpec, Warehouse
 from tickerloom.streaming.arrivals import Arrivals, drain
 
@@ -41,6 +59,23 @@ WEEKLY_BARS = schema(
     bar_count=LONG,
 )
 
+
+def _source_bars(summary: TableSpec, columns: Sequence[str]) -> TableSpec:
+    """The table in which the job behind ``summary`` keeps the current version of every bar."""
+    types = {"loaded_at": TIME, "volume": LONG}
+    versioned = {name: types.get(name, PRICE) for name in deciding_columns(columns)}
+    bar = schema(ticker=TEXT, trading_date=DATE, **versioned)
+    return TableSpec(f"{summary.name}_source_bars", "live", bar, "trading_date", BAR_KEY)
+
+
+_ALERTS = TableSpec("open_alerts", "live", OPEN_ALERTS, key=BAR_KEY)
+_TURNOVER = TableSpec("sector_turnover", "live", SECTOR_TURNOVER, key=SECTOR_KEY)
+_WEEKLY = TableSpec("weekly_bars", "live", WEEKLY_BARS, "week_start", ["ticker", "week_start"])
+_ALERT_BARS = _source_bars(_ALERTS, ["close_price"])
+_TURNOVER_BARS = _source_bars(_TURNOVER, ["close_price", "volume"])
+_DAILY_BARS = _source_bars(_WEEKLY, OHLCV)
+SUMMARY_TABLES = [_ALERTS, _TURNOVER, _WEEKLY, _ALERT_BARS, _TURNOVER_BARS, _DAILY_BARS]
+
 # Nearly every ticker gets rows this close to the latest date, so these days are simply redone for
 # all. Only tickers with older arrivals have their history read.
 _ROUTINE_DAYS = timedelta(days=7)
@@ -51,26 +86,29 @@ def track_return_alerts(warehouse: Warehouse, raw_files: Arrivals) -> Table:
 
     A late or corrected bar can open or withdraw its own alert and that of the bar after it.
     """
-    alerts = warehouse.table(TableSpec("open_alerts", "live", OPEN_ALERTS))
+    alerts = warehouse.table(_ALERTS)
 
     def derive(bars: DataFrame) -> DataFrame:
         return check_return_bounds(close_to_close_returns(bars))
 
     def update(bars: Table, arrived: DataFrame) -> None:
         cutoff = bars.latest_date() - _ROUTINE_DAYS
-        with recomputed(close_to_close_returns, [bars.read()], arrived, cutoff, 1) as affected:
-            alerts.rewrite(
-                check_return_bounds(affected),
-                survivors=lambda stored: without_keys(stored, affected, BAR_KEY),
-                also_in=lambda month: True,
-            )
+        with (
+            recomputed(close_to_close_returns, [bars.read()], arrived, cutoff, 1) as returns,
+            materialized(returns.select(*OPEN_ALERTS.names)) as affected,
+        ):
+            # Within a batch, a deletion only ends the earlier rows of its key.
+            earlier = alerts.read(only=lambda rows: with_keys(rows, affected, BAR_KEY))
+            ended = earlier.select(*OPEN_ALERTS.names, F.lit(DELETE).alias("action"))
+            opened = check_return_bounds(affected).withColumn("action", F.lit(REPLACE))
+            alerts.add_batch(ended.unionByName(opened), F.col("action"))
 
-    return _follow_bars(warehouse, raw_files, ["close_price"], alerts, derive, update)
+    return _follow_bars(warehouse, raw_files, _ALERT_BARS, alerts, derive, update)
 
 
 def track_sector_turnover(warehouse: Warehouse, raw_files: Arrivals, sectors: DataFrame) -> Table:
     """Keep each sector's daily traded volume and value current."""
-    totals = warehouse.table(TableSpec("sector_turnover", "live", SECTOR_TURNOVER))
+    totals = warehouse.table(_TURNOVER)
 
     def derive(bars: DataFrame) -> DataFrame:
         value = F.col("close_price") * F.col("volume").cast("decimal(19, 0)")
@@ -85,34 +123,36 @@ def track_sector_turnover(warehouse: Warehouse, raw_files: Arrivals, sectors: Da
         )
 
     def update(bars: Table, arrived: DataFrame) -> None:
-        touched = on_dates(bars.read(), distinct_dates(arrived))
-        merge_upsert(derive(touched), totals, SECTOR_KEY, check_keys=False)
+        days = distinct_dates(arrived)
+        fresh = derive(bars.read(only=lambda rows: on_dates(rows, days)))
+        merge_upsert(without_keys(fresh, totals.read(), fresh.columns), totals, check_keys=False)
 
-    return _follow_bars(warehouse, raw_files, ["close_price", "volume"], totals, derive, update)
+    return _follow_bars(warehouse, raw_files, _TURNOVER_BARS, totals, derive, update)
 
 
 def track_weekly_bars(warehouse: Warehouse, raw_files: Arrivals) -> Table:
     """Keep one bar per ticker and Monday-to-Sunday week current."""
-    weekly = warehouse.table(TableSpec("weekly_bars", "live", WEEKLY_BARS, "week_start"))
-    week, key = F.trunc("trading_date", "week").alias("week_start"), ["ticker", "week_start"]
+    weekly = warehouse.table(_WEEKLY)
+    week = "trunc(trading_date, 'week')"
 
     def derive(bars: DataFrame) -> DataFrame:
         return roll_up(bars, "week")
 
     def update(bars: Table, arrived: DataFrame) -> None:
-        mondays = distinct_dates(arrived, week)
-        days = [monday + timedelta(days=offset) for monday in mondays for offset in range(7)]
-        weeks = arrived.select("ticker", week).distinct()
-        touched = on_dates(bars.read(), days).select("*", week).join(weeks, key, "left_semi")
-        merge_upsert(derive(touched.drop("week_start")), weekly, key, check_keys=False)
+        weeks = arrived.selectExpr("ticker", f"{week} AS trading_date").distinct()
+        ends = [monday + timedelta(days=n) for monday in distinct_dates(weeks) for n in (0, 6)]
+        touched = bars.read(
+            {*map(month_key_of, ends)}, lambda rows: with_keys(rows, weeks, ["ticker", week])
+        )
+        merge_upsert(derive(touched), weekly, check_keys=False)
 
-    return _follow_bars(warehouse, raw_files, OHLCV, weekly, derive, update)
+    return _follow_bars(warehouse, raw_files, _DAILY_BARS, weekly, derive, update)
 
 
 def _follow_bars(
     warehouse: Warehouse,
     raw_files: Arrivals,
-    columns: Sequence[str],
+    source_bars: TableSpec,
     target: Table,
     derive: Callable[[DataFrame], DataFrame],
     update: Callable[[Table, DataFrame], None],
@@ -122,13 +162,13 @@ def _follow_bars(
     The first batch fills ``target`` with ``derive(all bars)``. Later ones call ``update`` with
     every row that arrived, whether or not it won, so a replay redoes all that a stop left undone.
     """
-    job, versioned = target.name.rpartition(".")[2], deciding_columns(columns)
+    job, versioned = target.name.rpartition(".")[2], source_bars.schema.names[len(BAR_KEY) :]
     staged = stage_ohlcv(raw_files.stream(warehouse.spark, RAW_BARS)).select(*BAR_KEY, *versioned)
-    bars = warehouse.table(TableSpec(f"{job}_source_bars", "live", staged.schema, "trading_date"))
+    bars = warehouse.table(source_bars)
 
     def fold_in(arrived: DataFrame) -> None:
         had_bars = bool(bars.months())
-        merge_newer(current_bars(arrived, versioned), bars, BAR_KEY, F.struct(*versioned))
+        merge_newer(current_bars(arrived, versioned), bars, F.struct(*versioned))
         if had_bars:
             update(bars, arrived)
         else:
