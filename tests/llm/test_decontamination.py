@@ -89,7 +89,7 @@ def test_overlap_equals_brute_force_in_one_pass_or_many(spark, automaton_bytes):
 
 
 def test_contaminated_documents_go_and_stray_spans_are_cut(spark):
-    rows = [(1, f"{prose(7, 380)} {ITEM}"), (2, f"{prose(7, 380)} <{ITEM}> é"), (3, None), (3, None)]
+    rows = [(1, f"{prose(7, 380)} {ITEM}"), (2, f"{prose(7, 380)} <{ITEM}> é"), *[(3, None)] * 2]
     docs, items = with_clashing_columns(documents(spark, rows)), benchmark(spark, [(1, ITEM)])
     clean = decontaminate(docs, items)
     assert clean.columns == docs.columns

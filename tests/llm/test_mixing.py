@@ -36,8 +36,9 @@ def test_targets_are_capped_and_the_excess_is_shared_again(spark):
     plan = plan_mix(docs, cycle, Budget(scale=1.5))
     rows = plan.collect()
     assert {row.source: row.target for row in rows} == {"B": 200, "a": 1000, "é": 600, None: 1200}
-    assert {(row.source, len(row.positions)) for row in rows} == {("B", 2), ("a", 1), ("é", 2), (None, 2)}
-    assert in_any_order(plan_mix(docs.repartition(5), cycle, Budget(scale=1.5))) == in_any_order(rows)
+    assert all(len(row.positions) == (1 if row.source == "a" else 2) for row in rows)
+    again = plan_mix(docs.repartition(5), cycle, Budget(scale=1.5))
+    assert in_any_order(again) == in_any_order(rows)
     assert "Python" not in plan_of(plan)
 
 
@@ -61,14 +62,16 @@ def test_mixed_documents_keep_their_columns_and_come_in_training_order(spark):
     rows = [(*row, None) for row in ODD_ROWS] + [(1, "long " * 200_000, "a"), (2, "x", "unplanned")]
     rows += [(n, "a few words", "a") for n in range(10, 30)] + [(3, "", "wordless")]
     docs = with_clashing_columns(corpus(spark, rows))
-    planned = schedules(spark, [(None, [1.0]), ("a", [1.0, None]), ("wordless", [5.0]), ("b", None)])
+    weights = {None: [1.0], "a": [1.0, None], "wordless": [5.0], "b": None}
+    planned = schedules(spark, list(weights.items()))
     mixed = mix_sources(docs, planned, Budget(scale=9))
     assert mixed.columns == docs.columns
     stream = [row[:3] for row in mixed.collect()]
     worded = [row for row in rows if (row[1] or "").strip() and row[2] != "unplanned"]
     assert Counter(row for row in stream if (row[1] or "").strip()) == Counter(worded * 2)
     order = training_order(plan_mix(docs, planned, Budget(scale=9))).where("source = 'a'")
-    assert [row[0] for row in stream if row[2] == "a"] == [row.doc_id for row in order.sort("rank_no").collect()]
+    ranked = [row.doc_id for row in order.sort("rank_no").collect()]
+    assert [doc_id for doc_id, _, source in stream if source == "a"] == ranked
 
 
 def test_an_empty_corpus_gives_an_empty_stream(spark):

@@ -36,7 +36,9 @@ def test_one_more_shard_moves_few_rows(spark):
     assert sum(before[n] != after[n] for n in before) < 9000 / 5
 
 
-@pytest.mark.parametrize("rows", [[], ODD_ROWS[:3], [*ODD_ROWS, (7, "x" * 3_000_000)] + [(1, "hot")] * 50])
+@pytest.mark.parametrize(
+    "rows", [[], ODD_ROWS[:3], [*ODD_ROWS, (7, "x" * 3_000_000)] + [(1, "hot")] * 50]
+)
 def test_odd_and_repeated_rows_are_balanced_with_gapless_slots(spark, rows):
     docs = with_clashing_columns(documents(spark, rows)).selectExpr("*", "'old' AS shard")
     assigned = assign_shards(docs, 8)

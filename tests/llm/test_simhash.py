@@ -77,5 +77,6 @@ def test_one_row_of_each_group_stays(spark):
     docs = with_clashing_columns(documents(spark, [*ODD_ROWS, (None, "ONE"), (950, "one")]))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert in_any_order(kept.select("doc_id", "text")) == in_any_order({*ODD_ROWS} - {*ODD_ROWS[1:3]})
+    one_of_each = {*ODD_ROWS} - {*ODD_ROWS[1:3]}
+    assert in_any_order(kept.select("doc_id", "text")) == in_any_order(one_of_each)
     assert drop_near_duplicates(docs.limit(0)).count() == 0

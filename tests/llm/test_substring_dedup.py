@@ -41,7 +41,7 @@ def outcome(result):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.sampled_from([0, 97, 255]), min_size=8, max_size=60).map(bytes), st.integers(1, 8))
+@given(st.lists(st.sampled_from(b"\0a\xff"), min_size=8, max_size=60).map(bytes), st.integers(1, 8))
 def test_previous_factors_equal_their_definition(data, length):
     windows = [data[at : at + length] for at in range(len(data) - length + 1)]
     factors = longest_previous_factors(data, np.arange(len(windows)), length)
@@ -56,9 +56,11 @@ def test_previous_factors_equal_their_definition(data, length):
 def test_passages_and_copies_equal_brute_force(spark, configure, keep_first, max_group):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "16"})
     passage, exactly, nearly = prose(1, 70), prose(2, 99).encode()[:200].hex()[:200], "ñ" * 99 + "x"
-    rows = [(n, f"{prose(n, n)} {passage[n % 9 :]} {prose(-n - 100, n % 50)}") for n in range(10, 90)]
+    rows = [
+        (n, f"{prose(n, n)} {passage[n % 9 :]} {prose(n + 100, n % 50)}") for n in range(10, 90)
+    ]
     rows += [(n, prose(7, 300)) for n in (100, 100, 101, None)] + [(102, "ab" * 4000)]
-    rows += [(103, f"<{exactly}>"), (104, f"[{exactly}]"), (105, f"<{nearly}>"), (106, f"[{nearly}]")]
+    rows += enumerate([f"<{exactly}>", f"[{exactly}]", f"<{nearly}>", f"[{nearly}]"], start=103)
     rows += [*ODD_ROWS, (107, f"{prose(8, 30_000)} {passage} {prose(8, 100)}"), (107, exactly)]
     docs = with_clashing_columns(documents(spark, rows))
     result = remove_repeats(docs, 200, keep_first, max_group)

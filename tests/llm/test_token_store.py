@@ -28,7 +28,7 @@ def encoders():
     return tokenizing.TextEncoder(definition), tokenizing.WordEncoder(definition)
 
 
-pieces = st.sampled_from([" ", "\n", "\v", "\u00a0", "\u0301", "'s", "Σ", "İ", "<|endoftext|>", "\x1c"])
+pieces = st.sampled_from([*" \n\v\x1c ́Σİ", "'s", "<|endoftext|>"])
 
 
 @settings(max_examples=200, deadline=None)
@@ -59,9 +59,10 @@ def test_round_trip_in_id_order(spark, tmp_path, name, end_id, by_word):
     arrays = [(row.doc_id, np.frombuffer(row.ids, "<u4").tolist()) for row in stored]
     encode = Tokenizer.from_file(tokenizer_file(name)).encode
     assert in_any_order(arrays) == in_any_order(
-        (doc_id, [*encode(text or "", add_special_tokens=False).ids, end_id]) for doc_id, text in rows
+        (n, [*encode(text or "", add_special_tokens=False).ids, end_id]) for n, text in rows
     )
-    assert [row.doc_id for row in stored] == [*sorted(n for n, _ in rows if n is not None), None, None]
+    ascending = sorted(n for n, _ in rows if n is not None)
+    assert [row.doc_id for row in stored] == [*ascending, None, None]
     assert [row.start for row in stored] == [0, *np.cumsum([len(ids) for _, ids in arrays])[:-1]]
 
 
@@ -72,7 +73,8 @@ def test_one_document_is_read_alone_and_only_with_its_dictionary(spark, tmp_path
     index = spark.read.parquet(f"{store}/index").toPandas()
     assert index["length"].sum() < index["n_tokens"].sum() / 2
     (tmp_path / "store" / "frames" / "000000-lost-attempt.tok").write_bytes(b"half a file")
-    assert [row.doc_id for row in read_token_store(spark, store, F.col("doc_id") == 77).collect()] == [77]
+    (wanted,) = read_token_store(spark, store, F.col("doc_id") == 77).collect()
+    assert wanted.doc_id == 77
 
     with pytest.raises(FileExistsError):
         write_token_store(documents(spark, rows), store, tokenizer_file(WORD_LEVEL), 2)
@@ -84,7 +86,7 @@ def test_one_document_is_read_alone_and_only_with_its_dictionary(spark, tmp_path
 def test_a_tokenizer_that_keeps_spaces_is_refused_by_word(spark, tmp_path):
     docs = documents(spark, [(1, "two words")])
     with pytest.raises(ValueError, match="word by word"):
-        write_token_store(docs, str(tmp_path / "store"), tokenizer_file(BYTE_LEVEL), 2, by_word=True)
+        write_token_store(docs, str(tmp_path / "new"), tokenizer_file(BYTE_LEVEL), 2, by_word=True)
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None)]])

@@ -9,7 +9,7 @@ from tickerloom.llm.url_filter import ListedRule, MinedRule, judge_urls, mine_ur
 
 LISTED = {
     "http://A.Example.COM/en/1?x=/fr/": ("a.example.com", "/en/1", "example.com/en/", "block"),
-    "https://m.www.example.com/en/#a": ("m.www.example.com", "/en/", "www.example.com/en/", "allow"),
+    "http://m.www.example.com/en/#a": ("m.www.example.com", "/en/", "www.example.com/en/", "allow"),
     "https://awww.example.com/en/": ("awww.example.com", "/en/", "example.com/en/", "block"),
     "https://example.com/EN/": ("example.com", "/EN/", "com/", "allow"),
     "https://example.com?/en/": ("example.com", "", None, "allow"),
@@ -23,7 +23,8 @@ LISTED = {
 
 
 def pages(spark, urls):
-    return with_clashing_columns(frame(spark, [(None, url) for url in urls], "page_id long, url string"))
+    rows = [(None, url) for url in urls]
+    return with_clashing_columns(frame(spark, rows, "page_id long, url string"))
 
 
 def labelled(spark, rows):
@@ -39,7 +40,7 @@ def test_the_longest_listed_rule_decides(spark):
 
 def test_a_combination_is_mined_where_no_single_token_tells(spark):
     rows = [
-        (f"http://{host}.example/{topic}/{n}", "block" if (host, topic) == ("free", "bets") else "allow")
+        (f"http://{host}.example/{topic}/{n}", "block" if host + topic == "freebets" else "allow")
         for host in ("free", "news")
         for topic in ("bets", "books")
         for n in range(10)

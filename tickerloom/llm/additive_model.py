@@ -97,7 +97,9 @@ def _boost(
             log_odds += (learning_rate * tree).take(cells)
 
 
-def _histogram(term: Term, cells: np.ndarray, labels: np.ndarray, log_odds: np.ndarray) -> np.ndarray:
+def _histogram(
+    term: Term, cells: np.ndarray, labels: np.ndarray, log_odds: np.ndarray
+) -> np.ndarray:
     """Per cell, along a last axis: the summed slope and curvature of the log-likelihood."""
     chance = _sigmoid(log_odds)
     per_row = labels - chance, chance * (1 - chance)

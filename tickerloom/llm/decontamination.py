@@ -47,7 +47,9 @@ class Limits:
     automaton_bytes: int = 2 << 20
 
 
-def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, limits: Limits = Limits()) -> DataFrame:
+def benchmark_overlap(
+    docs: DataFrame, benchmark: DataFrame, limits: Limits = Limits()
+) -> DataFrame:
     """What each document shares with the ``item_id`` and ``text`` rows of ``benchmark``.
 
     Gives ``doc_id``, ``n_words``, ``n_hit``, ``longest_match`` (in words; 0 without a hit), the

@@ -54,9 +54,11 @@ def with_total_before(
     shifts = (
         ranged.groupBy("_stretch")
         .agg(F.sum(amount).alias("total"))
-        .select("_stretch", (F.sum("total").over(earlier_stretches) - F.col("total")).alias("_shift"))
+        .withColumn("_shift", F.sum("total").over(earlier_stretches) - F.col("total"))
+        .drop("total")
     )
-    so_far = Window.partitionBy("_stretch").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    in_stretch = Window.partitionBy("_stretch").orderBy(*order)
+    so_far = in_stretch.rowsBetween(Window.unboundedPreceding, 0)
     total_before = F.col("_shift") + F.sum(amount).over(so_far) - F.col(amount)
     return ranged.join(shifts, "_stretch").select(*rows.columns, total_before.alias("total_before"))
 

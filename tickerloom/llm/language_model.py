@@ -118,7 +118,8 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
 
     ending = F.conv(F.hex(F.substring("token", -2, 2)), 16, 10).cast("int") % _ENDINGS
     ending_masses, n_ends = np.zeros(_ENDINGS), n_tokens
-    for number, distinct, tokens in words.groupBy(ending).agg(F.count("*"), F.sum("count")).collect():
+    by_ending = words.groupBy(ending).agg(F.count("*"), F.sum("count"))
+    for number, distinct, tokens in by_ending.collect():
         ending_masses[number] = tokens + distinct
         n_ends -= tokens
 
@@ -136,7 +137,7 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Per row: ``doc_id``, ``n_tokens``, ``n_known`` (seen in training) and two log10 probabilities.
+    """Per row: ``doc_id``, ``n_tokens``, ``n_known`` from training, and two log10 probabilities.
 
     ``score`` is the network's, and ``unigram_score`` that of add-one counts, as a yardstick.
     """
@@ -155,7 +156,8 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 firsts = words.bounds[:-1] + np.arange(len(words.bounds) - 1)
                 of_symbols = network.log_probabilities(trigrams, log_normalisers) / math.log(10)
                 is_rare = word_ranks == len(lexicon.tokens)
-                rare = offsets_of(is_rare)[words.bounds], words.values.filter(is_rare).cast("binary")
+                rare_words = words.values.filter(is_rare).cast("binary")
+                rare = offsets_of(is_rare)[words.bounds], rare_words
                 columns = {
                     "doc_id": batch["doc_id"][chunk],
                     "n_tokens": np.diff(words.bounds) + 1,
@@ -178,7 +180,8 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
         scored.select("row", F.explode("rare").alias("token"))
         .join(model.rare_words, "token")
         .groupBy("row")
-        .agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_logs"))
+        .agg(F.count("*"), F.sum(F.log10(F.col("count") + 1)))
+        .toDF("row", "rare_known", "rare_logs")
     )
     log_counts = F.col("log_counts") + F.coalesce("rare_logs", F.lit(0.0))
     log_total = math.log10(model.n_tokens + model.n_distinct + 1)
@@ -222,7 +225,7 @@ def _endings(words: pa.Array) -> np.ndarray:
 def _train_and_average(
     network: LogBilinear, lexicon: Lexicon, texts: DataFrame, learning_rate: float, seed: int
 ) -> LogBilinear:
-    """Let each task train a copy on its texts, and average the copies by their numbers of tokens."""
+    """Let each task train a copy on its texts, and average the copies, weighted by tokens."""
 
     def trigram_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in batches:

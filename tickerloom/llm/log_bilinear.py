@@ -5,6 +5,7 @@ After Mnih and Teh, "A fast and simple algorithm for training neural probabilist
 to a predicted vector. A symbol's score is that vector's product with its own, plus a bias.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
@@ -49,7 +50,8 @@ class LogBilinear:
         for trigrams in blocks:
             random = np.random.default_rng([seed, int(trigrams.sum())])
             # A last step that is not full is filled up with examples that are drawn again.
-            order = np.resize(random.permutation(len(trigrams)), (-(-len(trigrams) // _STEP), _STEP))
+            steps = math.ceil(len(trigrams) / _STEP)
+            order = np.resize(random.permutation(len(trigrams)), (steps, _STEP))
             noise = random.choice(
                 len(self.unigram), (len(order), _STEP // _GROUP, _NOISE), p=self.unigram
             )

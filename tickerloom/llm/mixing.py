@@ -45,7 +45,7 @@ def mix_sources(docs: DataFrame, schedules: DataFrame, budget: Budget = Budget()
 def plan_mix(docs: DataFrame, schedules: DataFrame, budget: Budget = Budget()) -> DataFrame:
     """Decide when each document is read. ``schedules`` has a ``source`` and its ``weights``.
 
-    Gives ``doc_id``, ``source``, ``size`` and ``source_size`` in words, the source's ``target``, and
+    Gives ``doc_id``, ``source``, ``size`` and ``source_size`` in words, the source's ``target`` and
     ``positions``: one moment from 0 to 1 for each time that the document is taken.
 
     A null source is a source like any other. One without a schedule, weight or words gives nothing.
@@ -74,7 +74,7 @@ def training_order(plan: DataFrame) -> DataFrame:
 
 
 def repeating_schedules(docs: DataFrame, cycle: Sequence[Sequence[float]]) -> DataFrame:
-    """Hand out the schedules of ``cycle`` in turn, to the sources in code point order, null last."""
+    """Hand the schedules of ``cycle`` in turn to the sources in code point order, null last."""
     sources = number_rows(docs.select("source").distinct(), [F.asc_nulls_last("source")])
     choices = F.lit([[float(weight) for weight in weights] for weights in cycle])
     return sources.select("source", choices[(F.col("rank_no") - 1) % len(cycle)].alias("weights"))

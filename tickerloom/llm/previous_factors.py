@@ -15,7 +15,7 @@ _LOW_HALF = np.uint64(0xFFFFFFFF)
 
 
 class Segments(NamedTuple):
-    """Runs of consecutive windows that share an anchor. Offsets count from the first text's start."""
+    """Runs of consecutive windows that share an anchor. Offsets run on through all the texts."""
 
     text: np.ndarray
     start: np.ndarray
@@ -56,7 +56,9 @@ def longest_previous_factors(data: bytes, starts: np.ndarray, length: int) -> Fa
     return factors
 
 
-def anchored_segments(data: bytes, offsets: np.ndarray, length: int, anchor_length: int) -> Segments:
+def anchored_segments(
+    data: bytes, offsets: np.ndarray, length: int, anchor_length: int
+) -> Segments:
     """Cut the windows of the texts that ``offsets`` part into segments.
 
     A window's anchor is its minimizer: the stretch of ``anchor_length`` bytes in it with the least
@@ -99,7 +101,8 @@ def _previous_smaller(positions: np.ndarray, common: np.ndarray) -> tuple[np.nda
     """
     nearest, matched = np.arange(len(positions)) - 1, common.copy()
     ranks = np.arange(len(positions))
-    while (ranks := ranks[(matched[ranks] > 0) & (positions[nearest[ranks]] > positions[ranks])]).size:
+    while ranks.size:
+        ranks = ranks[(matched[ranks] > 0) & (positions[nearest[ranks]] > positions[ranks])]
         passed = nearest[ranks]
         matched[ranks] = np.minimum(matched[ranks], matched[passed])
         nearest[ranks] = nearest[passed]

@@ -39,7 +39,7 @@ def classify_quality(
     max_examples: int = MAX_EXAMPLES,
     boosting: Boosting = Boosting(),
 ) -> DataFrame:
-    """Learn from ``labels`` and give every document row its ``doc_id`` and a ``score`` from 0 to 1."""
+    """Learn from ``labels``, and give each row's ``doc_id`` and a ``score`` from 0 to 1."""
     features = materialize(text_features(docs))
     return score_quality(features, fit_quality_model(features, labels, max_examples, boosting))
 

@@ -15,7 +15,7 @@ from tickerloom.llm.text_counts import STOP_WORDS, once, ratio, text_counts
 
 
 class Rule(NamedTuple):
-    """``count / per`` must lie from ``low`` to ``high`` in texts of at least ``from_words`` words."""
+    """``count / per`` must lie from ``low`` to ``high`` once a text has ``from_words`` words."""
 
     name: str
     count: str
@@ -43,7 +43,7 @@ RULES = (
 def judge_documents(
     docs: DataFrame, rules: Sequence[Rule] = RULES, stop_words: Iterable[str] = STOP_WORDS
 ) -> DataFrame:
-    """``doc_id``, every count that the rules use, the names of the ``broken_rules``, and ``kept``."""
+    """``doc_id``, the counts that the rules use, the names of ``broken_rules``, and ``kept``."""
     counted = docs.select("doc_id", _counts(rules, stop_words).alias("counts"))
     broken = _broken_rules(F.col("counts"), rules)
     return counted.select(

@@ -1,7 +1,7 @@
 """The corpus operators with their production settings, as functions of a session and a folder.
 
 The folder holds ``documents``, ``benchmark``, ``labels`` and ``pages`` as ``<table>.parquet``. Each
-query gives one row per document or page, with digests in place of texts so that runs compare easily.
+query gives one row per document or page, with digests in place of texts so that runs compare well.
 """
 
 import os
@@ -145,7 +145,7 @@ def shard_assignments(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How many words the curriculum takes of each document, and where in the stream it first does."""
+    """How many words the curriculum takes of each document, and at which place it first does."""
     docs = read_table(spark, sf_dir, "documents")
     plan = mixing.plan_mix(docs, mixing.repeating_schedules(docs, SCHEDULE_CYCLE), MIX_BUDGET)
     document = F.struct("source", "doc_id").alias("document")

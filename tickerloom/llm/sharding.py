@@ -50,7 +50,8 @@ def assign_shards(
     def next_node(point: pa.Array) -> pa.Array:
         return pa.array(points.searchsorted(point.to_numpy()))
 
-    arrivals = dict(ranked.select(next_node("point").alias("node")).groupBy("node").count().collect())
+    homes = ranked.select(next_node("point").alias("node"))
+    arrivals = dict(homes.groupBy("node").count().collect())
     places = int((1 + slack) * sum(arrivals.values()))
     capacities = [len(range(shard, places, n_shards)) for shard in range(n_shards)]
     first_ranks, run_shards, first_slots = _walk_ring(shards, arrivals, capacities).T
@@ -69,7 +70,8 @@ def assign_shards(
 
 def hash_ring(n_shards: int, virtual_nodes: int = VIRTUAL_NODES) -> tuple[np.ndarray, np.ndarray]:
     """The nodes' points in clockwise order, and their shards. No node depends on ``n_shards``."""
-    draws = [hashlib.shake_128(b"%d" % shard).digest(8 * virtual_nodes) for shard in range(n_shards)]
+    streams = [hashlib.shake_128(b"%d" % shard) for shard in range(n_shards)]
+    draws = [stream.digest(8 * virtual_nodes) for stream in streams]
     points = np.frombuffer(b"".join(draws), "<i8")
     clockwise = points.argsort(kind="stable")
     return points[clockwise], clockwise // virtual_nodes

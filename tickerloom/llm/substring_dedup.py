@@ -129,7 +129,7 @@ def _folded_segments(batch: pa.RecordBatch, length: int, anchor_length: int) ->
         text, start, n_windows, anchor = anchored_segments(data, offsets, length, anchor_length)
         anchors = _hashes(data, anchor, anchor + anchor_length)
         digests = _hashes(data, start, start + n_windows + length - 1)
-        parts.append(np.stack([text + chunk.start, start - offsets[text], n_windows, anchors, digests]))
+        parts.append([text + chunk.start, start - offsets[text], n_windows, anchors, digests])
     row, start, n_windows, anchor, digest = np.hstack(parts)
 
     order = np.lexsort([_corpus_ranks(batch)[row], digest, anchor])
@@ -177,7 +177,8 @@ def _sort_suffixes(segments: DataFrame, length: int) -> DataFrame:
         for block in whole_groups(batches, "anchor", _SEGMENTS_PER_SORT):
             yield _first_windows(block, length)
 
-    in_corpus_order = segments.repartition("anchor").sortWithinPartitions("anchor", "piece", "start")
+    by_anchor = segments.repartition("anchor")
+    in_corpus_order = by_anchor.sortWithinPartitions("anchor", "piece", "start")
     return in_corpus_order.mapInArrow(factorise, _run_schema(segments))
 
 
@@ -209,7 +210,7 @@ def _cut_texts(batch: pa.RecordBatch, length: int) -> pa.RecordBatch:
     """Remove the bytes of every window that is in none of its text's ``runs``."""
     removed, kept = [], []
     for text, runs in zip(batch["bytes"].to_pylist(), batch["runs"]):
-        fields = [field.to_numpy().tolist() for field in runs.values.flatten()] if runs.is_valid else []
+        fields = [f.to_numpy().tolist() for f in runs.values.flatten()] if runs.is_valid else []
         spans, window = [], 0
         for start, n_windows in [*sorted(zip(*fields)), (len(text) - length + 1, 0)]:
             if start > window:

@@ -79,7 +79,8 @@ class SuffixAutomaton:
         continues[both_known[in_an_item] + 1] = True
         continues[bounds] = False
         cuts = np.flatnonzero(~continues)
-        live = np.flatnonzero(np.diff(cuts) >= np.minimum.reduceat(self.shortest[tokens], cuts[:-1]))
+        needed = np.minimum.reduceat(self.shortest[tokens], cuts[:-1])
+        live = np.flatnonzero(np.diff(cuts) >= needed)
         return zip(cuts[live].tolist(), cuts[live + 1].tolist())
 
     def _pair_keys(self, tokens: np.ndarray) -> np.ndarray:
@@ -98,7 +99,7 @@ class SuffixAutomaton:
         return added
 
     def _exact_successor(self, state: int, token: int) -> int:
-        """The state whose longest string is that of ``state`` and ``token``, split off if need be."""
+        """The state whose longest string is that of ``state`` plus ``token``, cloned if need be."""
         target = self.moves[state][token]
         if self.length[target] == self.length[state] + 1:
             return target

@@ -55,12 +55,15 @@ _COUNTS: dict[str, Callable[[_Text], Column]] = {
 }
 
 
-def text_counts(text: Column, names: Iterable[str], stop_words: Iterable[str] = STOP_WORDS) -> Column:
-    """A struct of the named counts of a text that is not null. Lines without a word are left out."""
+def text_counts(
+    text: Column, names: Iterable[str], stop_words: Iterable[str] = STOP_WORDS
+) -> Column:
+    """A struct of the named counts of a text that is not null. Lines count if they hold a word."""
 
     def counts(words: Column, lines: Column) -> Column:
         parts = _Text(text, words, lines, sorted(stop_words))
-        return F.struct(*[_COUNTS[name](parts).cast("long").alias(name) for name in sorted({*names})])
+        wanted = sorted(set(names))
+        return F.struct(*[_COUNTS[name](parts).cast("long").alias(name) for name in wanted])
 
     all_words = F.regexp_extract_all(text, F.lit(WORD), 0)
     all_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))

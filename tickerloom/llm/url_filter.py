@@ -1,7 +1,7 @@
 """Allow or block pages by their address: by a hand-kept list, and else by mined rules.
 
 A URL's host follows the first ``://`` and has A-Z lower-cased; its path runs up to any query or
-fragment. A null URL or one without ``://`` has an empty host and path, and gets the default verdict.
+fragment. A null URL or one without ``://`` has an empty host and path, and the default verdict.
 Each row is judged on its own, without a shuffle, so a host may hold any share of the pages.
 """
 
@@ -66,14 +66,14 @@ class RuleIndex:
 
     def best(self, tokens: Iterable[str]) -> MinedRule | None:
         hits = Counter(number for token in tokens for number in self.postings.get(token, ()))
-        whole = [number for number, count in hits.items() if count == len(self.rules[number].tokens)]
+        whole = [number for number in hits if hits[number] == len(self.rules[number].tokens)]
         return self.rules[min(whole)] if whole else None
 
 
 def judge_urls(
     pages: DataFrame, listed: Sequence[ListedRule], mined: Sequence[MinedRule], default: str = ALLOW
 ) -> DataFrame:
-    """As :func:`apply_list`, but where the list is silent the best ``mined_rule`` gives the verdict.
+    """As :func:`apply_list`, but where the list is silent the best ``mined_rule`` decides.
 
     That is a struct of the rule's fields. If none fits either, the verdict is ``default``.
     """
@@ -91,7 +91,7 @@ def judge_urls(
 
 
 def apply_list(pages: DataFrame, listed: Sequence[ListedRule]) -> DataFrame:
-    """``page_id``, ``url``, ``host``, ``path``, and the longest ``rule`` that fits with its ``verdict``.
+    """``page_id``, ``url``, ``host``, ``path``, the longest fitting ``rule`` and its ``verdict``.
 
     Both are null where no rule fits. Of equally long rules, the one listed first wins.
     """
@@ -125,7 +125,10 @@ def mine_url_rules(labelled: DataFrame, mining: Mining = Mining()) -> list[Mined
         baskets = examples.select(F.array_append(_basket(vocabulary, mining), F.col("verdict")))
         miner = FPGrowth(minSupport=support, minConfidence=mining.min_confidence)
         found = miner.fit(baskets.toDF("items")).associationRules.select(
-            F.col("consequent")[0].alias("verdict"), F.sort_array("antecedent"), "confidence", "support"
+            F.col("consequent")[0].alias("verdict"),
+            F.sort_array("antecedent"),
+            "confidence",
+            "support",
         )
         rows = found.where(F.col("verdict").isin(ALLOW, BLOCK)).collect()
 
