@@ -63,10 +63,24 @@ def benchmark_overlap(
     )
 
 
-def decontaminate(docs: DataFrame, benchmark: DataFrame, limits: Limits = Limits()) -> DataFrame:
-    """Drop the contaminated documents, and cut any hit spans out of the others."""
+def decontaminate(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    limits: Limits = Limits(),
+    length_column: str | None = None,
+) -> DataFrame:
+    """Drop the contaminated documents, and cut any hit spans out of the others.
+
+    Where a text is cut, the ``length_column`` gets its new number of characters.
+    """
     kept = _with_overlap(docs, benchmark, limits).where(~_is_contaminated(limits))
-    return kept.select(F.col("row").withField("text", _clean_text()).alias("row")).select("row.*")
+    row = F.col("row")
+    cut = row.withField("text", _clean_text())
+    if length_column:
+        length = F.length(_clean_text()).cast(docs.schema[length_column].dataType)
+        cut = cut.withField(length_column, length)
+    clean = F.when(F.col("overlap.n_hit") > 0, cut).otherwise(row)
+    return kept.select(clean.alias("row")).select("row.*")
 
 
 def _is_contaminated(limits: Limits) -> Column:
