@@ -5,7 +5,6 @@ so a lost executor never costs more than the stage at hand.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickerloom.llm.decontamination import decontaminate
 from tickerloom.llm.mixing import mix_sources, repeating_schedules
@@ -28,8 +27,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop contaminated documents, and cut stray benchmark passages out of the rest."""
-    clean = decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
-    return clean.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
+    return decontaminate(docs, read_table(spark, sf_dir, "benchmark"), length_column="n_chars")
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
