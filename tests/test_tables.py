@@ -130,12 +130,12 @@ def test_a_change_that_dies_between_two_months_is_read_whole_and_then_finished(
         return frame(spark, [raw_row(ticker, day, 1) for day in days], RAW_BARS)
 
     raw = warehouse.table("raw_bars")
-    materialize_table(bars("OLD", JAN, FEB, MAR), raw)
+    materialize_table(bars("OLD", JAN, FEB), raw)
     merge_upsert(bars("MERGED", FEB, APR), raw)
     replace_months = Table._replace_months
 
     def lose_february_and_die(target, rows, months):
-        replace_months(target, rows.limit(0), [202402])
+        replace_months(target, rows.where(f"bar_date = '{MAR}'"), [202402])
         raise OSError("lost the cluster")
 
     with monkeypatch.context() as patch, pytest.raises(OSError):

@@ -76,7 +76,7 @@ class Table:
             others = self.spark.sql(self._scan_sql(self._settled))
             saved = self._saved_content(change)
             rewritten = saved.select("*", self._month(), "_metadata.file_modification_time")
-            return wanted(others.where(~F.col(MONTH_KEY).isin(change["months"])).union(rewritten))
+            return wanted(others.where(F.col(MONTH_KEY).isin(change["kept"])).union(rewritten))
         if (months is None and only is _all_rows) or not self._last_batch():
             return wanted(self.spark.table(self.name))
         versions = wanted(self.spark.sql(self._versions_sql()))
@@ -119,7 +119,10 @@ class Table:
             file_system.delete(own_folder, True)
 
     def rewrite(self, new_rows: DataFrame, months: Collection[int], survivors: Narrowing) -> None:
-        """Make ``months`` hold ``new_rows``, which lie within them, and ``survivors(stored)``."""
+        """Keep only ``survivors(stored rows)`` of ``months``, and add ``new_rows``.
+
+        Those must lie in these months, or in months that the table does not have yet.
+        """
         months = {*months, *self._unsettled_months()}
         content, stored = self._conform(new_rows), self.months()
         if months & stored:
@@ -201,7 +204,7 @@ class Table:
 
     def _replace_months_through_journal(self, content: DataFrame, months: set[int]) -> None:
         copy = f"{self.journal}/{uuid.uuid4().hex}"
-        change = {"content": copy, "months": sorted(months)}
+        change = {"content": copy, "months": [*months], "kept": [*self.months() - months]}
         content.write.parquet(copy)
         files.write_note(self.spark, self._pending_note(), change)
         self._apply(change)
