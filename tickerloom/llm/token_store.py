@@ -18,9 +18,8 @@ import os
 import struct
 import uuid
 from collections.abc import Iterator
-from contextlib import ExitStack
 from dataclasses import dataclass
-from itertools import groupby, pairwise
+from itertools import chain, groupby, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -31,7 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickerloom.llm.batches import chunks
+from tickerloom.llm.batches import chunks, flat_bytes
 from tickerloom.llm.frames import bounded_sample, bytes_of
 from tickerloom.llm.tokenizing import TextEncoder, WordEncoder
 from tickerloom.sources.files import exists, locate
@@ -39,14 +38,15 @@ from tickerloom.sources.scratch import materialized
 
 _HEADER = "<7sB32s"
 _FORMAT = b"TOKENS1"
-_CHUNK_BYTES = 4 << 20
+_ENCODED_AT_ONCE, _READ_AT_ONCE = 4 << 20, 1 << 20
 _SHORT_TEXT_BYTES = 8192
 
 
 @dataclass(frozen=True)
 class Layout:
-    # About so much text goes into one file, or less if executors would otherwise be idle.
-    text_per_file: int = 256 << 20
+    # A task encodes about so much text, or less if executors would otherwise be idle. The longer it
+    # runs, the more of its words it has already seen.
+    text_per_task: int = 256 << 20
     # The dictionary is trained on at most so many short documents. It only affects the size.
     dictionary_examples: int = 1000
     dictionary_bytes: int = 64 << 10
@@ -64,7 +64,7 @@ def write_token_store(
     """Encode every text, append ``end_id``, and write a store at ``path``, which must be new.
 
     A null or empty text is stored as the end id alone. Every row is stored, null ids last, and rows
-    that share an id in the order of their texts' hashes. ``by_word`` chooses the faster
+    that share an id in the order of their frames' hashes. ``by_word`` chooses the faster
     :class:`WordEncoder`, and is refused if that changes the ids of a dictionary example.
     """
     spark = docs.sparkSession
@@ -72,58 +72,46 @@ def write_token_store(
         raise FileExistsError(path)
     definition = Path(tokenizer_file).read_text("utf-8")
     encoder_type, plain = WordEncoder if by_word else TextEncoder, TextEncoder(definition)
-    id_type = np.dtype("<u2" if max(end_id, *plain.tokenizer.get_vocab().values()) < 2**16 else "<u4")
+    greatest_id = max(end_id, *plain.tokenizer.get_vocab().values())
+    id_type = np.dtype("<u2" if greatest_id < 2**16 else "<u4")
 
-    def serialized(encoder: TextEncoder, texts: pa.Array) -> Iterator[bytes]:
-        for chunk in chunks(texts, _CHUNK_BYTES):
-            ids, bounds = encoder.encode(texts[chunk])
-            ended = np.insert(ids.astype(id_type), bounds[1:], end_id)
-            for start, end in pairwise((bounds + np.arange(len(bounds))).tolist()):
-                yield ended[start:end].tobytes()
+    def serialized(encoder: TextEncoder, texts: pa.Array) -> list[bytes]:
+        ids, bounds = encoder.encode(texts)
+        ended = np.insert(ids.astype(id_type), bounds[1:], end_id)
+        return [ended[start:end].tobytes() for start, end in pairwise(bounds + range(len(bounds)))]
 
     texts = docs.select("doc_id", bytes_of().alias("text"))
     is_short = F.length("text") <= _SHORT_TEXT_BYTES
     text_bytes, n_short = texts.agg(F.sum(F.length("text")), F.count_if(is_short)).first()
     sample = bounded_sample(texts.where(is_short), layout.dictionary_examples, n_short).toArrow()
-    examples = list(serialized(plain, sample["text"].combine_chunks()))
-    if examples != list(serialized(encoder_type(definition), sample["text"].combine_chunks())):
+    examples = serialized(plain, sample["text"].combine_chunks())
+    if examples != serialized(encoder_type(definition), sample["text"].combine_chunks()):
         raise ValueError(f"{tokenizer_file} cannot encode a text word by word")
     dictionary = _train_dictionary(examples, layout)
     header = struct.pack(_HEADER, _FORMAT, id_type.itemsize, hashlib.sha256(dictionary).digest())
     uri = _create_store(spark, path, dictionary)
 
-    def write_file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        part = TaskContext.get().partitionId()
-        name = f"{part:06d}-{uuid.uuid4().hex}.tok"
-        shared = zstandard.ZstdCompressionDict(dictionary)
+        encoder, shared = encoder_type(definition), zstandard.ZstdCompressionDict(dictionary)
         compressor = zstandard.ZstdCompressor(
             layout.level, shared, write_checksum=True, write_dict_id=False
         )
-        files, folder = FileSystem.from_uri(uri)
-        with ExitStack() as opened:
-            for number, batch in enumerate(batches):
-                if number == 0:
-                    encoder = encoder_type(definition)
-                    out = opened.enter_context(files.open_output_stream(f"{folder}/frames/{name}"))
-                    out.write(header)
-                entries = [
-                    (len(ids) // id_type.itemsize, out.tell(), out.write(compressor.compress(ids)))
-                    for ids in serialized(encoder, batch["text"])
-                ]
-                located = dict(zip(["n_tokens", "offset", "length"], zip(*entries)))
-                same = {"part": [part] * len(batch), "file": [name] * len(batch)}
-                yield pa.record_batch({"doc_id": batch["doc_id"]} | same | located)
-
-    n_files = max(-(-(text_bytes or 0) // layout.text_per_file), spark.sparkContext.defaultParallelism)
-    order = F.asc_nulls_last("doc_id"), F.xxhash64("text")
-    schema = (
-        f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, "
-        "part long, file string, n_tokens long, offset long, length long"
-    )
-    in_order = texts.repartitionByRange(n_files, *order).sortWithinPartitions(*order)
-    with materialized(in_order.mapInArrow(write_file, schema)) as entries:
+        for batch in batches:
+            for chunk in chunks(batch["text"], _ENCODED_AT_ONCE):
+                arrays = serialized(encoder, batch["text"][chunk])
+                n_tokens = [len(ids) // id_type.itemsize for ids in arrays]
+                columns = [batch["doc_id"][chunk], n_tokens, [*map(compressor.compress, arrays)]]
+                yield pa.record_batch(columns, ["doc_id", "n_tokens", "frame"])
+
+    id_column = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}"
+    tasks = max((text_bytes or 0) // layout.text_per_task, spark.sparkContext.defaultParallelism)
+    schema = f"{id_column}, n_tokens long, frame binary"
+    with (
+        materialized(texts.coalesce(tasks).mapInArrow(compress, schema)) as frames,
+        materialized(_write_files(frames, uri, header)) as entries,
+    ):
         _with_starts(entries).write.parquet(f"{path}/index")
 
 
@@ -147,11 +135,14 @@ def read_token_store(spark: SparkSession, path: str, where: Column | None = None
                     id_type = _read_header(source, dictionary, name)
                     for run in reads:
                         arrays = map(decompressor.decompress, _frames(source, run))
-                        ids = [np.frombuffer(raw, id_type).astype("<u4").tobytes() for raw in arrays]
+                        ids = [np.frombuffer(a, id_type).astype("<u4").tobytes() for a in arrays]
                         yield run.select(["doc_id", "start"]).append_column("ids", pa.array(ids))
 
     schema = f"doc_id {index.schema['doc_id'].dataType.simpleString()}, start long, ids binary"
-    return (index if where is None else index.where(where)).mapInArrow(read_frames, schema)
+    wanted = index if where is None else index.where(where)
+    # The index is tiny beside what it points to, so its own size must not set the number of tasks.
+    spread = wanted.repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), "start")
+    return spread.sortWithinPartitions("start").mapInArrow(read_frames, schema)
 
 
 def _train_dictionary(examples: list[bytes], layout: Layout) -> bytes:
@@ -178,6 +169,36 @@ def _uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toUri().toASCIIString()
 
 
+def _write_files(frames: DataFrame, uri: str, header: bytes) -> DataFrame:
+    """Range-sort the frames into a file per task, and say where each one went."""
+
+    def write_file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if (first := next(batches, None)) is None:
+            return
+        part = TaskContext.get().partitionId()
+        name = f"{part:06d}-{uuid.uuid4().hex}.tok"
+        files, folder = FileSystem.from_uri(uri)
+        with files.open_output_stream(f"{folder}/frames/{name}") as out:
+            out.write(header)
+            for batch in chain([first], batches):
+                data, offsets = flat_bytes(batch["frame"])
+                entries = {
+                    "doc_id": batch["doc_id"],
+                    "n_tokens": batch["n_tokens"],
+                    "part": pa.repeat(part, len(batch)),
+                    "file": pa.repeat(name, len(batch)),
+                    "offset": out.tell() + offsets[:-1],
+                    "length": np.diff(offsets),
+                }
+                out.write(data)
+                yield pa.record_batch(entries)
+
+    order = F.asc_nulls_last("doc_id"), F.xxhash64("frame")
+    carried = frames.drop("frame").schema.toDDL()
+    schema = f"{carried}, part long, file string, offset long, length long"
+    return frames.orderBy(*order).mapInArrow(write_file, schema)
+
+
 def _with_starts(entries: DataFrame) -> DataFrame:
     totals = entries.groupBy("part").agg(F.sum("n_tokens").alias("total"))
     shift = F.sum("total").over(Window.orderBy("part")) - F.col("total")
@@ -192,7 +213,7 @@ def _adjacent_frames(entries: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Cut index rows into runs that one read of bounded size can fetch."""
     names = entries["file"].to_numpy(zero_copy_only=False)
     starts = entries["offset"].to_numpy()
-    ends, stretch = starts + entries["length"].to_numpy(), starts // _CHUNK_BYTES
+    ends, stretch = starts + entries["length"].to_numpy(), starts // _READ_AT_ONCE
     apart = (names[1:] != names[:-1]) | (starts[1:] != ends[:-1]) | (stretch[1:] != stretch[:-1])
     for first, end in pairwise([0, *np.flatnonzero(apart) + 1, len(entries)]):
         yield entries[first:end]

@@ -1,5 +1,6 @@
 """Turn texts into token ids with a tokenizer of the ``tokenizers`` library."""
 
+from collections.abc import Iterable
 from itertools import chain
 
 import numpy as np
@@ -24,7 +25,7 @@ class TextEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of binary texts one after another, and the offsets that part them."""
         encoded = [np.array(self._ids(text), np.uint32) for text in texts.to_pylist()]
-        return np.concatenate(encoded), offsets_of(np.array([len(ids) for ids in encoded]))
+        return _joined(encoded), offsets_of(np.array([len(ids) for ids in encoded], int))
 
     def _ids(self, text: bytes) -> list[int]:
         texts = [text.decode(errors="replace")]
@@ -77,3 +78,7 @@ class WordEncoder(TextEncoder):
         self._words = pa.chunked_array([], pa.large_binary())
         self._word_ids = np.zeros(0, np.uint32)
         self._bounds = np.zeros(1, np.int64)
+
+
+def _joined(arrays: Iterable[np.ndarray]) -> np.ndarray:
+    return np.concatenate([np.zeros(0, np.uint32), *arrays])
