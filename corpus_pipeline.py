@@ -4,14 +4,18 @@ Each stage takes all that the one before it kept. Its result is written as Parqu
 so a lost executor never costs more than the stage at hand.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.llm.decontamination import decontaminate
 from tickerloom.llm.mixing import mix_sources, repeating_schedules
 from tickerloom.llm.quality_rules import drop_low_quality
 from tickerloom.llm.queries import MIX_BUDGET, SCHEDULE_CYCLE, SHARDS, read_table
-from tickerloom.llm.sharding import assign_shards
+from tickerloom.llm.sharding import assign_shards, write_shards
 from tickerloom.llm.simhash import drop_near_duplicates
+from tickerloom.session import build_session
 from tickerloom.sources.scratch import materialize
 
 
@@ -55,3 +59,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("folder", help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the shards")
+    args = parser.parse_args(argv)
+    write_shards(run(SparkSession.getActiveSession() or build_session(), args.folder), args.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -21,7 +21,8 @@ def test_every_stage_takes_effect(spark, tmp_path):
     clean = [(n, prose(n, 100)) for n in range(0, 40, 2)] + [(1, prose(1, 6000))]
     planted = [(50, prose(50, 100).upper()), (52, prose(2, 100)), (54, f"{prose(54, 50)} {ITEM}")]
     texts = [*clean, *planted, *ODD_ROWS, (56, f"{prose(56, 900)} {ITEM}")]
-    rows = corpus_pipeline.run(spark, folder_of(tmp_path, texts)).collect()
+    corpus_pipeline.main([folder_of(tmp_path, texts), str(tmp_path / "shards")])
+    rows = spark.read.parquet(str(tmp_path / "shards")).collect()
 
     # The smaller source has three times the weight, so all that is left of it is read twice.
     survivors = [*clean[:-1], (56, f"{prose(56, 900)} ")] * 2 + clean[-1:]

@@ -16,6 +16,7 @@ from tests.llm.corpus import in_any_order, words_of
 from tests.llm.test_simhash import least_reachable, simhash
 from tests.llm.test_substring_dedup import by_counting
 from tickerloom.llm import queries
+from tickerloom.llm.__main__ import main
 
 
 @pytest.fixture(scope="module")
@@ -45,8 +46,9 @@ def test_the_classifier_is_right_on_held_out_labels(spark, large_market_dir):
     assert (judged.predicted == judged.quality).groupby(judged.quality).mean().min() > 0.95
 
 
-def test_mined_rules_decide_only_unlisted_pages(spark, market_dir):
-    verdicts = queries.url_verdicts(spark, market_dir).toPandas()
+def test_mined_rules_decide_only_unlisted_pages(spark, market_dir, tmp_path):
+    main(["url_verdicts", market_dir, str(tmp_path / "verdicts")])
+    verdicts = pd.read_parquet(tmp_path / "verdicts")
     assert len(verdicts) == len(pd.read_parquet(f"{market_dir}/pages.parquet"))
     mined = verdicts[verdicts.mined_rule.notna()]
     assert mined.rule.isna().all() and set(mined.verdict) == {"allow", "block"}

@@ -28,7 +28,7 @@ def encoders():
     return tokenizing.TextEncoder(definition), tokenizing.WordEncoder(definition)
 
 
-pieces = st.sampled_from([*" \n\v\x1c ́Σİ", "'s", "<|endoftext|>"])
+pieces = st.sampled_from([*" \n\v\x1c\xa0\N{COMBINING ACUTE ACCENT}Σİa.,", "'s", "<|endoftext|>"])
 
 
 @settings(max_examples=200, deadline=None)

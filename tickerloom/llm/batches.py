@@ -34,13 +34,14 @@ class Words(NamedTuple):
     text_starts: np.ndarray
 
 
-def split_words(texts: pa.Array, alphabet: bytes) -> Words:
+def split_words(texts: pa.Array, alphabet: bytes, cut_before: np.ndarray | None = None) -> Words:
+    """Split binary texts at separators, and at any further byte offsets in ``cut_before``."""
     data, offsets = flat_bytes(texts)
     normal = data.translate(alphabet)
     in_word = np.frombuffer(normal, np.uint8) != _SPACE
     continues = np.zeros(len(normal) + 1, bool)
     continues[1:-1] = in_word[1:] & in_word[:-1]
-    continues[offsets] = False
+    continues[offsets if cut_before is None else np.append(offsets, cut_before)] = False
     starts = np.flatnonzero(in_word & ~continues[:-1])
     ends = np.flatnonzero(in_word & ~continues[1:]) + 1
     buffers = [pa.py_buffer(offsets_of(ends - starts)), pa.py_buffer(normal.translate(None, b" "))]

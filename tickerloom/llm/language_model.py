@@ -37,7 +37,7 @@ _END = b""
 _ENDINGS = 251
 _LONGEST_HEAD_WORD = 64
 _CHUNK_BYTES = 4 << 20
-_PARAMETER_BLOCKS = 32
+_PARAMETER_BLOCKS = 1024
 
 
 @dataclass(frozen=True)
@@ -235,9 +235,9 @@ def _train_and_average(
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         copy, seen = network.trained(trigram_blocks(batches), learning_rate, seed)
-        weighted = copy.parameters.astype(float).ravel() * seen
-        for block, sums in enumerate(np.array_split(weighted, _PARAMETER_BLOCKS) if seen else []):
-            yield pa.record_batch({"block": [block], "tokens": [seen], "sums": [sums.tobytes()]})
+        weighted = np.array_split(copy.parameters.astype(float).ravel() * seen, _PARAMETER_BLOCKS)
+        if seen:
+            yield _block_rows({block: (seen, sums) for block, sums in enumerate(weighted)})
 
     # Training needs no word beyond those that have vectors.
     needed = np.arange(max(lexicon.target_words, lexicon.context_words))
@@ -257,5 +257,10 @@ def _add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, tokens, sums in zip(*batch.to_pydict().values()):
             tokens_before, sums_before = totals.get(block, (0, 0.0))
             totals[block] = tokens_before + tokens, sums_before + np.frombuffer(sums)
-    for block, (tokens, sums) in totals.items():
-        yield pa.record_batch({"block": [block], "tokens": [tokens], "sums": [sums.tobytes()]})
+    if totals:
+        yield _block_rows(totals)
+
+
+def _block_rows(blocks: dict[int, tuple[int, np.ndarray]]) -> pa.RecordBatch:
+    tokens, sums = zip(*blocks.values())
+    return pa.record_batch({"block": [*blocks], "tokens": tokens, "sums": [*map(bytes, sums)]})

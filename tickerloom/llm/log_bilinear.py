@@ -44,7 +44,8 @@ class LogBilinear:
         self, blocks: Iterator[np.ndarray], learning_rate: float, seed: int
     ) -> tuple["LogBilinear", int]:
         """A copy after one pass of gradient steps over blocks of trigrams, and their number."""
-        model, seen = replace(self, parameters=self.parameters.copy()), 0
+        # An unpickled array has a dtype object of its own, with which np.add.at is far slower.
+        model, seen = replace(self, parameters=self.parameters.copy().view(np.float32)), 0
         shares = np.concatenate([2 * self.context_shares, self.unigram, [1, 1]])
         rates = (learning_rate / (1 + shares * _STEP / _STEADY_COUNT)).astype(np.float32)
         for trigrams in blocks:

@@ -68,6 +68,11 @@ def assign_shards(
     return seated.select(row.alias("row")).select("row.*")
 
 
+def write_shards(assigned: DataFrame, path: str) -> None:
+    """Write a new folder with a subfolder per shard, whose Parquet files are each in slot order."""
+    assigned.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+
+
 def hash_ring(n_shards: int, virtual_nodes: int = VIRTUAL_NODES) -> tuple[np.ndarray, np.ndarray]:
     """The nodes' points in clockwise order, and their shards. No node depends on ``n_shards``."""
     streams = [hashlib.shake_128(b"%d" % shard) for shard in range(n_shards)]

@@ -5,17 +5,20 @@ A suffix array of the whole corpus would be many times its size, so it is built
 where there is something to decide:
 
 1. Suffixes are grouped by their window's anchor, which equal windows share. Consecutive suffixes
-   with one anchor form a segment, and travel as one row of two hashes and a position.
-2. Equal segments would be neighbours in suffix order all along, so they are folded into the first
-   of them, starting inside each task. A group of copies is thus never a hot key.
-3. Where an anchor has several different segments, their bytes are fetched. Their suffixes are
-   sorted, and previous and next smaller positions tell first occurrences from later copies.
-4. An anchor with too many different segments for one task, as at the edge of a very common
-   passage, goes through the same steps with longer anchors, which at last are whole windows.
+   with one anchor form a segment, and travel as one row of two hashes and a position. Those of an
+   anchor that occurs once can match nothing, and need no sorting.
+2. Of three or more equal segments only the first and the last go on, as the others would lie
+   between those in suffix order all along. This starts inside each task, so that a group of copies
+   is never a hot key.
+3. The remaining segments get their bytes, and their suffixes are sorted. Previous and next smaller
+   positions in that order tell first occurrences from later copies.
+4. An anchor with too many segments for one task, as at the edge of a very common passage, goes
+   through the same steps with longer anchors, which at last are whole windows.
 
 What comes back to a document is the list of its windows that are first occurrences.
 """
 
+import math
 from collections.abc import Iterator
 from functools import reduce
 
@@ -72,56 +75,56 @@ def remove_repeats(
 
 def _first_occurrences(texts: DataFrame, length: int, max_group: int) -> Iterator[DataFrame]:
     """Runs of windows that occur nowhere earlier, and whether they are ``copied`` later."""
-    columns = ["piece.key", "start", "n_windows", "copied"]
+    run = ["piece.key", "start", "n_windows"]
     # A piece is a stretch of a text that starts at ``origin``: at first, all of it.
-    whole = F.struct("key", F.lit(0).alias("origin")).alias("piece")
-    pieces = texts.select(whole, "bytes", F.lit(False).alias("copied"))
-    for anchor_length in sorted({-(-length // 4), length - length // 16, length}):
-        segments = materialize_and_release(_distinct_segments(pieces, length, anchor_length))
-        yield segments.where(~F.col("rivalled")).select(columns)
+    pieces = texts.select(F.struct("key", F.lit(0).alias("origin")).alias("piece"), "bytes")
+    for anchor_length in sorted({math.ceil(length / 4), length - length // 16, length}):
+        segments = materialize_and_release(_segments(pieces, length, anchor_length))
+        yield segments.where(F.isnull("anchor")).select(*run, F.lit(False).alias("copied"))
 
-        fetched = materialize_and_release(_with_bytes(segments.where("rivalled"), pieces, length))
+        shared = segments.where(F.isnotnull("anchor"))
+        fetched = materialize_and_release(_with_bytes(shared, pieces, length))
         sizes = fetched.groupBy("anchor").count()
         can_split = F.lit(anchor_length < length)
         crowded = materialize_and_release(sizes.where((F.col("count") > max_group) & can_split))
         sortable = fetched.join(crowded, "anchor", "left_anti")
-        yield materialize_and_release(_sort_suffixes(sortable, length).select(columns))
+        yield materialize_and_release(_sort_suffixes(sortable, length).select(*run, "copied"))
 
         if crowded.isEmpty():
             return
         piece = F.struct("piece.key", F.col("start").alias("origin")).alias("piece")
-        left_over = fetched.join(crowded, "anchor", "left_semi").select(piece, "bytes", "copied")
+        left_over = fetched.join(crowded, "anchor", "left_semi").select(piece, "bytes")
         pieces = materialize_and_release(left_over)
 
 
-def _distinct_segments(pieces: DataFrame, length: int, anchor_length: int) -> DataFrame:
-    """The first of each set of equal segments. It is ``rivalled`` if its anchor has other sets."""
+def _segments(pieces: DataFrame, length: int, anchor_length: int) -> DataFrame:
+    """The first and last of each set of equal segments, with the ``anchor`` if it is shared."""
 
-    def cut_and_fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_folded_segments(batch, length, anchor_length) for batch in batches)
+    def cut_and_thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_batch_segments(batch, length, anchor_length) for batch in batches)
 
-    schema = f"{_run_schema(pieces)}, rivalled boolean, anchor long, digest long, aside boolean"
-    segments = pieces.mapInArrow(cut_and_fold, schema)
+    schema = f"{_run_schema(pieces)}, anchor long, digest long, shared boolean, aside boolean"
+    segments = pieces.mapInArrow(cut_and_thin, schema)
     salted = segments.withColumn("salt", F.when(F.col("aside"), F.col("digest")))
+    place, is_repeated = F.struct("piece", "start", "n_windows"), F.count("*") > 1
     sets = (
         salted.repartition("anchor", "salt")
         .groupBy("anchor", "salt", "digest")
         .agg(
-            F.min(F.struct("piece", "start", "n_windows")).alias("first"),
-            (F.max("copied") | (F.count("*") > 1)).alias("copied"),
-            F.max("rivalled").alias("rivalled"),
+            F.array_compact(F.array(F.min(place), F.when(is_repeated, F.max(place)))).alias("ends"),
+            (F.max("shared") | is_repeated).alias("shared"),
         )
     )
-    has_rival = F.col("rivalled") | (F.count("*").over(Window.partitionBy("anchor", "salt")) > 1)
-    anchor = F.when(F.col("rivalled"), F.col("anchor")).alias("anchor")
-    return sets.withColumn("rivalled", has_rival).select("first.*", "copied", "rivalled", anchor)
+    is_shared = F.col("shared") | (F.count("*").over(Window.partitionBy("anchor", "salt")) > 1)
+    marked = sets.withColumn("anchor", F.when(is_shared, F.col("anchor")))
+    return marked.select(F.inline("ends"), "anchor")
 
 
-def _folded_segments(batch: pa.RecordBatch, length: int, anchor_length: int) -> pa.RecordBatch:
-    """A batch's distinct segments.
+def _batch_segments(batch: pa.RecordBatch, length: int, anchor_length: int) -> pa.RecordBatch:
+    """The first and last of each set of equal segments in a batch.
 
-    Of those that share an anchor only one has to meet the other batches' segments, to tell them of
-    the rivalry. The rest go ``aside``, so that no anchor gathers more than a row per batch.
+    Of the sets with one anchor only one has to meet the other batches' segments, to tell them that
+    it is shared. The rest go ``aside``, so that no anchor gathers more than two rows per batch.
     """
     parts = []
     for chunk in chunks(batch["bytes"]):
@@ -130,24 +133,22 @@ def _folded_segments(batch: pa.RecordBatch, length: int, anchor_length: int) ->
         anchors = _hashes(data, anchor, anchor + anchor_length)
         digests = _hashes(data, start, start + n_windows + length - 1)
         parts.append([text + chunk.start, start - offsets[text], n_windows, anchors, digests])
-    row, start, n_windows, anchor, digest = np.hstack(parts)
-
+    row, _, _, anchor, digest = segments = np.hstack(parts)
     order = np.lexsort([_corpus_ranks(batch)[row], digest, anchor])
-    set_starts = np.flatnonzero(_changes(anchor[order]) | _changes(digest[order]))
-    occurrences = np.add.reduceat(1 + np.asarray(batch["copied"])[row[order]], set_starts)
-    first = order[set_starts]
-    aside = ~_changes(anchor[first])
-    piece = batch["piece"].take(row[first])
+    opens_set = _changes(anchor[order]) | _changes(digest[order])
+    row, start, n_windows, anchor, digest = segments[:, order[opens_set | np.roll(opens_set, -1)]]
+
+    opens_anchor = _changes(anchor)
+    piece = batch["piece"].take(row)
     return pa.record_batch(
         {
             "piece": piece,
-            "start": (piece.field("origin").to_numpy() + start[first]).astype(np.int32),
-            "n_windows": n_windows[first].astype(np.int32),
-            "copied": occurrences > 1,
-            "rivalled": aside | np.roll(aside, -1),
-            "anchor": anchor[first],
-            "digest": digest[first],
-            "aside": aside,
+            "start": (piece.field("origin").to_numpy() + start).astype(np.int32),
+            "n_windows": n_windows.astype(np.int32),
+            "anchor": anchor,
+            "digest": digest,
+            "shared": ~(opens_anchor & np.roll(opens_anchor, -1)),
+            "aside": digest != digest[anchor.searchsorted(anchor)],
         }
     )
 
@@ -160,9 +161,9 @@ def _corpus_ranks(batch: pa.RecordBatch) -> np.ndarray:
 
 
 def _with_bytes(segments: DataFrame, pieces: DataFrame, length: int) -> DataFrame:
-    wanted = F.collect_list(F.struct("start", "n_windows", "copied", "anchor")).alias("wanted")
+    wanted = F.collect_list(F.struct("start", "n_windows", "anchor")).alias("wanted")
     requests = segments.repartition("piece").groupBy("piece").agg(wanted)
-    found = pieces.select("piece", "bytes").join(requests, "piece")
+    found = pieces.join(requests, "piece").dropDuplicates(["piece"])
 
     def fetch(segment: Column) -> Column:
         first_byte = segment["start"] - F.col("piece.origin") + 1
@@ -179,7 +180,7 @@ def _sort_suffixes(segments: DataFrame, length: int) -> DataFrame:
 
     by_anchor = segments.repartition("anchor")
     in_corpus_order = by_anchor.sortWithinPartitions("anchor", "piece", "start")
-    return in_corpus_order.mapInArrow(factorise, _run_schema(segments))
+    return in_corpus_order.mapInArrow(factorise, f"{_run_schema(segments)}, copied boolean")
 
 
 def _first_windows(segments: pa.RecordBatch, length: int) -> pa.RecordBatch:
@@ -188,8 +189,7 @@ def _first_windows(segments: pa.RecordBatch, length: int) -> pa.RecordBatch:
     n_windows = segments["n_windows"].to_numpy()
     starts, segment = ranges(offsets[:-1], n_windows), owners(offsets_of(n_windows))
     factors = longest_previous_factors(data, starts, length)
-    is_first = factors.previous < length
-    copied = (factors.copied == length) | np.asarray(segments["copied"])[segment]
+    is_first, copied = factors.previous < length, factors.copied == length
 
     edges = np.flatnonzero(_changes(segment) | _changes(is_first) | _changes(copied))
     run_lengths = np.diff(edges, append=len(starts))[is_first[edges]]
@@ -232,7 +232,7 @@ def _cut_texts(batch: pa.RecordBatch, length: int) -> pa.RecordBatch:
 
 def _run_schema(pieces: DataFrame) -> str:
     piece_type = pieces.schema["piece"].dataType.simpleString()
-    return f"piece {piece_type}, start int, n_windows int, copied boolean"
+    return f"piece {piece_type}, start int, n_windows int"
 
 
 def _hashes(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

@@ -1,5 +1,6 @@
 """Turn texts into token ids with a tokenizer of the ``tokenizers`` library."""
 
+from array import array
 from collections.abc import Iterable
 from itertools import chain
 
@@ -8,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import AddedToken, Tokenizer
 
-from tickerloom.llm.batches import NON_SPACE, offsets_of, ranges, split_words
+from tickerloom.llm.batches import NON_SPACE, flat_bytes, offsets_of, ranges, split_words
 
 _REMEMBERED_WORDS = 1_500_000
 _WORDS_PER_CALL = 500
@@ -35,7 +36,8 @@ class TextEncoder:
 class WordEncoder(TextEncoder):
     """Encodes each distinct word once, which is several times faster.
 
-    The ids are the same only for a tokenizer that splits at white space and drops it.
+    The ids are the same only for a tokenizer that splits at white space and drops it, and that
+    never joins a letter to a full stop or comma after it.
     """
 
     def __init__(self, definition: str):
@@ -48,13 +50,16 @@ class WordEncoder(TextEncoder):
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if len(self._words) > _REMEMBERED_WORDS or len(self._word_ids) > 8 * _REMEMBERED_WORDS:
             self._forget()
-        words = split_words(texts, NON_SPACE)
-        distinct = words.values.dictionary_encode()
+        words = split_words(texts, NON_SPACE, cut_before=_marks_after_letters(texts))
+        distinct, word_bounds = words.values.dictionary_encode(), words.bounds
+        del words
         entries = self._entries(distinct.dictionary)
-        starts, ends = self._bounds[entries], self._bounds[entries + 1]
-        used = distinct.indices.to_numpy()
-        lengths = (ends - starts)[used]
-        return self._word_ids[ranges(starts[used], lengths)], offsets_of(lengths)[words.bounds]
+        pa.default_memory_pool().release_unused()
+
+        bounds, used = np.asarray(self._bounds), distinct.indices.to_numpy()
+        lengths = (bounds[entries + 1] - bounds[entries])[used]
+        ids = np.asarray(self._word_ids)[ranges(bounds[entries][used], lengths)]
+        return ids, offsets_of(lengths)[word_bounds]
 
     def _entries(self, distinct: pa.Array) -> np.ndarray:
         """Where each word's ids are remembered, once those that were not have been encoded."""
@@ -70,14 +75,20 @@ class WordEncoder(TextEncoder):
         ids = np.fromiter(chain.from_iterable(divided), np.uint32)
         ends = len(self._word_ids) + np.flatnonzero(ids == self._divider) - np.arange(len(new))
         self._words = pa.chunked_array([*self._words.chunks, new])
-        self._word_ids = np.concatenate([self._word_ids, ids[ids != self._divider]])
-        self._bounds = np.concatenate([self._bounds, ends])
+        self._word_ids.frombytes(ids[ids != self._divider].tobytes())
+        self._bounds.frombytes(ends.tobytes())
         return entries
 
     def _forget(self) -> None:
         self._words = pa.chunked_array([], pa.large_binary())
-        self._word_ids = np.zeros(0, np.uint32)
-        self._bounds = np.zeros(1, np.int64)
+        # Unlike numpy's, these arrays grow in place.
+        self._word_ids, self._bounds = array("I"), array("q", [0])
+
+
+def _marks_after_letters(texts: pa.Array) -> np.ndarray:
+    data = np.frombuffer(flat_bytes(texts)[0], np.uint8)
+    marks = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
+    return marks[(data[marks - 1] >= ord("a")) & (data[marks - 1] <= ord("z"))]
 
 
 def _joined(arrays: Iterable[np.ndarray]) -> np.ndarray:

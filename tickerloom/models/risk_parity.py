@@ -1,7 +1,7 @@
 """Risk parity for any number of watchlists, each of any length.
 
 Every list is cut into blocks of bounded size. Solving each block by itself gives its list a
-starting point, and then all lists that have not settled take a Newton step together in each round.
+starting point, and then all lists that have not settled take a Newton step together in each pass.
 The usual list is a single block, and is found to be settled in the first.
 """
 

@@ -1,6 +1,6 @@
 """A Spark session for the command line and for tests.
 
-The library itself works with any session and changes none of its SQL settings.
+The library itself works with any session and leaves its SQL settings as it found them.
 """
 
 from collections.abc import Mapping
