@@ -1,8 +1,9 @@
 """DataFrame steps that several corpus operators share."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerloom.sources.scratch import materialize
@@ -68,10 +69,16 @@ def materialize_and_release(df: DataFrame) -> DataFrame:
 
     They would otherwise stay until a garbage collection, and add up over a job of many steps.
     """
-    settings = df.sparkSession.conf
-    before = settings.get(_DROP_SHUFFLE_FILES)
-    settings.set(_DROP_SHUFFLE_FILES, "true")
-    try:
+    with session_setting(df.sparkSession, _DROP_SHUFFLE_FILES, "true"):
         return materialize(df)
+
+
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a SQL setting for the jobs that run inside the ``with`` block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
     finally:
-        settings.set(_DROP_SHUFFLE_FILES, before)
+        spark.conf.set(name, before)

@@ -30,8 +30,8 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickerloom.llm.batches import chunks, flat_bytes
-from tickerloom.llm.frames import bounded_sample, bytes_of
+from tickerloom.llm.batches import flat_bytes
+from tickerloom.llm.frames import bounded_sample, bytes_of, session_setting
 from tickerloom.llm.tokenizing import TextEncoder, WordEncoder
 from tickerloom.sources.files import exists, locate
 from tickerloom.sources.scratch import materialized
@@ -39,6 +39,7 @@ from tickerloom.sources.scratch import materialized
 _HEADER = "<7sB32s"
 _FORMAT = b"TOKENS1"
 _ENCODED_AT_ONCE, _READ_AT_ONCE = 4 << 20, 1 << 20
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHORT_TEXT_BYTES = 8192
 
 
@@ -99,16 +100,17 @@ def write_token_store(
             layout.level, shared, write_checksum=True, write_dict_id=False
         )
         for batch in batches:
-            for chunk in chunks(batch["text"], _ENCODED_AT_ONCE):
-                arrays = serialized(encoder, batch["text"][chunk])
-                n_tokens = [len(ids) // id_type.itemsize for ids in arrays]
-                columns = [batch["doc_id"][chunk], n_tokens, [*map(compressor.compress, arrays)]]
-                yield pa.record_batch(columns, ["doc_id", "n_tokens", "frame"])
+            arrays = serialized(encoder, batch["text"])
+            n_tokens = [len(ids) // id_type.itemsize for ids in arrays]
+            columns = [batch["doc_id"], n_tokens, [*map(compressor.compress, arrays)]]
+            yield pa.record_batch(columns, ["doc_id", "n_tokens", "frame"])
 
     id_column = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}"
     tasks = max((text_bytes or 0) // layout.text_per_task, spark.sparkContext.defaultParallelism)
     schema = f"{id_column}, n_tokens long, frame binary"
+    # A batch of texts is held several times over on its way to Python, beside the encoder's words.
     with (
+        session_setting(spark, _BATCH_BYTES, str(_ENCODED_AT_ONCE)),
         materialized(texts.coalesce(tasks).mapInArrow(compress, schema)) as frames,
         materialized(_write_files(frames, uri, header)) as entries,
     ):
