@@ -74,6 +74,14 @@ def test_mixed_documents_keep_their_columns_and_come_in_training_order(spark):
     assert [doc_id for doc_id, _, source in stream if source == "a"] == ranked
 
 
+@pytest.mark.parametrize("hot_id", [None, 7])
+def test_rows_that_share_an_id_are_taken_one_by_one(spark, hot_id):
+    hot = [(hot_id, f"mostly repeated {max(n, 300)}", "hot") for n in range(400)]
+    docs = corpus(spark, hot + [(n, "three other words", "rest") for n in range(100, 900)])
+    mixed = mix_sources(docs, schedules(spark, [("hot", [1.0]), ("rest", [7.0])]))
+    assert dict(mixed.groupBy("source").count().collect()) == {"hot": 150, "rest": 1050}
+
+
 def test_an_empty_corpus_gives_an_empty_stream(spark):
     docs = corpus(spark, [])
     assert mix_sources(docs, repeating_schedules(docs, [[1]])).count() == 0

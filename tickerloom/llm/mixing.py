@@ -35,10 +35,9 @@ class Budget:
 
 def mix_sources(docs: DataFrame, schedules: DataFrame, budget: Budget = Budget()) -> DataFrame:
     """The training stream: each document as often as :func:`plan_mix` takes it, range-sorted."""
-    copies = _copies(plan_mix(docs, schedules, budget))
-    rows = packed(docs)
-    same = [rows["row"][name].eqNullSafe(copies[name]) for name in ("source", "doc_id")]
-    stream = rows.join(copies, same).orderBy(*_TRAINING_ORDER, F.xxhash64("row.text"))
+    rows = materialize(packed(docs).withColumn("row_id", F.monotonically_increasing_id()))
+    plan = _plan(rows.select("row_id", "row.doc_id", "row.source", "row.text"), schedules, budget)
+    stream = rows.join(_copies(plan), "row_id").orderBy(*_TRAINING_ORDER, F.xxhash64("row.text"))
     return stream.select("row.*")
 
 
@@ -49,23 +48,9 @@ def plan_mix(docs: DataFrame, schedules: DataFrame, budget: Budget = Budget()) -
     ``positions``: one moment from 0 to 1 for each time that the document is taken.
 
     A null source is a source like any other. One without a schedule, weight or words gives nothing.
-    Rows that share a source and an id are one document, and are taken together.
+    Every row is a document of its own, even if its id is null or the whole row is repeated.
     """
-    words = F.regexp_count(text_of(), F.lit(WORD))
-    sizes = materialize(docs.groupBy("source", "doc_id").agg(F.sum(words).alias("size")))
-    shuffled = [F.xxhash64("doc_id", F.lit(budget.seed)), "doc_id"]
-    queued = with_total_before(sizes, "size", shuffled, within="source")
-    planned = _join_by_source(queued, _targets(sizes, schedules, budget), "inner")
-
-    # A copy is taken if the source is still short of its target at the copy's middle word.
-    middle = F.col("total_before") + F.col("size") / 2
-    epochs = F.sequence(F.lit(0), F.lit(max(math.ceil(budget.max_epochs) - 1, 0)))
-    middles = F.transform(epochs, lambda epoch: middle + epoch * F.col("source_size"))
-    taken = F.filter(middles, lambda word: word < F.col("target"))
-    positions = F.transform(taken, lambda word: _moment_of_demand(word / F.col("target")))
-    return planned.select(
-        "doc_id", "source", "size", "source_size", "target", positions.alias("positions")
-    )
+    return _plan(docs.select("doc_id", "source", "text"), schedules, budget)
 
 
 def training_order(plan: DataFrame) -> DataFrame:
@@ -80,10 +65,26 @@ def repeating_schedules(docs: DataFrame, cycle: Sequence[Sequence[float]]) -> Da
     return sources.select("source", choices[(F.col("rank_no") - 1) % len(cycle)].alias("weights"))
 
 
+def _plan(docs: DataFrame, schedules: DataFrame, budget: Budget) -> DataFrame:
+    """The plan of :func:`plan_mix`, with all columns of ``docs`` but the text."""
+    carried = docs.drop("text").columns
+    words = F.regexp_count(text_of(), F.lit(WORD)).cast("long")
+    draw = F.xxhash64("doc_id", "text", F.lit(budget.seed))
+    sizes = materialize(docs.select(*carried, words.alias("size"), draw.alias("draw")))
+    queued = with_total_before(sizes, "size", ["draw", "doc_id"], within="source")
+    planned = _join_by_source(queued, _targets(sizes, schedules, budget), "inner")
+
+    # A copy is taken if the source is still short of its target at the copy's middle word.
+    middle = F.col("total_before") + F.col("size") / 2
+    epochs = F.sequence(F.lit(0), F.lit(max(math.ceil(budget.max_epochs) - 1, 0)))
+    middles = F.transform(epochs, lambda epoch: middle + epoch * F.col("source_size"))
+    taken = F.filter(middles, lambda word: word < F.col("target"))
+    positions = F.transform(taken, lambda word: _moment_of_demand(word / F.col("target")))
+    return planned.select(*carried, "size", "source_size", "target", positions.alias("positions"))
+
+
 def _copies(plan: DataFrame) -> DataFrame:
-    return plan.select(
-        "doc_id", "source", "size", F.posexplode("positions").alias("epoch", "position")
-    )
+    return plan.select("*", F.posexplode("positions").alias("epoch", "position"))
 
 
 def _targets(sizes: DataFrame, schedules: DataFrame, budget: Budget) -> DataFrame:

@@ -148,17 +148,16 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words the curriculum takes of each document, and at which place it first does."""
     docs = read_table(spark, sf_dir, "documents")
     plan = mixing.plan_mix(docs, mixing.repeating_schedules(docs, SCHEDULE_CYCLE), MIX_BUDGET)
-    document = F.struct("source", "doc_id").alias("document")
-    taken = (
-        mixing.training_order(plan)
-        .groupBy(document)
-        .agg(F.sum("size").alias("taken"), F.min("rank_no").alias("first_rank"))
-    )
-    return (
-        plan.select("*", document)
-        .join(taken, "document", "left")
-        .fillna({"taken": 0})
-        .select("doc_id", "size", "source_size", "target", "taken", "source", "first_rank")
+    first_copies = mixing.training_order(plan).where(F.col("epoch") == 0)
+    left_out = plan.where(F.size("positions") == 0)
+    return first_copies.unionByName(left_out, allowMissingColumns=True).select(
+        "doc_id",
+        "size",
+        "source_size",
+        "target",
+        (F.col("size") * F.size("positions")).alias("taken"),
+        "source",
+        F.col("rank_no").alias("first_rank"),
     )
 
 
