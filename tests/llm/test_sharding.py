@@ -4,7 +4,7 @@ import pytest
 import xxhash
 
 from tests.llm.corpus import ODD_ROWS, documents, in_any_order, with_clashing_columns
-from tickerloom.llm.sharding import assign_shards, hash_ring
+from tickerloom.llm.sharding import assign_shards, hash_ring, shard_stream
 
 
 def one_by_one(ids, n_shards, slack, virtual_nodes):
@@ -29,6 +29,19 @@ def test_assignment_equals_a_walk_by_each_key(spark, n_shards, slack):
     assert in_any_order(assigned) == in_any_order(one_by_one(range(1003), n_shards, slack, 4))
 
 
+def test_each_shard_keeps_the_order_of_a_stored_stream(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "8k", "spark.sql.files.openCostInBytes": "1k"})
+    stream = spark.range(4000, numPartitions=5).selectExpr(
+        "hash(id) AS doc_id", "sha2(string(id), 256) AS text", "id AS place"
+    )
+    stream.write.option("parquet.block.size", 4096).parquet(str(tmp_path / "stream"))
+    rows = shard_stream(spark.read.parquet(str(tmp_path / "stream")), 8).sort("place").collect()
+    on_the_ring = one_by_one([row.doc_id for row in rows], 8, 0, 512)
+    assert {(row.doc_id, row.shard) for row in rows} == {seat[:2] for seat in on_the_ring}
+    for shard in range(8):
+        assert [row.slot for row in rows if row.shard == shard] == list(range(500))
+
+
 def test_one_more_shard_moves_few_rows(spark):
     docs = documents(spark, [(n, "") for n in range(9000)])
     before, after = (dict(assign_shards(docs, n)["doc_id", "shard"].collect()) for n in (8, 9))
@@ -39,9 +52,10 @@ def test_one_more_shard_moves_few_rows(spark):
 @pytest.mark.parametrize(
     "rows", [[], ODD_ROWS[:3], [*ODD_ROWS, (7, "x" * 3_000_000)] + [(1, "hot")] * 50]
 )
-def test_odd_and_repeated_rows_are_balanced_with_gapless_slots(spark, rows):
+@pytest.mark.parametrize("deal", [assign_shards, shard_stream])
+def test_odd_and_repeated_rows_are_balanced_with_gapless_slots(spark, rows, deal):
     docs = with_clashing_columns(documents(spark, rows)).selectExpr("*", "'old' AS shard")
-    assigned = assign_shards(docs, 8)
+    assigned = deal(docs, 8)
     assert assigned.columns == [*docs.columns, "slot"]
     assert in_any_order(assigned.select("doc_id", "text")) == in_any_order(rows)
     seats = [(n % 8, n // 8) for n in range(len(rows))]

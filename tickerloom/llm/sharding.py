@@ -14,10 +14,11 @@ from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.operators.ranking import number_rows
+from tickerloom.sources.scratch import materialize
 
 VIRTUAL_NODES = 512
 
@@ -36,14 +37,61 @@ def assign_shards(
     at most one apart, and with more, fewer rows overflow. Every row gets a slot of its own. Rows
     whose ``key`` is equal or null lie at one point, in the order of their ``tie_breaker``'s hash.
     """
+    tie = F.xxhash64(tie_breaker).alias("tie")
+    placed = rows.select(F.struct("*").alias("row"), _point(key), tie)
+    return _unpacked(_with_seats(placed, n_shards, slack, virtual_nodes))
+
+
+def shard_stream(
+    stream: DataFrame,
+    n_shards: int,
+    key: str = "doc_id",
+    slack: float = 0.0,
+    virtual_nodes: int = VIRTUAL_NODES,
+) -> DataFrame:
+    """As :func:`assign_shards`, for a scan of sorted files: slots follow the stored order.
+
+    Whoever reads a shard slot by slot then goes through the same curriculum as the whole stream.
+    Files are taken in the order of their names, as Spark numbers them. Rows that share a ``key``
+    are admitted in the stored order too, and rows from no file in the order in which they come.
+    """
+    stored_place = F.struct(
+        # With its length first, part-100000 follows part-99999.
+        F.length(F.input_file_name()).alias("name_length"),
+        F.input_file_name().alias("file"),
+        F.input_file_block_start().alias("block"),
+        F.monotonically_increasing_id().alias("row_id"),
+    ).alias("tie")
+    placed = materialize(stream.select(F.struct("*").alias("row"), _point(key), stored_place))
+    seated = _with_seats(placed.drop("row"), n_shards, slack, virtual_nodes)
+    in_order = number_rows(seated.select("shard", "tie"), ["tie"], within=["shard"])
+    seats = in_order.select("tie.row_id", "shard", (F.col("rank_no") - 1).alias("slot"))
+    return _unpacked(placed.select("tie.row_id", "row").join(seats, "row_id"))
+
+
+def write_shards(assigned: DataFrame, path: str) -> None:
+    """Write a new folder with a subfolder per shard, whose Parquet files ascend by slot."""
+    assigned.orderBy("shard", "slot").write.partitionBy("shard").parquet(path)
+
+
+def hash_ring(n_shards: int, virtual_nodes: int = VIRTUAL_NODES) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes' points in clockwise order, and their shards. No node depends on ``n_shards``."""
+    streams = [hashlib.shake_128(b"%d" % shard) for shard in range(n_shards)]
+    draws = [stream.digest(8 * virtual_nodes) for stream in streams]
+    points = np.frombuffer(b"".join(draws), "<i8")
+    clockwise = points.argsort(kind="stable")
+    return points[clockwise], clockwise // virtual_nodes
+
+
+def _point(key: str) -> Column:
+    return F.xxhash64(F.col(key).cast("string")).alias("point")
+
+
+def _with_seats(placed: DataFrame, n_shards: int, slack: float, virtual_nodes: int) -> DataFrame:
+    """Add ``shard`` and ``slot`` to rows that are admitted by their ``point`` and ``tie``."""
     if n_shards < 1 or virtual_nodes < 1 or slack < 0:
         raise ValueError("there must be at least one shard and one node, and no negative slack")
     points, shards = hash_ring(n_shards, virtual_nodes)
-    placed = rows.select(
-        F.struct("*").alias("row"),
-        F.xxhash64(F.col(key).cast("string")).alias("point"),
-        F.xxhash64(tie_breaker).alias("tie"),
-    )
     ranked = number_rows(placed, ["point", "tie"])
 
     @F.arrow_udf("long")
@@ -63,23 +111,12 @@ def assign_shards(
         seats = run_shards[run].astype(np.int32), first_slots[run] + rank - first_ranks[run]
         return pa.StructArray.from_arrays(seats, ["shard", "slot"])
 
-    seated = ranked.select("row", seat("rank_no").alias("seat"))
-    row = F.col("row").withField("shard", F.col("seat.shard")).withField("slot", F.col("seat.slot"))
-    return seated.select(row.alias("row")).select("row.*")
-
-
-def write_shards(assigned: DataFrame, path: str) -> None:
-    """Write a new folder with a subfolder per shard, whose Parquet files are each in slot order."""
-    assigned.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    return ranked.withColumn("seat", seat("rank_no")).select(*placed.columns, "seat.*")
 
 
-def hash_ring(n_shards: int, virtual_nodes: int = VIRTUAL_NODES) -> tuple[np.ndarray, np.ndarray]:
-    """The nodes' points in clockwise order, and their shards. No node depends on ``n_shards``."""
-    streams = [hashlib.shake_128(b"%d" % shard) for shard in range(n_shards)]
-    draws = [stream.digest(8 * virtual_nodes) for stream in streams]
-    points = np.frombuffer(b"".join(draws), "<i8")
-    clockwise = points.argsort(kind="stable")
-    return points[clockwise], clockwise // virtual_nodes
+def _unpacked(seated: DataFrame) -> DataFrame:
+    row = F.col("row").withField("shard", F.col("shard")).withField("slot", F.col("slot"))
+    return seated.select(row.alias("row")).select("row.*")
 
 
 def _walk_ring(
