@@ -13,7 +13,7 @@ from tickerloom.llm.decontamination import decontaminate
 from tickerloom.llm.mixing import mix_sources, repeating_schedules
 from tickerloom.llm.quality_rules import drop_low_quality
 from tickerloom.llm.queries import MIX_BUDGET, SCHEDULE_CYCLE, SHARDS, read_table
-from tickerloom.llm.sharding import assign_shards, write_shards
+from tickerloom.llm.sharding import shard_stream, write_shards
 from tickerloom.llm.simhash import drop_near_duplicates
 from tickerloom.session import build_session
 from tickerloom.sources.scratch import materialize
@@ -40,8 +40,8 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def deal_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each row's ``shard`` and ``slot``."""
-    return assign_shards(docs, SHARDS)
+    """Add each row's ``shard``, and a ``slot`` within it that keeps the training order."""
+    return shard_stream(docs, SHARDS)
 
 
 STAGES = [
