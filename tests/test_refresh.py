@@ -75,6 +75,17 @@ def test_a_refresh_writes_what_changed_and_settling_changes_nothing(built):
     assert_marts_equal_a_rebuild(built)
 
 
+def test_a_refresh_computes_nothing_until_an_input_is_written_to(spark, built, monkeypatch):
+    with monkeypatch.context() as patch:
+        patch.delattr(marts, "recomputed")
+        patch.delattr(marts, "merge_upsert")
+        refresh_marts(built)
+    backdated = raw_row("CCC", DAYS[121], 70, loaded_at=datetime(2000, 1, 1))
+    built.table("raw_bars").append(frame(spark, [backdated], schemas.RAW_BARS))
+    refresh_marts(built)
+    assert_marts_equal_a_rebuild(built)
+
+
 def test_rows_without_a_stamp_or_with_a_future_one_hide_nothing(spark, built):
     odd_stamps = [
         raw_row("BBB", DAYS[20], 80, loaded_at=None),

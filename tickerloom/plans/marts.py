@@ -26,6 +26,7 @@ from tickerloom.operators.sectors import SECTOR_KEY
 from tickerloom.plans.progress import (
     Progress,
     find_changes,
+    has_new_files,
     progress_with,
     read_progress,
     write_progress,
@@ -72,6 +73,7 @@ class Mart:
     def refresh(self, warehouse: Warehouse, since: date | None = None) -> None:
         """Merge what is new, late or corrected. A missing or empty mart is built in full.
 
+        If no input has been written to since the last run, nothing is computed.
         ``since`` restates everything from that date on, for changes made behind this library's
         back, such as rows deleted by hand or loaded with an old stamp.
         """
@@ -86,6 +88,9 @@ class Mart:
         inputs = self._read_inputs(warehouse)
         changed = find_changes(inputs, seen)
         reached, changed_dates = progress_with(changed, seen)
+        if not (since or changed_dates or has_new_files(inputs, seen)):
+            return
+
         late_dates = [day for day in changed_dates if day < cutoff]
         with self._affected_rows(inputs, changed, late_dates, cutoff) as rows:
             if since is None:

@@ -63,6 +63,11 @@ def find_changes(inputs: Sequence[DataFrame], seen: Progress) -> DataFrame:
     return reduce(DataFrame.unionByName, [unseen(df) for df in inputs if "loaded_at" in df.columns])
 
 
+def has_new_files(inputs: Sequence[DataFrame], seen: Progress) -> bool:
+    """Whether any input row, whatever its stamp, lies in a file that was written since ``seen``."""
+    return not find_changes(inputs, Progress(written_through=seen.written_through)).isEmpty()
+
+
 def progress_with(changes: DataFrame, seen: Progress) -> tuple[Progress, list[date]]:
     """The progress once ``changes`` have been taken in, and the dates that they fall on."""
     past_stamp = F.when(F.col("loaded_at") <= moment(utc_now()), F.col("loaded_at"))
