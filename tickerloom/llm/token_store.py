@@ -38,7 +38,7 @@ from tickerloom.sources.scratch import materialized
 
 _HEADER = "<7sB32s"
 _FORMAT = b"TOKENS1"
-_ENCODED_AT_ONCE, _READ_AT_ONCE = 4 << 20, 1 << 20
+_ENCODED_AT_ONCE, _READ_AT_ONCE = 8 << 20, 1 << 20
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHORT_TEXT_BYTES = 8192
 
