@@ -1,5 +1,6 @@
 import os
 import random
+import sys
 from pathlib import Path
 
 import numpy as np
@@ -38,6 +39,14 @@ def test_encoding_by_word_gives_the_same_ids(encoders, texts):
     assert all(map(np.array_equal, whole, by_word))
 
 
+def test_every_letter_keeps_its_ids_when_words_are_parted_at_their_ends(encoders):
+    letters = [letter for letter in map(chr, range(sys.maxunicode + 1)) if letter.isalpha()]
+    texts = pa.array(letters, pa.binary())
+    ids, bounds = encoders[0].encode(texts)
+    assert np.diff(bounds).min() > 0
+    assert all(map(np.array_equal, (ids, bounds), encoders[1].encode(texts)))
+
+
 def test_a_full_word_memory_starts_afresh(encoders, monkeypatch):
     monkeypatch.setattr(tokenizing, "_REMEMBERED_WORDS", 50)
     for seed in range(5):

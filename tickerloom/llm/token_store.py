@@ -78,8 +78,8 @@ def write_token_store(
 
     def serialized(encoder: TextEncoder, texts: pa.Array) -> list[bytes]:
         ids, bounds = encoder.encode(texts)
-        ended = np.insert(ids.astype(id_type), bounds[1:], end_id)
-        return [ended[start:end].tobytes() for start, end in pairwise(bounds + range(len(bounds)))]
+        ending = np.array(end_id, id_type).tobytes()
+        return [ids[at:end].astype(id_type).tobytes() + ending for at, end in pairwise(bounds)]
 
     texts = docs.select("doc_id", bytes_of().alias("text"))
     is_short = F.length("text") <= _SHORT_TEXT_BYTES

@@ -1,18 +1,23 @@
 """Turn texts into token ids with a tokenizer of the ``tokenizers`` library."""
 
 from array import array
-from collections.abc import Iterable
-from itertools import chain
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import AddedToken, Tokenizer
 
-from tickerloom.llm.batches import NON_SPACE, flat_bytes, offsets_of, ranges, split_words
+from tickerloom.llm.batches import NON_SPACE, chunks, flat_bytes, offsets_of, split_words
 
 _REMEMBERED_WORDS = 1_500_000
 _WORDS_PER_CALL = 500
+_ID_BYTES = 4
+# The temporary arrays for so much text fit into the processor's cache, and their memory is reused.
+_SPLIT_AT_ONCE = 128 << 10
+
+# The ids of some words one after another, and where those of each word end.
+_WordIds = tuple[np.ndarray, np.ndarray]
 
 
 class TextEncoder:
@@ -45,21 +50,26 @@ class WordEncoder(TextEncoder):
         # New words are encoded many at a time, with a token between them that no word can hold.
         self.tokenizer.add_tokens([AddedToken("\n", normalized=False)])
         self._divider = self.tokenizer.token_to_id("\n")
+        self._ends_word = _word_end_marks(self.tokenizer)
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if len(self._words) > _REMEMBERED_WORDS or len(self._word_ids) > 8 * _REMEMBERED_WORDS:
             self._forget()
-        words = split_words(texts, NON_SPACE, cut_before=_marks_after_letters(texts))
-        distinct, word_bounds = words.values.dictionary_encode(), words.bounds
-        del words
-        entries = self._entries(distinct.dictionary)
-        pa.default_memory_pool().release_unused()
-
-        bounds, used = np.asarray(self._bounds), distinct.indices.to_numpy()
-        lengths = (bounds[entries + 1] - bounds[entries])[used]
-        ids = np.asarray(self._word_ids)[ranges(bounds[entries][used], lengths)]
-        return ids, offsets_of(lengths)[word_bounds]
+        pieces = list(chunks(texts, _SPLIT_AT_ONCE))
+        words, word_bounds = _numbered_words(texts[piece] for piece in pieces)
+        entries = self._entries(words.dictionary)
+
+        # Seen as one binary value, a word's ids are copied at once instead of one by one.
+        buffers = [None, pa.py_buffer(self._byte_bounds), pa.py_buffer(self._word_ids)]
+        word_ids = pa.Array.from_buffers(pa.large_binary(), len(self._words), buffers).take(entries)
+        ids, lengths = array("I"), np.zeros(len(texts), np.int64)
+        for piece in pieces:
+            bounds = word_bounds[piece.start : piece.stop + 1]
+            data, offsets = flat_bytes(word_ids.take(words.indices[bounds[0] : bounds[-1]]))
+            ids.frombytes(data)
+            lengths[piece] = np.diff(offsets[bounds - bounds[0]]) // _ID_BYTES
+        return np.asarray(ids), offsets_of(lengths)
 
     def _entries(self, distinct: pa.Array) -> np.ndarray:
         """Where each word's ids are remembered, once those that were not have been encoded."""
@@ -67,22 +77,60 @@ class WordEncoder(TextEncoder):
         places = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
         entries = np.full(len(distinct), -1)
         entries[places[places >= 0]] = np.flatnonzero(places >= 0)
-        new = distinct.filter(entries < 0)
-        entries[entries < 0] = len(self._words) + np.arange(len(new))
 
-        calls = (new[at : at + _WORDS_PER_CALL] for at in range(0, len(new), _WORDS_PER_CALL))
-        divided = (self._ids(b"\n".join(words.to_pylist()) + b"\n") for words in calls)
-        ids = np.fromiter(chain.from_iterable(divided), np.uint32)
-        ends = len(self._word_ids) + np.flatnonzero(ids == self._divider) - np.arange(len(new))
-        self._words = pa.chunked_array([*self._words.chunks, new])
-        self._word_ids.frombytes(ids[ids != self._divider].tobytes())
-        self._bounds.frombytes(ends.tobytes())
+        unknown = np.flatnonzero(entries < 0)
+        new = distinct.take(unknown)
+        letters_only = (word.decode(errors="replace").isalpha() for word in new.to_pylist())
+        plain = np.fromiter(letters_only, bool, len(new)) & self._ends_word.any()
+        for chosen, encode in (plain, self._encode_plain), (~plain, self._encode_divided):
+            entries[unknown[chosen]] = len(self._words) + np.arange(chosen.sum())
+            self._remember(new.filter(chosen), encode)
         return entries
 
+    def _remember(self, new: pa.Array, encode: Callable[[list[bytes]], _WordIds]) -> None:
+        for at in range(0, len(new), _WORDS_PER_CALL):
+            ids, ends = encode(new[at : at + _WORDS_PER_CALL].to_pylist())
+            self._byte_bounds.frombytes(((len(self._word_ids) + ends) * _ID_BYTES).tobytes())
+            self._word_ids.frombytes(ids.tobytes())
+        self._words = pa.chunked_array([*self._words.chunks, new])
+
+    def _encode_plain(self, words: list[bytes]) -> _WordIds:
+        """Part words of letters alone at the vocabulary's own word ends, in half the time.
+
+        Each has at least one such end, so if there are as many ends as words, each has just one.
+        """
+        ids = np.array(self._ids(b" ".join(words)), np.uint32)
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        return (ids, ends) if len(ends) == len(words) else self._encode_divided(words)
+
+    def _encode_divided(self, words: list[bytes]) -> _WordIds:
+        ids = np.array(self._ids(b"\n".join(words) + b"\n"), np.uint32)
+        is_divider = ids == self._divider
+        return ids[~is_divider], np.flatnonzero(is_divider) - np.arange(len(words))
+
     def _forget(self) -> None:
         self._words = pa.chunked_array([], pa.large_binary())
         # Unlike numpy's, these arrays grow in place.
-        self._word_ids, self._bounds = array("I"), array("q", [0])
+        self._word_ids, self._byte_bounds = array("I"), array("q", [0])
+
+
+def _word_end_marks(tokenizer: Tokenizer) -> np.ndarray:
+    """For each id, whether its token ends a word. None does if the vocabulary does not say."""
+    vocabulary, suffix = tokenizer.get_vocab(), getattr(tokenizer.model, "end_of_word_suffix", None)
+    marks = np.zeros(max(vocabulary.values()) + 1, bool)
+    if suffix:
+        marks[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+    return marks
+
+
+def _numbered_words(pieces: Iterable[pa.Array]) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The words of all pieces' texts, and the offsets that part them by text."""
+    values, counts = [pa.array([], pa.large_binary())], [np.zeros(0, np.int64)]
+    for texts in pieces:
+        words = split_words(texts, NON_SPACE, cut_before=_marks_after_letters(texts))
+        values.append(words.values)
+        counts.append(np.diff(words.bounds))
+    return pa.concat_arrays(values).dictionary_encode(), offsets_of(np.concatenate(counts))
 
 
 def _marks_after_letters(texts: pa.Array) -> np.ndarray:
