@@ -111,6 +111,15 @@ def test_since_restates_rows_that_were_deleted_by_hand(built):
     assert_marts_equal_a_rebuild(built)
 
 
+def test_a_restatement_also_takes_in_corrections_before_its_range(built):
+    load(built, [raw_row("AAA", DAYS[5], 99), raw_row("BBB", DAYS[108], 80)])
+    started = utc_now()
+    refresh_marts(built, since=DAYS[110])
+    assert_marts_equal_a_rebuild(built)
+    assert old_rows_rewritten(built, "daily_returns", started) == [("AAA", d) for d in DAYS[5:7]]
+    assert old_rows_rewritten(built, "moving_averages", started) == [("AAA", d) for d in DAYS[5:35]]
+
+
 def test_drift_shows_what_a_refresh_is_about_to_change(built):
     unchanged_close = closes(3)[5]
     load(built, [raw_row("AAA", DAYS[5], unchanged_close, volume=None), raw_row("NEW", DAYS[9], 1)])

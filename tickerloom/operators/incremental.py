@@ -53,25 +53,44 @@ def recomputed(
     ticker and date of every input row that is new since the last run. The result is lazy, and
     can be used for as long as the ``with`` block lasts.
     """
-    day = F.col("trading_date")
-    late = between_dates(changed, end=cutoff).select("ticker", day)
+    late = between_dates(changed, end=cutoff).select("ticker", "trading_date")
     thin = _short_of_context(inputs[0], cutoff, context)
-    special = (
-        late.unionByName(thin, allowMissingColumns=True)
-        .groupBy("ticker")
-        .agg(F.min(day).alias("_first_late"), F.max(day).alias("_last_late"))
-    )
-    with materialized(special) as tickers:
+    with materialized(_late_spans(late.unionByName(thin, allowMissingColumns=True))) as tickers:
         horizon = _horizon(cutoff, context)
         result = compute(*[_recent_or_listed(rows, horizon, tickers) for rows in inputs])
-        frame_start = F.coalesce("_frame_start", "_first_late")
-        sees_late_bar = (day >= F.col("_first_late")) & (frame_start <= F.col("_last_late"))
-        yield (
-            result.withColumn("_frame_start", previous("trading_date", context))
-            .join(tickers, "ticker", "left")
-            .where((day >= cutoff) | sees_late_bar)
-            .select(*result.columns)
-        )
+        yield _affected(result, tickers, cutoff, context)
+
+
+@contextmanager
+def recomputed_before(
+    compute: Callable[..., DataFrame],
+    inputs: Sequence[DataFrame],
+    changed: DataFrame,
+    cutoff: date,
+    context: int,
+) -> Iterator[DataFrame]:
+    """The rows of :func:`recomputed` before ``cutoff``, from just the tickers with a late bar."""
+    with materialized(_late_spans(between_dates(changed, end=cutoff))) as tickers:
+        result = compute(*[_older(rows, cutoff, tickers) for rows in inputs])
+        yield _affected(result, tickers, cutoff, context)
+
+
+def _late_spans(late: DataFrame) -> DataFrame:
+    return late.groupBy("ticker").agg(
+        F.min("trading_date").alias("_first_late"), F.max("trading_date").alias("_last_late")
+    )
+
+
+def _affected(result: DataFrame, late_spans: DataFrame, cutoff: date, context: int) -> DataFrame:
+    """The rows from ``cutoff`` on, and those whose frame reaches into their ticker's late span."""
+    day, frame_start = F.col("trading_date"), F.coalesce("_frame_start", "_first_late")
+    sees_late_bar = (day >= F.col("_first_late")) & (frame_start <= F.col("_last_late"))
+    return (
+        result.withColumn("_frame_start", previous("trading_date", context))
+        .join(late_spans, "ticker", "left")
+        .where((day >= cutoff) | sees_late_bar)
+        .select(*result.columns)
+    )
 
 
 def _horizon(cutoff: date, context: int) -> date:
@@ -96,5 +115,8 @@ def _short_of_context(rows: DataFrame, cutoff: date, context: int) -> DataFrame:
 
 def _recent_or_listed(rows: DataFrame, horizon: date, tickers: DataFrame) -> DataFrame:
     """All rows from ``horizon`` on, and the older rows of ``tickers`` only."""
-    older = between_dates(rows, end=horizon).join(tickers, "ticker", "left_semi")
-    return between_dates(rows, horizon).unionByName(older)
+    return between_dates(rows, horizon).unionByName(_older(rows, horizon, tickers))
+
+
+def _older(rows: DataFrame, end: date, tickers: DataFrame) -> DataFrame:
+    return between_dates(rows, end=end).join(tickers, "ticker", "left_semi")

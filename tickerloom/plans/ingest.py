@@ -14,6 +14,7 @@ from tickerloom.operators import feed
 from tickerloom.operators.calendar import ticker_dates
 from tickerloom.operators.staging import HAS_KEY_SQL, RAW_VALUE_ORDER, stage_ohlcv
 from tickerloom.plans.marts import mark_stale
+from tickerloom.plans.steps import results_of
 from tickerloom.schemas import RAW_BARS
 from tickerloom.sources.changes import materialize_table, merge_newer, replace_date_range
 from tickerloom.sources.landing import MISSING_FOLDER, land_snapshot, newest_snapshot
@@ -36,9 +37,11 @@ def fetch_bars(
     """
     with materialized(scan_quotes(spark, paths, tickers, start, end)) as quotes:
         requested = feed.ticker_frame(spark, tickers).dropna()
-        missing = materialize(feed.missing_tickers(requested, quotes))
         traded = feed.drop_missing_close(quotes)
-        if traded.isEmpty():
+        missing, nothing_traded = results_of(
+            spark, lambda: materialize(feed.missing_tickers(requested, quotes)), traded.isEmpty
+        )
+        if nothing_traded:
             raise feed.NoQuotesError(f"no requested ticker has a bar from {start} up to {end}")
         if count := missing.count():
             log.warning("%d requested tickers have no data; the load's report lists them", count)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 
 from tickerloom.functions.dates import MONTH_KEY, WRITTEN_AT, between_dates, on_dates, stamped
 from tickerloom.operators import marts
-from tickerloom.operators.incremental import recomputed
+from tickerloom.operators.incremental import recomputed, recomputed_before
 from tickerloom.operators.indicators import SLOW_SESSIONS
 from tickerloom.operators.sectors import SECTOR_KEY
 from tickerloom.plans.progress import (
@@ -31,6 +31,7 @@ from tickerloom.plans.progress import (
     read_progress,
     write_progress,
 )
+from tickerloom.plans.steps import results_of
 from tickerloom.quality.drift import find_drift
 from tickerloom.schemas import BAR_KEY
 from tickerloom.sources.changes import (
@@ -64,10 +65,13 @@ class Mart:
     def build(self, warehouse: Warehouse) -> None:
         """Compute the mart in full and replace any earlier one."""
         inputs = self._read_inputs(warehouse)
-        reached, _ = progress_with(find_changes(inputs, Progress()), Progress())
         write_progress(warehouse, self.name, None)
         mark_stale(warehouse, self.name)
-        materialize_table(stamped(self.compute(*inputs)), warehouse.table(self.name))
+        (reached, _), _ = results_of(
+            warehouse.spark,
+            lambda: progress_with(find_changes(inputs, Progress()), Progress()),
+            lambda: materialize_table(stamped(self.compute(*inputs)), warehouse.table(self.name)),
+        )
         write_progress(warehouse, self.name, reached)
 
     def refresh(self, warehouse: Warehouse, since: date | None = None) -> None:
@@ -92,16 +96,18 @@ class Mart:
             return
 
         late_dates = [day for day in changed_dates if day < cutoff]
-        with self._affected_rows(inputs, changed, late_dates, cutoff) as rows:
-            if since is None:
+        if since is None:
+            with self._affected_rows(inputs, changed, late_dates, cutoff) as rows:
                 different = without_keys(rows, between_dates(target.read(), cutoff), rows.columns)
                 merge_upsert(stamped(different), target, check_keys=False)
-            else:
+        else:
+            with self._affected_rows(inputs, changed.limit(0), [], cutoff) as rows:
                 write_progress(warehouse, self.name, None)
                 mark_stale(warehouse, self.name, cutoff)
                 replace_date_range(stamped(rows), target, cutoff)
-                if late_dates:
-                    merge_upsert(stamped(between_dates(rows, end=cutoff)), target, check_keys=False)
+            if late_dates:
+                with self._late_rows(inputs, changed, late_dates, cutoff) as rows:
+                    merge_upsert(stamped(rows), target, check_keys=False)
         write_progress(warehouse, self.name, reached)
 
     def settle(self, warehouse: Warehouse) -> None:
@@ -129,6 +135,12 @@ class Mart:
     ) -> AbstractContextManager[DataFrame]:
         return recomputed(self.compute, inputs, changed, cutoff, self.context_bars)
 
+    def _late_rows(
+        self, inputs: Sequence[DataFrame], changed: DataFrame, late_dates: list[date], cutoff: date
+    ) -> AbstractContextManager[DataFrame]:
+        """The affected rows before ``cutoff``, without computing the others again."""
+        return recomputed_before(self.compute, inputs, changed, cutoff, self.context_bars)
+
 
 class SectorMart(Mart):
     """A stored summary per sector and date, each row of which depends on that date alone."""
@@ -142,6 +154,12 @@ class SectorMart(Mart):
         affected = between_dates(returns, cutoff).unionByName(on_dates(returns, late_dates))
         return nullcontext(self.compute(affected, sectors))
 
+    def _late_rows(
+        self, inputs: Sequence[DataFrame], changed: DataFrame, late_dates: list[date], cutoff: date
+    ) -> AbstractContextManager[DataFrame]:
+        returns, sectors = inputs
+        return nullcontext(self.compute(on_dates(returns, late_dates), sectors))
+
 
 DAILY_RETURNS = Mart(
     "daily_returns",

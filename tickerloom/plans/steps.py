@@ -21,6 +21,12 @@ def side_by_side(spark: SparkSession, steps: Mapping[str, Callable]) -> dict[str
         return {name: pool.submit(inheriting(step)) for name, step in steps.items()}
 
 
+def results_of(spark: SparkSession, *steps: Callable) -> list:
+    """Run steps :func:`side_by_side` and give their results, or raise the first one's failure."""
+    outcomes = side_by_side(spark, {str(number): step for number, step in enumerate(steps)})
+    return [outcome.result() for outcome in outcomes.values()]
+
+
 def with_retries(name: str, step: Callable[[], object], retries: int, delay_seconds: float) -> None:
     """Run a repeatable step, and up to ``retries`` more times if it fails."""
     for _ in range(retries):
