@@ -1,5 +1,6 @@
 import random
 import re
+from dataclasses import replace
 
 import pyarrow as pa
 import pytest
@@ -16,9 +17,11 @@ from tests.llm.corpus import (
     prose,
     with_clashing_columns,
 )
+from tickerloom.llm import decontamination
 from tickerloom.llm.batches import LOWER_ALPHANUMERIC, split_words
 from tickerloom.llm.decontamination import Limits, benchmark_overlap, decontaminate
 from tickerloom.llm.suffix_automaton import SuffixAutomaton
+from tickerloom.sources.scratch import materialize
 
 ITEM = prose(1, 20)
 
@@ -88,6 +91,29 @@ def test_overlap_equals_brute_force_in_one_pass_or_many(spark, automaton_bytes):
     assert in_any_order(columns) == in_any_order(expected(*row) for row in rows)
 
 
+def test_many_automata_cut_the_same_spans_and_store_only_hits(spark, monkeypatch):
+    passage = prose(3, 40).split()
+    texts = [ITEM, " ".join(passage[:25]), " ".join(passage[10:]), prose(4, 15)]
+    rows = [(n, prose(n + 100, 50)) for n in range(200)] + ODD_ROWS
+    rows += [(300, f"{texts[3]} | {' '.join(passage)} | {ITEM}"), *[(301, f"<{texts[2]}>")] * 3]
+    docs, items = documents(spark, rows), benchmark(spark, list(enumerate(texts)))
+    stored = []
+
+    def noted(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(decontamination, "materialize", noted)
+    one_each = Limits(hit_share=2, automaton_bytes=1)
+    at_once = replace(one_each, automaton_bytes=1 << 20)
+    many, one = (benchmark_overlap(docs, items, limits) for limits in (one_each, at_once))
+    assert in_any_order(many) == in_any_order(one)
+    assert [table.count() for table in stored] == [4, 4, 1, 2]
+
+    clean = decontaminate(with_clashing_columns(docs), items, one_each)
+    assert in_any_order(clean["doc_id", "text"]) == in_any_order(one["doc_id", "clean_text"])
+
+
 def test_contaminated_documents_go_and_stray_spans_are_cut(spark):
     rows = [(1, f"{prose(7, 380)} {ITEM}"), (2, f"{prose(7, 380)} <{ITEM}> é"), *[(3, None)] * 2]
     docs, items = with_clashing_columns(documents(spark, rows)), benchmark(spark, [(1, ITEM)])

@@ -1,7 +1,8 @@
 """Find benchmark text in training documents, and take it out.
 
-The benchmark becomes a suffix automaton that travels to the documents, so the corpus is never
-shuffled. Words are compared with A-Z lower-cased and all other ASCII but digits as separators.
+The benchmark becomes a suffix automaton that travels to the documents, so the corpus is read once
+and not shuffled. A benchmark too large for one automaton takes a read for each, and a join with the
+hits. Words are compared with A-Z lower-cased and all other ASCII but digits as separators.
 
 A match counts once it reaches the length limit, ``window`` words, or covers a whole item that is
 shorter. Items without words match nothing, a null ``item_id`` reads as the empty string, and items
@@ -11,6 +12,7 @@ that share an id count as one. Each document row is judged on its own, repeated
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -93,11 +95,34 @@ def _clean_text() -> Column:
 
 
 def _with_overlap(docs: DataFrame, benchmark: DataFrame, limits: Limits) -> DataFrame:
-    rows = packed(docs).withColumn("overlap", F.lit(None).cast(from_arrow_type(_OVERLAP)))
-    for number, automaton in enumerate(_automata(benchmark, limits)):
-        rows = materialize(rows) if number else rows
-        rows = rows.withColumn("overlap", _scan(automaton, bytes_of("row.text"), F.col("overlap")))
-    return rows
+    """Each ``row`` and its ``overlap``. Further automata store only their hits, never a text."""
+    rows, text = packed(docs), bytes_of("row.text")
+    digest, known = F.sha2(text, 256), F.lit(None).cast(from_arrow_type(_OVERLAP))
+
+    def hits_of(automaton: SuffixAutomaton) -> DataFrame:
+        scanned = rows.withColumn("overlap", _scan(automaton, text, known))
+        hit = scanned.where(F.col("overlap.n_hit") > 0)
+        return materialize(hit.select(digest.alias("digest"), "overlap.*").drop("cut_text"))
+
+    automata = _automata(benchmark, limits)
+    first = next(automata)
+    if hits := list(map(hits_of, automata)):
+        merged = materialize(_merged_hits(reduce(DataFrame.unionByName, hits)))
+        rows, known = rows.join(merged, digest == merged["digest"], "left"), merged["known"]
+    return rows.select("row", _scan(first, text, known).alias("overlap"))
+
+
+def _merged_hits(hits: DataFrame) -> DataFrame:
+    """All that is ``known`` of each text. Its copies count once, and its spans may overlap."""
+    known = F.struct(
+        F.max("n_words"),
+        F.max("n_hit"),
+        F.max("longest_match"),
+        F.flatten(F.collect_set("item_ids")),
+        F.flatten(F.collect_set("spans")),
+        F.lit(None),
+    )
+    return hits.groupBy("digest").agg(known.cast(from_arrow_type(_OVERLAP)).alias("known"))
 
 
 def _automata(benchmark: DataFrame, limits: Limits) -> Iterator[SuffixAutomaton]:
@@ -120,7 +145,7 @@ def _automata(benchmark: DataFrame, limits: Limits) -> Iterator[SuffixAutomaton]
 
 
 def _scan(automaton: SuffixAutomaton, text: Column, overlap: Column) -> Column:
-    """The ``overlap`` that earlier passes found, if any, with this automaton's matches added."""
+    """The ``overlap`` that other automata found, if any, with this automaton's matches added."""
 
     @F.arrow_udf(from_arrow_type(_OVERLAP))
     def scan_for_items(texts: pa.Array, earlier: pa.Array) -> pa.Array:
@@ -133,7 +158,7 @@ def _scan(automaton: SuffixAutomaton, text: Column, overlap: Column) -> Column:
             for number, known in enumerate(earlier[chunk].to_pylist()):
                 n_words = words.bounds[number + 1] - words.bounds[number]
                 known = known or _NO_OVERLAP | {"n_words": n_words}
-                if number in matches:
+                if number in matches or known["spans"]:
                     body = texts[chunk.start + number].as_py()
                     known = _add_matches(known, matches[number], body, words, number)
                 overlaps.append(known)
@@ -158,7 +183,7 @@ def _add_matches(known: dict, matches: list[Match], text: bytes, words: Words, n
     spans = zip(first_words, end_words, first_bytes, end_bytes)
     return known | {
         "n_hit": hit.sum(),
-        "longest_match": max(known["longest_match"], *(match.matched for match in matches)),
+        "longest_match": max([known["longest_match"], *(match.matched for match in matches)]),
         "item_ids": sorted(set(known["item_ids"]).union(*(match.item_ids for match in matches))),
         "spans": [dict(zip(_SPAN.names, span)) for span in spans],
         "cut_text": b"".join(text[start:end] for start, end in gaps),
