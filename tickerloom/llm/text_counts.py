@@ -1,6 +1,7 @@
 """Counts of a text's words, characters and lines, as one built-in Spark expression."""
 
 from collections.abc import Callable, Iterable
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -31,6 +32,10 @@ class _Text(NamedTuple):
     def characters(self, pattern: str) -> Column:
         return F.regexp_count(self.whole, F.lit(pattern))
 
+    def is_stop_word(self, word: Column) -> Column:
+        longest = max(map(len, self.stop_words), default=0)
+        return (F.length(word) <= longest) & F.lower(word).isin(self.stop_words)
+
     def lines_like(self, pattern: str) -> Column:
         return F.size(F.filter(self.lines, lambda line: line.rlike(pattern)))
 
@@ -38,9 +43,7 @@ class _Text(NamedTuple):
 _COUNTS: dict[str, Callable[[_Text], Column]] = {
     "n_words": lambda text: F.size(text.words),
     "n_distinct_words": lambda text: F.size(F.array_distinct(text.words)),
-    "n_stop_words": lambda text: F.size(
-        F.filter(text.words, lambda word: F.lower(word).isin(text.stop_words))
-    ),
+    "n_stop_words": lambda text: F.size(F.filter(text.words, text.is_stop_word)),
     "n_repeat_words": lambda text: _repeated_words(text.words),
     "word_chars": lambda text: F.length(F.array_join(text.words, "")),
     "n_symbols": lambda text: text.characters("[#*$%&|<>]"),
@@ -50,7 +53,7 @@ _COUNTS: dict[str, Callable[[_Text], Column]] = {
     "n_lines": lambda text: F.size(text.lines),
     "n_dup_lines": lambda text: F.size(text.lines) - F.size(F.array_distinct(text.lines)),
     "n_bullet_lines": lambda text: text.lines_like(r"^\s*+[-*•]\s"),
-    "n_ellipsis_lines": lambda text: text.lines_like(r"(\.\.\.|…)\s*+$"),
+    "n_ellipsis_lines": lambda text: F.size(F.filter(text.lines, _trails_off)),
     "n_closed_lines": lambda text: text.lines_like(r"[.!?\"]\s*+$"),
 }
 
@@ -83,21 +86,36 @@ def once(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def _trails_off(line: Column) -> Column:
+    # The plain search spares nearly all lines the far slower pattern.
+    return (line.contains("...") | line.contains("…")) & line.rlike(r"(\.\.\.|…)\s*+$")
+
+
 def _repeated_words(words: Column) -> Column:
-    """How many words lie in a window that occurs twice or more, its first occurrence included."""
-    first_words = F.slice(words, 1, F.greatest(F.size(words) - (REPEAT_WINDOW - 1), F.lit(0)))
-    all_windows = F.transform(
-        first_words,
-        lambda word, at: F.concat_ws(" ", word, *[words[at + n] for n in range(1, REPEAT_WINDOW)]),
-    )
+    """How many words lie in a window that occurs twice or more, its first occurrence included.
+
+    Most texts have no two windows with one hash. Only the others' are spelled out and compared.
+    """
+
+    def mixed(*hashes: Column) -> Column:
+        shifted = [F.shiftleft(value, place) for place, value in enumerate(hashes[1:], 1)]
+        return reduce(lambda total, value: total.bitwiseXOR(value), shifted, hashes[0])
+
+    word_hashes = F.transform(words, lambda word: F.xxhash64(word))
+    window_hashes = once(word_hashes, lambda hashes: _windows(hashes, mixed))
+    may_repeat = once(window_hashes, lambda each: F.size(F.array_distinct(each)) < F.size(each))
+
+    windows = _windows(words, partial(F.concat_ws, " "))
+    placed = F.transform(windows, lambda text, at: F.struct(text.alias("text"), at.alias("at")))
+    starts = once(F.sort_array(placed), _starts_of_repeats)
+    return F.when(may_repeat, once(starts, _words_covered)).otherwise(0)
 
-    def covered(windows: Column) -> Column:
-        placed = F.transform(windows, lambda text, at: F.struct(text.alias("text"), at.alias("at")))
-        starts = once(F.sort_array(placed), _starts_of_repeats)
-        has_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
-        return F.when(has_repeats, once(starts, _words_covered)).otherwise(0)
 
-    return once(all_windows, covered)
+def _windows(values: Column, combine: Callable[..., Column]) -> Column:
+    """``combine`` of every run of :data:`REPEAT_WINDOW` elements of an array."""
+    firsts = F.slice(values, 1, F.greatest(F.size(values) - (REPEAT_WINDOW - 1), F.lit(0)))
+    later = range(1, REPEAT_WINDOW)
+    return F.transform(firsts, lambda first, at: combine(first, *[values[at + n] for n in later]))
 
 
 def _starts_of_repeats(in_order: Column) -> Column:
