@@ -1,11 +1,15 @@
 """All addresses here are made up."""
 
+import random
+from collections import Counter
+from itertools import combinations
+
 import pytest
 
 from tests.building import frame
 from tests.llm.corpus import in_any_order, plan_of, with_clashing_columns
 from tickerloom.llm.queries import URL_LIST
-from tickerloom.llm.url_filter import ListedRule, MinedRule, judge_urls, mine_url_rules
+from tickerloom.llm.url_filter import ListedRule, MinedRule, Mining, judge_urls, mine_url_rules
 
 LISTED = {
     "http://A.Example.COM/en/1?x=/fr/": ("a.example.com", "/en/1", "example.com/en/", "block"),
@@ -31,6 +35,32 @@ def labelled(spark, rows):
     return frame(spark, rows, "url string, verdict string")
 
 
+def url_of(words):
+    return "http:///" + "/".join(words)
+
+
+def subsets(tokens):
+    return [part for size in range(len(tokens)) for part in combinations(tokens, size + 1)]
+
+
+def every_rule(rows, mining):
+    """The rules that hold no better one, best first, by counting every subset of every URL."""
+    counts = Counter()
+    for (words, verdict), copies in Counter(rows).items():
+        for tokens in subsets(sorted(f"path:{word}" for word in words)):
+            counts[verdict, tokens] += copies
+    rules, kept = [], {}
+    for (verdict, tokens), count in counts.items():
+        confidence = count / (counts["allow", tokens] + counts["block", tokens])
+        frequent = count >= mining.min_count and count / len(rows) >= mining.min_support
+        if frequent and confidence >= mining.min_confidence:
+            rules.append(MinedRule(verdict, tokens, confidence, count / len(rows)))
+    for rule in sorted(rules, key=lambda r: (-r.confidence, -r.support, len(r.tokens), r)):
+        if kept.keys().isdisjoint(subsets(rule.tokens)):
+            kept[rule.tokens] = rule
+    return [*kept.values()]
+
+
 def test_the_longest_listed_rule_decides(spark):
     judged = judge_urls(pages(spark, [*LISTED] * 2), URL_LIST, [])
     found = judged.select("host", "path", "rule", "verdict")
@@ -68,6 +98,28 @@ def test_a_very_long_repeated_url_does_not_blow_up_the_miner(spark):
     assert judge_urls(pages(spark, [long_url]), [], rules).first().verdict == "block"
 
 
+@pytest.mark.parametrize("share, min_confidence", [(0.4, 0.4), (0.6, 0.9), (0.85, 0.7)])
+def test_rules_of_long_urls_equal_brute_force(spark, share, min_confidence):
+    draw, rows = random.Random(0), []
+    for _ in range(150):
+        words = tuple(word for word in "abcdefghijkl" if draw.random() < share)
+        for _ in range(draw.randint(1, 3)):
+            blocked = ("a" in words) ^ ("b" in words) ^ (draw.random() < 0.1)
+            rows.append((words, "block" if blocked else "allow"))
+    rows += [(("a", "b", "spam"), "block")] * 6
+    mining = Mining(min_confidence=min_confidence)
+    urls = labelled(spark, [(url_of(words), verdict) for words, verdict in rows])
+    assert mine_url_rules(urls, mining) == every_rule(rows, mining)
+
+
+def test_a_rule_may_need_forty_tokens(spark):
+    words = {f"w{n}" for n in range(40)}
+    rows = [(url_of(words), "block"), *((url_of(words - {word}), "allow") for word in words)] * 5
+    rules = mine_url_rules(labelled(spark, rows), Mining(min_confidence=1.0))
+    tokens = tuple(sorted(f"path:{word}" for word in words))
+    assert rules == [MinedRule("block", tokens, 1.0, 5 / len(rows))]
+
+
 @pytest.mark.parametrize("rows", [[], [("http://one.example/", "block")]])
 def test_too_few_labels_give_no_rules(spark, rows):
     assert mine_url_rules(labelled(spark, rows)) == []

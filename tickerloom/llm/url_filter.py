@@ -5,20 +5,25 @@ fragment. A null URL or one without ``://`` has an empty host and path, and the
 Each row is judged on its own, without a shuffle, so a host may hold any share of the pages.
 """
 
+import heapq
+import math
 import string
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Sequence
+from fractions import Fraction
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
-from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tickerloom.llm.frames import text_of
+from tickerloom.llm.rule_growth import grow_rules
 from tickerloom.sources.scratch import materialized
 
 ALLOW, BLOCK = "allow", "block"
+_VERDICTS = ALLOW, BLOCK
 
 
 class ListedRule(NamedTuple):
@@ -43,11 +48,8 @@ class Mining(NamedTuple):
     min_support: float = 0.005
     min_count: int = 5
     min_confidence: float = 0.9
-    # Rules are built from the ``vocabulary`` tokens that say most about the label, and a URL offers
-    # the miner its ``basket_size`` best. FP-growth lists every subset of a frequent basket, so this
-    # is what bounds the rules, to 2 ** basket_size / min_support.
+    # Rules are built from the ``vocabulary`` tokens that say most about the label.
     vocabulary: int = 1000
-    basket_size: int = 10
 
 
 class RuleIndex:
@@ -113,31 +115,38 @@ def mine_url_rules(labelled: DataFrame, mining: Mining = Mining()) -> list[Mined
     """Rules that predict the ``verdict`` of a ``url``, the most confident first.
 
     Rows with another verdict than allow or block are ignored, and repeated rows count again. A rule
-    is left out if a better one fits wherever it does.
+    is left out if a better one fits wherever it does. URLs are mined whole, however long they are.
     """
     known = labelled.where(F.col("verdict").isin(ALLOW, BLOCK))
     with materialized(known.select(url_tokens("url").alias("tokens"), "verdict")) as examples:
         total, blocked = examples.agg(F.count("*"), F.count_if(F.col("verdict") == BLOCK)).first()
-        support = max(mining.min_support, mining.min_count / max(total, 1))
-        vocabulary = _telling_tokens(examples, support * total, blocked / max(total, 1), mining)
+        min_count = max(math.ceil(Fraction(str(mining.min_support)) * total), mining.min_count, 1)
+        vocabulary = _telling_tokens(examples, min_count, blocked / max(total, 1), mining)
         if not vocabulary:
             return []
-        baskets = examples.select(F.array_append(_basket(vocabulary, mining), F.col("verdict")))
-        miner = FPGrowth(minSupport=support, minConfidence=mining.min_confidence)
-        found = miner.fit(baskets.toDF("items")).associationRules.select(
-            F.col("consequent")[0].alias("verdict"),
-            F.sort_array("antecedent"),
-            "confidence",
-            "support",
-        )
-        rows = found.where(F.col("verdict").isin(ALLOW, BLOCK)).collect()
-
-    rules = [MinedRule(verdict, tuple(tokens), *figures) for verdict, tokens, *figures in rows]
-    index = RuleIndex()
-    for rule in sorted(rules, key=lambda r: (-r.confidence, -r.support, len(r.tokens), r)):
-        if not index.best(rule.tokens):
-            index.add(rule)
-    return index.rules
+        tokens = [row.token for row in vocabulary]
+        counts = np.array([(row.urls - row.blocked, row.blocked) for row in vocabulary])
+        alone = counts / counts.sum(axis=1, keepdims=True)
+
+        def rule_of(label: int, items: Sequence[int], confidence: float, count: int) -> MinedRule:
+            named = tuple(sorted(tokens[item] for item in items))
+            return MinedRule(_VERDICTS[label], named, float(confidence), int(count) / total)
+
+        singles = [
+            rule_of(label, [item], alone[item, label], counts[item, label])
+            for item, label in np.argwhere((counts >= min_count) & (alone >= mining.min_confidence))
+        ]
+        # A token that only ever has one verdict makes a rule that no combination with it beats.
+        unsure = {tokens[item]: int(item) for item in np.flatnonzero(counts.all(axis=1))}
+        grown = grow_rules(_baskets(examples, unsure), alone, min_count, mining.min_confidence)
+        index = RuleIndex()
+        with materialized(grown) as found:
+            ranked = found.orderBy(F.desc("confidence"), F.desc("count"), F.size("items"), "label")
+            combinations = (rule_of(*row) for row in ranked.toLocalIterator())
+            for rule in heapq.merge(sorted(singles, key=_rank), combinations, key=_rank):
+                if not index.best(rule.tokens):
+                    index.add(rule)
+    return sorted(index.rules, key=lambda rule: (_rank(rule), rule.tokens))
 
 
 def url_tokens(url: str) -> Column:
@@ -155,10 +164,14 @@ def _host_and_path(url: str) -> tuple[Column, Column]:
     return F.translate(host, string.ascii_uppercase, string.ascii_lowercase), path
 
 
+def _rank(rule: MinedRule) -> tuple:
+    return -rule.confidence, -rule.support, len(rule.tokens), rule.verdict
+
+
 def _telling_tokens(
-    examples: DataFrame, min_count: float, blocked_share: float, mining: Mining
-) -> list[str]:
-    """The frequent tokens, those first whose share of blocked URLs is least likely to be chance.
+    examples: DataFrame, min_count: int, blocked_share: float, mining: Mining
+) -> list[Row]:
+    """The frequent tokens whose share of blocked URLs is least likely chance, commonest first.
 
     Tokens that occur in the very same URLs say the same, so one of them stands for all.
     """
@@ -171,17 +184,20 @@ def _telling_tokens(
             F.count_if(F.col("verdict") == BLOCK).alias("blocked"),
             F.sum("url_hash").alias("which_urls"),
         )
-        .where(F.col("urls") >= int(min_count))
+        .where(F.col("urls") >= min_count)
         .groupBy("urls", "blocked", "which_urls")
         .agg(F.min("token").alias("token"))
     )
     surprise = F.abs(F.col("blocked") - F.col("urls") * blocked_share) / F.sqrt("urls")
     best = counts.orderBy(surprise.desc(), "token").limit(mining.vocabulary)
-    return [row.token for row in best.collect()]
+    return sorted(best.collect(), key=lambda row: (-row.urls, row.token))
+
 
+def _baskets(examples: DataFrame, numbers: dict[str, int]) -> DataFrame:
+    @F.arrow_udf("array<int>")
+    def items_of(urls: pa.Array) -> pa.Array:
+        items = [[numbers[token] for token in url if token in numbers] for url in urls.to_pylist()]
+        return pa.array(items, pa.list_(pa.int32()))
 
-def _basket(vocabulary: list[str], mining: Mining) -> Column:
-    ranked = F.split(F.lit(" ".join(vocabulary)), " ")
-    ranks = F.array_remove(F.transform("tokens", lambda token: F.array_position(ranked, token)), 0)
-    best = F.slice(F.sort_array(ranks), 1, mining.basket_size)
-    return F.transform(best, lambda rank: ranked[rank - 1])
+    label = (F.col("verdict") == BLOCK).cast("int")
+    return examples.select(items_of("tokens").alias("items"), label.alias("label"))
