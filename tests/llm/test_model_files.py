@@ -13,6 +13,7 @@ from tickerloom.llm.quality_classifier import FEATURES
 from tickerloom.llm.url_filter import ALLOW, BLOCK, MinedRule
 
 RULES = [MinedRule(BLOCK, ("host:z", "path:é"), 1.0, 0.1), MinedRule(ALLOW, ("host:a",), 0.9, 0.5)]
+WITH_STAND_INS = MinedRule(BLOCK, ("host:b", "path:c"), 1.0, 0.2, ((), ("path:d", "path:e")))
 
 
 @pytest.mark.parametrize("n_examples", [0, 500])
@@ -35,7 +36,7 @@ def test_quality_model(spark, tmp_path, n_examples):
         model_files.load_quality_model(spark, foreign)
 
 
-@pytest.mark.parametrize("rules", [[], RULES])
+@pytest.mark.parametrize("rules", [[], RULES, [WITH_STAND_INS, *RULES]])
 def test_url_rules(spark, tmp_path, rules):
     model_files.save_url_rules(spark, rules, str(tmp_path / "rules"))
     assert model_files.load_url_rules(spark, str(tmp_path / "rules")) == rules

@@ -120,6 +120,30 @@ def test_a_rule_may_need_forty_tokens(spark):
     assert rules == [MinedRule("block", tokens, 1.0, 5 / len(rows))]
 
 
+def test_neutral_tokens_combine_among_over_a_thousand_telling_ones(spark):
+    rows = [(url_of([f"t{n}"]), "block" if n % 2 else "allow") for n in range(1100)]
+    rows += [(url_of(pair), "block") for pair in ("ax", "by")]
+    rows += [(url_of(pair), "allow") for pair in ("ay", "bx")]
+    rules = mine_url_rules(labelled(spark, rows * 5), Mining(min_support=0.0005))
+    assert len(rules) == len(rows)
+    judged = judge_urls(pages(spark, [url for url, _ in rows]), [], rules, default="none")
+    assert in_any_order(judged.select("url", "verdict")) == in_any_order(rows)
+
+
+def test_any_of_the_tokens_that_always_occur_together_meets_their_rule(spark):
+    rows = [("http://cheap-pills.example/buy/now", "block"), ("http://news.example/", "allow")]
+    rows += [("http://cheap-pills.example/", "allow"), ("http://news.example/buy/now", "allow")]
+    expected = [
+        ("http://pills.test/now", "block", ["host:pills", "path:now"]),
+        ("http://cheap.test/now", "block", ["host:cheap", "path:now"]),
+        ("http://cheap-pills.test/buy/now", "block", ["host:cheap", "path:buy"]),
+        ("http://cheap-pills.test/", "allow", None),
+    ]
+    rules = mine_url_rules(labelled(spark, rows * 5))
+    judged = judge_urls(pages(spark, [url for url, *_ in expected]), [], rules)
+    assert judged.select("url", "verdict", "mined_rule.tokens").collect() == expected
+
+
 @pytest.mark.parametrize("rows", [[], [("http://one.example/", "block")]])
 def test_too_few_labels_give_no_rules(spark, rows):
     assert mine_url_rules(labelled(spark, rows)) == []

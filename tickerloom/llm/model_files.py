@@ -49,13 +49,21 @@ def load_quality_model(spark: SparkSession, path: str) -> AdditiveModel:
 
 def save_url_rules(spark: SparkSession, rules: Sequence[MinedRule], path: str) -> None:
     """One row per rule. Where several fit, that with the least ``place`` wins."""
-    columns = "verdict string, tokens array<string>, confidence double, support double"
+    columns = (
+        "verdict string, tokens array<string>, confidence double, support double, "
+        "stand_ins array<array<string>>"
+    )
     _save_in_order(spark, rules, columns, path)
 
 
 def load_url_rules(spark: SparkSession, path: str) -> list[MinedRule]:
-    rows = _load_in_order(spark, path)
-    return [MinedRule(verdict, tuple(tokens), *figures) for verdict, tokens, *figures in rows]
+    """A table without the column ``stand_ins`` gives rules that have none."""
+
+    def rule_of(row: Row) -> MinedRule:
+        stand_ins = tuple(map(tuple, row.asDict().get("stand_ins", ())))
+        return MinedRule(row.verdict, tuple(row.tokens), row.confidence, row.support, stand_ins)
+
+    return [rule_of(row) for row in _load_in_order(spark, path)]
 
 
 def save_language_model(spark: SparkSession, model: LanguageModel, path: str) -> None:

@@ -8,9 +8,12 @@ Each row is judged on its own, without a shuffle, so a host may hold any share o
 import heapq
 import math
 import string
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from fractions import Fraction
+from functools import reduce
+from itertools import zip_longest
+from operator import or_
 from typing import NamedTuple
 
 import numpy as np
@@ -35,12 +38,18 @@ class ListedRule(NamedTuple):
 
 
 class MinedRule(NamedTuple):
-    """Fits a URL that has all of ``tokens``."""
+    """Fits a URL that has each of ``tokens``, or one of that token's ``stand_ins``."""
 
     verdict: str
     tokens: tuple[str, ...]
     confidence: float
     support: float
+    # Per token, the others that occur in the very same labelled URLs. Empty if no token has any.
+    stand_ins: tuple[tuple[str, ...], ...] = ()
+
+    def classes(self) -> list[tuple[str, ...]]:
+        pairs = zip_longest(self.tokens, self.stand_ins, fillvalue=())
+        return [(token, *others) for token, others in pairs]
 
 
 class Mining(NamedTuple):
@@ -48,28 +57,43 @@ class Mining(NamedTuple):
     min_support: float = 0.005
     min_count: int = 5
     min_confidence: float = 0.9
-    # Rules are built from the ``vocabulary`` tokens that say most about the label.
-    vocabulary: int = 1000
 
 
 class RuleIndex:
-    """An inverted index from tokens to rules. Of the rules that fit, the one added first wins."""
+    """An inverted index from tokens to rules. Of the rules that fit, the one added first wins.
+
+    A token and its stand-ins share one posting: per place in a rule, a bit for each rule that has
+    them there. So two tokens of one class never make up for a missing one of another.
+    """
 
     def __init__(self, rules: Iterable[MinedRule] = ()):
         self.rules: list[MinedRule] = []
-        self.postings: dict[str, list[int]] = defaultdict(list)
+        self.postings: dict[str, list[dict[int, int]]] = defaultdict(list)
+        self._of_class: dict[tuple[str, ...], dict[int, int]] = {}
+        self._needed: dict[int, int] = defaultdict(int)
         for rule in rules:
             self.add(rule)
 
     def add(self, rule: MinedRule) -> None:
-        for token in rule.tokens:
-            self.postings[token].append(len(self.rules))
+        bit = 1 << len(self.rules)
+        for place, members in enumerate(rule.classes()):
+            if members not in self._of_class:
+                self._of_class[members] = posting = defaultdict(int)
+                for token in members:
+                    self.postings[token].append(posting)
+            self._of_class[members][place] |= bit
+            self._needed[place] |= bit
         self.rules.append(rule)
 
     def best(self, tokens: Iterable[str]) -> MinedRule | None:
-        hits = Counter(number for token in tokens for number in self.postings.get(token, ()))
-        whole = [number for number in hits if hits[number] == len(self.rules[number].tokens)]
-        return self.rules[min(whole)] if whole else None
+        met = dict.fromkeys(self._needed, 0)
+        for token in tokens:
+            for posting in self.postings.get(token, ()):
+                for place, bits in posting.items():
+                    met[place] |= bits
+        unmet = reduce(or_, (bits ^ met[place] for place, bits in self._needed.items()), 0)
+        whole = met.get(0, 0) & ~unmet
+        return self.rules[(whole & -whole).bit_length() - 1] if whole else None
 
 
 def judge_urls(
@@ -77,14 +101,21 @@ def judge_urls(
 ) -> DataFrame:
     """As :func:`apply_list`, but where the list is silent the best ``mined_rule`` decides.
 
-    That is a struct of the rule's fields. If none fits either, the verdict is ``default``.
+    That is a struct of the rule's verdict and figures, and the URL's own ``tokens`` that meet it.
+    If none fits either, the verdict is ``default``.
     """
     index = RuleIndex(mined)
     fields = [pa.string(), pa.list_(pa.string()), pa.float64(), pa.float64()]
 
+    def decide(tokens: set[str]) -> tuple | None:
+        if not (rule := index.best(tokens)):
+            return None
+        own = sorted(min(tokens.intersection(members)) for members in rule.classes())
+        return rule.verdict, own, rule.confidence, rule.support
+
     @F.arrow_udf("verdict string, tokens array<string>, confidence double, support double")
     def best_rule(urls: pa.Array) -> pa.Array:
-        best = [index.best(tokens or ()) for tokens in urls.to_pylist()]
+        best = [decide(set(tokens or ())) for tokens in urls.to_pylist()]
         return pa.array(best, pa.struct(zip(MinedRule._fields, fields)))
 
     unlisted_tokens = F.when(F.col("rule").isNull(), url_tokens("url"))
@@ -119,18 +150,21 @@ def mine_url_rules(labelled: DataFrame, mining: Mining = Mining()) -> list[Mined
     """
     known = labelled.where(F.col("verdict").isin(ALLOW, BLOCK))
     with materialized(known.select(url_tokens("url").alias("tokens"), "verdict")) as examples:
-        total, blocked = examples.agg(F.count("*"), F.count_if(F.col("verdict") == BLOCK)).first()
+        total = examples.count()
         min_count = max(math.ceil(Fraction(str(mining.min_support)) * total), mining.min_count, 1)
-        vocabulary = _telling_tokens(examples, min_count, blocked / max(total, 1), mining)
+        vocabulary = _frequent_classes(examples, min_count)
         if not vocabulary:
             return []
-        tokens = [row.token for row in vocabulary]
+        tokens = [row.members[0] for row in vocabulary]
+        stand_ins = {row.members[0]: tuple(row.members[1:]) for row in vocabulary}
         counts = np.array([(row.urls - row.blocked, row.blocked) for row in vocabulary])
         alone = counts / counts.sum(axis=1, keepdims=True)
 
         def rule_of(label: int, items: Sequence[int], confidence: float, count: int) -> MinedRule:
             named = tuple(sorted(tokens[item] for item in items))
-            return MinedRule(_VERDICTS[label], named, float(confidence), int(count) / total)
+            others = tuple(stand_ins[token] for token in named)
+            figures = float(confidence), int(count) / total
+            return MinedRule(_VERDICTS[label], named, *figures, others if any(others) else ())
 
         singles = [
             rule_of(label, [item], alone[item, label], counts[item, label])
@@ -168,15 +202,15 @@ def _rank(rule: MinedRule) -> tuple:
     return -rule.confidence, -rule.support, len(rule.tokens), rule.verdict
 
 
-def _telling_tokens(
-    examples: DataFrame, min_count: int, blocked_share: float, mining: Mining
-) -> list[Row]:
-    """The frequent tokens whose share of blocked URLs is least likely chance, commonest first.
+def _frequent_classes(examples: DataFrame, min_count: int) -> list[Row]:
+    """All frequent tokens, commonest first, as the sorted ``members`` of classes.
 
-    Tokens that occur in the very same URLs say the same, so one of them stands for all.
+    Tokens that occur in the very same URLs make the same rules, so they are mined as one. They are
+    known by their counts and the exact sum of their URLs' 64-bit hashes.
     """
-    counts = (
-        examples.select("verdict", F.hash("tokens").alias("url_hash"), "tokens")
+    url_hash = F.xxhash64("tokens").cast("decimal(28, 0)")
+    classes = (
+        examples.select("verdict", url_hash.alias("url_hash"), "tokens")
         .select("verdict", "url_hash", F.explode("tokens").alias("token"))
         .groupBy("token")
         .agg(
@@ -186,11 +220,9 @@ def _telling_tokens(
         )
         .where(F.col("urls") >= min_count)
         .groupBy("urls", "blocked", "which_urls")
-        .agg(F.min("token").alias("token"))
+        .agg(F.sort_array(F.collect_list("token")).alias("members"))
     )
-    surprise = F.abs(F.col("blocked") - F.col("urls") * blocked_share) / F.sqrt("urls")
-    best = counts.orderBy(surprise.desc(), "token").limit(mining.vocabulary)
-    return sorted(best.collect(), key=lambda row: (-row.urls, row.token))
+    return sorted(classes.collect(), key=lambda row: (-row.urls, row.members[0]))
 
 
 def _baskets(examples: DataFrame, numbers: dict[str, int]) -> DataFrame:
