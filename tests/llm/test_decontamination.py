@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 
 from tests.building import frame
 from tests.llm.corpus import (
@@ -91,7 +92,7 @@ def test_overlap_equals_brute_force_in_one_pass_or_many(spark, automaton_bytes):
     assert in_any_order(columns) == in_any_order(expected(*row) for row in rows)
 
 
-def test_many_automata_cut_the_same_spans_and_store_only_hits(spark, monkeypatch):
+def test_many_automata_cut_the_same_spans_and_store_only_themselves(spark, monkeypatch):
     passage = prose(3, 40).split()
     texts = [ITEM, " ".join(passage[:25]), " ".join(passage[10:]), prose(4, 15)]
     rows = [(n, prose(n + 100, 50)) for n in range(200)] + ODD_ROWS
@@ -108,12 +109,35 @@ def test_many_automata_cut_the_same_spans_and_store_only_hits(spark, monkeypatch
     at_once = replace(one_each, automaton_bytes=1 << 20)
     many, one = (benchmark_overlap(docs, items, limits) for limits in (one_each, at_once))
     assert in_any_order(many) == in_any_order(one)
-    assert [table.count() for table in stored] == [4, 4, 1, 2]
+    assert [table.columns for table in stored] == [["automaton"]] * 2
+    assert [table.count() for table in stored] == [4, 1]
 
     clean = decontaminate(with_clashing_columns(docs), items, one_each)
     assert in_any_order(clean["doc_id", "text"]) == in_any_order(one["doc_id", "clean_text"])
 
 
+def test_tasks_build_the_automata_and_the_corpus_is_read_once(spark, monkeypatch):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    def only_in_a_task(*arguments):
+        if TaskContext.get() is None:
+            raise RuntimeError("words were split outside a task")
+        return split_words(*arguments)
+
+    monkeypatch.setattr(decontamination, "split_words", only_in_a_task)
+    rows = [(n, prose(n, 20)) for n in range(5)]
+    docs = frame(spark, rows, "doc_id long, text string")
+    docs = docs.mapInArrow(counted, docs.schema)
+    found = benchmark_overlap(docs, benchmark(spark, rows), Limits(automaton_bytes=1))
+    assert sorted(found["doc_id", "item_ids"].collect()) == [(n, [str(n)]) for n in range(5)]
+    assert rows_read.value == len(rows)
+
+
 def test_contaminated_documents_go_and_stray_spans_are_cut(spark):
     rows = [(1, f"{prose(7, 380)} {ITEM}"), (2, f"{prose(7, 380)} <{ITEM}> é"), *[(3, None)] * 2]
     docs, items = with_clashing_columns(documents(spark, rows)), benchmark(spark, [(1, ITEM)])

@@ -1,21 +1,28 @@
 """Find benchmark text in training documents, and take it out.
 
-The benchmark becomes a suffix automaton that travels to the documents, so the corpus is read once
-and not shuffled. A benchmark too large for one automaton takes a read for each, and a join with the
-hits. Words are compared with A-Z lower-cased and all other ASCII but digits as separators.
+Tasks turn the benchmark into suffix automata of bounded size, which are stored in the shared
+folder. The documents' tasks load them in turn, so the corpus is read once and not shuffled, however
+large the benchmark is. Words are compared with A-Z lower-cased and all other ASCII but digits as
+separators.
 
 A match counts once it reaches the length limit, ``window`` words, or covers a whole item that is
 shorter. Items without words match nothing, a null ``item_id`` reads as the empty string, and items
 that share an id count as one. Each document row is judged on its own, repeated or not.
 """
 
+import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import lru_cache
+from itertools import chain
+from string import punctuation
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
@@ -37,6 +44,8 @@ _OVERLAP = pa.struct(
     }
 )
 _NO_OVERLAP = {"n_hit": 0, "longest_match": 0, "item_ids": [], "spans": []}
+# So much text is gathered before the automata are loaded for it, lest loading outweigh scanning.
+_HELD_BYTES = 32 << 20
 
 
 @dataclass(frozen=True)
@@ -45,7 +54,7 @@ class Limits:
     window: int = 13
     # A document is contaminated if at least this share of its words is hit.
     hit_share: float = 0.05
-    # The most item text in one automaton. A larger benchmark takes more passes over the corpus.
+    # The most item text in one automaton. A larger benchmark takes more automata.
     automaton_bytes: int = 2 << 20
 
 
@@ -95,77 +104,81 @@ def _clean_text() -> Column:
 
 
 def _with_overlap(docs: DataFrame, benchmark: DataFrame, limits: Limits) -> DataFrame:
-    """Each ``row`` and its ``overlap``. Further automata store only their hits, never a text."""
-    rows, text = packed(docs), bytes_of("row.text")
-    digest, known = F.sha2(text, 256), F.lit(None).cast(from_arrow_type(_OVERLAP))
-
-    def hits_of(automaton: SuffixAutomaton) -> DataFrame:
-        scanned = rows.withColumn("overlap", _scan(automaton, text, known))
-        hit = scanned.where(F.col("overlap.n_hit") > 0)
-        return materialize(hit.select(digest.alias("digest"), "overlap.*").drop("cut_text"))
-
-    automata = _automata(benchmark, limits)
-    first = next(automata)
-    if hits := list(map(hits_of, automata)):
-        merged = materialize(_merged_hits(reduce(DataFrame.unionByName, hits)))
-        rows, known = rows.join(merged, digest == merged["digest"], "left"), merged["known"]
-    return rows.select("row", _scan(first, text, known).alias("overlap"))
-
-
-def _merged_hits(hits: DataFrame) -> DataFrame:
-    """All that is ``known`` of each text. Its copies count once, and its spans may overlap."""
-    known = F.struct(
-        F.max("n_words"),
-        F.max("n_hit"),
-        F.max("longest_match"),
-        F.flatten(F.collect_set("item_ids")),
-        F.flatten(F.collect_set("spans")),
-        F.lit(None),
-    )
-    return hits.groupBy("digest").agg(known.cast(from_arrow_type(_OVERLAP)).alias("known"))
-
-
-def _automata(benchmark: DataFrame, limits: Limits) -> Iterator[SuffixAutomaton]:
-    """One automaton after another, each of bounded size, until all items are in one."""
-
-    def build() -> SuffixAutomaton:
-        words = split_words(pa.array(texts, pa.binary()), LOWER_ALPHANUMERIC)
-        return SuffixAutomaton(item_ids, words, limits.window)
-
-    items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")), bytes_of())
-    item_ids, texts, size = [], [], 0
-    for item_id, text in items.toLocalIterator():
-        if texts and size + len(text) > limits.automaton_bytes:
-            yield build()
-            item_ids, texts, size = [], [], 0
-        item_ids.append(item_id)
-        texts.append(text)
-        size += len(text) + 1
-    yield build()
-
-
-def _scan(automaton: SuffixAutomaton, text: Column, overlap: Column) -> Column:
-    """The ``overlap`` that other automata found, if any, with this automaton's matches added."""
+    """Each ``row`` and its ``overlap``. Only the automata are stored, never a text or a hit."""
+    files = materialize(_automata(benchmark, limits)).inputFiles()
 
     @F.arrow_udf(from_arrow_type(_OVERLAP))
-    def scan_for_items(texts: pa.Array, earlier: pa.Array) -> pa.Array:
-        overlaps = []
-        for chunk in chunks(texts):
-            words = split_words(texts[chunk], LOWER_ALPHANUMERIC)
-            matches = defaultdict(list)
-            for match in automaton.matches(words):
-                matches[words.bounds.searchsorted(match.end) - 1].append(match)
-            for number, known in enumerate(earlier[chunk].to_pylist()):
-                n_words = words.bounds[number + 1] - words.bounds[number]
-                known = known or _NO_OVERLAP | {"n_words": n_words}
-                if number in matches or known["spans"]:
-                    body = texts[chunk.start + number].as_py()
-                    known = _add_matches(known, matches[number], body, words, number)
-                overlaps.append(known)
-        return pa.array(overlaps, _OVERLAP)
+    def scan_for_items(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        load = lru_cache(maxsize=1)(_load_automata)
+        for held in _blocks(batches, lambda texts: texts.nbytes, _HELD_BYTES):
+            overlaps = [pa.nulls(len(texts), _OVERLAP) for texts in held]
+            for automaton in chain.from_iterable(map(load, files)):
+                overlaps = [_scan(automaton, *pair) for pair in zip(held, overlaps)]
+            yield from overlaps
 
     # So marked, the scan is not run a second time for a filter on its result.
-    return scan_for_items.asNondeterministic()(text, overlap)
+    overlap = scan_for_items.asNondeterministic()(bytes_of("row.text"))
+    return packed(docs).select("row", overlap.alias("overlap"))
+
+
+def _automata(benchmark: DataFrame, limits: Limits) -> DataFrame:
+    """One pickled ``automaton`` per block of items. Without items, one that matches nothing."""
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
+        for block in _blocks(rows, lambda row: len(row[1]) + 1, limits.automaton_bytes):
+            item_ids, texts = zip(*block)
+            words = split_words(pa.array(texts, pa.binary()), LOWER_ALPHANUMERIC)
+            automaton = SuffixAutomaton(item_ids, words, limits.window)
+            yield pa.record_batch({"automaton": [automaton.to_bytes()]})
+
+    item_id = F.coalesce(F.col("item_id").cast("string"), F.lit(""))
+    items = benchmark.select(item_id.alias("item_id"), bytes_of().alias("text"))
+    n_items, size = items.agg(F.count("*"), F.sum(F.length("text") + 1)).first()
+    if not n_items:
+        items, n_items, size = items.sparkSession.sql("SELECT '' AS item_id, X'' AS text"), 1, 1
+    # Tasks get a little less than a block, so that uneven items seldom spill into a second one.
+    tasks = min(n_items, math.ceil(size / (0.9 * limits.automaton_bytes)))
+    return items.repartition(tasks).mapInArrow(build, "automaton binary")
+
+
+def _blocks(values: Iterable, size_of: Callable, limit: int) -> Iterator[list]:
+    """Runs of values: as many as fit into ``limit``, or one that is larger."""
+    block, size = [], 0
+    for value in values:
+        if block and size + size_of(value) > limit:
+            yield block
+            block, size = [], 0
+        block.append(value)
+        size += size_of(value)
+    if block:
+        yield block
+
+
+def _load_automata(uri: str) -> list[SuffixAutomaton]:
+    # Spark leaves letters beyond ASCII in a URI as they are, and Arrow wants them escaped.
+    files, path = FileSystem.from_uri(quote(uri, safe=punctuation))
+    with files.open_input_file(path) as source:
+        stored = pq.ParquetFile(source).read(use_threads=False)["automaton"]
+    return [SuffixAutomaton.from_bytes(automaton.as_py()) for automaton in stored]
+
+
+def _scan(automaton: SuffixAutomaton, texts: pa.Array, earlier: pa.Array) -> pa.Array:
+    """The overlap that ``earlier`` automata found, if any, with this automaton's matches added."""
+    overlaps = []
+    for chunk in chunks(texts):
+        words = split_words(texts[chunk], LOWER_ALPHANUMERIC)
+        matches = defaultdict(list)
+        for match in automaton.matches(words):
+            matches[words.bounds.searchsorted(match.end) - 1].append(match)
+        for number, known in enumerate(earlier[chunk].to_pylist()):
+            n_words = words.bounds[number + 1] - words.bounds[number]
+            known = known or _NO_OVERLAP | {"n_words": n_words}
+            if number in matches:
+                body = texts[chunk.start + number].as_py()
+                known = _add_matches(known, matches[number], body, words, number)
+            overlaps.append(known)
+    return pa.array(overlaps, _OVERLAP)
 
 
 def _add_matches(known: dict, matches: list[Match], text: bytes, words: Words, number: int) -> dict:

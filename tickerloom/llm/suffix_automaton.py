@@ -4,6 +4,7 @@ After Blumer et al., "Complete inverted files for efficient text retrieval and a
 It accepts every run of words of every item, with at most two states per word.
 """
 
+import pickle
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
@@ -48,6 +49,16 @@ class SuffixAutomaton:
         self.shortest = np.full(len(self.vocabulary) + 1, window + 1)
         np.minimum.at(self.shortest, tokens, np.minimum(np.diff(words.bounds), window)[item_of])
 
+    def to_bytes(self) -> bytes:
+        """The tables without their class, which a task may have no way to import."""
+        return pickle.dumps(vars(self))
+
+    @classmethod
+    def from_bytes(cls, stored: bytes) -> "SuffixAutomaton":
+        automaton = cls.__new__(cls)
+        vars(automaton).update(pickle.loads(stored))
+        return automaton
+
     def matches(self, words: Words) -> Iterator[Match]:
         """Stream texts through the automaton, tracking the longest match that ends at each word."""
         tokens = pc.index_in(words.values, self.vocabulary).fill_null(-1).to_numpy()
