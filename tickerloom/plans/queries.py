@@ -166,10 +166,11 @@ def imported_warehouse(data: DataFolder) -> Warehouse:
 def main_figures(warehouse: Warehouse) -> DataFrame:
     """Close, return, 30-session average and 30-session volatility from the stored marts."""
     slow = ["sma_30", "annualized_volatility_30d"]
+    volatility = marts.VOLATILITY.read(warehouse).select(*schemas.BAR_KEY, *slow)
     return (
         marts.DAILY_RETURNS.read(warehouse)
         .select(*schemas.BAR_KEY, "close_price", "daily_return_pct")
-        .join(marts.VOLATILITY.read(warehouse).select(*schemas.BAR_KEY, *slow), schemas.BAR_KEY)
+        .join(volatility.hint("merge"), schemas.BAR_KEY)
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.dates import month_key_of
 from tickerloom.sources.scratch import materialized
-from tickerloom.sources.tables import REPLACE, Table
+from tickerloom.sources.tables import BROADCAST_KEYS, REPLACE, Table
 
 
 class DuplicateKeyError(ValueError):
@@ -70,7 +70,8 @@ def merge_newer(df: DataFrame, target: Table, version: Column) -> None:
         materialize_table(df, target)
         return
     with materialized(df) as batch:
-        newer = _join_on_keys(stored_rows_of(target, batch), batch, target.key, "semi", version)
+        stored = stored_rows_of(target, batch)
+        newer = _join_on_keys(stored, batch.hint("merge"), target.key, "semi", version)
         merge_upsert(without_keys(batch, newer, target.key), target, check_keys=False)
 
 
@@ -79,7 +80,8 @@ def stored_rows_of(target: Table, batch: DataFrame) -> DataFrame:
 
     Only its months are read, and a small batch is broadcast to them.
     """
-    return target.read(target.months_of(batch), lambda rows: with_keys(rows, batch, target.key))
+    keys = batch.hint("merge") if batch.count() > BROADCAST_KEYS else batch
+    return target.read(target.months_of(batch), lambda rows: with_keys(rows, keys, target.key))
 
 
 def with_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -88,8 +90,8 @@ def with_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFr
 
 
 def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows that :func:`with_keys` leaves out."""
-    return _join_on_keys(rows, others, keys, "anti")
+    """The rows that :func:`with_keys` leaves out. ``others`` is never broadcast."""
+    return _join_on_keys(rows, others.hint("merge"), keys, "anti")
 
 
 def _join_on_keys(

@@ -29,6 +29,10 @@ log = logging.getLogger(__name__)
 # What a row of a batch does: it joins the earlier rows of its key, takes their place, or ends them.
 ADD, REPLACE, DELETE = "add", "replace", "delete"
 
+# Spark judges a broadcast by its files, where sorted keys take almost no room, and then builds it
+# in the application's memory. So keys are counted, and more than this many are joined by a shuffle.
+BROADCAST_KEYS = 100_000
+
 Narrowing = Callable[[DataFrame], DataFrame]
 
 
@@ -191,13 +195,15 @@ class Table:
 
     def _current_sql(self, versions: str) -> str:
         keys = {f"_key_{place}": key for place, key in enumerate(self.key)}
+        superseding = self.spark.table(self._batches).where(F.col("action") != ADD)
+        hint = "/*+ MERGE(later) */" if superseding.count() > BROADCAST_KEYS else ""
         return f"""
-            SELECT {", ".join([*self.schema.names, MONTH_KEY, WRITTEN_AT])}
+            SELECT {hint} {", ".join([*self.schema.names, MONTH_KEY, WRITTEN_AT])}
             FROM ({versions}) ANTI JOIN (
                 SELECT {", ".join(f"{key} AS {name}" for name, key in keys.items())},
                     batch_no AS _superseded_in
                 FROM ({versions}) WHERE action <> '{ADD}'
-            ) ON {" AND ".join(f"({key}) <=> {name}" for name, key in keys.items())}
+            ) later ON {" AND ".join(f"({key}) <=> {name}" for name, key in keys.items())}
                 AND batch_no < _superseded_in
             WHERE action <> '{DELETE}'
         """
