@@ -1,5 +1,7 @@
 """How many rows the warehouse's jobs shuffle and broadcast. All bars are made up for the tests."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from tests.comparing import rows_of
 from tests.metering import metered
 from tickerloom import schemas
 from tickerloom.plans.ingest import import_raw_bars
-from tickerloom.sources.changes import merge_newer
+from tickerloom.sources.changes import merge_newer, replace_date_range
 
 SESSIONS = 60
 
@@ -31,3 +33,12 @@ def test_a_large_merge_is_not_broadcast_however_small_its_files(spark, warehouse
         closes = rows_of(raw.read().groupBy("close_px").count())
     assert closes == [(10, 110 * SESSIONS), (20, 1990 * SESSIONS), (30, 10 * SESSIONS)]
     assert max(traffic.broadcast, default=0) < 10_000 < max(traffic.shuffled)
+
+
+def test_imported_and_reloaded_rows_are_written_without_a_shuffle(spark, warehouse):
+    raw = warehouse.table("raw_bars")
+    with metered(spark) as traffic:
+        import_raw_bars(warehouse, market(spark, 50))
+        replace_date_range(market(spark, 40, close=20), raw, date(2024, 2, 1))
+    assert rows_of(raw.read().groupBy("close_px").count()) == [(10, 50 * 31), (20, 40 * 29)]
+    assert sum(traffic.shuffled) == 0

@@ -106,14 +106,14 @@ class Table:
         if self._last_batch():
             self.add_batch(rows, F.lit(ADD))
         else:
-            self._write(self._conform(rows), overwrite=False)
+            self._write(self._balanced(self._conform(rows)), overwrite=False)
 
     def add_batch(self, rows: DataFrame, action: Column) -> None:
         """Store rows that each add, replace or delete, without touching any stored file."""
         incoming = f"{self._batches_path}/_incoming-{uuid.uuid4().hex}"
         file_system, own_folder = files.locate(self.spark, incoming)
         try:
-            arranged = self._arranged(self._conform(rows, action.alias("action")))
+            arranged = self._arranged(self._balanced(self._conform(rows, action.alias("action"))))
             arranged.write.partitionBy(MONTH_KEY).parquet(incoming)
             if any(name.startswith(MONTH_KEY) for name in files.names_in(self.spark, incoming)):
                 batch = f"{self._batches_path}/batch_no={self._last_batch() + 1}"
@@ -125,12 +125,13 @@ class Table:
     def rewrite(self, new_rows: DataFrame, months: Collection[int], survivors: Narrowing) -> None:
         """Keep only ``survivors(stored rows)`` of ``months``, and add ``new_rows``.
 
-        Those must lie in these months, or in months that the table does not have yet.
+        Those must lie in these months, or in months that the table does not have yet. They are
+        not shuffled: each task writes a file for each month that it has rows of.
         """
         months = {*months, *self._unsettled_months()}
         content, stored = self._conform(new_rows), self.months()
         if months & stored:
-            content = self._conform(survivors(self.read(months))).union(content)
+            content = self._balanced(self._conform(survivors(self.read(months)))).union(content)
         if self.journal and stored:
             self._replace_months_through_journal(content, months)
         else:
@@ -250,13 +251,18 @@ class Table:
         # A stream writes through a session of its own, which leaves this one's file list stale.
         self.spark.catalog.refreshTable(self._settled)
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        # Rebalancing splits a big month over many tasks and joins small ones, so that files are
-        # of a good size at any scale. In key order they are smaller, a scan for one ticker skips
-        # most of each, and the marts' own sort has little left to do.
+    def _balanced(self, rows: DataFrame) -> DataFrame:
+        # Rebalancing splits a big month over many tasks and joins small ones, so that frequent
+        # small writes do not pile up small files.
         spread_by = MONTH_KEY if self.date_column else self.schema.names[0]
         balanced = rows.withColumn(MONTH_KEY, self._month()).hint("rebalance", spread_by)
-        return balanced.sortWithinPartitions(MONTH_KEY, *self.schema.names[:2])
+        return balanced.drop(MONTH_KEY)
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        # In key order files are smaller, a scan for one ticker skips most of each, and the marts'
+        # own sort has little left to do.
+        dated = rows.withColumn(MONTH_KEY, self._month())
+        return dated.sortWithinPartitions(MONTH_KEY, *self.schema.names[:2])
 
     def _month(self) -> Column:
         return month_key(self.date_column) if self.date_column else F.lit(UNDATED)
