@@ -9,7 +9,8 @@ from tests.comparing import rows_of
 from tests.metering import metered
 from tickerloom import schemas
 from tickerloom.plans.ingest import import_raw_bars
-from tickerloom.sources.changes import merge_newer, replace_date_range
+from tickerloom.sources import tables
+from tickerloom.sources.changes import merge_newer, merge_upsert, replace_date_range
 
 SESSIONS = 60
 
@@ -42,3 +43,20 @@ def test_imported_and_reloaded_rows_are_written_without_a_shuffle(spark, warehou
         replace_date_range(market(spark, 40, close=20), raw, date(2024, 2, 1))
     assert rows_of(raw.read().groupBy("close_px").count()) == [(10, 50 * 31), (20, 40 * 29)]
     assert sum(traffic.shuffled) == 0
+
+
+def test_reading_past_large_batches_shuffles_only_what_they_touch(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(tables, "BROADCAST_KEYS", 0)
+    keyless = market(spark, 1).limit(1).drop("ticker", "bar_date")
+    import_raw_bars(warehouse, market(spark, 200).unionByName(keyless, allowMissingColumns=True))
+    raw = warehouse.table("raw_bars")
+    merge_upsert(market(spark, 3, close=20).withColumn("ticker", F.lower("ticker")), raw)
+    merge_upsert(keyless.withColumn("close_px", F.lit(40)), raw, check_keys=False)
+    raw.add_batch(market(spark, 1), F.lit(tables.DELETE))
+    raw.append(market(spark, 4, close=30))
+    with metered(spark) as traffic:
+        closes = rows_of(raw.read().groupBy("close_px").count())
+    assert closes == [(10, 197 * SESSIONS), (20, 2 * SESSIONS), (30, 4 * SESSIONS), (40, 1)]
+    assert 0 < sum(traffic.shuffled) < 20 * SESSIONS
+    raw.settle()
+    assert rows_of(raw.read().groupBy("close_px").count()) == closes

@@ -32,6 +32,7 @@ ADD, REPLACE, DELETE = "add", "replace", "delete"
 # Spark judges a broadcast by its files, where sorted keys take almost no room, and then builds it
 # in the application's memory. So keys are counted, and more than this many are joined by a shuffle.
 BROADCAST_KEYS = 100_000
+_TOUCHED_BITS = 2**24
 
 Narrowing = Callable[[DataFrame], DataFrame]
 
@@ -196,17 +197,40 @@ class Table:
 
     def _current_sql(self, versions: str) -> str:
         keys = {f"_key_{place}": key for place, key in enumerate(self.key)}
+        columns = ", ".join([*self.schema.names, MONTH_KEY, WRITTEN_AT])
+
+        def not_superseded(rows: str, hint: str = "") -> str:
+            return f"""
+                SELECT {hint} {columns} FROM ({rows}) ANTI JOIN (
+                    SELECT {", ".join(f"{key} AS {name}" for name, key in keys.items())},
+                        batch_no AS _superseded_in
+                    FROM ({versions}) WHERE action <> '{ADD}'
+                ) later ON {" AND ".join(f"({key}) <=> {name}" for name, key in keys.items())}
+                    AND batch_no < _superseded_in
+                WHERE action <> '{DELETE}'
+            """
+
         superseding = self.spark.table(self._batches).where(F.col("action") != ADD)
-        hint = "/*+ MERGE(later) */" if superseding.count() > BROADCAST_KEYS else ""
+        if superseding.count() <= BROADCAST_KEYS:
+            return not_superseded(versions)
+        flagged = self._flagged_sql(versions)
+        touched = not_superseded(f"SELECT * FROM ({flagged}) WHERE _touched", "/*+ MERGE(later) */")
+        return f"SELECT {columns} FROM ({flagged}) WHERE NOT _touched UNION ALL {touched}"
+
+    def _flagged_sql(self, versions: str) -> str:
+        """Add ``_touched``, without which a row is current and need not be shuffled to find out.
+
+        Each superseding row sets a bit for its first key and month, in a bitmap of fixed size. A
+        row that shares a bit by chance is merely compared with the batches' keys for nothing.
+        """
+        slot = f"pmod(hash({self.key[0]}, {MONTH_KEY}), {_TOUCHED_BITS})"
+        word, bit = f"{slot} div 64", f"shiftleft(1L, {slot} % 64)"
         return f"""
-            SELECT {hint} {", ".join([*self.schema.names, MONTH_KEY, WRITTEN_AT])}
-            FROM ({versions}) ANTI JOIN (
-                SELECT {", ".join(f"{key} AS {name}" for name, key in keys.items())},
-                    batch_no AS _superseded_in
-                FROM ({versions}) WHERE action <> '{ADD}'
-            ) later ON {" AND ".join(f"({key}) <=> {name}" for name, key in keys.items())}
-                AND batch_no < _superseded_in
-            WHERE action <> '{DELETE}'
+            SELECT /*+ BROADCAST(bitmap) */ *, (coalesce(_bits, 0) & {bit}) <> 0 AS _touched
+            FROM ({versions}) LEFT JOIN (
+                SELECT {word} AS _word, bit_or({bit}) AS _bits
+                FROM ({versions}) WHERE action <> '{ADD}' GROUP BY {word}
+            ) bitmap ON {word} = _word
         """
 
     def _replace_months_through_journal(self, content: DataFrame, months: set[int]) -> None:
