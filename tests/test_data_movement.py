@@ -5,10 +5,14 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.comparing import rows_of
+from tests.comparing import assert_same_rows, rows_of
 from tests.metering import metered
 from tickerloom import schemas
+from tickerloom.operators import marts
+from tickerloom.operators.staging import stage_ohlcv
+from tickerloom.plans.build import build_models
 from tickerloom.plans.ingest import import_raw_bars
+from tickerloom.plans.marts import DAILY_RETURNS, VOLATILITY
 from tickerloom.sources import tables
 from tickerloom.sources.changes import merge_newer, merge_upsert, replace_date_range
 
@@ -60,3 +64,23 @@ def test_reading_past_large_batches_shuffles_only_what_they_touch(spark, warehou
     assert 0 < sum(traffic.shuffled) < 20 * SESSIONS
     raw.settle()
     assert rows_of(raw.read().groupBy("close_px").count()) == closes
+
+
+def test_a_build_shuffles_each_input_once_and_reloaded_copies_never(spark, warehouse):
+    copies = market(spark, 1).withColumn("volume", F.explode(F.sequence(F.lit(1), F.lit(2000))))
+    import_raw_bars(warehouse, market(spark, 100).union(copies))
+    with metered(spark) as traffic:
+        build_models(warehouse, ["staged_bars", *VOLATILITY.inputs, VOLATILITY.name])
+    assert 3.5 < sum(traffic.shuffled) / (100 * SESSIONS) < 4.5
+    expected = marts.daily_returns(warehouse.read("staged_bars"))
+    assert_same_rows(DAILY_RETURNS.read(warehouse), expected)
+
+
+def test_averages_meet_the_same_returns_as_in_a_left_join(spark):
+    bars = market(spark, 3).withColumn("close_px", F.dayofyear("bar_date"))
+    staged = stage_ohlcv(bars).withColumn("ticker", F.nullif("ticker", F.lit("T0")))
+    returns = marts.daily_returns(staged).where("day(trading_date) % 3 > 0")
+    averages = marts.moving_averages(staged).where("day(trading_date) % 4 > 1")
+    joined = returns.join(averages.drop("close_price"), schemas.BAR_KEY, "left")
+    attached = marts.attach_moving_averages(returns, averages)
+    assert_same_rows(attached, joined.select(*returns.columns, "sma_7", "sma_30"))

@@ -1,6 +1,6 @@
 """The four marts, as functions of their inputs. :mod:`tickerloom.plans.marts` stores them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -33,17 +33,30 @@ def moving_averages(staged: DataFrame) -> DataFrame:
 
 
 def attach_moving_averages(returns: DataFrame, averages: DataFrame) -> DataFrame:
-    """Add ``sma_7`` and ``sma_30``, which are null where the averages lack the bar."""
-    return returns.join(averages.select(*BAR_KEY, "sma_7", "sma_30"), BAR_KEY, "left")
+    """Add ``sma_7`` and ``sma_30``, which are null where the averages lack the bar.
+
+    ``averages`` has one row per bar. It meets the returns in a shuffle by ticker, which later
+    windows share, whereas a join would need another by ticker and date.
+    """
+    added, same_bar = ["sma_7", "sma_30"], Window.partitionBy(*BAR_KEY)
+    offered = averages.select(*BAR_KEY, *added).dropna(subset=BAR_KEY)
+    return (
+        returns.withColumn("_is_return", F.lit(True))
+        .unionByName(offered, allowMissingColumns=True)
+        .repartition("ticker")
+        .withColumns({name: F.max(name).over(same_bar) for name in added})
+        .where("_is_return")
+        .drop("_is_return")
+    )
 
 
 def volatility(returns: DataFrame, averages: DataFrame) -> DataFrame:
     """Annualized 30- and 7-session volatility and the trend signal, for each row of returns."""
-    rolling = indicators.close_totals(indicators.rolling_volatility(returns))
+    bars = attach_moving_averages(returns, averages)
+    rolling = indicators.close_totals(indicators.rolling_volatility(bars))
     # The stored averages are rounded, so the signal compares the totals that they were made from.
     signal = F.when(F.isnotnull("sma_30"), indicators.trend_signal()).otherwise(0)
-    signals = attach_moving_averages(rolling, averages).withColumn("golden_cross_signal", signal)
-    return signals.select(*schemas.VOLATILITY.names)
+    return rolling.withColumn("golden_cross_signal", signal).select(*schemas.VOLATILITY.names)
 
 
 def sector_performance(returns: DataFrame, sectors: DataFrame) -> DataFrame:

@@ -23,6 +23,7 @@ from tickerloom.operators import marts
 from tickerloom.operators.incremental import recomputed, recomputed_before
 from tickerloom.operators.indicators import SLOW_SESSIONS
 from tickerloom.operators.sectors import SECTOR_KEY
+from tickerloom.operators.staging import gather_histories
 from tickerloom.plans.progress import (
     Progress,
     find_changes,
@@ -64,13 +65,13 @@ class Mart:
 
     def build(self, warehouse: Warehouse) -> None:
         """Compute the mart in full and replace any earlier one."""
-        inputs = self._read_inputs(warehouse)
+        inputs, bulk = self._read_inputs(warehouse), self._in_bulk()
         write_progress(warehouse, self.name, None)
         mark_stale(warehouse, self.name)
         (reached, _), _ = results_of(
             warehouse.spark,
             lambda: progress_with(find_changes(inputs, Progress()), Progress()),
-            lambda: materialize_table(stamped(self.compute(*inputs)), warehouse.table(self.name)),
+            lambda: materialize_table(stamped(bulk.compute(*inputs)), warehouse.table(self.name)),
         )
         write_progress(warehouse, self.name, reached)
 
@@ -101,7 +102,7 @@ class Mart:
                 different = without_keys(rows, between_dates(target.read(), cutoff), rows.columns)
                 merge_upsert(stamped(different), target, check_keys=False)
         else:
-            with self._affected_rows(inputs, changed.limit(0), [], cutoff) as rows:
+            with self._in_bulk()._affected_rows(inputs, changed.limit(0), [], cutoff) as rows:
                 write_progress(warehouse, self.name, None)
                 mark_stale(warehouse, self.name, cutoff)
                 replace_date_range(stamped(rows), target, cutoff)
@@ -126,6 +127,12 @@ class Mart:
         rebuilt = self.compute(*map(warehouse.read, self.inputs))
         return find_drift(self.read(warehouse), rebuilt, self.key)
 
+    def _in_bulk(self) -> "Mart":
+        """The same mart for builds and restatements, in which staged bars are shuffled once."""
+        if self.inputs != (STAGED_VIEW,):
+            return self
+        return replace(self, compute=lambda staged: self.compute(gather_histories(staged)))
+
     def _read_inputs(self, warehouse: Warehouse) -> list[DataFrame]:
         warehouse.finish_interrupted_changes()
         return [warehouse.read(name) for name in self.inputs]
