@@ -2,11 +2,13 @@
 
 from datetime import date
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, rows_of
 from tests.metering import metered
+from tests.warehouses import build_small_warehouse, stored_rows
 from tickerloom import schemas
 from tickerloom.operators import marts
 from tickerloom.operators.staging import stage_ohlcv
@@ -84,3 +86,10 @@ def test_averages_meet_the_same_returns_as_in_a_left_join(spark):
     joined = returns.join(averages.drop("close_price"), schemas.BAR_KEY, "left")
     attached = marts.attach_moving_averages(returns, averages)
     assert_same_rows(attached, joined.select(*returns.columns, "sma_7", "sma_30"))
+
+
+def test_built_and_merged_files_are_tightly_compressed(spark, warehouse):
+    build_small_warehouse(warehouse)
+    merge_upsert(market(spark, 1), warehouse.table("raw_bars"))
+    footers = [pq.read_metadata(path) for path in +stored_rows(warehouse)]
+    assert {footer.row_group(0).column(0).compression for footer in footers} == {"ZSTD"}

@@ -5,6 +5,9 @@ from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
+# The codec of stored and scratch tables. Spark's default leaves prices much larger.
+COMPRESSION = "zstd"
+
 
 def locate(spark: SparkSession, path: str) -> tuple:
     """The Hadoop file system that serves ``path``, and the path in the form that it takes."""

@@ -11,7 +11,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerloom.sources.files import locate
+from tickerloom.sources.files import COMPRESSION, locate
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,7 +37,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 def store(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet to ``path``, which must not exist yet, and return a scan of it."""
-    df.write.parquet(path)
+    df.write.parquet(path, compression=COMPRESSION)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

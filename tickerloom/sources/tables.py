@@ -115,7 +115,7 @@ class Table:
         file_system, own_folder = files.locate(self.spark, incoming)
         try:
             arranged = self._arranged(self._balanced(self._conform(rows, action.alias("action"))))
-            arranged.write.partitionBy(MONTH_KEY).parquet(incoming)
+            arranged.write.partitionBy(MONTH_KEY).parquet(incoming, compression=files.COMPRESSION)
             if any(name.startswith(MONTH_KEY) for name in files.names_in(self.spark, incoming)):
                 batch = f"{self._batches_path}/batch_no={self._last_batch() + 1}"
                 files.rename(self.spark, incoming, batch)
@@ -236,7 +236,7 @@ class Table:
     def _replace_months_through_journal(self, content: DataFrame, months: set[int]) -> None:
         copy = f"{self.journal}/{uuid.uuid4().hex}"
         change = {"content": copy, "months": [*months], "kept": [*self.months() - months]}
-        content.write.parquet(copy)
+        content.write.parquet(copy, compression=files.COMPRESSION)
         files.write_note(self.spark, self._pending_note(), change)
         self._apply(change)
         file_system, own_copy = files.locate(self.spark, copy)
@@ -301,8 +301,8 @@ class Table:
         self, name: str, path: str, columns: str, partitions: list[str], mode: str
     ) -> None:
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({columns}) "
-            f"USING parquet OPTIONS (partitionOverwriteMode '{mode}') "
+            f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet "
+            f"OPTIONS (partitionOverwriteMode '{mode}', compression '{files.COMPRESSION}') "
             f"PARTITIONED BY ({', '.join(f'{column} INT' for column in partitions)}) "
             f"LOCATION {sql_string(path)}"
         )
