@@ -15,6 +15,7 @@ from tickerloom.operators.staging import stage_ohlcv
 from tickerloom.plans.build import build_models
 from tickerloom.plans.ingest import import_raw_bars
 from tickerloom.plans.marts import DAILY_RETURNS, VOLATILITY
+from tickerloom.quality.checks import EXPECTATIONS, Expectations, quality_report
 from tickerloom.sources import tables
 from tickerloom.sources.changes import merge_newer, merge_upsert, replace_date_range
 
@@ -93,3 +94,14 @@ def test_built_and_merged_files_are_tightly_compressed(spark, warehouse):
     merge_upsert(market(spark, 1), warehouse.table("raw_bars"))
     footers = [pq.read_metadata(path) for path in +stored_rows(warehouse)]
     assert {footer.row_group(0).column(0).compression for footer in footers} == {"ZSTD"}
+
+
+def test_the_quality_report_keeps_no_group_per_key(spark):
+    staged = stage_ohlcv(market(spark, 100).union(market(spark, 2)).union(market(spark, 1)))
+    around_1970 = staged.withColumn("trading_date", F.date_sub("trading_date", 19_750))
+    expectations = {"bars": EXPECTATIONS["staged_bars"], "tickers": Expectations(["ticker"])}
+    report = quality_report(dict.fromkeys(expectations, around_1970), expectations)
+    with metered(spark) as traffic:
+        failed = rows_of(report.where("NOT passed"), "model", "check_name", "failures")
+    assert failed == [("bars", "unique", 2 * SESSIONS), ("tickers", "unique", 100)]
+    assert 0 < sum(traffic.shuffled) < 100 * SESSIONS / 5

@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.cleaning import any_null
@@ -15,6 +15,8 @@ from tickerloom.schemas import BAR_KEY
 
 # The longest symbol that downstream systems take. Longer ones are reported, but still loaded.
 MAX_TICKER_LENGTH = 20
+# Keys are counted in blocks of 2**4 days.
+_BLOCK_BITS = 4
 
 
 @dataclass(frozen=True)
@@ -102,14 +104,15 @@ def all_passed(report: DataFrame) -> bool:
 
 
 def _count_failures(rows: DataFrame, expected: Expectations) -> DataFrame:
-    failures_per_key = {
-        ("unique", ",".join(expected.key)): (F.count("*") > 1).cast("bigint"),
-        **{("not_null", c): F.when(F.isnull(c), F.count("*")) for c in expected.key},
-        **{("not_null", c): F.count_if(F.isnull(c)) for c in expected.required},
+    block, rows_per_key = _key_blocks(rows, expected.key)
+    repeated_keys = sum((count > 1).cast("bigint") for count in rows_per_key)
+    failures_per_block = {
+        ("unique", ",".join(expected.key)): repeated_keys,
+        **{("not_null", c): F.count_if(F.isnull(c)) for c in [*expected.key, *expected.required]},
         **{("return_bounds", c): F.count_if(is_jump()) for c in expected.bounded_returns},
     }
-    per_key = rows.groupBy(*expected.key).agg(
-        *[count.alias(f"check_{i}") for i, count in enumerate(failures_per_key.values())]
+    per_block = rows.groupBy(*block).agg(
+        *[count.alias(f"check_{i}") for i, count in enumerate(failures_per_block.values())]
     )
     outcomes = [
         F.struct(
@@ -117,6 +120,22 @@ def _count_failures(rows: DataFrame, expected: Expectations) -> DataFrame:
             F.lit(column).alias("column_name"),
             F.coalesce(F.sum(f"check_{i}"), F.lit(0)).alias("failures"),
         )
-        for i, (check, column) in enumerate(failures_per_key)
+        for i, (check, column) in enumerate(failures_per_block)
     ]
-    return per_key.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
+    return per_block.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
+
+
+def _key_blocks(rows: DataFrame, key: Sequence[str]) -> tuple[list[Column | str], list[Column]]:
+    """What to group by, and the aggregates that count the rows of each key in a group.
+
+    Nearly all keys are unique, so a group per key would hold a task's whole input in memory. Keys
+    that end in a date share a group with the neighbouring days, and take just a counter each.
+    """
+    *series, last = key
+    if rows.select(last).dtypes[0][1] != "date":
+        return [*key], [F.count("*")]
+    day = F.unix_date(F.col(last))
+    # Null dates are a block of their own, in which they all count as one key.
+    place = F.coalesce(day, F.lit(0)).bitwiseAND(2**_BLOCK_BITS - 1)
+    counters = [F.count_if(place == n) for n in range(2**_BLOCK_BITS)]
+    return [*series, F.shiftright(day, _BLOCK_BITS)], counters

@@ -8,7 +8,7 @@ from tickerloom import schemas
 from tickerloom.operators import marts
 from tickerloom.operators.feed import select_tickers
 from tickerloom.operators.indicators import close_to_close_returns
-from tickerloom.operators.staging import OHLCV, STAGED_COLUMNS
+from tickerloom.operators.staging import OHLCV, STAGED_COLUMNS, current_bars, gather_histories
 from tickerloom.quality import checks, coverage, loads, prices, profile
 from tickerloom.sources.folder import LOAD_LIST, RUN_DATE, DataFolder
 from tickerloom.sources.quotes import date_range
@@ -21,7 +21,8 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     The marts are derived on the way, and Spark computes only the columns that are tested.
     """
     data = DataFolder(spark, data_dir)
-    by_ticker = marts.ticker_indicators(materialize(data.bars()))
+    # Stored by ticker, the neighbouring days that the checks count together lie in one file.
+    by_ticker = marts.ticker_indicators(materialize(current_bars(gather_histories(data.staged()))))
     derived = marts.as_marts(by_ticker, data.sectors())
     return checks.quality_report({"staged_bars": data.staged(), **derived})
 
