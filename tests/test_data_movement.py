@@ -52,7 +52,10 @@ def test_imported_and_reloaded_rows_are_written_without_a_shuffle(spark, warehou
     assert sum(traffic.shuffled) == 0
 
 
-def test_reading_past_large_batches_shuffles_only_what_they_touch(spark, warehouse, monkeypatch):
+def test_reading_past_large_batches_shuffles_only_what_they_touch(
+    spark, warehouse, monkeypatch, configure
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(tables, "BROADCAST_KEYS", 0)
     keyless = market(spark, 1).limit(1).drop("ticker", "bar_date")
     import_raw_bars(warehouse, market(spark, 200).unionByName(keyless, allowMissingColumns=True))
