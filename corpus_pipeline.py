@@ -1,22 +1,25 @@
 """From raw documents to sharded training data, in five stages.
 
 Each stage takes all that the one before it kept. Its result is written as Parquet and read again,
-so a lost executor never costs more than the stage at hand.
+so a lost executor never costs more than the stage at hand. Once it is written, the stage's shuffle
+files and the result before it are freed.
 """
 
 import argparse
 from collections.abc import Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.llm.decontamination import decontaminate
+from tickerloom.llm.frames import materialize_and_release, releasing_shuffles
 from tickerloom.llm.mixing import mix_sources, repeating_schedules
 from tickerloom.llm.quality_rules import drop_low_quality
 from tickerloom.llm.queries import MIX_BUDGET, SCHEDULE_CYCLE, SHARDS, read_table
 from tickerloom.llm.sharding import shard_stream, write_shards
 from tickerloom.llm.simhash import drop_near_duplicates
 from tickerloom.session import build_session
-from tickerloom.sources.scratch import materialize
+from tickerloom.sources.scratch import materialized
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,9 +59,13 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table of a folder."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    *earlier_stages, last_stage = (stage for _, stage in STAGES)
+    with ExitStack() as stored:
+        for stage in earlier_stages:
+            result = stage(spark, docs, sf_dir)
+            with stored.pop_all(), releasing_shuffles(spark):
+                docs = stored.enter_context(materialized(result))
+        return materialize_and_release(last_stage(spark, docs, sf_dir))
 
 
 def main(argv: Sequence[str] | None = None) -> None:

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.llm.frames import WORD, packed, text_of, with_total_before
+from tickerloom.llm.frames import WORD, text_of, with_places, with_total_before
 from tickerloom.operators.ranking import number_rows
 from tickerloom.sources.scratch import materialize
 
@@ -35,10 +35,11 @@ class Budget:
 
 def mix_sources(docs: DataFrame, schedules: DataFrame, budget: Budget = Budget()) -> DataFrame:
     """The training stream: each document as often as :func:`plan_mix` takes it, range-sorted."""
-    rows = materialize(packed(docs).withColumn("row_id", F.monotonically_increasing_id()))
-    plan = _plan(rows.select("row_id", "row.doc_id", "row.source", "row.text"), schedules, budget)
-    stream = rows.join(_copies(plan), "row_id").orderBy(*_TRAINING_ORDER, F.xxhash64("row.text"))
-    return stream.select("row.*")
+    rows = with_places(docs, otherwise=F.monotonically_increasing_id())
+    plan = _plan(rows.select("place", "row.doc_id", "row.source", "row.text"), schedules, budget)
+    # The copies are as many as the stream is long, so they are never broadcast.
+    stream = rows.join(_copies(plan).hint("merge"), "place")
+    return stream.orderBy(*_TRAINING_ORDER, F.xxhash64("row.text")).select("row.*")
 
 
 def plan_mix(docs: DataFrame, schedules: DataFrame, budget: Budget = Budget()) -> DataFrame:

@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.llm.frames import with_places
 from tickerloom.operators.ranking import number_rows
-from tickerloom.sources.scratch import materialize
 
 VIRTUAL_NODES = 512
 
@@ -61,12 +61,14 @@ def shard_stream(
         F.input_file_name().alias("file"),
         F.input_file_block_start().alias("block"),
         F.monotonically_increasing_id().alias("row_id"),
-    ).alias("tie")
-    placed = materialize(stream.select(F.struct("*").alias("row"), _point(key), stored_place))
+    )
+    placed = with_places(stream, _point(key), otherwise=stored_place)
+    placed = placed.withColumnRenamed("place", "tie")
     seated = _with_seats(placed.drop("row"), n_shards, slack, virtual_nodes)
     in_order = number_rows(seated.select("shard", "tie"), ["tie"], within=["shard"])
-    seats = in_order.select("tie.row_id", "shard", (F.col("rank_no") - 1).alias("slot"))
-    return _unpacked(placed.select("tie.row_id", "row").join(seats, "row_id"))
+    seats = in_order.select("tie", "shard", (F.col("rank_no") - 1).alias("slot"))
+    # There is a seat for every row. Their files are tiny, but they must not be broadcast.
+    return _unpacked(placed.select("tie", "row").join(seats.hint("merge"), "tie"))
 
 
 def write_shards(assigned: DataFrame, path: str) -> None:

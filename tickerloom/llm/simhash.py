@@ -62,7 +62,9 @@ def near_duplicate_groups(docs: DataFrame, settings: SimHash = SimHash()) -> Dat
 def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
     """One row of each group: that with the least id, and only once even if it is repeated."""
     leaders = _with_leaders(docs, settings).where(F.col("key") == F.col("leader")).select("key")
-    keyed = packed(docs).withColumn("key", document_key("row.doc_id", "row.text"))
+    # A stored key's fields are nullable. Left to the join, this cast would shuffle the texts again.
+    key = document_key("row.doc_id", "row.text").cast(leaders.schema["key"].dataType)
+    keyed = packed(docs).withColumn("key", key)
     return keyed.dropDuplicates(["key"]).join(leaders, "key", "left_semi").select("row.*")
 
 
