@@ -1,6 +1,7 @@
 """What Spark moved while a block of code ran."""
 
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
@@ -44,3 +45,18 @@ def metered(spark: SparkSession) -> Iterator[Traffic]:
                 name, counts = counters[node.name()]
                 metric = next(each for each in listed(node.metrics()) if each.name() == name)
                 counts.append(int(values.get(str(metric.accumulatorId()), "0").replace(",", "")))
+
+
+def rows_read(spark: SparkSession, work: Callable[[], object]) -> int:
+    """Run ``work`` and count the rows that all its scans read from files."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)

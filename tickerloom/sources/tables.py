@@ -192,8 +192,17 @@ class Table:
         return f"SELECT {columns} FROM {table} WHERE {MONTH_KEY} IS NOT NULL"
 
     def _versions_sql(self) -> str:
-        settled = self._scan_sql(self._settled, "0 AS batch_no", f"'{ADD}' AS action")
-        return f"{settled} UNION ALL {self._scan_sql(self._batches, 'batch_no', 'action')}"
+        """Every stored row, with ``_exposed`` unless its partition shows that nothing hides it.
+
+        Nothing hides the rows of the last batch, or those of a month that no batch has rows in.
+        """
+        last = self._last_batch()
+        by_month = f"{_one_of(MONTH_KEY, self._unsettled_months())} AS _exposed"
+        by_batch = f"{_one_of('batch_no', range(1, last))} AS _exposed"
+        settled = self._scan_sql(self._settled, "0 AS batch_no", f"'{ADD}' AS action", by_month)
+        batches = self._scan_sql(self._batches, "batch_no", "action", by_batch)
+        # A further batch exposes more rows, so it must not show before the view is replaced.
+        return f"{settled} UNION ALL {batches} AND batch_no <= {last}"
 
     def _current_sql(self, versions: str) -> str:
         keys = {f"_key_{place}": key for place, key in enumerate(self.key)}
@@ -215,18 +224,21 @@ class Table:
             return not_superseded(versions)
         flagged = self._flagged_sql(versions)
         touched = not_superseded(f"SELECT * FROM ({flagged}) WHERE _touched", "/*+ MERGE(later) */")
-        return f"SELECT {columns} FROM ({flagged}) WHERE NOT _touched UNION ALL {touched}"
+        others = f"SELECT {columns} FROM ({flagged}) WHERE NOT _touched AND action <> '{DELETE}'"
+        return f"{others} UNION ALL {touched}"
 
     def _flagged_sql(self, versions: str) -> str:
         """Add ``_touched``, without which a row is current and need not be shuffled to find out.
 
         Each superseding row sets a bit for its first key and month, in a bitmap of fixed size. A
         row that shares a bit by chance is merely compared with the batches' keys for nothing.
+        A scan for touched rows opens only the exposed partitions.
         """
         slot = f"pmod(hash({self.key[0]}, {MONTH_KEY}), {_TOUCHED_BITS})"
         word, bit = f"{slot} div 64", f"shiftleft(1L, {slot} % 64)"
         return f"""
-            SELECT /*+ BROADCAST(bitmap) */ *, (coalesce(_bits, 0) & {bit}) <> 0 AS _touched
+            SELECT /*+ BROADCAST(bitmap) */ *,
+                _exposed AND (coalesce(_bits, 0) & {bit}) <> 0 AS _touched
             FROM ({versions}) LEFT JOIN (
                 SELECT {word} AS _word, bit_or({bit}) AS _bits
                 FROM ({versions}) WHERE action <> '{ADD}' GROUP BY {word}
@@ -312,5 +324,9 @@ class Table:
         return files.qualified(self.spark, next(row[1] for row in details if row[0] == "Location"))
 
 
+def _one_of(column: str, numbers: Collection[int]) -> str:
+    return f"{column} IN ({', '.join(map(str, sorted(numbers)))})" if numbers else "false"
+
+
 def sql_string(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
