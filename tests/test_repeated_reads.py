@@ -1,20 +1,23 @@
 """How often the warehouse's jobs read their inputs. All bars are made up for the tests."""
 
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.building import frame, raw_row
+from tests.building import frame, raw_row, raw_series
 from tests.comparing import rows_of
-from tests.metering import rows_read
+from tests.metering import metered, rows_read
+from tests.warehouses import DAYS, assert_marts_equal_a_rebuild, closes
 from tickerloom import schemas
 from tickerloom.functions.dates import stamped
 from tickerloom.plans.build import build_models, refresh_marts
 from tickerloom.plans.ingest import import_raw_bars
-from tickerloom.plans.marts import VOLATILITY
+from tickerloom.plans.marts import DAILY_RETURNS, MOVING_AVERAGES, VOLATILITY
 from tickerloom.sources import tables
 from tickerloom.sources.changes import merge_upsert
+from tickerloom.sources.scratch import materialized
 
 TICKERS, SESSIONS = 10, 730
 BARS = TICKERS * SESSIONS
@@ -70,3 +73,54 @@ def test_a_volatility_refresh_reads_no_averages_from_before_the_first_change(spa
     refresh_marts(warehouse, VOLATILITY.inputs)
     assert BARS < rows_read(spark, lambda: VOLATILITY.refresh(warehouse)) < 1.75 * BARS
     assert VOLATILITY.drift(warehouse).isEmpty()
+
+
+def test_returns_and_averages_reduce_reloaded_tickers_once_between_them(spark, warehouse):
+    def reloaded(condition: str) -> DataFrame:
+        copies = F.explode(F.sequence(F.lit(1), F.lit(1000)))
+        return market(spark).where(condition).withColumn("volume", copies)
+
+    # T0 is halted for half a year, so its context lies in the months with its copies.
+    raw = (
+        market(spark)
+        .where("ticker <> 'T0' OR bar_date NOT BETWEEN '2022-07-01' AND '2023-01-10'")
+        .union(reloaded("ticker = 'T0' AND bar_date = '2022-06-30'"))
+        .union(reloaded("ticker = 'T1' AND bar_date = '2023-06-30'"))
+    )
+    import_raw_bars(warehouse, raw)
+    both, size = VOLATILITY.inputs, raw.count()
+    assert size < rows_read(spark, lambda: build_models(warehouse, both)) < 6.5 * size
+    assert rows_read(spark, lambda: refresh_marts(warehouse, both, date(2023, 1, 1))) < 5 * size
+    with metered(spark) as traffic:
+        MOVING_AVERAGES.refresh(warehouse, since=date(2023, 1, 1))
+    assert BARS / 2 < max(traffic.shuffled) < 0.65 * BARS
+    assert DAILY_RETURNS.drift(warehouse).isEmpty() and MOVING_AVERAGES.drift(warehouse).isEmpty()
+
+
+def test_repeated_and_null_bars_are_built_and_restated_as_by_the_plain_operators(spark, warehouse):
+    rows = [
+        *raw_series("TWICE", DAYS, closes(3)) * 2,
+        *raw_series("HALTED", DAYS[:35] + DAYS[112:], closes(5)) * 3,
+        *raw_series("PAUSED", DAYS[:95] + DAYS[112:], closes(7)) * 3,
+        *raw_series("", DAYS, [None, *closes(6)], loaded_at=None),
+        *[raw_row(None, DAYS[115], 1), raw_row("TWICE", None, 1)] * 2,
+    ]
+    import_raw_bars(warehouse, frame(spark, rows, schemas.RAW_BARS))
+    build_models(warehouse)
+    assert_marts_equal_a_rebuild(warehouse)
+    correction = frame(spark, [raw_row("twice", DAYS[115], None)], schemas.RAW_BARS)
+    warehouse.table("raw_bars").append(stamped(correction))
+    refresh_marts(warehouse, since=DAYS[100])
+    assert_marts_equal_a_rebuild(warehouse)
+
+
+def test_shared_results_go_when_their_last_user_has_finished(spark, warehouse):
+    folder, shared = Path(spark.conf.get("spark.checkpoint.dir")), warehouse.shared
+    before = set(folder.iterdir())
+    with shared:
+        with shared:
+            shared.once("numbers", materialized(spark.range(1)))
+        assert shared.once("numbers", materialized(spark.range(2))).count() == 1
+    assert set(folder.iterdir()) == before
+    with shared:
+        assert shared.once("numbers", materialized(spark.range(3))).count() == 3

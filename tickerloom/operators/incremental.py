@@ -19,6 +19,9 @@ from tickerloom.sources.scratch import materialize, materialized
 
 _DAYS_IN_A_BIT_MASK = 63
 
+# Makes one input of all tickers' recent rows and some tickers' older ones.
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 def high_water_slice(df: DataFrame, target: DataFrame, lookback_days: Sequence[int]) -> DataFrame:
     """For each lookback, the rows dated at most that many days before the target's latest date.
@@ -46,6 +49,7 @@ def recomputed(
     changed: DataFrame,
     cutoff: date,
     context: int,
+    combine: Combine = DataFrame.unionByName,
 ) -> Iterator[DataFrame]:
     """The rows of ``compute(*inputs)`` that are dated from ``cutoff`` on or see a changed bar.
 
@@ -57,7 +61,7 @@ def recomputed(
     thin = _short_of_context(inputs[0], cutoff, context)
     with materialized(_late_spans(late.unionByName(thin, allowMissingColumns=True))) as tickers:
         horizon = _horizon(cutoff, context)
-        result = compute(*[_recent_or_listed(rows, horizon, tickers) for rows in inputs])
+        result = compute(*[_recent_or_listed(rows, horizon, tickers, combine) for rows in inputs])
         yield _affected(result, tickers, cutoff, context)
 
 
@@ -75,6 +79,11 @@ def recomputed_before(
         yield _affected(result, tickers, cutoff, context)
 
 
+def recent_rows(rows: DataFrame, cutoff: date, context: int) -> DataFrame:
+    """The rows that :func:`recomputed` takes of every ticker."""
+    return between_dates(rows, _horizon(cutoff, context))
+
+
 def _late_spans(late: DataFrame) -> DataFrame:
     return late.groupBy("ticker").agg(
         F.min("trading_date").alias("_first_late"), F.max("trading_date").alias("_last_late")
@@ -113,9 +122,11 @@ def _short_of_context(rows: DataFrame, cutoff: date, context: int) -> DataFrame:
     )
 
 
-def _recent_or_listed(rows: DataFrame, horizon: date, tickers: DataFrame) -> DataFrame:
+def _recent_or_listed(
+    rows: DataFrame, horizon: date, tickers: DataFrame, combine: Combine = DataFrame.unionByName
+) -> DataFrame:
     """All rows from ``horizon`` on, and the older rows of ``tickers`` only."""
-    return between_dates(rows, horizon).unionByName(_older(rows, horizon, tickers))
+    return combine(between_dates(rows, horizon), _older(rows, horizon, tickers))
 
 
 def _older(rows: DataFrame, end: date, tickers: DataFrame) -> DataFrame:

@@ -41,7 +41,9 @@ def run_models(warehouse: Warehouse, steps: Mapping[str, Callable[[], object]])
         broken = {*failed, *skipped}
         skipped += [name for name in wanted if name in MARTS and broken & set(MARTS[name].inputs)]
         ready = {name: steps[name] for name in wanted if name not in skipped}
-        for name, outcome in side_by_side(warehouse.spark, ready).items():
+        with warehouse.shared:
+            outcomes = side_by_side(warehouse.spark, ready)
+        for name, outcome in outcomes.items():
             if error := outcome.exception():
                 log.error("%s failed", name, exc_info=error)
                 failed[name] = error

@@ -15,15 +15,16 @@ from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass, replace
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tickerloom.functions.dates import MONTH_KEY, WRITTEN_AT, between_dates, on_dates, stamped
 from tickerloom.operators import marts
-from tickerloom.operators.incremental import recomputed, recomputed_before
+from tickerloom.operators.incremental import Combine, recent_rows, recomputed, recomputed_before
 from tickerloom.operators.indicators import SLOW_SESSIONS
 from tickerloom.operators.sectors import SECTOR_KEY
-from tickerloom.operators.staging import gather_histories
+from tickerloom.operators.staging import gather_histories, stored_crowded
 from tickerloom.plans.progress import (
     Progress,
     find_changes,
@@ -56,6 +57,7 @@ class Mart:
     compute: Callable[..., DataFrame]
     lookback_days: int
     context_bars: int = 0
+    combine: Combine = DataFrame.unionByName
 
     key = BAR_KEY
 
@@ -65,14 +67,16 @@ class Mart:
 
     def build(self, warehouse: Warehouse) -> None:
         """Compute the mart in full and replace any earlier one."""
-        inputs, bulk = self._read_inputs(warehouse), self._in_bulk()
+        inputs = self._read_inputs(warehouse)
         write_progress(warehouse, self.name, None)
         mark_stale(warehouse, self.name)
-        (reached, _), _ = results_of(
-            warehouse.spark,
-            lambda: progress_with(find_changes(inputs, Progress()), Progress()),
-            lambda: materialize_table(stamped(bulk.compute(*inputs)), warehouse.table(self.name)),
-        )
+        with warehouse.shared:
+            bulk, target = self._in_bulk(warehouse, inputs), warehouse.table(self.name)
+            (reached, _), _ = results_of(
+                warehouse.spark,
+                lambda: progress_with(find_changes(inputs, Progress()), Progress()),
+                lambda: materialize_table(stamped(bulk.compute(*inputs)), target),
+            )
         write_progress(warehouse, self.name, reached)
 
     def refresh(self, warehouse: Warehouse, since: date | None = None) -> None:
@@ -102,10 +106,12 @@ class Mart:
                 different = without_keys(rows, between_dates(target.read(), cutoff), rows.columns)
                 merge_upsert(stamped(different), target, check_keys=False)
         else:
-            with self._in_bulk()._affected_rows(inputs, changed.limit(0), [], cutoff) as rows:
-                write_progress(warehouse, self.name, None)
-                mark_stale(warehouse, self.name, cutoff)
-                replace_date_range(stamped(rows), target, cutoff)
+            with warehouse.shared:
+                bulk = self._in_bulk(warehouse, inputs, cutoff)
+                with bulk._affected_rows(inputs, changed.limit(0), [], cutoff) as rows:
+                    write_progress(warehouse, self.name, None)
+                    mark_stale(warehouse, self.name, cutoff)
+                    replace_date_range(stamped(rows), target, cutoff)
             if late_dates:
                 with self._late_rows(inputs, changed, late_dates, cutoff) as rows:
                     merge_upsert(stamped(rows), target, check_keys=False)
@@ -127,11 +133,22 @@ class Mart:
         rebuilt = self.compute(*map(warehouse.read, self.inputs))
         return find_drift(self.read(warehouse), rebuilt, self.key)
 
-    def _in_bulk(self) -> "Mart":
-        """The same mart for builds and restatements, in which staged bars are shuffled once."""
+    def _in_bulk(
+        self, warehouse: Warehouse, inputs: Sequence[DataFrame], cutoff: date | None = None
+    ) -> "Mart":
+        """The same mart for a build, or for a restatement from ``cutoff`` on.
+
+        Staged bars are shuffled once, and the marts that read them share the crowded tickers.
+        """
         if self.inputs != (STAGED_VIEW,):
             return self
-        return replace(self, compute=lambda staged: self.compute(gather_histories(staged)))
+        most_context = max(mart.context_bars for mart in (self, *MARTS.values()))
+        searched = recent_rows(inputs[0], cutoff, most_context) if cutoff else inputs[0]
+        crowded = warehouse.shared.once(("crowded", cutoff, most_context), stored_crowded(searched))
+        gather = partial(gather_histories, crowded=crowded)
+        if cutoff:
+            return replace(self, combine=gather)
+        return replace(self, compute=lambda staged: self.compute(gather(staged)))
 
     def _read_inputs(self, warehouse: Warehouse) -> list[DataFrame]:
         warehouse.finish_interrupted_changes()
@@ -141,7 +158,7 @@ class Mart:
         self, inputs: Sequence[DataFrame], changed: DataFrame, late_dates: list[date], cutoff: date
     ) -> AbstractContextManager[DataFrame]:
         inputs = _without_spare_history(inputs, min([cutoff, *late_dates]))
-        return recomputed(self.compute, inputs, changed, cutoff, self.context_bars)
+        return recomputed(self.compute, inputs, changed, cutoff, self.context_bars, self.combine)
 
     def _late_rows(
         self, inputs: Sequence[DataFrame], changed: DataFrame, late_dates: list[date], cutoff: date

@@ -5,14 +5,18 @@ known size, so Spark broadcasts it only if it really is small.
 """
 
 import tempfile
+import threading
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Hashable, Iterator
+from contextlib import AbstractContextManager, ExitStack, contextmanager
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.sources.files import COMPRESSION, locate
 
+T = TypeVar("T")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may do without one."""
@@ -56,3 +60,34 @@ def materialized(df: DataFrame) -> Iterator[DataFrame]:
         file_system, hadoop_path = locate(df.sparkSession, folder)
         file_system.cancelDeleteOnExit(hadoop_path)
         file_system.delete(hadoop_path, True)
+
+
+class SharedResults:
+    """Intermediate results that steps on the same, unchanging inputs work out only once.
+
+    They are dropped, with their scratch tables, as soon as no ``with`` block on this is open.
+    """
+
+    def __init__(self):
+        self._lock = threading.Lock()
+        self._open_blocks = 0
+        self._results = {}
+        self._cleanup = ExitStack()
+
+    def __enter__(self) -> None:
+        with self._lock:
+            self._open_blocks += 1
+
+    def __exit__(self, *_) -> None:
+        with self._lock:
+            self._open_blocks -= 1
+            if not self._open_blocks:
+                self._results.clear()
+                self._cleanup.close()
+
+    def once(self, key: Hashable, result: AbstractContextManager[T]) -> T:
+        """Enter ``result``, or give what an earlier step has entered under the same ``key``."""
+        with self._lock:
+            if key not in self._results:
+                self._results[key] = self._cleanup.enter_context(result)
+            return self._results[key]

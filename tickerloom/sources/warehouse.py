@@ -15,7 +15,7 @@ from tickerloom import schemas
 from tickerloom.functions.cleaning import CLEAN_TICKER_SQL
 from tickerloom.operators.staging import HAS_KEY_SQL, stage_ohlcv, staging_select_list
 from tickerloom.sources import files
-from tickerloom.sources.scratch import new_folder
+from tickerloom.sources.scratch import SharedResults, new_folder
 from tickerloom.sources.tables import Table, sql_string
 
 RAW_TABLE = "raw_bars"
@@ -83,6 +83,7 @@ class Warehouse:
         self.spark = spark
         self.root = files.qualified(spark, root)
         self.name = name
+        self.shared = SharedResults()
         self._opened: dict[str, Table] = {}
         self._catalog_lock = threading.RLock()
 
