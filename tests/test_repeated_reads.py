@@ -1,8 +1,10 @@
 """How often the warehouse's jobs read their inputs. All bars are made up for the tests."""
 
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
+from threading import Barrier
 
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +16,9 @@ from tickerloom import schemas
 from tickerloom.functions.dates import stamped
 from tickerloom.plans.build import build_models, refresh_marts
 from tickerloom.plans.ingest import import_raw_bars
-from tickerloom.plans.marts import DAILY_RETURNS, MOVING_AVERAGES, VOLATILITY
+from tickerloom.plans.marts import DAILY_RETURNS, MARTS, MOVING_AVERAGES, VOLATILITY
+from tickerloom.plans.progress import Progress, find_changes, progress_with, read_progress
+from tickerloom.plans.steps import results_of
 from tickerloom.sources import tables
 from tickerloom.sources.changes import merge_upsert
 from tickerloom.sources.scratch import materialized
@@ -124,3 +128,51 @@ def test_shared_results_go_when_their_last_user_has_finished(spark, warehouse):
     assert set(folder.iterdir()) == before
     with shared:
         assert shared.once("numbers", materialized(spark.range(3))).count() == 3
+
+
+def test_noting_progress_and_finding_changes_take_one_scan_in_all(spark, warehouse, tmp_path):
+    folder, ticker_marts = str(tmp_path / "raw"), [*VOLATILITY.inputs, VOLATILITY.name]
+    correction = frame(spark, [raw_row("T1", date(2023, 9, 20), 99)], schemas.RAW_BARS)
+    market(spark).union(stamped(correction)).coalesce(1).write.parquet(folder)
+    linked = warehouse.link_raw_files(folder)
+    spark.sql(f"CREATE VIEW {linked}_uncorrected AS SELECT * FROM {linked} WHERE close_px < 99")
+    warehouse.publish_staged_view(f"{linked}_uncorrected")
+    assert BARS < rows_read(spark, lambda: build_models(warehouse, ticker_marts)) < 6.5 * BARS
+    warehouse.publish_staged_view(linked)
+    # Without months to prune, each mart scans for thin tickers, recent bars and older ones.
+    assert rows_read(spark, lambda: refresh_marts(warehouse, VOLATILITY.inputs)) < 7.5 * BARS
+    VOLATILITY.refresh(warehouse)
+    assert all(MARTS[name].drift(warehouse).isEmpty() for name in ticker_marts)
+
+
+@pytest.mark.parametrize("stamps", [[], [None, datetime(2024, 3, 10, 2, 30), datetime(2199, 1, 1)]])
+def test_watched_progress_equals_that_of_a_scan_for_changes(spark, warehouse, stamps):
+    def noted() -> dict[str, Progress]:
+        return {name: read_progress(warehouse, name) for name in MARTS}
+
+    def scanned(name: str, seen: Progress) -> Progress:
+        inputs = [warehouse.read(each) for each in MARTS[name].inputs]
+        return progress_with(find_changes(inputs, seen), seen)[0]
+
+    keys = [("A", JAN), ("A", MAR), ("A", MAR), (None, MAR)]
+    rows = [raw_row(*key, 5, loaded_at=stamp) for key in keys for stamp in stamps]
+    import_raw_bars(warehouse, frame(spark, rows, schemas.RAW_BARS))
+    # There is no sector map, so the sector mart comes out empty whatever the returns are.
+    build_models(warehouse)
+    built = noted()
+    assert built == {name: scanned(name, Progress()) for name in MARTS}
+    newer = frame(spark, rows, schemas.RAW_BARS).where(F.col("bar_date") == MAR)
+    warehouse.table("raw_bars").append(stamped(newer))
+    refresh_marts(warehouse, since=FEB)
+    assert noted() == {name: scanned(name, seen) for name, seen in built.items()}
+
+
+def test_steps_side_by_side_keep_their_own_job_properties(spark):
+    context, both_labelled = spark.sparkContext, Barrier(2)
+
+    def label(name: str) -> str:
+        context.setLocalProperty("step", name)
+        both_labelled.wait()
+        return context.getLocalProperty("step")
+
+    assert results_of(spark, lambda: label("a"), lambda: label("b")) == ["a", "b"]

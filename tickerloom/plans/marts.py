@@ -15,7 +15,6 @@ from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass, replace
 from datetime import date, timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -27,6 +26,7 @@ from tickerloom.operators.sectors import SECTOR_KEY
 from tickerloom.operators.staging import gather_histories, stored_crowded
 from tickerloom.plans.progress import (
     Progress,
+    Watch,
     find_changes,
     has_new_files,
     progress_with,
@@ -42,6 +42,7 @@ from tickerloom.sources.changes import (
     replace_date_range,
     without_keys,
 )
+from tickerloom.sources.scratch import materialized
 from tickerloom.sources.warehouse import SECTOR_TABLE, STAGED_VIEW, Warehouse
 
 # Marts that run side by side may both flag a third.
@@ -67,16 +68,17 @@ class Mart:
 
     def build(self, warehouse: Warehouse) -> None:
         """Compute the mart in full and replace any earlier one."""
-        inputs = self._read_inputs(warehouse)
+        inputs, watch = self._read_inputs(warehouse), Watch(Progress())
         write_progress(warehouse, self.name, None)
         mark_stale(warehouse, self.name)
         with warehouse.shared:
-            bulk, target = self._in_bulk(warehouse, inputs), warehouse.table(self.name)
-            (reached, _), _ = results_of(
+            bulk, target = results_of(
                 warehouse.spark,
-                lambda: progress_with(find_changes(inputs, Progress()), Progress()),
-                lambda: materialize_table(stamped(bulk.compute(*inputs)), target),
+                lambda: self._in_bulk(warehouse, inputs, watch),
+                lambda: warehouse.table(self.name),
             )
+            materialize_table(stamped(bulk.compute(*inputs)), target)
+        reached, _ = progress_with(watch.changes(), Progress())
         write_progress(warehouse, self.name, reached)
 
     def refresh(self, warehouse: Warehouse, since: date | None = None) -> None:
@@ -95,26 +97,30 @@ class Mart:
         since = _earliest(since, seen.stale_from)
         cutoff = _earliest(since, mark - timedelta(days=self.lookback_days))
         inputs = self._read_inputs(warehouse)
-        changed = find_changes(inputs, seen)
-        reached, changed_dates = progress_with(changed, seen)
-        if not (since or changed_dates or has_new_files(inputs, seen)):
-            return
-
-        late_dates = [day for day in changed_dates if day < cutoff]
-        if since is None:
-            with self._affected_rows(inputs, changed, late_dates, cutoff) as rows:
-                different = without_keys(rows, between_dates(target.read(), cutoff), rows.columns)
-                merge_upsert(stamped(different), target, check_keys=False)
-        else:
-            with warehouse.shared:
-                bulk = self._in_bulk(warehouse, inputs, cutoff)
+        with warehouse.shared:
+            # A restatement reads all rows from the cutoff on anyway, and watches them as it does.
+            changed = self._changes(warehouse, inputs, seen, end=cutoff if since else None)
+            reached, changed_dates = progress_with(changed, seen)
+            if not (since or changed_dates or has_new_files(inputs, seen)):
+                return
+
+            late_dates = [day for day in changed_dates if day < cutoff]
+            if since is None:
+                with self._affected_rows(inputs, changed, late_dates, cutoff) as rows:
+                    stored = between_dates(target.read(), cutoff)
+                    different = without_keys(rows, stored, rows.columns)
+                    merge_upsert(stamped(different), target, check_keys=False)
+            else:
+                watch = Watch(seen)
+                bulk = self._in_bulk(warehouse, inputs, watch, cutoff)
                 with bulk._affected_rows(inputs, changed.limit(0), [], cutoff) as rows:
                     write_progress(warehouse, self.name, None)
                     mark_stale(warehouse, self.name, cutoff)
                     replace_date_range(stamped(rows), target, cutoff)
-            if late_dates:
-                with self._late_rows(inputs, changed, late_dates, cutoff) as rows:
-                    merge_upsert(stamped(rows), target, check_keys=False)
+                reached, _ = progress_with(watch.changes(), reached)
+                if late_dates:
+                    with self._late_rows(inputs, changed, late_dates, cutoff) as rows:
+                        merge_upsert(stamped(rows), target, check_keys=False)
         write_progress(warehouse, self.name, reached)
 
     def settle(self, warehouse: Warehouse) -> None:
@@ -134,18 +140,25 @@ class Mart:
         return find_drift(self.read(warehouse), rebuilt, self.key)
 
     def _in_bulk(
-        self, warehouse: Warehouse, inputs: Sequence[DataFrame], cutoff: date | None = None
+        self,
+        warehouse: Warehouse,
+        inputs: Sequence[DataFrame],
+        watch: Watch,
+        cutoff: date | None = None,
     ) -> "Mart":
-        """The same mart for a build, or for a restatement from ``cutoff`` on.
+        """The same mart, with watched inputs, for a build or a restatement from ``cutoff`` on.
 
         Staged bars are shuffled once, and the marts that read them share the crowded tickers.
         """
         if self.inputs != (STAGED_VIEW,):
-            return self
+            return replace(self, compute=lambda *rows: self.compute(*map(watch.over, rows)))
         most_context = max(mart.context_bars for mart in (self, *MARTS.values()))
         searched = recent_rows(inputs[0], cutoff, most_context) if cutoff else inputs[0]
         crowded = warehouse.shared.once(("crowded", cutoff, most_context), stored_crowded(searched))
-        gather = partial(gather_histories, crowded=crowded)
+
+        def gather(staged: DataFrame, older: DataFrame | None = None) -> DataFrame:
+            return gather_histories(watch.over(staged), older, crowded)
+
         if cutoff:
             return replace(self, combine=gather)
         return replace(self, compute=lambda staged: self.compute(gather(staged)))
@@ -154,6 +167,13 @@ class Mart:
         warehouse.finish_interrupted_changes()
         return [warehouse.read(name) for name in self.inputs]
 
+    def _changes(
+        self, warehouse: Warehouse, inputs: Sequence[DataFrame], seen: Progress, end: date | None
+    ) -> DataFrame:
+        """What is new, stored for its several uses here and in a mart that has read just as far."""
+        changes = materialized(find_changes(inputs, seen, end))
+        return warehouse.shared.once(("changes", self.inputs, seen, end), changes)
+
     def _affected_rows(
         self, inputs: Sequence[DataFrame], changed: DataFrame, late_dates: list[date], cutoff: date
     ) -> AbstractContextManager[DataFrame]:
@@ -173,6 +193,12 @@ class SectorMart(Mart):
 
     key = SECTOR_KEY
 
+    def _changes(
+        self, warehouse: Warehouse, inputs: Sequence[DataFrame], seen: Progress, end: date | None
+    ) -> DataFrame:
+        """Only their dates are needed, so they are read once and not stored."""
+        return find_changes(inputs, seen, end)
+
     def _affected_rows(
         self, inputs: Sequence[DataFrame], changed: DataFrame, late_dates: list[date], cutoff: date
     ) -> AbstractContextManager[DataFrame]:

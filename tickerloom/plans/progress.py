@@ -5,10 +5,10 @@ from dataclasses import asdict, dataclass
 from datetime import date, datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tickerloom.functions.dates import WRITTEN_AT, moment, utc_now
+from tickerloom.functions.dates import WRITTEN_AT, between_dates, moment, utc_now
 from tickerloom.schemas import BAR_KEY
 from tickerloom.sources.files import read_note, write_note
 from tickerloom.sources.warehouse import Warehouse
@@ -45,20 +45,17 @@ def write_progress(warehouse: Warehouse, mart: str, progress: Progress | None) -
     write_note(warehouse.spark, warehouse.state_path(f"{mart}.json"), note)
 
 
-def find_changes(inputs: Sequence[DataFrame], seen: Progress) -> DataFrame:
-    """The keys and times of the input rows that may be new since ``seen``.
+def find_changes(inputs: Sequence[DataFrame], seen: Progress, end: date | None = None) -> DataFrame:
+    """The keys and times of the input rows before ``end`` that may be new since ``seen``.
 
     Older files are passed over without being opened. In the others, a row is new if its stamp is
     later, and is taken to be new if it has none.
     """
-    stamp, mark = F.col("loaded_at"), F.timestamp_micros(F.lit(seen.written_through))
 
     def unseen(rows: DataFrame) -> DataFrame:
-        # Files that another system keeps come without their times, and are always read.
-        untimed = WRITTEN_AT not in rows.columns
-        rows = rows.withColumn(WRITTEN_AT, mark) if untimed else rows.where(rows[WRITTEN_AT] > mark)
-        is_new = stamp.isNull() | (stamp > moment(seen.loaded_through))
-        return rows.where(is_new).select(*BAR_KEY, stamp, WRITTEN_AT)
+        is_new, written = _newness(rows, seen)
+        new_rows = between_dates(rows, end=end).where(is_new)
+        return new_rows.select(*BAR_KEY, "loaded_at", written.alias(WRITTEN_AT))
 
     return reduce(DataFrame.unionByName, [unseen(df) for df in inputs if "loaded_at" in df.columns])
 
@@ -70,11 +67,63 @@ def has_new_files(inputs: Sequence[DataFrame], seen: Progress) -> bool:
 
 def progress_with(changes: DataFrame, seen: Progress) -> tuple[Progress, list[date]]:
     """The progress once ``changes`` have been taken in, and the dates that they fall on."""
-    past_stamp = F.when(F.col("loaded_at") <= moment(utc_now()), F.col("loaded_at"))
-    newest = F.max(past_stamp), F.unix_micros(F.max(WRITTEN_AT))
+    newest = F.max(_past_stamp()), F.unix_micros(F.max(WRITTEN_AT))
     dates = changes.groupBy("trading_date").agg(*newest).collect()
     reached = Progress(
         loaded_through=max([seen.loaded_through, *[stamp for _, stamp, _ in dates if stamp]]),
         written_through=max([seen.written_through, *[written for *_, written in dates]]),
     )
     return reached, sorted(day for day, *_ in dates)
+
+
+class Watch:
+    """Notes the newest stamp and file time of the rows that a write reads, to save another scan."""
+
+    def __init__(self, seen: Progress):
+        self._seen = seen
+        self._watched: list[tuple[DataFrame, Observation]] = []
+
+    def over(self, rows: DataFrame) -> DataFrame:
+        """The same rows, for the write to read."""
+        if "loaded_at" not in rows.columns:
+            return rows
+        is_new, written = _newness(rows, self._seen)
+        observation = Observation()
+        self._watched.append((rows, observation))
+        return rows.observe(
+            observation,
+            F.max(F.when(is_new, _past_stamp())).cast("string").alias("stamp"),
+            F.unix_micros(F.max(F.when(is_new, written))).alias("written"),
+        )
+
+    def changes(self) -> DataFrame:
+        """As much of :func:`find_changes` as decides the progress. Call it after the write."""
+        return find_changes([_newest(*watched) for watched in self._watched], self._seen)
+
+
+def _newest(rows: DataFrame, observation: Observation) -> DataFrame:
+    """One keyless row with the observed times, or ``rows`` themselves if nothing was observed."""
+    # Spark drops an observation with the part of a plan that comes out empty, and ``get`` fails.
+    if not observation._jo.getRow().length():
+        return rows
+    times = observation.get
+    newest = rows.sparkSession.range(1, numPartitions=1).select(
+        *[F.lit(None).cast(rows.schema[name].dataType).alias(name) for name in BAR_KEY],
+        F.lit(times["stamp"]).cast("timestamp_ntz").alias("loaded_at"),
+        F.timestamp_micros(F.lit(times["written"]).cast("bigint")).alias(WRITTEN_AT),
+    )
+    return newest if WRITTEN_AT in rows.columns else newest.drop(WRITTEN_AT)
+
+
+def _newness(rows: DataFrame, seen: Progress) -> tuple[Column, Column]:
+    """Whether a row may be new since ``seen``, and the time of its file."""
+    stamp, mark = F.col("loaded_at"), F.timestamp_micros(F.lit(seen.written_through))
+    is_new = stamp.isNull() | (stamp > moment(seen.loaded_through))
+    # Files that another system keeps come without their times, and are always read.
+    if WRITTEN_AT not in rows.columns:
+        return is_new, mark
+    return is_new & (F.col(WRITTEN_AT) > mark), F.col(WRITTEN_AT)
+
+
+def _past_stamp() -> Column:
+    return F.when(F.col("loaded_at") <= moment(utc_now()), F.col("loaded_at"))

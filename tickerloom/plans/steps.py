@@ -16,9 +16,10 @@ def side_by_side(spark: SparkSession, steps: Mapping[str, Callable]) -> dict[str
 
     Returns when all have ended. The caller's job group and tags apply to each of them.
     """
-    inheriting = inheritable_thread_target(spark)
+    # Each step needs its own copy of these properties, in which Spark also notes the running query.
+    inheriting = {name: inheritable_thread_target(spark)(step) for name, step in steps.items()}
     with ThreadPoolExecutor() as pool:
-        return {name: pool.submit(inheriting(step)) for name, step in steps.items()}
+        return {name: pool.submit(step) for name, step in inheriting.items()}
 
 
 def results_of(spark: SparkSession, *steps: Callable) -> list:
